@@ -1,0 +1,52 @@
+"""Adding up the partial matrices that tasks compute while a model is trained."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from shelfrank.functions.vectors import to_lists, to_matrix
+
+_MATRIX_ROWS = "row_no bigint, numbers array<double>"
+
+
+def add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``totals`` that ``places`` names for it."""
+    order = np.argsort(places, kind="stable")
+    distinct, starts = np.unique(places[order], return_index=True)
+    if len(distinct):
+        totals[distinct] += np.add.reduceat(rows[order], starts)
+
+
+def _filled_rows(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+    filled = np.flatnonzero(matrix.any(axis=1))
+    if len(filled):
+        yield pa.record_batch({"row_no": filled, "numbers": to_lists(matrix[filled])})
+
+
+def _total(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
+    totals = np.zeros(shape)
+    for batch in batches:
+        add_rows(totals, batch["row_no"].to_numpy(), to_matrix(batch["numbers"]))
+    return totals
+
+
+def sum_over(rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+    """The matrix that results from calling ``add(matrix, batch)`` on every batch of ``rows``, starting from zeros.
+
+    Each task fills its own matrix. These are summed row by row in a shuffle, so only one matrix of the model's
+    size is ever collected, however many tasks there are.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            add(totals, batch)
+        return _filled_rows(totals)
+
+    partials = rows.mapInArrow(partial, _MATRIX_ROWS).repartition("row_no")
+    summed = partials.mapInArrow(lambda batches: _filled_rows(_total(batches, shape)), _MATRIX_ROWS)
+    return _total(summed.toArrow().to_batches(), shape)
