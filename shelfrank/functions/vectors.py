@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def vector_problem(vector: Column | str, dimension: int) -> Column:
-    """Why a vector has no direction in a space of ``dimension``, or null if it is usable."""
-    lowest, highest = F.array_min(vector), F.array_max(vector)
+def vector_problem(vector: str, dimension: int) -> Column:
+    """Why the vector in a column has no direction in a space of ``dimension``, or null if it is usable."""
     # ``array_contains`` is false only if the array holds neither the value nor a null.
-    all_numbers = F.array_contains(vector, F.lit(math.nan).cast("float")).eqNullSafe(False)
-    return (
-        F.when(F.isnull(vector), "no_vector")
-        .when(F.size(vector) != dimension, "wrong_dimension")
-        .when(~all_numbers | (lowest == -math.inf) | (highest == math.inf), "not_finite")
-        .when((lowest == 0) & (highest == 0), "zero_vector")
-    )
+    return F.expr(f"""
+        CASE WHEN {vector} IS NULL THEN 'no_vector'
+             WHEN size({vector}) != {dimension} THEN 'wrong_dimension'
+             WHEN array_contains({vector}, float('-inf')) IS NOT FALSE THEN 'not_finite'
+             WHEN NOT array_max({vector}) < float('inf') THEN 'not_finite'
+             WHEN {vector}[0] = 0 AND array_min({vector}) = 0 AND array_max({vector}) = 0 THEN 'zero_vector' END""")
 
 
-def is_usable(vector: Column | str, dimension: int) -> Column:
-    """Whether a vector has exactly ``dimension`` finite numbers, not all zero."""
+def is_usable(vector: str, dimension: int) -> Column:
+    """Whether the vector in a column has exactly ``dimension`` finite numbers, not all zero."""
     return vector_problem(vector, dimension).isNull()
 
 
+def from_bytes(values: pa.Array, dtype: type) -> np.ndarray:
+    """Equally long Arrow byte strings as the rows of a matrix."""
+    numbers = np.frombuffer(b"".join(values.to_pylist()), dtype)
+    return numbers.reshape(len(values), len(numbers) // max(len(values), 1))
+
+
+def to_bytes(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as Arrow byte strings."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix."""
+    """Equally long vectors, as Arrow lists or :func:`packed`, as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if not pa.types.is_nested(vectors.type):
+        return from_bytes(vectors, np.float32).astype(dtype)
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(dtype)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
@@ -49,10 +58,24 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Arrow lists as unit rows in double precision, whose dot products are cosines."""
+    """Vectors as unit rows in double precision, whose dot products are cosines."""
     return unit_rows(to_matrix(vectors))
 
 
+def packed(vector: Column | str) -> Column:
+    """A usable vector as the bytes of its single-precision numbers.
+
+    Spark moves an array to Parquet or Python one number at a time, but bytes in one piece. Packing therefore pays
+    for vectors that are read repeatedly.
+    """
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        return to_bytes(to_matrix(vectors, np.float32))
+
+    return pack(vector)
+
+
 def cosine(left: Column | str, right: Column | str) -> Column:
     """The cosine of two usable vectors of equal length."""
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import cosine
-from shelfrank.operators.nearest import VectorIndex
+from shelfrank.functions.vectors import cosine, is_usable
+from shelfrank.operators.nearest import VectorIndex, nearest_of_all
 from shelfrank.operators.partitioning import fetch, lookup
-from shelfrank.operators.quantization import Codebook, learn_codebook
+from shelfrank.operators.quantization import Codebook
 from shelfrank.operators.ranking import top_k
 from shelfrank.schema import VECTOR_HITS
 from shelfrank.sources.store import Snapshot, Store, Table
@@ -27,9 +27,10 @@ class CodeStore(Store):
         if not replace:
             self.require_absent()
         usable = vectors.usable_records()
-        codebook = Codebook.from_table(learn_codebook(usable, vectors.dimension))
+        codebook = Codebook.learn(usable, vectors.dimension)
         codes = usable.select("item_id", codebook.encode("embedding").alias("code"))
-        return self.start({CODEBOOK: codebook.to_table(self.spark), CODES: codes}, {"dimension": vectors.dimension}, replace)
+        tables = {CODEBOOK: codebook.to_table(self.spark), CODES: codes}
+        return self.start(tables, {"dimension": vectors.dimension}, replace)
 
     def codes(self) -> DataFrame:
         """The ``item_id`` and ``code`` of each record."""
@@ -42,8 +43,9 @@ class CodeStore(Store):
     def search(self, vectors: VectorIndex, queries: DataFrame, k: int = VECTOR_HITS) -> DataFrame:
         """Shortlist records by their codes, then rank the shortlist by the true cosine of the full ``vectors``."""
         decoded = self.decode(self.codes()).select("item_id", F.col("decoded").alias("embedding"))
-        rough = VectorIndex(decoded, vectors.dimension)
-        shortlist = rough.search(queries, k * _SHORTLIST_PER_HIT).select("query_id", "item_id")
+        queries = queries.where(is_usable("embedding", vectors.dimension))
+        shortlist = nearest_of_all(decoded, queries, k * _SHORTLIST_PER_HIT).select("query_id", "item_id")
         asked = queries.select("query_id", F.col("embedding").alias("asked"))
         pairs = lookup(fetch(shortlist, vectors.usable_records(), ["item_id"]), asked, ["query_id"])
-        return top_k(pairs.withColumn("score", cosine("asked", "embedding")).drop("asked", "embedding"), ["query_id"], k)
+        scored = pairs.withColumn("score", cosine("asked", "embedding")).drop("asked", "embedding")
+        return top_k(scored, ["query_id"], k)

@@ -29,7 +29,8 @@ class DocumentStore(Store):
 
         Args:
             documents: At most one row per ``item_id``.
-            previous: The stored rows that these replace, if the caller has already read them.
+            previous: The stored rows that these replace, if the caller has already read them. When no document
+                is new, the columns that stay the same may be left out.
             also: Rows to append to side tables in the same commit.
         """
         return self.commit(append={DOCUMENTS: documents, **(also or {})})

@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.indexes.documents import DOCUMENTS, DocumentStore
-from shelfrank.operators.postings import TextIndex, analyze, count_fields, count_terms
+from shelfrank.operators.postings import analyze, build_postings, count_terms, field_stats, term_stats
+from shelfrank.operators.text_index import InvertedIndex
 from shelfrank.schema import SEARCH_FIELDS
 from shelfrank.sources.store import Rows, Snapshot, Table
-from shelfrank.workspace import materialize
+from shelfrank.workspace import cached, materialize
 
-POSTINGS = Table("postings", key=("item_id",), owner=DOCUMENTS.name)
-TERM_STATS = Table("term_stats", key=("field", "term"), sums=("df", "total_tf"))
+POSTINGS = Table("postings", key=("item_id",), owner=DOCUMENTS.name, sort_by="term")
+TERM_STATS = Table("term_stats", key=("field", "term"), sums=("df", "total_tf"), sort_by="term")
 FIELD_STATS = Table("field_stats", key=("field",), sums=("n", "total_terms"))
 
 
-def _postings(index: TextIndex, positions: bool) -> DataFrame:
-    return index.postings if positions else index.postings.drop("positions")
+def _derived_tables(analyzed: DataFrame, counts: DataFrame, positions: bool) -> Rows:
+    columns = ["field", "term", "item_id", "tf", "dl", *(["positions"] if positions else [])]
+    postings = build_postings(analyzed).select(*columns)
+    return {POSTINGS: postings, TERM_STATS: term_stats(counts), FIELD_STATS: field_stats(counts)}
 
 
 class TextIndexStore(DocumentStore):
@@ -40,40 +43,36 @@ class TextIndexStore(DocumentStore):
 
         Without ``positions`` the index is smaller and quicker to build, but can't answer phrases.
         """
-        index = TextIndex.over(documents, fields)
-        tables = {
-            DOCUMENTS: documents,
-            POSTINGS: _postings(index, positions),
-            TERM_STATS: index.term_stats,
-            FIELD_STATS: index.field_stats,
-        }
-        return self.start({**tables, **(also or {})}, {"fields": list(fields), "positions": positions}, replace)
-
-    def open(self) -> TextIndex:
+        if not replace:
+            self.require_absent()
+        analyzed = analyze(documents, fields)
+        with cached(count_terms(analyzed)) as counts:
+            tables = {DOCUMENTS: documents, **_derived_tables(analyzed, counts, positions), **(also or {})}
+            return self.start(tables, {"fields": list(fields), "positions": positions}, replace)
+
+    def open(self) -> InvertedIndex:
         """The index as it is now. Later changes to the store don't affect it."""
         snapshot = self.snapshot()
-        tables = (snapshot.read(table) for table in (DOCUMENTS, POSTINGS, TERM_STATS, FIELD_STATS))
-        return TextIndex(*tables, fields=tuple(snapshot.settings["fields"]))
+        return InvertedIndex(
+            snapshot.read(DOCUMENTS),
+            tuple(snapshot.settings["fields"]),
+            posting_rows=snapshot.read(POSTINGS),
+            term_rows=snapshot.read(TERM_STATS),
+            field_rows=snapshot.read(FIELD_STATS),
+        )
 
     def upsert(self, documents: DataFrame, previous: DataFrame | None = None, also: Rows | None = None) -> Snapshot:
         """Replace or add documents. Only their new and old texts are analyzed; the statistics get the difference."""
         settings = self.snapshot().settings
-        fields = settings["fields"]
         if previous is None:
             documents = materialize(documents)
-            previous = materialize(self.read(documents))
+            previous = self.read(documents)
+        changed_fields = [field for field in settings["fields"] if field in previous.columns]
 
         def signed(rows: DataFrame, sign: int) -> DataFrame:
-            return analyze(rows, fields).withColumn("sign", F.lit(sign))
-
-        difference = signed(documents, 1).union(signed(previous, -1))
-        derived = {
-            POSTINGS: _postings(TextIndex.over(documents, fields), settings["positions"]),
-            TERM_STATS: count_terms(difference, weight=F.col("sign")).where("df != 0 OR total_tf != 0"),
-            FIELD_STATS: count_fields(difference, weight=F.col("sign")),
-        }
-        return super().upsert(documents, previous, {**derived, **(also or {})})
-
-    def arrange(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Sort each file by term, so that a search skips the pages of all other terms."""
-        return rows.sortWithinPartitions("term") if table in (POSTINGS, TERM_STATS) else super().arrange(table, rows)
+            return analyze(rows, changed_fields).withColumn("sign", F.lit(sign))
+
+        difference = count_terms(signed(documents, 1).union(signed(previous, -1)), weight="sign")
+        with cached(difference.where("df != 0 OR total_tf != 0")) as counts:
+            derived = _derived_tables(analyze(documents, settings["fields"]), counts, settings["positions"])
+            return super().upsert(documents, previous, {**derived, **(also or {})})

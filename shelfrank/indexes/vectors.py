@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import is_usable
-from shelfrank.operators.cell_search import TRAINING_VECTORS_PER_CELL, CellIndex, count_cells
+from shelfrank.operators.cell_search import CellIndex, count_cells
 from shelfrank.operators.cells import Cells, train_cells
 from shelfrank.operators.nearest import VectorIndex
 from shelfrank.operators.partitioning import broadcast_if_small
@@ -90,7 +90,8 @@ class VectorStore(Store):
         winners = _last_valid(writes, dimension)
         if RECORDS.name in snapshot.tables:
             winners = _newer_than(_stored_for(snapshot, RECORDS, writes), winners)
-        return self.commit(append={RECORDS: self._as_stored(winners), REJECTED_WRITES: rejected_writes(writes, dimension).distinct()})
+        rejected = rejected_writes(writes, dimension).distinct()
+        return self.commit(append={RECORDS: self._as_stored(winners), REJECTED_WRITES: rejected})
 
     @staticmethod
     def _as_stored(records: DataFrame) -> DataFrame:
@@ -105,14 +106,13 @@ class CellStore(Store):
         records: DataFrame,
         namespace: str = DEFAULT_NAMESPACE,
         dimension: int = DIMENSION,
-        per_cell: int | None = TRAINING_VECTORS_PER_CELL,
         replace: bool = False,
     ) -> Snapshot:
-        """Learn cells from about ``per_cell`` records each, or from all, and store every record in its cell."""
+        """Learn cells from the namespace's usable ``records``, and store each of these in its cell."""
         if not replace:
             self.require_absent()
         usable = _record_columns(records).where((F.col("ns") == namespace) & is_usable("embedding", dimension))
-        cells = train_cells(usable, dimension, per_cell)
+        cells = train_cells(usable, dimension)
         with cached(cells.assign(usable)) as assigned:
             tables = {CELL_RECORDS: assigned, CELL_SIZES: count_cells(assigned), CENTROIDS: cells.to_table(self.spark)}
             return self.start(tables, {"dimension": dimension, "metric": "cosine", "namespace": namespace}, replace)

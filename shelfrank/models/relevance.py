@@ -10,12 +10,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import cosine, is_usable
-from shelfrank.operators.bm25 import best_field_score, field_score, look_up_queries
+from shelfrank.functions.vectors import cosine, is_usable, packed
+from shelfrank.operators.bm25 import best_field_score, look_up_queries, score_by_field
 from shelfrank.operators.nearest import VectorIndex
 from shelfrank.operators.partitioning import fetch, lookup
-from shelfrank.operators.postings import TextIndex
+from shelfrank.operators.text_index import TextIndex
 from shelfrank.sources.store import Store
+from shelfrank.workspace import materialize
 
 INTERCEPT = "intercept"
 
@@ -29,10 +30,32 @@ RERANK_FEATURES = (
     "keywords_share_alone",
 )
 
+_PAIR = ["query_id", "item_id"]
+_SHARES = {"name_share": "item_name", "keywords_share": "item_keywords"}
+
 # Keeps a probability strictly between 0 and 1 in double precision.
 _MAX_LOGIT = 30.0
 
 
+def _text_features(text: TextIndex, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+    found, by_field = look_up_queries(text, queries), score_by_field(list(_SHARES.values()))
+    totals = found.weighted.groupBy("query_id").agg(
+        *(F.expr(f"sum(if(field = '{field}', repeats * idf, NULL)) AS {field}") for field in _SHARES.values())
+    )
+    scores = (by_field[field].alias(name) for name, field in _SHARES.items())
+    scored = found.matches_of(pairs).groupBy(*_PAIR).agg(best_field_score(text.fields).alias("text"), *scores)
+    shares = (f"{name} / {field} AS {name}" for name, field in _SHARES.items())
+    return lookup(scored, totals, ["query_id"]).selectExpr(*_PAIR, "text", *shares)
+
+
+def _vector_features(vectors: VectorIndex, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+    asked = queries.where(is_usable("embedding", vectors.dimension))
+    asked = materialize(asked.select("query_id", packed("embedding").alias("asked")))
+    records = vectors.usable_records().select("item_id", "embedding")
+    compared = lookup(fetch(pairs, records, ["item_id"]), asked, ["query_id"])
+    return compared.select(*_PAIR, cosine("asked", "embedding").alias("cosine"), F.lit(1.0).alias("has_cosine"))
+
+
 def pair_features(text: TextIndex, vectors: VectorIndex, queries: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add :data:`RERANK_FEATURES` to distinct ``(query_id, item_id)`` pairs. A missing signal is 0.
 
@@ -40,26 +63,11 @@ def pair_features(text: TextIndex, vectors: VectorIndex, queries: DataFrame, pai
     name's and the keywords' scores are also given as a share of the query's total term weight in that field.
     The ``_alone`` features repeat these where there is no cosine, and they have to carry more.
     """
-    keys = ["query_id", "item_id"]
-    shares = {"name_share": "item_name", "keywords_share": "item_keywords"}
-    found = look_up_queries(text, queries)
-
-    field_weights = found.weighted.groupBy("query_id").agg(
-        *(F.sum(F.when(F.col("field") == field, F.col("idf") * F.col("repeats"))).alias(field) for field in shares.values())
-    )
-    scores = found.matches_of(pairs.select(*keys)).groupBy(*keys)
-    scores = scores.agg(best_field_score(text.fields).alias("text"), *(field_score(field).alias(name) for name, field in shares.items()))
-    scores = lookup(scores, field_weights, ["query_id"])
-    scores = scores.select(*keys, "text", *((F.col(name) / F.col(field)).alias(name) for name, field in shares.items()))
-
-    asked = queries.where(is_usable("embedding", vectors.dimension)).select("query_id", F.col("embedding").alias("asked"))
-    stored = fetch(pairs.select(*keys), vectors.usable_records().select("item_id", "embedding"), ["item_id"])
-    cosines = lookup(stored, asked, ["query_id"])
-    cosines = cosines.select(*keys, cosine("asked", "embedding").alias("cosine"), F.lit(1.0).alias("has_cosine"))
-
-    features = pairs.join(scores, keys, "left").join(cosines, keys, "left")
-    features = features.fillna(0.0, ["text", "cosine", "has_cosine", *shares])
-    return features.withColumns({f"{name}_alone": F.col(name) * (1 - F.col("has_cosine")) for name in shares})
+    keys = pairs.select(*_PAIR)
+    features = pairs.join(_text_features(text, queries, keys), _PAIR, "left")
+    features = features.join(_vector_features(vectors, queries, keys), _PAIR, "left")
+    features = features.fillna(0.0, ["text", "cosine", "has_cosine", *_SHARES])
+    return features.withColumns({f"{name}_alone": F.col(name) * (1 - F.col("has_cosine")) for name in _SHARES})
 
 
 @dataclass(frozen=True)
@@ -82,7 +90,7 @@ class RelevanceModel:
         examples = training.select(
             array_to_vector(F.array(*features)).alias("features"), F.col("relevant").cast("double").alias("label")
         )
-        fitted = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=200).fit(examples)
+        fitted = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=200).fit(examples)
         coefficients = zip(features, fitted.coefficients.toArray().tolist(), strict=True)
         return cls({INTERCEPT: fitted.intercept, **dict(coefficients)}, n_pairs)
 

@@ -10,14 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.text import terms
 from shelfrank.functions.vectors import directions, to_lists, to_matrix, unit_rows
-from shelfrank.operators.matrices import sum_over
 from shelfrank.operators.nearest import VectorIndex
-from shelfrank.operators.partitioning import spread
-from shelfrank.operators.postings import analyze, count_terms
+from shelfrank.operators.postings import analyze, count_terms, term_stats
+from shelfrank.operators.training import sum_over
 from shelfrank.schema import ATTRIBUTES
 from shelfrank.sources.store import Store, Table
 
@@ -25,20 +26,18 @@ VOCABULARY = Table("vocabulary")
 WEIGHTS = Table("weights")
 
 
-def _features(products: DataFrame, vocabulary: pa.Table) -> DataFrame:
-    """Each product's ``features``: the ascending numbers of the vocabulary entries that it holds."""
-    products = spread(products.select("item_id", *ATTRIBUTES), "item_id")
-    held = analyze(products, ATTRIBUTES).select("item_id", "field", F.explode(F.array_distinct("terms")).alias("term"))
-    known = held.join(F.broadcast(products.sparkSession.createDataFrame(vocabulary)), ["field", "term"])
-    lists = known.groupBy("item_id").agg(F.sort_array(F.collect_list("feature")).alias("features"))
-    return products.join(lists, "item_id", "left").select("item_id", F.coalesce("features", F.array()).alias("features"))
+def _term_lists() -> Column:
+    return F.struct(*(terms(field).alias(field) for field in ATTRIBUTES))
 
 
-def _indicators(features: pa.ListArray, width: int) -> np.ndarray:
-    """A row of zeros and ones per product. The last column is always 1, for the constant part of a vector."""
-    rows = np.zeros((len(features), width), np.float32)
-    rows[features.value_parent_indices().to_numpy(), features.flatten().to_numpy()] = 1
-    rows[:, -1] = 1
+def _indicators(term_lists: pa.StructArray, vocabulary: pa.Table) -> np.ndarray:
+    """For each product, which entries of the vocabulary it holds. The last column is the constant part of a vector."""
+    rows = np.zeros((len(term_lists), vocabulary.num_rows + 1), bool)
+    rows[:, -1] = True
+    for field in ATTRIBUTES:
+        known, lists = vocabulary.filter(pc.field("field") == field), term_lists.field(field)
+        feature = known["feature"].take(pc.index_in(lists.flatten(), known["term"]))
+        rows[pc.filter(lists.value_parent_indices(), feature.is_valid()), feature.drop_null()] = True
     return rows
 
 
@@ -50,19 +49,21 @@ class ProductEncoder:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, products: DataFrame, targets: VectorIndex, max_features: int = 1024, penalty: float = 10.0) -> ProductEncoder:
+    def fit(
+        cls, products: DataFrame, targets: VectorIndex, n_features: int = 1024, penalty: float = 10.0
+    ) -> ProductEncoder:
         """Learn from the ``products`` that have a usable vector among ``targets``."""
-        commonest = count_terms(analyze(products, ATTRIBUTES)).orderBy(F.desc("df"), "field", "term").limit(max_features)
-        vocabulary = commonest.select("field", "term").toArrow()
+        commonest_first = term_stats(count_terms(analyze(products, ATTRIBUTES))).orderBy(F.desc("df"), "field", "term")
+        vocabulary = commonest_first.limit(n_features).select("field", "term").toArrow()
         vocabulary = vocabulary.append_column("feature", pa.array(np.arange(vocabulary.num_rows, dtype=np.int32)))
         width = vocabulary.num_rows + 1
 
         def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-            rows = _indicators(batch["features"], width)
+            rows = _indicators(batch["terms"], vocabulary).astype(np.float32)
             totals[:, :width] += rows.T @ rows
             totals[:, width:] += rows.T @ directions(batch["embedding"]).astype(np.float32)
 
-        examples = _features(products, vocabulary).join(targets.usable_records(), "item_id").select("features", "embedding")
+        examples = products.join(targets.usable_records(), "item_id").select(_term_lists().alias("terms"), "embedding")
         totals = sum_over(examples, (width, width + targets.dimension), add)
         return cls(vocabulary, np.linalg.solve(totals[:, :width] + penalty * np.eye(width), totals[:, width:]))
 
@@ -70,7 +71,8 @@ class ProductEncoder:
     def load(cls, spark: SparkSession, path: str) -> ProductEncoder:
         """The encoder last saved at ``path``."""
         saved = Store(spark, path).snapshot()
-        return cls(saved.read(VOCABULARY).toArrow(), to_matrix(saved.read(WEIGHTS).toArrow().sort_by("feature")["weights"]))
+        weights = saved.read(WEIGHTS).toArrow().sort_by("feature")["weights"]
+        return cls(saved.read(VOCABULARY).toArrow(), to_matrix(weights))
 
     def save(self, spark: SparkSession, path: str, replace: bool = False) -> None:
         """Store the encoder. An existing one is refused unless ``replace`` is set."""
@@ -80,14 +82,15 @@ class ProductEncoder:
 
     def encode(self, products: DataFrame) -> DataFrame:
         """The ``item_id`` and unit-length ``embedding`` of each product, from its five texts alone."""
-        shared = products.sparkSession.sparkContext.broadcast(self.weights.astype(np.float32))
+        shared = products.sparkSession.sparkContext.broadcast((self.vocabulary, self.weights.astype(np.float32)))
 
         @F.arrow_udf("array<float>")
-        def predict(features: pa.Array) -> pa.Array:
-            weights = shared.value
-            vectors = np.array([weights[held].sum(axis=0) for held in features.to_numpy(zero_copy_only=False)]) + weights[-1]
+        def predict(term_lists: pa.Array) -> pa.Array:
+            vocabulary, weights = shared.value
+            # Summing product by product gives equal texts exactly equal vectors, which a matrix product need not.
+            vectors = np.array([weights[held].sum(axis=0) for held in _indicators(term_lists, vocabulary)])
             # An encoder that had nothing to learn from still has to name a direction.
             vectors[~vectors.any(axis=1), 0] = 1
             return to_lists(unit_rows(vectors))
 
-        return _features(products, self.vocabulary).select("item_id", predict("features").alias("embedding"))
+        return products.select("item_id", predict(_term_lists()).alias("embedding"))

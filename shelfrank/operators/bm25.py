@@ -1,8 +1,8 @@
-"""BM25 scoring of whole tables of keyword queries (Robertson and Zaragoza 2009).
+"""BM25 (Robertson and Zaragoza 2009) as a join of query terms to postings.
 
-The queries go to the postings: the weighted query terms are broadcast and the postings stay partitioned by
-document. Scores are then summed and cut inside each task, and the product of queries and documents is never
-shuffled. A batch too large to broadcast is joined with its common terms salted.
+The queries go to the postings: the weighted query terms are broadcast and the postings are partitioned by
+document, so that the product of queries and documents is summed inside tasks and never shuffled. A batch too large
+to broadcast is joined with its common terms salted.
 """
 
 from __future__ import annotations
@@ -10,21 +10,25 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import TypeVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import terms
-from shelfrank.operators.partitioning import Groups, broadcast_if_small, broadcast_limit, lookup, spread, total_bytes
-from shelfrank.operators.postings import TextIndex
-from shelfrank.operators.ranking import best_first, top_k
-from shelfrank.schema import TEXT_HITS
+from shelfrank.operators.partitioning import Groups, broadcast_limit, fetch, spread, total_bytes
+from shelfrank.operators.postings import build_postings
+from shelfrank.operators.ranking import best_first
+from shelfrank.operators.text_index import TermSet, TextIndex
 from shelfrank.workspace import materialize
 
 # Scoring tasks are sized to about this many matches, so that their sums fit in memory.
 _MATCHES_PER_TASK = 1_000_000
 _MAX_SCORING_TASKS = 100_000
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -33,11 +37,13 @@ class Bm25:
     k1: float = 1.2
     b: float = 0.75
 
+    def saturation(self, tf: Numbers, relative_length: Numbers) -> Numbers:
+        """The factor on a term's ``idf`` when it occurs ``tf`` times in a text of that length."""
+        return tf * (self.k1 + 1) / (tf + self.k1 * (1 - self.b + self.b * relative_length))
+
     def contribution(self) -> Column:
         """What one match adds to its field's score: the term's weight times its ``repeats`` in the query."""
-        tf, relative_length = F.col("tf"), F.col("dl") / F.col("avgdl")
-        saturation = tf * (self.k1 + 1) / (tf + self.k1 * (1 - self.b + self.b * relative_length))
-        return F.col("repeats") * F.col("idf") * saturation
+        return F.expr("repeats * idf") * self.saturation(F.col("tf"), F.expr("dl / avgdl"))
 
 
 STANDARD = Bm25()
@@ -45,8 +51,8 @@ STANDARD = Bm25()
 
 def query_terms(queries: DataFrame, keys: Sequence[str] = ("query_id",), text: str = "query_text") -> DataFrame:
     """One row per query and distinct ``term``, with the number of its ``repeats``."""
-    occurrences = queries.select(*keys, F.explode(terms(text)).alias("term"))
-    return occurrences.groupBy(*keys, "term").agg(F.count("*").alias("repeats"))
+    analyzed = queries.dropna(subset=text).select(*keys, terms(text).alias("terms"))
+    return build_postings(analyzed).selectExpr(*keys, "term", "tf AS repeats")
 
 
 @dataclass(frozen=True)
@@ -54,47 +60,63 @@ class TermLookup:
     """Asked terms, resolved against an index.
 
     Attributes:
-        index: The part of the index that holds these terms.
-        weighted: A row for each asked row and field that holds its term, with ``df``, ``idf`` and ``avgdl``.
-        n_matches: The exact number of rows in :meth:`matches`.
+        wanted: The distinct terms.
+        weighted: A row for each asked row and field that holds its term, with ``df``, ``n``, ``idf`` and ``avgdl``.
+        n_terms: The number of rows in ``weighted``.
+        n_matches: The number of rows in :meth:`matches`.
         is_small: Whether ``weighted`` was measured to be small enough to broadcast.
     """
 
     index: TextIndex
+    wanted: TermSet
     weighted: DataFrame
+    n_terms: int
     n_matches: int
     is_small: bool
 
     @classmethod
     def of(cls, index: TextIndex, asked: DataFrame) -> TermLookup:
         """Resolve rows with a ``term``. A ``field_name`` column, where not null, confines a row to that field."""
-        asked = materialize(asked)
-        index = index.for_terms(asked)
-        statistics = index.statistics().select(*index.scope, "term", "field", "df", "idf", "avgdl")
-        weighted = lookup(asked, materialize(statistics), [*index.scope, "term"])
+        wanted, keys = TermSet.of(asked), [*index.scope, "term"]
+        statistics = index.statistics(wanted).drop("total_tf")
+        if wanted.table is None and not index.scope:
+            # There is one row for each listed term and field.
+            weighted = asked.join(F.broadcast(statistics), keys)
+        else:
+            weighted = fetch(asked, statistics, keys)
         if "field_name" in asked.columns:
-            weighted = weighted.where(F.coalesce("field_name", "field") == F.col("field")).drop("field_name")
-        return cls.measured(index, weighted)
+            weighted = weighted.where("coalesce(field_name, field) = field").drop("field_name")
+        return cls._measured(index, wanted, materialize(weighted))
 
     @classmethod
-    def measured(cls, index: TextIndex, weighted: DataFrame) -> TermLookup:
-        """A lookup of rows that already carry their statistics."""
+    def _measured(cls, index: TextIndex, wanted: TermSet, weighted: DataFrame) -> TermLookup:
+        n_terms, n_matches, size = weighted.agg(F.count("*"), F.sum("df"), total_bytes(weighted)).first()
+        return cls(index, wanted, weighted, n_terms, n_matches or 0, size <= broadcast_limit(weighted.sparkSession))
+
+    def part(self, weighted: DataFrame) -> TermLookup:
+        """The lookup of some of the ``weighted`` rows, which reads the postings of their terms alone."""
         weighted = materialize(weighted)
-        n_matches, size = weighted.agg(F.sum("df"), total_bytes(weighted)).first()
-        return cls(index, weighted, n_matches or 0, size <= broadcast_limit(weighted.sparkSession))
+        return self._measured(self.index, TermSet.of(weighted), weighted)
 
     def matches(self) -> DataFrame:
         """Every asked row beside every posting of its term."""
         keys = [*self.index.scope, "field", "term"]
-        if not self.is_small:
-            return Groups.counted(self.index.term_stats, keys, "df").join(self.index.postings, self.weighted)
-        tasks = min(self.n_matches // _MATCHES_PER_TASK, _MAX_SCORING_TASKS)
-        return spread(self.index.postings, "item_id", at_least=tasks).join(F.broadcast(self.weighted), keys)
+        if self.is_small:
+            tasks = min(self.n_matches // _MATCHES_PER_TASK, _MAX_SCORING_TASKS)
+            by_document = spread(self.index.postings(self.wanted), "item_id", at_least=tasks)
+            return by_document.join(F.broadcast(self.weighted), keys)
+        # A term is as heavy as the matches that it makes, whether many documents hold it or many queries ask for it.
+        load = self.weighted.groupBy(*keys).agg(F.sum("df").alias("n_matches"))
+        postings = self.index.postings(TermSet(self.wanted.condition))
+        return Groups.counted(load, keys, "n_matches").join(postings, self.weighted)
 
     def matches_of(self, pairs: DataFrame) -> DataFrame:
-        """The matches of the given ``(query_id, item_id)`` pairs alone."""
-        wanted = materialize(lookup(pairs, self.weighted, ["query_id"]))
-        return self.index.postings.join(broadcast_if_small(wanted), [*self.index.scope, "field", "term", "item_id"])
+        """The matches of the given distinct ``(query_id, item_id)`` pairs alone."""
+        keys = ["query_id", *self.index.scope, "field", "term"]
+        postings = fetch(pairs, self.index.postings(self.wanted), ["item_id"], narrow_first=True)
+        if self.is_small:
+            return postings.join(F.broadcast(self.weighted), keys)
+        return Groups.measure(pairs, "query_id").join(postings, self.weighted, also_on=keys[1:])
 
 
 def look_up_queries(index: TextIndex, queries: DataFrame, ignore: Collection[str] = ()) -> TermLookup:
@@ -103,63 +125,31 @@ def look_up_queries(index: TextIndex, queries: DataFrame, ignore: Collection[str
     return TermLookup.of(index, asked.where(~F.col("term").isin(sorted(ignore))) if ignore else asked)
 
 
-def field_score(field: str, bm25: Bm25 = STANDARD) -> Column:
-    """An aggregate over matches: the score of one field, or null if it has no match."""
-    return F.sum(F.when(F.col("field") == field, bm25.contribution()))
+def score_by_field(fields: Sequence[str]) -> dict[str, Column]:
+    """Aggregates over matches: the score of each field, null if it has no match."""
+    contribution = STANDARD.contribution()
+    return {field: F.sum(F.when(F.col("field") == field, contribution)) for field in fields}
 
 
-def best_field_score(fields: Sequence[str], bm25: Bm25 = STANDARD) -> Column:
+def best_field_score(fields: Sequence[str]) -> Column:
     """An aggregate over matches: the greatest of the fields' scores."""
-    return reduce(F.greatest, (field_score(field, bm25) for field in fields))
+    return reduce(F.greatest, score_by_field(fields).values())
 
 
-def best_hits(found: TermLookup, k: int = TEXT_HITS, bm25: Bm25 = STANDARD) -> DataFrame:
-    """Each query's ``k`` best documents by their best field, after scoring every match."""
-    scores = found.matches().groupBy("query_id", "item_id").agg(best_field_score(found.index.fields, bm25).alias("score"))
-    return top_k(scores, ["query_id"], k).select("query_id", "item_id", "rank", "score")
-
-
-def field_scores(matches: DataFrame, bm25: Bm25 = STANDARD) -> DataFrame:
+def field_scores(matches: DataFrame) -> DataFrame:
     """The ``score`` of each query, document and field, and the number of distinct terms that it rests on."""
     return matches.groupBy("query_id", "item_id", "field").agg(
-        F.sum(bm25.contribution()).alias("score"), F.count("*").cast("int").alias("n_matched")
-    )
-
-
-def field_hits(index: TextIndex, queries: DataFrame, k: int = TEXT_HITS) -> DataFrame:
-    """Each query's ``k`` best documents in each field, taken alone."""
-    scores = field_scores(look_up_queries(index, queries).matches())
-    return top_k(scores, ["query_id", "field"], k).select("query_id", "field", "item_id", "rank", "score")
-
-
-def match_counts(index: TextIndex, queries: DataFrame) -> DataFrame:
-    """Per query, its distinct and unknown terms and the documents that hold any or all of them in some field."""
-    found = look_up_queries(index, queries)
-    sizes = queries.select("query_id", F.array_size(F.array_distinct(terms("query_text"))).alias("n_terms"))
-    known = found.weighted.groupBy("query_id").agg(F.count_distinct("term").alias("n_known"))
-
-    held = found.matches().select("query_id", "item_id", "term").distinct()
-    per_document = held.groupBy("query_id", "item_id").agg(F.count("*").alias("n_held"))
-    histogram = per_document.groupBy("query_id", "n_held").count()
-    matched = histogram.groupBy("query_id").agg(
-        F.sum("count").alias("n_any"), F.max("n_held").alias("most_held"), F.max_by("count", "n_held").alias("n_most")
-    )
-    counts = sizes.join(known, "query_id", "left").join(matched, "query_id", "left").fillna(0)
-    return counts.select(
-        "query_id",
-        "n_terms",
-        (F.col("n_terms") - F.col("n_known")).cast("int").alias("n_unknown"),
-        "n_any",
-        F.when(F.col("most_held") == F.col("n_terms"), F.col("n_most")).otherwise(0).alias("n_all"),
+        F.sum(STANDARD.contribution()).alias("score"), F.count("*").cast("int").alias("n_matched")
     )
 
 
-def explain_hits(found: TermLookup, hits: DataFrame, bm25: Bm25 = STANDARD) -> DataFrame:
+def explain_hits(found: TermLookup, hits: DataFrame) -> DataFrame:
     """For each hit, the field that gave its score and each query term's ``contribution`` there."""
-    matches = found.matches_of(hits.select("query_id", "item_id", "rank")).withColumn("contribution", bm25.contribution())
+    matches = found.matches_of(hits.select("query_id", "item_id", "rank"))
+    matches = matches.withColumn("contribution", STANDARD.contribution()).repartition("query_id", "item_id")
     field_total = F.sum("contribution").over(Window.partitionBy("query_id", "item_id", "field"))
     best_field_first = Window.partitionBy("query_id", "item_id").orderBy(*best_first("field_total"), "field")
     placed = matches.withColumn("field_total", field_total).withColumn("place", F.dense_rank().over(best_field_first))
-    return placed.where(F.col("place") == 1).select(
+    return placed.where("place = 1").select(
         "query_id", "item_id", "term", "rank", "field", "tf", "dl", "df", "contribution"
     )

@@ -15,16 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import directions, is_usable, unit_rows
-from shelfrank.operators.cells import Cells, closeness, train_cells
-from shelfrank.operators.nearest import VectorIndex, nearest_in_cells
+from shelfrank.functions.centroids import closeness
+from shelfrank.functions.vectors import directions, is_usable, packed, unit_rows
+from shelfrank.operators.cells import Cells, train_cells
+from shelfrank.operators.nearest import TILE_ROWS, VectorIndex, nearest_in_cells, nearest_of_all
 from shelfrank.operators.ranking import first_rows, top_k
 from shelfrank.schema import VECTOR_HITS
 from shelfrank.workspace import materialize
 
-# Cells for a search index are learned from about this many vectors each.
-TRAINING_VECTORS_PER_CELL = 256
-
 _MIN_PROBES = 7
 _CALIBRATION_QUERIES = 500
 
@@ -47,7 +45,7 @@ def _others(hits: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Usable ``records`` with their ``cell``, and what is needed to choose among the cells.
+    """Usable, packed ``records`` with their ``cell``, and what is needed to choose among the cells.
 
     Attributes:
         sizes: The number of records in each cell.
@@ -70,7 +68,7 @@ class CellIndex:
     def over(cls, exact: VectorIndex, n_probes: int | None = None) -> CellIndex:
         """Learn cells for the records of ``exact`` and assign them, without storing anything for later."""
         usable = exact.usable_records()
-        cells = train_cells(usable, exact.dimension, TRAINING_VECTORS_PER_CELL)
+        cells = train_cells(usable, exact.dimension)
         records = materialize(cells.assign(usable))
         return cls.of(records, cells, count_cells(records), n_probes)
 
@@ -88,23 +86,29 @@ class CellIndex:
         def cells_to_visit(vectors: pa.Array) -> pa.Array:
             numbers, centroids, sizes = shared.value
             # No cell here is empty, so ``k`` of them always hold enough records.
-            pieces = closeness(directions(vectors), centroids)
-            nearest = np.vstack([np.argsort(-scores, axis=1, kind="stable")[:, : max(n_probes, k)] for scores in pieces])
+            pieces, count = closeness(directions(vectors), centroids), max(n_probes, k)
+            nearest = np.vstack([np.argsort(-scores, axis=1, kind="stable")[:, :count].copy() for scores in pieces])
             seen_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
             visited = (np.arange(nearest.shape[1]) < n_probes) | (seen_before < k)
             offsets = np.concatenate([[0], np.cumsum(visited.sum(axis=1))]).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, pa.array(numbers[nearest[visited]]))
 
         asked = queries.where(is_usable("embedding", self.dimension))
-        return nearest_in_cells(self.records, asked.withColumn("cells", cells_to_visit("embedding")), k).drop("cell")
+        routed = asked.withColumns({"embedding": packed("embedding"), "cells": cells_to_visit("embedding")})
+        cells_per_area = max(int(TILE_ROWS / max(self.sizes.mean(), 1)), 1)
+        return nearest_in_cells(self.records, routed, k, cells_per_area).drop("cell")
 
     def recall_curve(self, queries: DataFrame, k: int = VECTOR_HITS, queries_are_records: bool = False) -> DataFrame:
         """For a growing ``n_probes``: the ``recall`` of the exact top ``k``, and the ``scored_share`` of the records.
 
         One exact search is enough, since a true neighbour is found as soon as its cell is visited.
         """
-        exact = VectorIndex(self.records.select("item_id", "embedding", F.col("cell").alias("home")), self.dimension)
-        truth = _others(exact.search(queries, k + 1), k) if queries_are_records else exact.search(queries, k)
+        queries = queries.where(is_usable("embedding", self.dimension))
+        records = self.records.select("item_id", "embedding", F.col("cell").alias("home"))
+        if queries_are_records:
+            truth = _others(nearest_of_all(records, queries, k + 1), k)
+        else:
+            truth = nearest_of_all(records, queries, k)
         homes = truth.groupBy("query_id").agg(F.collect_list("home").alias("homes"))
         shared = queries.sparkSession.sparkContext.broadcast(self._filled_cells())
 
@@ -130,9 +134,9 @@ class CellIndex:
             (F.sum("scored") / F.sum("queries") / max(int(self.sizes.sum()), 1)).alias("scored_share"),
         )
 
-    def calibrated(self, recall: float, k: int = VECTOR_HITS) -> CellIndex:
-        """This index with the fewest probes at which some of its own records, used as queries, reach ``recall``."""
-        trial = self.records.orderBy(F.xxhash64("item_id")).limit(_CALIBRATION_QUERIES)
+    def calibrated(self, records: DataFrame, recall: float, k: int = VECTOR_HITS) -> CellIndex:
+        """This index with the fewest probes at which a trial of its ``records``, used as queries, reaches ``recall``."""
+        trial = records.orderBy(F.xxhash64("item_id")).limit(_CALIBRATION_QUERIES)
         queries = materialize(trial.select(F.col("item_id").alias("query_id"), "embedding"))
         curve = self.recall_curve(queries, k, queries_are_records=True)
         enough = curve.where(F.col("recall") >= recall).agg(F.min("n_probes")).first()[0]
@@ -153,8 +157,9 @@ def similar_records(exact: VectorIndex, k: int = VECTOR_HITS, recall: float = 0.
     """
     usable = exact.usable_records().select("item_id", "embedding")
     fingerprints = usable.withColumns({"wide_hash": F.xxhash64("embedding"), "short_hash": F.hash("embedding")})
-    distinct = materialize(first_rows(fingerprints, ["wide_hash", "short_hash"], ["item_id"], k + 1).select(*usable.columns))
+    first_copies = first_rows(fingerprints, ["wide_hash", "short_hash"], ["item_id"], k + 1)
+    distinct = materialize(first_copies.select(*usable.columns))
 
-    index = CellIndex.over(VectorIndex(distinct, exact.dimension)).calibrated(recall, k)
+    index = CellIndex.over(VectorIndex(distinct, exact.dimension)).calibrated(distinct, recall, k)
     hits = _others(index.search(usable.withColumnRenamed("item_id", "query_id"), k + 1), k)
     return hits.select(F.col("query_id").alias("item_id"), "rank", F.col("item_id").alias("neighbor_id"), "score")

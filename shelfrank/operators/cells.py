@@ -1,55 +1,32 @@
 """Cells of like direction, found by spherical k-means (Dhillon and Modha 2001).
 
 There are about as many cells as the square root of the number of vectors. Each step of the training is one
-pass over the vectors; only the centroids are collected and broadcast, and :data:`MAX_CELLS` bounds their size.
+pass over all vectors; only the centroids are collected and broadcast, and :data:`MAX_CELLS` bounds their size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import directions, to_lists, to_matrix, unit_rows
-from shelfrank.operators.matrices import add_rows, sum_over
-from shelfrank.operators.nearest import row_slices
+from shelfrank.functions.centroids import Locator, on_grid, regions_of
+from shelfrank.functions.matrices import add_rows
+from shelfrank.functions.vectors import directions, packed, to_lists, to_matrix, unit_rows
+from shelfrank.operators.training import draw_directions, sum_over
 from shelfrank.workspace import cached
 
 # 400 MB of centroids at 384 dimensions, which is reached at 69 billion vectors.
 MAX_CELLS = 1 << 18
 
-# Directions are rounded to whole multiples of 1/_GRID. Their products are then exact in single precision, so a
-# vector's cell doesn't depend on the batch, task or machine in which it is assigned.
-_GRID = 2048
-
-# How many vectors of each batch are checked for having changed their cell.
-_CHECKED_PER_BATCH = 1024
-
-
-def _on_grid(unit_vectors: np.ndarray) -> np.ndarray:
-    return np.rint(unit_vectors * _GRID).astype(np.float32)
-
-
-def closeness(unit_vectors: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
-    """How near each vector is to each centroid, greater being nearer, in consecutive pieces of bounded size."""
-    points, centres = _on_grid(unit_vectors), _on_grid(centroids)
-    half_squares = np.einsum("ij,ij->i", centres, centres) / 2
-    return (points[rows] @ centres.T - half_squares for rows in row_slices(len(points), len(centres)))
-
-
-def nearest_cell(unit_vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The number of each vector's nearest centroid."""
-    return np.concatenate([scores.argmax(axis=1) for scores in closeness(unit_vectors, centroids)]).astype(np.int32)
-
 
 @dataclass(frozen=True)
 class Cells:
-    """A division of the vector space.
+    """A division of the vector space. Cells that lie close together mostly have neighbouring numbers.
 
     Attributes:
         anchors: A vector belongs to the cell of its nearest anchor.
@@ -72,14 +49,14 @@ class Cells:
         return spark.createDataFrame(pa.table(columns))
 
     def assign(self, records: DataFrame) -> DataFrame:
-        """Add the ``cell`` of each record's usable ``embedding``."""
-        anchors = records.sparkSession.sparkContext.broadcast(self.anchors)
+        """Pack each record's usable ``embedding`` and add its ``cell``."""
+        locator = records.sparkSession.sparkContext.broadcast(tuple(Locator.over(self.anchors)))
 
         @F.arrow_udf("int")
         def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(nearest_cell(directions(vectors), anchors.value))
+            return pa.array(Locator(*locator.value).nearest(directions(vectors)))
 
-        return records.withColumn("cell", cell_of("embedding"))
+        return records.withColumns({"embedding": packed("embedding"), "cell": cell_of("embedding")})
 
     def with_similarity(self, records: DataFrame) -> DataFrame:
         """Add the cosine of each assigned record to the centroid of its cell."""
@@ -92,64 +69,45 @@ class Cells:
         return records.withColumn("similarity", similarity("embedding", "cell"))
 
 
-def lottery_number() -> Column:
-    """A number from 0 to 1 that is spread evenly, and equal for equal values of ``embedding``."""
-    return F.xxhash64("embedding") / 2.0**64 + 0.5
-
-
-def _seeds(vectors: DataFrame, n_cells: int, n_distinct: int) -> np.ndarray:
-    """Up to ``n_cells`` distinct directions, drawn evenly from the distinct vectors."""
-    drawn = vectors.withColumn("lot", lottery_number()).where(F.col("lot") < (2 * n_cells + 64) / n_distinct)
-    points = directions(drawn.dropDuplicates(["lot"]).orderBy("lot").limit(n_cells).toArrow()["embedding"])
-    _, firsts = np.unique(_on_grid(points), axis=0, return_index=True)
-    return points[np.sort(firsts)].astype(np.float32)
-
-
-def _step(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mean of each anchor's cell, and the share of the vectors that the ``earlier`` anchors put elsewhere."""
-    shared = vectors.sparkSession.sparkContext.broadcast((anchors, earlier))
-    n_cells, dimension = anchors.shape
+def _step(vectors: DataFrame, present: Locator, earlier: Locator) -> tuple[np.ndarray, float]:
+    """The mean of each of the ``present`` cells, and the share of the vectors that lay in another one ``earlier``."""
+    shared = vectors.sparkSession.sparkContext.broadcast((tuple(present), tuple(earlier)))
+    n_cells, dimension = present.centres.shape
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         points = directions(batch["embedding"])
-        cells = nearest_cell(points, shared.value[0])
-        checked = slice(None, None, math.ceil(len(points) / _CHECKED_PER_BATCH))
-        moved = cells[checked] != nearest_cell(points[checked], shared.value[1])
-        add_rows(totals[:, :dimension], cells, points)
-        for column, counted in enumerate([cells, cells[checked], cells[checked][moved]], start=dimension):
-            totals[:, column] += np.bincount(counted, minlength=n_cells)
-
-    totals = sum_over(vectors, (n_cells, dimension + 3), add)
+        cells, earlier_cells = (Locator(*locator).nearest(points) for locator in shared.value)
+        add_rows(totals, cells, np.column_stack([points, np.ones(len(points)), cells != earlier_cells]))
+
+    totals = sum_over(vectors, (n_cells, dimension + 2), add)
     shared.unpersist()
-    sums, (sizes, n_checked, n_moved) = totals[:, :dimension], totals[:, dimension:].T
-    return (sums / np.maximum(sizes, 1)[:, None]).astype(np.float32), n_moved.sum() / max(n_checked.sum(), 1)
+    sums, (sizes, n_moved) = totals[:, :dimension], totals[:, dimension:].T
+    return (sums / np.maximum(sizes, 1)[:, None]).astype(np.float32), n_moved.sum() / sizes.sum()
 
 
-def train_cells(
-    records: DataFrame, dimension: int, per_cell: int | None = None, unsettled: float = 0.06, max_steps: int = 30
-) -> Cells:
+def train_cells(records: DataFrame, dimension: int, unsettled: float = 0.08, max_steps: int = 30) -> Cells:
     """Group the usable ``embedding`` values of ``records`` into cells.
 
     Args:
-        per_cell: Learn from about this many vectors per cell. By default all of them are used.
-        unsettled: Stop once a step moves no more than this share of the vectors to another cell.
+        unsettled: Stop once no more than this share of the vectors is nearer to another cell's centroid.
     """
-    vectors = records.select("embedding")
-    count, n_distinct = vectors.agg(F.count("*"), F.approx_count_distinct(lottery_number())).first()
-    if count == 0:
-        return Cells(np.eye(1, dimension, dtype=np.float32), np.zeros((1, dimension), np.float32))
-
-    n_cells = min(math.isqrt(count - 1) + 1, MAX_CELLS)
-    if per_cell is not None and n_distinct > per_cell * n_cells:
-        vectors = vectors.where(lottery_number() < per_cell * n_cells / n_distinct)
-    with cached(vectors):
-        anchors = _seeds(vectors, n_cells, n_distinct)
-        centroids, _ = _step(vectors, anchors, anchors[:1])
+    with cached(records.select(packed("embedding").alias("embedding"))) as vectors:
+        count = vectors.count()
+        if count == 0:
+            return Cells(np.eye(1, dimension, dtype=np.float32), np.zeros((1, dimension), np.float32))
+
+        seeds = draw_directions(vectors, min(math.isqrt(count - 1) + 1, MAX_CELLS))
+        anchors = seeds[np.unique(on_grid(seeds), axis=0, return_index=True)[1]]
+        locator = Locator.over(anchors)
+        centroids, _ = _step(vectors, locator, Locator.over(anchors[:1]))
         for _ in range(max_steps):
             proposed = np.where(centroids.any(axis=1)[:, None], unit_rows(centroids), anchors)
-            next_centroids, moved = _step(vectors, proposed, anchors)
+            next_locator = Locator.over(proposed)
+            next_centroids, moved = _step(vectors, next_locator, locator)
             # The step has just measured how settled the present cells are, so these are the ones to keep.
             if moved <= unsettled:
                 break
-            anchors, centroids = proposed, next_centroids
-    return Cells(anchors, centroids)
+            anchors, centroids, locator = proposed, next_centroids, next_locator
+
+    by_region = np.argsort(regions_of(anchors), kind="stable")
+    return Cells(anchors[by_region], centroids[by_region])

@@ -18,14 +18,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import has_terms, terms
 from shelfrank.operators.bm25 import STANDARD, TermLookup, best_field_score, query_terms
 from shelfrank.operators.partitioning import lookup
-from shelfrank.operators.postings import TextIndex, field_texts
+from shelfrank.operators.postings import field_texts
 from shelfrank.operators.ranking import top_k_with_total
+from shelfrank.operators.text_index import TextIndex
 from shelfrank.operators.vocabulary import PATTERN_KINDS, fuzzy_terms, pattern_terms, range_terms
 from shelfrank.schema import TEXT_HITS
 from shelfrank.workspace import materialize
@@ -51,10 +52,8 @@ def _written_terms(clauses: DataFrame) -> DataFrame:
 
 def _fitting_terms(index: TextIndex, clauses: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """The vocabulary that clauses of ``kinds`` stand for, in the shape of :func:`_written_terms`."""
-    fitting = _EXPANSIONS[kinds](index.term_stats, _per_field(index, _of_kind(clauses, *kinds)))
-    return fitting.select(
-        "clause_id", F.lit(kinds[0]).alias("kind"), F.col("field").alias("field_name"), "term", F.lit(1).alias("repeats")
-    )
+    fitting = materialize(_EXPANSIONS[kinds](index.vocabulary(), _per_field(index, _of_kind(clauses, *kinds))))
+    return fitting.selectExpr("clause_id", f"'{kinds[0]}' AS kind", "field AS field_name", "term", "1 AS repeats")
 
 
 def _scored(index: TextIndex, asked: DataFrame) -> DataFrame:
@@ -63,7 +62,8 @@ def _scored(index: TextIndex, asked: DataFrame) -> DataFrame:
         .when(F.col("kind") == "fuzzy", F.max(STANDARD.contribution()))
         .otherwise(1.0)
     )
-    return TermLookup.of(index, asked).matches().groupBy("clause_id", "kind", "item_id").agg(score.alias("score")).drop("kind")
+    documents = TermLookup.of(index, asked).matches().groupBy("clause_id", "kind", "item_id")
+    return documents.agg(score.alias("score")).drop("kind")
 
 
 def term_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _in_order(places: Column, slack: Column) -> Column:
 
 def phrase_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """``(clause_id, item_id, score)`` for the documents that hold a ``phrase`` within one field."""
-    if "positions" not in index.postings.columns:
+    if "positions" not in index.postings().columns:
         raise ValueError("this index was stored without positions and can't answer phrases")
     phrases = _of_kind(clauses, "phrase").withColumn("words", terms("clause_text"))
     slots = phrases.select(
@@ -130,7 +130,8 @@ def exists_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """Every document that has any term in the field of an ``exists`` clause, with the number of such fields."""
     filled = field_texts(index.documents, index.fields).where(has_terms("text")).select("item_id", "field")
     wanted = _per_field(index, _of_kind(clauses, "exists")).select("clause_id", "field")
-    return lookup(filled, wanted, ["field"]).groupBy("clause_id", "item_id").agg(F.count("*").cast("int").alias("n_fields"))
+    documents = lookup(filled, wanted, ["field"]).groupBy("clause_id", "item_id")
+    return documents.agg(F.count("*").cast("int").alias("n_fields"))
 
 
 def clause_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def clause_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
     if "phrase" in present:
         matches = matches.unionByName(phrase_matches(index, clauses))
     if "exists" in present:
-        matches = matches.unionByName(exists_matches(index, clauses).select("clause_id", "item_id", F.lit(1.0).alias("score")))
+        matches = matches.unionByName(exists_matches(index, clauses).selectExpr("clause_id", "item_id", "1D AS score"))
     return matches
 
 
@@ -157,8 +158,7 @@ def combine(matches: DataFrame, clauses: DataFrame) -> DataFrame:
     occur, boost = F.col("occur"), F.col("boost")
     usable_boost = F.when((boost >= 0) & (boost < float("inf")), boost).otherwise(1.0)
     roles = clauses.where(occur.isin(*OCCURS)).select("clause_id", "search_id", "occur", usable_boost.alias("boost"))
-    required = roles.groupBy("search_id").agg(F.count_if(occur == "must").alias("n_required"))
-    roles = materialize(lookup(roles, required, ["search_id"]))
+    roles = roles.withColumn("n_required", F.count_if(occur == "must").over(Window.partitionBy("search_id")))
 
     qualifies = (F.count_if(occur == "must") == F.max("n_required")) & (F.count_if(occur == "must_not") == 0)
     documents = lookup(matches, roles, ["clause_id"]).groupBy("search_id", "item_id")
@@ -170,8 +170,8 @@ def combine(matches: DataFrame, clauses: DataFrame) -> DataFrame:
 
 def keyword_only(clauses: DataFrame) -> DataFrame:
     """The clauses of the searches that consist of ``term`` clauses alone."""
-    others = clauses.where(~F.col("kind").eqNullSafe("term")).select("search_id").distinct()
-    return lookup(clauses, others, ["search_id"], "left_anti")
+    marked = clauses.selectExpr("*", "bool_and(kind <=> 'term') OVER (PARTITION BY search_id) AS is_plain")
+    return marked.where("is_plain").drop("is_plain")
 
 
 def clause_search(index: TextIndex, clauses: DataFrame, k: int = TEXT_HITS) -> DataFrame:

@@ -15,49 +15,56 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.functions.vectors import directions, is_usable, vector_problem
-from shelfrank.operators.partitioning import fits_broadcast, lookup, spread
+from shelfrank.functions.matrices import best_columns, rounded, row_slices, rows_by_value
+from shelfrank.functions.vectors import directions, is_usable, packed, vector_problem
+from shelfrank.operators.partitioning import fits_broadcast, spread
 from shelfrank.operators.ranking import top_k
-from shelfrank.schema import DIMENSION, SCORE_DECIMALS, VECTOR_HITS
+from shelfrank.schema import DIMENSION, VECTOR_HITS
 from shelfrank.workspace import materialize
 
 # A tile holds about this many records and as many queries.
 TILE_ROWS = 8192
 
-# The most scores that a task holds at a time.
-MAX_SCORES = 1 << 20
+_TILES_PER_TASK = 8
+_MAX_TILE_TASKS = 1_000_000
+_RECORDS_PER_PRODUCT = 1024
 
 
-def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Slices that cut the rows of a score matrix into pieces of at most :data:`MAX_SCORES` numbers."""
-    step = max(1, MAX_SCORES // max(n_columns, 1))
-    return (slice(start, start + step) for start in range(0, n_rows, step))
+class _Visitors:
+    """A block of queries inside a task, grouped by the cells that they visit."""
 
+    def __init__(self, queries: pa.Table) -> None:
+        cells = queries["cells"].combine_chunks()
+        query_of_visit = cells.value_parent_indices().to_numpy()
+        self.ids = queries["query_id"]
+        self.vectors = directions(queries["embedding"])
+        self.by_cell = {cell: query_of_visit[visits] for cell, visits in rows_by_value(cells.flatten()).items()}
 
-def _rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:]), strict=False))
+    def best_of(self, records: pa.Table, k: int) -> pa.Table:
+        """Each query's ``k`` best ``records``: their columns without the vector, plus ``query_id`` and ``score``."""
+        id_order = pc.rank(records["item_id"]).to_numpy()
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        query_no, record_no, score = map(np.concatenate, zip(nothing, *self._pieces(records, id_order, k), strict=True))
 
+        order = np.lexsort((id_order[record_no], -rounded(score), query_no))
+        kept = order[np.arange(len(order)) - np.searchsorted(query_no[order], query_no[order]) < k]
+        hits = records.drop_columns("embedding").take(record_no[kept])
+        return hits.append_column("query_id", self.ids.take(query_no[kept])).append_column("score", [score[kept]])
 
-def _best_of_block(query_ids: pa.ChunkedArray, queries: np.ndarray, records: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best records: their columns without the vector, plus ``query_id`` and ``score``."""
-    vectors, count, keep = directions(records["embedding"]), records.num_rows, min(k, records.num_rows)
-    id_order = pc.rank(records["item_id"]).to_numpy().astype(np.float64)
-    best, best_scores = np.empty((len(queries), keep), np.int64), np.empty((len(queries), keep))
-    for rows in row_slices(len(queries), count):
-        scores = queries[rows] @ vectors.T
-        # One exact number that orders by rounded score and then by id, as the final ranking does.
-        merit = np.rint(scores * 10.0**SCORE_DECIMALS) * count - id_order
-        best[rows] = np.argpartition(merit, count - keep, axis=1)[:, count - keep :]
-        best_scores[rows] = np.take_along_axis(scores, best[rows], axis=1)
-    hits = records.drop_columns("embedding").take(best.ravel())
-    hits = hits.append_column("query_id", query_ids.take(np.repeat(np.arange(len(queries)), keep)))
-    return hits.append_column("score", pa.array(best_scores.ravel()))
+    def _pieces(self, records: pa.Table, id_order: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+        for cell, in_cell in rows_by_value(records["cell"]).items():
+            visitors = self.by_cell.get(cell, ())
+            for members in np.split(in_cell, range(_RECORDS_PER_PRODUCT, len(in_cell), _RECORDS_PER_PRODUCT)):
+                vectors = directions(records["embedding"].take(members))
+                for rows in row_slices(len(visitors), max(vectors.shape)):
+                    scores = self.vectors[visitors[rows]] @ vectors.T
+                    best = best_columns(scores, id_order[members], k)
+                    best_scores = np.take_along_axis(scores, best, axis=1)
+                    yield np.repeat(visitors[rows], best.shape[1]), members[best].ravel(), best_scores.ravel()
 
 
 def _hit_schema(records: DataFrame, queries: DataFrame) -> StructType:
@@ -71,60 +78,69 @@ def _scan_with_broadcast(records: DataFrame, queries: DataFrame, k: int) -> Data
     shared = records.sparkSession.sparkContext.broadcast(batch)
 
     def scan(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = shared.value
-        vectors, cells = directions(asked["embedding"]), asked["cells"].combine_chunks()
-        query_of_visit, visits = cells.value_parent_indices().to_numpy(), _rows_by_value(cells.flatten().to_numpy())
+        visitors = _Visitors(shared.value)
         for block in blocks:
-            for cell, members in _rows_by_value(block["cell"].to_numpy()).items():
-                visitors = query_of_visit[visits[cell]]
-                table = pa.Table.from_batches([block.take(members)])
-                yield from _best_of_block(asked["query_id"].take(visitors), vectors[visitors], table, k).to_batches()
+            yield from visitors.best_of(pa.Table.from_batches([block]), k).to_batches()
 
     wanted = records.where(f"cell IN ({', '.join(map(str, visited))})" if visited else "false")
     return wanted.mapInArrow(scan, _hit_schema(records, queries))
 
 
-def _scan_in_tiles(records: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    visits = queries.select("query_id", "embedding", F.explode("cells").alias("cell"))
+def _with_packed_vectors(rows: DataFrame) -> DataFrame:
+    return rows if ("embedding", "binary") in rows.dtypes else rows.withColumn("embedding", packed("embedding"))
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    def own(key: str, n_blocks: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.col(n_blocks))
+def _scan_in_tiles(records: DataFrame, queries: DataFrame, k: int, cells_per_area: int, tile_rows: int) -> DataFrame:
+    """Cut each area's records and visitors into blocks, and make a tile of every pair of blocks.
 
-    def every(n_blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
+    An area that holds or attracts a large share of the rows simply gets more tiles.
+    """
+    members = _with_packed_vectors(records).selectExpr("*", f"cell div {cells_per_area} AS area")
+    areas = f"explode(array_distinct(transform(cells, cell -> cell div {cells_per_area}))) AS area"
+    visits = _with_packed_vectors(queries).selectExpr("*", areas)
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("area").agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_blocks"))
+
+    # One row per area, and the number of cells is bounded.
+    grid = F.broadcast(materialize(blocks(members, "record").join(blocks(visits, "query"), "area")))
+    n_tiles = grid.selectExpr("sum(record_blocks * query_blocks)").first()[0] or 0
+    tile = ["area", "record_block", "query_block"]
 
-    tile = ["cell", "record_block", "query_block"]
-    grid = materialize(blocks(records, "record_blocks").join(blocks(visits, "query_blocks"), "cell"))
-    n_tiles = grid.agg(F.sum(F.col("record_blocks") * F.col("query_blocks"))).first()[0] or 0
-    tiled_records = lookup(records, grid, ["cell"]).select(
-        *records.columns, own("item_id", "record_blocks").alias("record_block"), every("query_blocks").alias("query_block")
-    )
-    tiled_visits = lookup(visits, grid, ["cell"]).select(
-        *visits.columns, every("record_blocks").alias("record_block"), own("query_id", "query_blocks").alias("query_block")
-    )
+    def in_tiles(rows: DataFrame, key: str, side: str, other_side: str) -> DataFrame:
+        own = f"pmod(xxhash64({key}), {side}_blocks) AS {side}_block"
+        every_other = f"explode(sequence(0, {other_side}_blocks - 1)) AS {other_side}_block"
+        # Fresh aliases tell the two sides apart when both come from one table.
+        tiled = rows.join(grid, "area").selectExpr(*(f"{name} AS {name}" for name in rows.columns), own, every_other)
+        return spread(tiled, *tile, at_least=min(n_tiles // _TILES_PER_TASK, _MAX_TILE_TASKS))
 
-    def score_tile(members: pa.Table, visitors: pa.Table) -> pa.Table:
-        visitors = visitors if members.num_rows else visitors.slice(0, 0)
-        return _best_of_block(visitors["query_id"], directions(visitors["embedding"]), members.drop_columns(tile[1:]), k)
+    def score_tile(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        return _Visitors(asked).best_of(stored.drop_columns(tile).combine_chunks(), k)
 
-    left, right = (spread(rows, *tile, at_least=n_tiles // 16).groupBy(*tile) for rows in (tiled_records, tiled_visits))
-    return left.cogroup(right).applyInArrow(score_tile, _hit_schema(records, queries))
+    left, right = in_tiles(members, "item_id", "record", "query"), in_tiles(visits, "query_id", "query", "record")
+    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(score_tile, _hit_schema(records, queries))
 
 
-def nearest_in_cells(records: DataFrame, queries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def nearest_in_cells(
+    records: DataFrame, queries: DataFrame, k: int, cells_per_area: int = 1, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Each query's ``k`` nearest records among the cells that it visits, with ``score`` and ``rank``.
 
     Args:
         records: ``item_id``, ``cell``, a usable ``embedding``, and any columns to return with a hit.
         queries: ``query_id``, ``cells`` and a usable ``embedding``.
+        cells_per_area: How many consecutive cells share their tiles. A query is shuffled once per area it visits.
     """
-    queries = materialize(queries.select("query_id", "embedding", "cells").where(F.lit(k > 0)))
+    queries = materialize(queries.select("query_id", "embedding", "cells"))
     if fits_broadcast(queries):
-        return top_k(_scan_with_broadcast(records, queries, k), ["query_id"], k)
-    return top_k(_scan_in_tiles(records, queries, k, tile_rows), ["query_id"], k)
+        return top_k(_scan_with_broadcast(records, queries, max(k, 1)), ["query_id"], k)
+    return top_k(_scan_in_tiles(records, queries, max(k, 1), cells_per_area, tile_rows), ["query_id"], k)
+
+
+def nearest_of_all(records: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """:func:`nearest_in_cells` with every record in the one cell that every query visits."""
+    everywhere = queries.withColumn("cells", F.array(F.lit(0)))
+    return nearest_in_cells(records.withColumn("cell", F.lit(0)), everywhere, k).drop("cell")
 
 
 def unusable_queries(queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:
@@ -145,5 +161,4 @@ class VectorIndex:
 
     def search(self, queries: DataFrame, k: int = VECTOR_HITS) -> DataFrame:
         """The ``k`` nearest records of each ``(query_id, embedding)`` row whose vector is usable."""
-        asked = queries.where(is_usable("embedding", self.dimension)).withColumn("cells", F.array(F.lit(0)))
-        return nearest_in_cells(self.usable_records().withColumn("cell", F.lit(0)), asked, k).drop("cell")
+        return nearest_of_all(self.usable_records(), queries.where(is_usable("embedding", self.dimension)), k)

@@ -13,9 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
-from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,12 +25,14 @@ from shelfrank.workspace import materialize
 BROADCAST_BYTES_SETTING = "spark.shelfrank.broadcastBytes"
 HEAVY_KEY_ROWS_SETTING = "spark.shelfrank.heavyKeyRows"
 
-_DEFAULT_BROADCAST_BYTES = 64 << 20
+_DEFAULT_BROADCAST_BYTES = 32 << 20
 _DEFAULT_HEAVY_KEY_ROWS = 50_000
 
 # Bounds the broadcast list of heavy keys. A key beyond it holds under 0.001% of the rows and is joined plainly.
 _MAX_HEAVY_KEYS = 100_000
 
+_PIECES_PER_TASK = 4
+
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower bits.
 _ROW_BITS = 33
 
@@ -42,21 +42,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _value_bytes(field: StructField) -> Column:
-    value, kind = F.col(field.name), field.dataType
+def _value_bytes(field: StructField) -> str:
+    value, kind = f"`{field.name}`", field.dataType
     if isinstance(kind, (StringType, BinaryType)):
-        return F.octet_length(value)
+        return f"octet_length({value})"
     if isinstance(kind, AtomicType):
-        return F.lit(0)
+        return "0"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return F.array_size(value) * 8
-    return F.octet_length(F.to_json(value))
+        return f"array_size({value}) * 8"
+    return f"octet_length(to_json({value}))"
 
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate that measures the uncompressed size of ``rows``."""
-    sizes = (F.coalesce(_value_bytes(field), F.lit(0)).cast("long") + 8 for field in rows.schema)
-    return F.coalesce(F.sum(reduce(add, sizes)), F.lit(0))
+    row_bytes = " + ".join(f"8L + coalesce({_value_bytes(field)}, 0)" for field in rows.schema)
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -70,11 +70,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that multiplies rows.
+    """Partition by ``keys`` over all cores, and over ``at_least`` so many tasks, ahead of a step that multiplies rows.
 
     The number of partitions is fixed, because adaptive execution would size them by their small input.
     """
-    return rows.repartition(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), at_least), *keys)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, at_least), *keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -87,15 +87,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Groups.measure(rows, *keys).join(rows, table, how)
 
 
-def fetch(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fetch(rows: DataFrame, table: DataFrame, keys: Sequence[str], narrow_first: bool = False) -> DataFrame:
     """Inner-join a usually short list of ``rows`` to a very large ``table`` without shuffling the table.
 
     A list that turns out too long to broadcast is joined with its frequent keys salted.
+
+    Args:
+        narrow_first: For a ``table`` that is costly to derive. Adds a semi-join, which Catalyst moves down to the
+            table's source, so that only the rows asked for are derived.
     """
-    rows = materialize(rows)
-    if fits_broadcast(rows):
-        return F.broadcast(rows).join(table, list(keys))
-    return Groups.measure(rows, *keys).join(rows, table)
+    rows, keys = materialize(rows), list(keys)
+    is_small = fits_broadcast(rows)
+    if narrow_first:
+        wanted = F.broadcast(rows.select(*keys)) if is_small else rows.select(*keys).distinct()
+        table = table.join(wanted, keys, "left_semi")
+    return F.broadcast(rows).join(table, keys) if is_small else Groups.measure(rows, *keys).join(rows, table)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -142,21 +148,26 @@ class Groups:
         """Groups whose number of rows is already known, from a table with one row per key."""
         spark = sizes.sparkSession
         limit = int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(_DEFAULT_HEAVY_KEY_ROWS)))
-        heavy = sizes.where(F.col(size) > limit).select(*keys, F.ceil(F.col(size) / limit).alias("_pieces"))
-        heaviest = heavy.orderBy(F.desc("_pieces")).limit(_MAX_HEAVY_KEYS).toArrow()
-        return cls(tuple(keys), spark.createDataFrame(heaviest, heavy.schema) if heaviest.num_rows else None)
-
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join on the keys. Only the heavy keys' rows of ``table`` are copied, once per piece."""
+        # Past a few pieces per task, more pieces would only mean more copies of the other side.
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        pieces = F.expr(f"least(ceil({size} / {limit}), {_PIECES_PER_TASK * tasks}) AS _pieces")
+        heaviest = sizes.where(f"{size} > {limit}").orderBy(F.desc(size)).limit(_MAX_HEAVY_KEYS).select(*keys, pieces)
+        heavy = heaviest.toArrow()
+        return cls(tuple(keys), spark.createDataFrame(heavy, heaviest.schema) if heavy.num_rows else None)
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
+        """Join on the keys, keeping only rows of ``rows``. The heavy keys' rows of ``table`` are copied per piece."""
         keys = list(self.keys)
         if self.heavy is None:
-            return rows.join(table, keys, how)
-        heavy, pieces = F.broadcast(self.heavy), F.coalesce("_pieces", F.lit(1))
+            return rows.join(table, [*keys, *also_on], how)
+        # A null key matches nothing, but in an outer join it weighs on one task like any other.
+        heavy = F.broadcast(self.heavy.toDF(*(f"_heavy_{key}" for key in keys), "_pieces"))
+        is_heavy, pieces = [F.expr(f"{key} <=> _heavy_{key}") for key in keys], F.coalesce("_pieces", F.lit(1))
         salt = F.pmod(F.xxhash64(*rows.columns), pieces)
         every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-        salted = rows.join(heavy, keys, "left").select(*rows.columns, salt.alias("_salt"))
-        copies = table.join(heavy, keys, "left").select(*table.columns, every_salt.alias("_salt"))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        salted = rows.join(heavy, is_heavy, "left").select(*rows.columns, salt.alias("_salt"))
+        copies = table.join(heavy, is_heavy, "left").select(*table.columns, every_salt.alias("_salt"))
+        return salted.join(copies, [*keys, *also_on, "_salt"], how).drop("_salt")
 
     def count(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the size of its group to every row."""

@@ -1,24 +1,21 @@
-"""The inverted index as four tables: documents, postings, term statistics and field statistics.
+"""From documents to the rows of an inverted index and their statistics.
 
-Postings are partitioned by document, never by term. A word that occurs in every product therefore weighs on
-all tasks alike, and everything needed to score one product lies in one task.
+Postings are made within each document's own row, so building them needs no shuffle, and a word that occurs in
+every product weighs on all tasks alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import terms
-from shelfrank.operators.partitioning import Groups, broadcast_if_small, lookup, spread
 from shelfrank.schema import SEARCH_FIELDS
-from shelfrank.workspace import materialize
 
-# Up to this many terms are handed to the Parquet reader, which then skips the pages without them.
-_MAX_PUSHED_TERMS = 1000
+# No term is empty, so this one is free to stand for a field as a whole.
+_WHOLE_FIELD = ""
 
 # 2^14 sketch registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -26,9 +23,9 @@ _SKETCH_BITS = 14
 
 def field_texts(documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """One ``(item_id, field, text)`` row for each text that isn't null."""
-    pairs = [column for field in fields for column in (F.lit(field), F.col(field))]
-    texts = documents.select(*keep, "item_id", F.stack(F.lit(len(fields)), *pairs).alias("field", "text"))
-    return texts.where(F.col("text").isNotNull())
+    pairs = [f"'{field}', `{field}`" for field in fields] or ["'', string(NULL)"]
+    texts = documents.selectExpr(*keep, "item_id", f"stack({len(pairs)}, {', '.join(pairs)}) AS (field, text)")
+    return texts.where("text IS NOT NULL")
 
 
 def analyze(documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
@@ -36,102 +33,61 @@ def analyze(documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS, keep: S
     # A one-row generator keeps Catalyst from tokenizing a second time for the filter.
     tokenized = F.explode(F.array(terms("text"))).alias("terms")
     analyzed = field_texts(documents, fields, keep).select(*keep, "item_id", "field", tokenized)
-    return analyzed.withColumn("dl", F.size("terms")).where(F.col("dl") > 0)
+    return analyzed.selectExpr("*", "size(terms) AS dl").where("dl > 0")
 
 
-def build_postings(analyzed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """For each field, term and document: the term's count ``tf``, the field's length ``dl`` and the ``positions``."""
-    occurrences = analyzed.select(*scope, "item_id", "field", "dl", F.posexplode("terms").alias("position", "term"))
-    postings = occurrences.groupBy(*scope, "field", "term", "item_id", "dl").agg(
-        F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list("position")).alias("positions")
-    )
-    return postings.select(*scope, "field", "term", "item_id", "tf", "dl", "positions")
-
+def build_postings(analyzed: DataFrame, only: str = "true") -> DataFrame:
+    """Replace each row's ``terms`` by one row per distinct ``term``, with its count ``tf`` and its ``positions``.
 
-def count_terms(analyzed: DataFrame, scope: Sequence[str] = (), weight: Column | int = 1) -> DataFrame:
-    """For each field and term: ``df`` documents and ``total_tf`` occurrences.
+    Sorting a text's terms puts equal ones in a run, and each run is a posting. The positions cost nothing unless
+    they are selected.
 
-    Each document counts ``weight`` times; with -1 for replaced texts, the result is the change to an index.
+    Args:
+        only: A SQL condition on ``term``. Other terms are dropped before anything is sorted.
     """
-    # The first ``dl`` entries are the occurrences and the rest are the distinct terms.
-    entries = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term")
-    rows = analyzed.select(*scope, "field", "dl", F.lit(weight).alias("weight"), entries)
-    is_occurrence = F.col("place") < F.col("dl")
-    return rows.groupBy(*scope, "field", "term").agg(
-        F.sum(F.when(~is_occurrence, F.col("weight"))).alias("df"),
-        F.sum(F.when(is_occurrence, F.col("weight"))).alias("total_tf"),
+    kept = [column for column in analyzed.columns if column != "terms"]
+    placed = f"transform(terms, (term, place) -> if({only}, named_struct('term', term, 'place', place), NULL))"
+    in_order = analyzed.selectExpr(
+        *kept,
+        f"sort_array(filter(terms, term -> {only})) AS terms",
+        f"sort_array(array_compact({placed})).place AS places",
+    )
+    bounds = in_order.selectExpr(
+        "*", "filter(sequence(0, size(terms)), at -> NOT (get(terms, at) <=> get(terms, at - 1))) AS bounds"
+    )
+    runs = bounds.selectExpr("*", "posexplode(slice(bounds, 2, size(bounds))) AS (run, stop)")
+    return runs.selectExpr(
+        *kept,
+        "terms[stop - 1] AS term",
+        "stop - bounds[run] AS tf",
+        "slice(places, bounds[run] + 1, stop - bounds[run]) AS positions",
     )
 
 
-def count_fields(analyzed: DataFrame, scope: Sequence[str] = (), weight: Column | int = 1) -> DataFrame:
-    """For each field: the ``n`` documents that have a term in it, and their ``total_terms``."""
-    return analyzed.groupBy(*scope, "field").agg(
-        F.sum(F.lit(weight)).alias("n"), F.sum(F.col("dl") * weight).alias("total_terms")
+def count_terms(analyzed: DataFrame, scope: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """The counts behind :func:`term_stats` and :func:`field_stats`, from one pass.
+
+    Args:
+        weight: How often each text counts, in SQL. With -1 for replaced texts, the result is the change to an index.
+    """
+    # Each text lists its occurrences, then its distinct terms, then itself.
+    listed = f"posexplode(concat(terms, array_distinct(terms), array('{_WHOLE_FIELD}'))) AS (place, term)"
+    rows = analyzed.selectExpr(*scope, "field", "dl", f"{weight} AS weight", "size(terms) AS n_occurrences", listed)
+    return rows.groupBy(*scope, "field", "term").agg(
+        F.expr("sum(if(place < n_occurrences, 0, weight)) AS df"),
+        F.expr(f"sum(weight * if(term = '{_WHOLE_FIELD}', dl, int(place < n_occurrences))) AS total_tf"),
     )
 
 
-@dataclass(frozen=True)
-class TextIndex:
-    """An inverted index, ready to be searched.
+def term_stats(counts: DataFrame) -> DataFrame:
+    """For each field and term of :func:`count_terms`: ``df`` documents and ``total_tf`` occurrences."""
+    return counts.where(f"term != '{_WHOLE_FIELD}'")
 
-    Attributes:
-        scope: Columns, such as a locale, that divide the documents into catalogs with their own statistics.
-            A query carries the same columns and only searches its own catalog.
-    """
 
-    documents: DataFrame
-    postings: DataFrame
-    term_stats: DataFrame
-    field_stats: DataFrame
-    fields: tuple[str, ...] = SEARCH_FIELDS
-    scope: tuple[str, ...] = ()
-
-    @classmethod
-    def over(cls, documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS, scope: Sequence[str] = ()) -> TextIndex:
-        """The index of any table with a unique ``item_id``, not yet computed.
-
-        Searching it directly only ever builds the postings of the terms that are asked for.
-        """
-        texts = documents.select(*dict.fromkeys([*scope, "item_id", *fields]))
-        analyzed = analyze(spread(texts, "item_id"), fields, scope)
-        tables = build_postings(analyzed, scope), count_terms(analyzed, scope), count_fields(analyzed, scope)
-        return cls(documents, *tables, tuple(fields), tuple(scope))
-
-    def for_terms(self, asked: DataFrame) -> TextIndex:
-        """The part of the index that concerns the ``term`` column of ``asked``."""
-        vocabulary = asked.select("term").distinct()
-        few = [row.term for row in vocabulary.limit(_MAX_PUSHED_TERMS + 1).collect()]
-        if len(few) <= _MAX_PUSHED_TERMS:
-            # Terms hold only letters and numbers. One SQL text is much quicker to build than a literal per term.
-            wanted = F.expr("term IN ('" + "', '".join(few) + "')")
-            return replace(self, postings=self.postings.where(wanted), term_stats=self.term_stats.where(wanted))
-        vocabulary = broadcast_if_small(materialize(vocabulary))
-        postings, term_stats = (rows.join(vocabulary, "term", "left_semi") for rows in (self.postings, self.term_stats))
-        return replace(self, postings=postings, term_stats=term_stats)
-
-    def with_computed_statistics(self) -> TextIndex:
-        """The same index with its statistics computed once, for an unstored index that is consulted repeatedly."""
-        return replace(self, term_stats=materialize(self.term_stats), field_stats=materialize(self.field_stats))
-
-    def postings_with_df(self, fields: Sequence[str]) -> DataFrame:
-        """The postings of some ``fields``, each beside its term's statistics. Common terms are salted for the join."""
-        postings, term_stats = (rows.where(F.col("field").isin(*fields)) for rows in (self.postings, self.term_stats))
-        return Groups.counted(term_stats, [*self.scope, "field", "term"], "df").join(postings, term_stats)
-
-    def statistics(self) -> DataFrame:
-        """The term statistics, with each term's ``idf`` and its field's ``n`` and mean length ``avgdl``."""
-        lengths = self.field_stats.withColumn("avgdl", F.col("total_terms") / F.col("n")).drop("total_terms")
-        if self.scope:
-            joined = lookup(materialize(self.term_stats), materialize(lengths), [*self.scope, "field"])
-        else:
-            # Without a scope there is one row per field.
-            joined = self.term_stats.join(F.broadcast(lengths), "field")
-        return joined.withColumn("idf", F.log(1 + (F.col("n") - F.col("df") + 0.5) / (F.col("df") + 0.5)))
-
-
-def _with_every_field(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    every_field = rows.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("field"))
-    return every_field.join(rows, "field", "left")
+def field_stats(counts: DataFrame) -> DataFrame:
+    """For each field of :func:`count_terms`: the ``n`` documents that have a term in it, and their ``total_terms``."""
+    fields = counts.where(f"term = '{_WHOLE_FIELD}'").drop("term")
+    return fields.withColumnsRenamed({"df": "n", "total_tf": "total_terms"})
 
 
 def field_profile(documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
@@ -165,4 +121,5 @@ def estimate_size(documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -
     sizes = with_total.groupBy("field").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vocabulary"), F.sum("postings").alias("postings")
     )
-    return _with_every_field(sizes, [*fields, "all"]).fillna(0)
+    every_field = documents.sparkSession.range(1).select(F.explode(F.lit([*fields, "all"])).alias("field"))
+    return every_field.join(sizes, "field", "left").fillna(0)

@@ -1,72 +1,58 @@
-"""Top-k keyword search that skips most postings of common terms (MaxScore; Turtle and Flood 1995).
+"""Keyword search that leaves the postings of very common terms unread, at a proven bound on the hits lost.
 
-1. A pilot search over a small share of the documents gives each query a *floor*: a score that ``k`` documents
-   are known to reach.
-2. Each term has a *ceiling* in each field: the most it adds to any document. A query's commonest terms are
-   *optional* for as long as their ceilings together stay under the floor. They can't carry a hit on their own.
-3. Only the other terms nominate documents, over the whole index. A nominee that would miss the floor even
-   with every optional term is dropped.
-4. The few that remain get their full score.
-
-No hit is lost, unless the floors are raised on purpose to save still more work.
+1. The other terms shortlist documents, field by field.
+2. The shortlisted documents get their full score, common terms included.
+3. A document that wasn't shortlisted scores at most the last score on the list plus the most that the common terms
+   can add, as in MaxScore (Turtle and Flood 1995). A hit that reaches this bound is certainly a true one.
+4. If too many hits stay in doubt, their queries are searched in full. So is any query that may be short of hits.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.bm25 import STANDARD, Bm25, TermLookup, best_field_score, best_hits
-from shelfrank.operators.partitioning import lookup
+from shelfrank.operators.bm25 import STANDARD, TermLookup, best_field_score
+from shelfrank.operators.keyword_search import best_hits, field_hits
 from shelfrank.operators.ranking import top_k
-from shelfrank.schema import SCORE_DECIMALS, TEXT_HITS
+from shelfrank.schema import TEXT_HITS
 from shelfrank.workspace import materialize
 
-# The pilot searches one in this many documents.
-_PILOT_RATIO = 32
-
-# Scores this close may round to the same value, and then the lower one can win by its id.
-_TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
-
-
-def _floors(found: TermLookup, k: int, bm25: Bm25) -> DataFrame:
-    postings = found.index.postings.where(F.pmod(F.xxhash64("item_id"), F.lit(_PILOT_RATIO)) == 0)
-    pilot = replace(found, index=replace(found.index, postings=postings), n_matches=found.n_matches // _PILOT_RATIO)
-    last_hits = best_hits(pilot, k, bm25).where(F.col("rank") == k)
-    return last_hits.select("query_id", (F.col("score") - _TIE_MARGIN).alias("floor"))
+_SHORTLIST_PER_HIT = 3
 
 
-def _with_ceilings(found: TermLookup, bm25: Bm25) -> DataFrame:
-    keys = [*found.index.scope, "field", "term"]
-    # For a given count, the shortest field weighs most.
-    shortest = found.index.postings.groupBy(*keys, "tf").agg(F.min("dl").alias("dl"))
-    candidates = lookup(found.weighted, materialize(shortest), keys)
-    return candidates.groupBy(*found.weighted.columns).agg(F.max(bm25.contribution()).alias("ceiling"))
+def _bounds(skipped: DataFrame, last_listed: DataFrame) -> DataFrame:
+    """For each query with ``skipped`` terms, the most that a document can score after being missed for their sake."""
+    ceilings = skipped.select("query_id", "field", (F.expr("repeats * idf") * (STANDARD.k1 + 1)).alias("ceiling"))
+    parts = ceilings.unionByName(last_listed.select("query_id", "field", "score"), allowMissingColumns=True)
+    by_field = parts.repartition("query_id").groupBy("query_id", "field")
+    fields = by_field.agg(F.expr("sum(ceiling) + coalesce(max(score), 0) AS bound")).dropna()
+    return fields.groupBy("query_id").agg(F.max("bound").alias("bound"))
 
 
-def _nominating_terms(found: TermLookup, k: int, bm25: Bm25) -> DataFrame:
-    """The terms that aren't optional, with the score that they must reach together in their field: ``needed``."""
-    bounded = _with_ceilings(found, bm25).join(_floors(found, k, bm25), "query_id", "left").fillna({"floor": 0.0})
-    in_field = Window.partitionBy("query_id", "field")
-    is_optional = F.sum("ceiling").over(in_field.orderBy(F.desc("df"), "term")) < F.col("floor")
-    optional_total = F.sum(F.when(F.col("is_optional"), F.col("ceiling")).otherwise(0.0)).over(in_field)
-    marked = bounded.withColumn("is_optional", is_optional).withColumn("needed", F.col("floor") - optional_total)
-    return marked.where(~F.col("is_optional")).select(*found.weighted.columns, "needed")
+def pruned_hits(found: TermLookup, k: int = TEXT_HITS, common_share: float = 0.3, max_loss: float = 0.05) -> DataFrame:
+    """As many hits as :func:`~shelfrank.operators.keyword_search.best_hits` gives, each with its full score.
 
+    Args:
+        common_share: A term is skipped in a field where more than this share of the documents hold it.
+        max_loss: At most this share of all hits may score below their query's true last hit.
+    """
+    is_common, depth = F.col("df") > common_share * F.col("n"), k * _SHORTLIST_PER_HIT
+    shortlist = materialize(field_hits(found.part(found.weighted.where(~is_common)), depth))
 
-def pruned_hits(found: TermLookup, k: int = TEXT_HITS, bm25: Bm25 = STANDARD) -> DataFrame:
-    """The same rows as :func:`shelfrank.operators.bm25.best_hits`, from a fraction of the matches."""
-    postings = materialize(found.index.postings.drop("positions"))
-    found = replace(found, index=replace(found.index, postings=postings))
+    matches = found.matches_of(shortlist.select("query_id", "item_id").distinct()).repartition("query_id")
+    scores = matches.groupBy("query_id", "item_id").agg(best_field_score(found.index.fields).alias("score"))
+    hits = materialize(top_k(scores, ["query_id"], k).select("query_id", "item_id", "rank", "score"))
 
-    nominations = TermLookup.measured(found.index, _nominating_terms(found, k, bm25)).matches()
-    margins = nominations.groupBy("query_id", "item_id", "field").agg(
-        (F.sum(bm25.contribution()) - F.min("needed")).alias("margin")
-    )
-    nominees = margins.where(F.col("margin") >= 0).select("query_id", "item_id").distinct()
+    bounds = _bounds(found.weighted.where(is_common), shortlist.where(F.col("rank") == depth))
+    doubts = bounds.join(hits, "query_id", "left").groupBy("query_id")
+    doubts = doubts.agg((F.count("score") < k).alias("is_short"), F.expr("count_if(score < bound) AS n_doubtful"))
+    doubts = materialize(doubts)
+    n_short, n_doubtful = doubts.selectExpr("count_if(is_short)", "coalesce(sum(n_doubtful), 0)").first()
 
-    matches = found.matches_of(nominees)
-    scores = matches.groupBy("query_id", "item_id").agg(best_field_score(found.index.fields, bm25).alias("score"))
-    return top_k(scores, ["query_id"], k).select("query_id", "item_id", "rank", "score")
+    is_tolerable = n_doubtful <= max_loss * hits.count()
+    if is_tolerable and not n_short:
+        return hits
+    redone = doubts.where("is_short" if is_tolerable else "is_short OR n_doubtful > 0")
+    exact = best_hits(found.part(found.weighted.join(redone, "query_id", "left_semi")), k)
+    return hits.join(redone, "query_id", "left_anti").union(exact)

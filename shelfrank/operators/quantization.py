@@ -1,12 +1,11 @@
 """Product quantization (Jégou et al. 2011): one byte for every eight numbers of a vector's direction.
 
-Each run of eight numbers has its own 256 learned patterns, and a code names the nearest pattern of each run.
-The runs are learned side by side, each in its own task, from a training draw of bounded size.
+Each run of eight numbers has its own 256 patterns, and a code names the nearest pattern of each run. The patterns
+of all runs are learned together by k-means, each step being one pass over all vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,61 +13,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import directions, to_lists, to_matrix
-from shelfrank.operators.matrices import add_rows
-from shelfrank.operators.nearest import row_slices
-from shelfrank.operators.partitioning import spread
+from shelfrank.functions.centroids import nearest_centre
+from shelfrank.functions.vectors import directions, from_bytes, packed, to_bytes, to_lists, to_matrix
+from shelfrank.operators.training import draw_directions, sum_over
+from shelfrank.workspace import cached
 
 RUN_WIDTH = 8
 PATTERNS_PER_RUN = 256
 
-# About this many vectors are learned from: 128 for each pattern.
-TRAINING_VECTORS = 128 * PATTERNS_PER_RUN
 
-_TRAINING_STEPS = 8
+def _runs(unit_vectors: np.ndarray) -> np.ndarray:
+    """Vectors as an array of shape (run, vector, number)."""
+    return np.ascontiguousarray(unit_vectors.reshape(len(unit_vectors), -1, RUN_WIDTH).transpose(1, 0, 2))
 
-# Numbers are rounded to whole multiples of 1/_GRID, which makes distances exact and so codes reproducible.
-_GRID = 2048
 
+def _step(vectors: DataFrame, patterns: np.ndarray) -> np.ndarray:
+    """Move each pattern to the mean of the runs that are nearest to it."""
 
-def _runs(vectors: pa.Array) -> np.ndarray:
-    """Vectors as an array of shape (run, vector, number), on the grid."""
-    points = np.rint(directions(vectors) * _GRID).astype(np.float32)
-    return np.ascontiguousarray(points.reshape(len(points), -1, RUN_WIDTH).transpose(1, 0, 2))
+    def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        for total, points, choices in zip(totals, _runs(directions(batch["embedding"])), patterns, strict=True):
+            chosen = nearest_centre(points, choices)
+            summands = [*points.T, np.ones(len(points))]
+            total += np.column_stack([np.bincount(chosen, numbers, PATTERNS_PER_RUN) for numbers in summands]).ravel()
 
-
-def _nearest_pattern(points: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-    half_squares = np.einsum("ij,ij->i", patterns, patterns) / 2
-    pieces = row_slices(len(points), len(patterns))
-    return np.concatenate([(points[rows] @ patterns.T - half_squares).argmax(axis=1) for rows in pieces])
-
-
-def _learn_patterns(pieces: pa.Table) -> pa.Table:
-    """K-means over the training points of one run."""
-    points = np.unique(pieces["points"].combine_chunks().flatten().to_numpy().reshape(-1, RUN_WIDTH), axis=0)
-    patterns = points[np.resize(np.random.default_rng(0).permutation(len(points)), PATTERNS_PER_RUN)]
-    for _ in range(_TRAINING_STEPS):
-        nearest, sums = _nearest_pattern(points, patterns), np.zeros(patterns.shape)
-        add_rows(sums, nearest, points)
-        sizes = np.bincount(nearest, minlength=PATTERNS_PER_RUN)[:, None]
-        patterns = np.where(sizes > 0, np.rint(sums / np.maximum(sizes, 1)), patterns).astype(np.float32)
-    return pa.table({"run": pieces["run"][:1], "patterns": to_lists(patterns.reshape(1, -1) / _GRID)})
-
-
-def learn_codebook(records: DataFrame, dimension: int) -> DataFrame:
-    """One ``(run, patterns)`` row per run, learned from the usable ``embedding`` values of ``records``."""
-    if dimension % RUN_WIDTH:
-        raise ValueError(f"the dimension must be a multiple of {RUN_WIDTH}, not {dimension}")
-    share = TRAINING_VECTORS / max(records.count(), 1)
-    drawn = records.where(F.xxhash64("item_id") / 2.0**64 + 0.5 < share).select("embedding")
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = _runs(batch["embedding"])
-            yield pa.record_batch({"run": np.arange(len(runs)), "points": to_lists(runs.reshape(len(runs), -1))})
-
-    pieces = spread(drawn.mapInArrow(split, "run bigint, points array<float>"), "run")
-    return pieces.groupBy("run").applyInArrow(_learn_patterns, "run bigint, patterns array<float>")
+    totals = sum_over(vectors, (len(patterns), PATTERNS_PER_RUN * (RUN_WIDTH + 1)), add)
+    sums, sizes = np.split(totals.reshape(len(patterns), PATTERNS_PER_RUN, RUN_WIDTH + 1), [RUN_WIDTH], axis=2)
+    return np.where(sizes > 0, sums / np.maximum(sizes, 1), patterns).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -77,25 +47,36 @@ class Codebook:
 
     patterns: np.ndarray
 
+    @classmethod
+    def learn(cls, records: DataFrame, dimension: int, steps: int = 5) -> Codebook:
+        """Learn from the usable ``embedding`` values of ``records``."""
+        if dimension % RUN_WIDTH:
+            raise ValueError(f"the dimension must be a multiple of {RUN_WIDTH}, not {dimension}")
+        with cached(records.select(packed("embedding").alias("embedding"))) as vectors:
+            patterns = _runs(np.resize(draw_directions(vectors, PATTERNS_PER_RUN), (PATTERNS_PER_RUN, dimension)))
+            for _ in range(steps):
+                patterns = _step(vectors, patterns)
+        return cls(patterns)
+
     @classmethod
     def from_table(cls, table: DataFrame) -> Codebook:
-        """Read the rows of :func:`learn_codebook`."""
+        """Read what :meth:`to_table` gave."""
         rows = table.toArrow().sort_by("run")
         return cls(to_matrix(rows["patterns"], np.float32).reshape(rows.num_rows, PATTERNS_PER_RUN, RUN_WIDTH))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The rows that :meth:`from_table` reads."""
+        """One ``(run, patterns)`` row per run."""
         rows = self.patterns.reshape(len(self.patterns), PATTERNS_PER_RUN * RUN_WIDTH)
         return spark.createDataFrame(pa.table({"run": np.arange(len(rows)), "patterns": to_lists(rows)}))
 
     def encode(self, vector: Column | str) -> Column:
         """The code of a usable vector."""
-        grid_patterns = self.patterns * _GRID
+        patterns = self.patterns
 
         @F.arrow_udf("binary")
         def to_code(vectors: pa.Array) -> pa.Array:
-            codes = np.stack(list(map(_nearest_pattern, _runs(vectors), grid_patterns)), axis=1).astype(np.uint8)
-            return pa.array([code.tobytes() for code in codes], pa.binary())
+            chosen = list(map(nearest_centre, _runs(directions(vectors)), patterns))
+            return to_bytes(np.column_stack(chosen).astype(np.uint8))
 
         return to_code(vector)
 
@@ -105,7 +86,6 @@ class Codebook:
 
         @F.arrow_udf("array<float>")
         def to_vector(codes: pa.Array) -> pa.Array:
-            chosen = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), len(patterns))
-            return to_lists(patterns[np.arange(len(patterns)), chosen].reshape(len(codes), -1))
+            return to_lists(patterns[np.arange(len(patterns)), from_bytes(codes, np.uint8)].reshape(len(codes), -1))
 
         return to_vector(code)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.clauses import clause_matches, combine
 from shelfrank.operators.partitioning import lookup
-from shelfrank.operators.postings import TextIndex
 from shelfrank.operators.ranking import top_k_with_total
+from shelfrank.operators.text_index import TextIndex
 from shelfrank.schema import TEXT_HITS
 from shelfrank.workspace import materialize
 

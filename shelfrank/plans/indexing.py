@@ -15,7 +15,6 @@ from shelfrank.indexes.vectors import VectorStore
 from shelfrank.models.lexical import HashingEncoder
 from shelfrank.operators import catalog
 from shelfrank.operators.inference import EncoderLoader, embed_products, encoded
-from shelfrank.operators.partitioning import spread
 from shelfrank.operators.ranking import last_per_key
 from shelfrank.operators.vector_records import as_records
 from shelfrank.schema import DEFAULT_LOCALE, DEFAULT_NAMESPACE, DIMENSION, SEARCH_FIELDS, UPDATABLE_FIELDS
@@ -40,7 +39,7 @@ class Indexes:
     def contents(self, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
         """Each stored document with the ``n_terms`` of its postings and its ``embedding``, null if it has none."""
         index = self.text.open()
-        lengths = index.postings.groupBy("item_id").agg(F.sum("tf").alias("n_terms"))
+        lengths = index.postings().groupBy("item_id").agg(F.sum("tf").alias("n_terms"))
         vectors = self.vectors.records(namespace).select("item_id", "embedding")
         return index.documents.join(lengths, "item_id", "left").fillna({"n_terms": 0}).join(vectors, "item_id", "left")
 
@@ -105,7 +104,7 @@ def build_indexes(
         documents = documents.where(F.col("ordinal") <= limit)
 
     # The text index comes last: once it exists the build is complete, and until then it can simply be run again.
-    index_vectors(spread(documents), indexes.vectors, load_encoder, dimension=dimension)
+    index_vectors(documents, indexes.vectors, load_encoder, dimension=dimension)
     indexes.text.create(documents, replace, also={REJECTED_LINES: delivery.rejected})
 
     report = LoadReport(delivery.rejected.count(), prepared.count(), documents.count())
@@ -131,7 +130,7 @@ def build_card_index(
     delivery = read_delivery(spark, source)
     named = catalog.product_cards(delivery.listings, locale).select(*LOAD_ORDER, "item_id", "item_name", "card")
     cards = materialize(last_per_key(named, ["item_id"], LOAD_ORDER).drop(*LOAD_ORDER))
-    records = as_records(spread(cards).withColumn("embedding", encoded("card", load_encoder, dimension)))
+    records = as_records(cards.withColumn("embedding", encoded("card", load_encoder, dimension)))
     vectors.put(records, replace={CARDS: cards, REJECTED_LINES: delivery.rejected})
 
     count = cards.count()

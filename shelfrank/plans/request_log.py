@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.text import terms
 from shelfrank.operators.partitioning import lookup
-from shelfrank.operators.postings import TextIndex
+from shelfrank.operators.text_index import TextIndex
 from shelfrank.operators.vocabulary import respell
 from shelfrank.plans.search import text_hits
 from shelfrank.schema import TEXT_HITS
@@ -55,7 +55,7 @@ def zero_result_queries(index: TextIndex, requests: DataFrame, spelling_field: s
     wordings = materialize(wordings)
     words = wordings.select("query_id", F.posexplode(F.split("query_terms", " ")).alias("place", "word"))
 
-    term_stats = materialize(index.term_stats.select("field", "term", "df"))
+    term_stats = index.vocabulary()
     unknown = words.select("word").distinct().join(term_stats, F.col("word") == F.col("term"), "left_anti")
     unknown = materialize(unknown)
     spellings = respell(unknown, term_stats.where(F.col("field") == spelling_field))

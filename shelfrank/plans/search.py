@@ -16,24 +16,21 @@ from shelfrank.indexes.vectors import VectorStore
 from shelfrank.models.lexical import CoverageScorer, HashingEncoder
 from shelfrank.models.relevance import RelevanceModel, pair_features
 from shelfrank.operators import fusion
-from shelfrank.operators.bm25 import best_hits, look_up_queries
+from shelfrank.operators.bm25 import look_up_queries
 from shelfrank.operators.catalog import document_fields
 from shelfrank.operators.cell_search import CellIndex
 from shelfrank.operators.inference import EncoderLoader, ScorerLoader, embed_queries, query_passage_pairs, rerank
+from shelfrank.operators.keyword_search import best_hits
 from shelfrank.operators.nearest import VectorIndex, unusable_queries
 from shelfrank.operators.partitioning import Groups, fetch
-from shelfrank.operators.postings import TextIndex
-from shelfrank.operators.pruning import pruned_hits
 from shelfrank.operators.ranking import best_first
+from shelfrank.operators.text_index import TextIndex
 from shelfrank.plans.indexing import Indexes, build_indexes
 from shelfrank.schema import DEFAULT_LOCALE, DEFAULT_NAMESPACE, FUSION_CONSTANT, TEXT_HITS, VECTOR_HITS
 from shelfrank.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# From this many matches on, pruning saves more than its extra passes cost.
-PRUNING_THRESHOLD = 50_000_000
-
 # Both legs are cut before they meet, so no query's list is long.
 BY_QUERY = Groups.small("query_id")
 
@@ -47,8 +44,7 @@ class VectorAnswers(NamedTuple):
 
 def text_hits(index: TextIndex, queries: DataFrame, k: int = TEXT_HITS, ignore: Collection[str] = ()) -> DataFrame:
     """Each query's ``k`` best documents by BM25 on their best field, as ``(query_id, item_id, rank, score)``."""
-    found = look_up_queries(index, queries, ignore)
-    return pruned_hits(found, k) if found.n_matches >= PRUNING_THRESHOLD else best_hits(found, k)
+    return best_hits(look_up_queries(index, queries, ignore), k)
 
 
 def text_search(index: TextIndex, queries: DataFrame, k: int = TEXT_HITS) -> DataFrame:

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from shelfrank.functions.vectors import to_matrix
 from shelfrank.models.lexical import CoverageScorer
 from shelfrank.operators import evaluation, fusion
-from shelfrank.operators.bm25 import Bm25, best_field_score, field_score, look_up_queries
+from shelfrank.operators.bm25 import Bm25, look_up_queries, score_by_field
 from shelfrank.operators.inference import ScorerLoader
+from shelfrank.operators.keyword_search import best_hits_by_setting
 from shelfrank.operators.nearest import VectorIndex
 from shelfrank.operators.partitioning import Groups, spread
-from shelfrank.operators.postings import TextIndex
 from shelfrank.operators.ranking import top_k
+from shelfrank.operators.text_index import TextIndex
 from shelfrank.plans.search import BY_QUERY, rerank_legs, retrieve
 from shelfrank.schema import SCORE_DECIMALS
 from shelfrank.workspace import materialize
@@ -61,13 +62,10 @@ def tune_bm25(
 ) -> DataFrame:
     """The mean NDCG of text search for each combination of ``k1`` and ``b``."""
     grid = list(product(map(float, k1_values), map(float, b_values)))
-    scores = (
-        F.struct(F.lit(k1).alias("k1"), F.lit(b).alias("b"), best_field_score(text.fields, Bm25(k1, b)).alias("score"))
-        for k1, b in grid
-    )
-    matches = look_up_queries(text, _scored_queries(queries, judged)).matches()
-    scored = matches.groupBy("query_id", "item_id").agg(F.array(*scores).alias("scores"))
-    hits = top_k(scored.select("query_id", "item_id", F.inline("scores")), ["query_id", "k1", "b"], evaluation.DEPTH)
+    found = look_up_queries(text, _scored_queries(queries, judged))
+    hits = best_hits_by_setting(found, evaluation.DEPTH, [Bm25(k1, b) for k1, b in grid])
+    k1_of, b_of = (F.lit(list(values)) for values in zip(*grid, strict=True))
+    hits = hits.withColumns({"k1": k1_of[F.col("setting")], "b": b_of[F.col("setting")]})
     return evaluation.mean_ndcg(hits, judged, ["k1", "b"], grid)
 
 
@@ -104,7 +102,7 @@ def _contenders(text: TextIndex, queries: DataFrame, judged: DataFrame, choices:
     """
     keys = ["query_id", "item_id"]
     matches = look_up_queries(text, queries).matches_of(judged.select(*keys))
-    by_field = matches.groupBy(*keys).agg(F.array(*map(field_score, text.fields)).alias("found"))
+    by_field = matches.groupBy(*keys).agg(F.array(*score_by_field(text.fields).values()).alias("found"))
     field_scores = F.array(*(F.coalesce(F.col("found")[place], F.lit(0.0)) for place in range(len(text.fields))))
     pairs = judged.join(by_field, keys, "left").select(*keys, evaluation.gain().alias("gain"), field_scores.alias("field_scores"))
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.indexes.text import POSTINGS, TextIndexStore
-from shelfrank.operators import bm25, catalog, clauses, postings
+from shelfrank.operators import bm25, catalog, clauses, keyword_search, postings
 from shelfrank.operators.partitioning import fetch
-from shelfrank.operators.postings import TextIndex
 from shelfrank.operators.pruning import pruned_hits
 from shelfrank.operators.query_strings import query_string_hits
 from shelfrank.operators.ranking import top_k, top_k_with_total
+from shelfrank.operators.text_index import TextScan
 from shelfrank.plans import request_log, search
 from shelfrank.queries.catalog import LOAD_ORDER, delivered_products
 from shelfrank.schema import DEFAULT_LOCALE, PREPROCESSED_FIELDS, TEXT_HITS
@@ -19,21 +19,25 @@ from shelfrank.sources.tables import read_for_all_cores, read_stop_words, read_t
 from shelfrank.workspace import materialize, work_folder
 
 
-def product_index(spark: SparkSession, data_dir: str) -> TextIndex:
-    """The text index of the products, computed only as far as a search needs it."""
-    return TextIndex.over(read_table(spark, data_dir, "products"))
+def product_index(spark: SparkSession, data_dir: str) -> TextScan:
+    """The products, searched in place."""
+    return TextScan(read_for_all_cores(spark, data_dir, "products"))
 
 
 def stored_product_index(spark: SparkSession, data_dir: str, positions: bool = False) -> TextIndexStore:
     """A newly stored text index of the products."""
     store = TextIndexStore(spark, work_folder(spark, "text-index"))
-    store.create(read_table(spark, data_dir, "products"), positions=positions)
+    store.create(read_for_all_cores(spark, data_dir, "products"), positions=positions)
     return store
 
 
-def prose_index(spark: SparkSession, data_dir: str) -> TextIndex:
-    """The text index of the ``documents`` table."""
-    return TextIndex.over(read_table(spark, data_dir, "documents").withColumnRenamed("doc_id", "item_id"), ["text"])
+def prose_index(spark: SparkSession, data_dir: str) -> TextScan:
+    """The ``documents`` table, searched in place."""
+    return TextScan(read_for_all_cores(spark, data_dir, "documents").withColumnRenamed("doc_id", "item_id"), ["text"])
+
+
+def _standing_queries(spark: SparkSession, data_dir: str) -> bm25.TermLookup:
+    return bm25.look_up_queries(product_index(spark, data_dir), read_table(spark, data_dir, "search_queries"))
 
 
 def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,39 +78,40 @@ def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best products of each query, found without scoring most postings of its common terms."""
-    found = bm25.look_up_queries(product_index(spark, data_dir), read_table(spark, data_dir, "search_queries"))
-    return pruned_hits(found).select("query_id", "rank", "item_id", "score")
+    """The ten best products of each query, shortlisted without the postings of its commonest terms."""
+    return pruned_hits(_standing_queries(spark, data_dir)).select("query_id", "rank", "item_id", "score")
 
 
 def field_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of each query in each single field."""
-    return bm25.field_hits(product_index(spark, data_dir), read_table(spark, data_dir, "search_queries"))
+    hits = keyword_search.field_hits(_standing_queries(spark, data_dir))
+    return hits.select("query_id", "field", "item_id", "rank", "score")
 
 
 def bm25_field_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every labelled query-product pair in each field, to see which fields carry relevance."""
-    found = bm25.look_up_queries(product_index(spark, data_dir), read_table(spark, data_dir, "search_queries"))
+    found = _standing_queries(spark, data_dir)
     pairs = read_table(spark, data_dir, "relevance_labels").select("query_id", "item_id").distinct()
     return bm25.field_scores(found.matches_of(pairs))
 
 
 def text_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products hold any and all of each query's terms."""
-    return bm25.match_counts(product_index(spark, data_dir), read_table(spark, data_dir, "search_queries"))
+    products = read_for_all_cores(spark, data_dir, "products")
+    return keyword_search.match_counts(products, read_table(spark, data_dir, "search_queries"))
 
 
 def explain_text_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each text hit, the field that won and what each query term added."""
-    found = bm25.look_up_queries(product_index(spark, data_dir), read_table(spark, data_dir, "search_queries"))
-    return bm25.explain_hits(found, bm25.best_hits(found))
+    found = _standing_queries(spark, data_dir)
+    return bm25.explain_hits(found, keyword_search.best_hits(found))
 
 
 def locale_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of each query in the catalog of the asker's own locale."""
     products = materialize(catalog.catalog_by_locale(read_table(spark, data_dir, "listings"), LOAD_ORDER))
     queries = read_table(spark, data_dir, "search_queries").fillna({"locale": DEFAULT_LOCALE})
-    hits = search.text_hits(TextIndex.over(products, scope=["locale"]), queries)
+    hits = search.text_hits(TextScan(products, scope=["locale"]), queries)
     located = hits.join(queries.select("query_id", "locale"), "query_id")
     return fetch(located, products, ["locale", "item_id"]).select(*hits.columns, "locale", "item_name")
 
@@ -115,7 +120,7 @@ def stopword_free_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of each query by their stop-word-free keywords and descriptions."""
     stop_words, fields = read_stop_words(spark, data_dir), list(PREPROCESSED_FIELDS.values())
     products = catalog.with_preprocessed(read_for_all_cores(spark, data_dir, "products"), stop_words)
-    index = TextIndex.over(materialize(products.select("item_id", *fields)), fields)
+    index = TextScan(materialize(products.select("item_id", *fields)), fields)
     return search.text_hits(index, read_table(spark, data_dir, "search_queries"), ignore=stop_words)
 
 
@@ -137,7 +142,7 @@ def zero_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyword_clause_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    keyword_clauses = clauses.keyword_only(read_table(spark, data_dir, "query_clauses"))
+    keyword_clauses = materialize(clauses.keyword_only(read_table(spark, data_dir, "query_clauses")))
     return clauses.combine(clauses.term_matches(product_index(spark, data_dir), keyword_clauses), keyword_clauses)
 
 
@@ -161,30 +166,30 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products that hold a term close to each possibly misspelt word."""
-    index = product_index(spark, data_dir).with_computed_statistics()
+    index = product_index(spark, data_dir).counted()
     matches = clauses.fuzzy_matches(index, read_table(spark, data_dir, "query_clauses"))
     return top_k_with_total(matches, ["clause_id"], TEXT_HITS)
 
 
 def pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products that hold a term fitting each prefix, wildcard or regular expression."""
-    index = product_index(spark, data_dir).with_computed_statistics()
+    index = product_index(spark, data_dir).counted()
     return clauses.pattern_matches(index, read_table(spark, data_dir, "query_clauses"))
 
 
 def range_exists_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products that hold a term in each range, or that have each asked-for field."""
-    index, asked = product_index(spark, data_dir).with_computed_statistics(), read_table(spark, data_dir, "query_clauses")
+    index, asked = product_index(spark, data_dir).counted(), read_table(spark, data_dir, "query_clauses")
     return clauses.range_matches(index, asked).union(clauses.exists_matches(index, asked))
 
 
 def mixed_clause_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of each structured search, whatever kinds of clauses it mixes."""
-    index = product_index(spark, data_dir).with_computed_statistics()
+    index = product_index(spark, data_dir).counted()
     return clauses.clause_search(index, read_table(spark, data_dir, "query_clauses"))
 
 
 def query_string_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of each query, read as a search box would read it, with its operators."""
-    index = product_index(spark, data_dir).with_computed_statistics()
+    index = product_index(spark, data_dir).counted()
     return query_string_hits(index, read_table(spark, data_dir, "search_queries"))

@@ -104,10 +104,8 @@ def search_after_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's stored cell, learned from all records, and its cosine to the cell's centroid."""
-    store = CellStore(spark, work_folder(spark, "cell-index"))
-    store.create(read_for_all_cores(spark, data_dir, "product_vectors"), per_cell=None)
-    index = store.open()
+    """Each record's stored cell and its cosine to the cell's centroid."""
+    index = stored_cell_index(spark, data_dir).open()
     return index.cells.with_similarity(index.records).select("item_id", "cell", "similarity")
 
 
@@ -139,6 +137,6 @@ def quantized_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_text_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every product, predicted from its texts. Three products in sixteen are held out of training."""
     held_out = F.substring(F.md5("item_id"), 1, 1).isin("0", "1", "2")
-    products, path = read_table(spark, data_dir, "products"), work_folder(spark, "text-encoder")
+    products, path = read_for_all_cores(spark, data_dir, "products"), work_folder(spark, "text-encoder")
     ProductEncoder.fit(products.where(~held_out), product_vectors(spark, data_dir)).save(spark, path)
     return ProductEncoder.load(spark, path).encode(products).select("item_id", held_out.alias("held_out"), "embedding")

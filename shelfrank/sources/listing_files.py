@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.json_objects import object_entries, parse_object
 from shelfrank.functions.text import strip
-from shelfrank.operators.partitioning import spread
 from shelfrank.schema import LISTING
 from shelfrank.sources.store import Table
 from shelfrank.workspace import materialize
@@ -44,7 +43,7 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
         position.alias("position"),
         F.col("value").alias("json_line"),
     )
-    return spread(lines)
+    return lines.hint("rebalance")
 
 
 def parse_lines(lines: DataFrame, require_id: bool = True) -> DataFrame:

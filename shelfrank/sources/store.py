@@ -45,6 +45,7 @@ class Table:
             instance, go when their document is written again, even if the new text has none.
         sums: Counters that are added up per key instead. A key whose first counter reaches 0 is gone.
         partition_by: A column whose values can be read alone.
+        sort_by: A column that orders each file, so that a filter on it skips most pages.
     """
 
     name: str
@@ -52,6 +53,15 @@ class Table:
     owner: str | None = None
     sums: tuple[str, ...] = ()
     partition_by: str | None = None
+    sort_by: str | None = None
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write ``rows`` to a new folder. Rebalancing gives few files per partition, yet splits a huge one."""
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
+        rows.write.parquet(folder, partitionBy=self.partition_by)
 
 
 Rows = Mapping[Table, DataFrame]
@@ -156,10 +166,6 @@ class Store:
         if tables:
             self._commit(current, {table: current.read(table) for table in tables}, {})
 
-    def arrange(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Lay ``rows`` out for writing. Rebalancing gives few files per folder yet splits a huge one."""
-        return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
-
     def _latest(self) -> Snapshot:
         name = filesystem.last_name(self.spark, f"{self.path}/commits")
         if name is None:
@@ -189,8 +195,7 @@ class Store:
         """Write the tables as concurrent jobs, so that the small ones don't leave the cluster idle."""
 
         def write(table: Table) -> None:
-            rows = self.arrange(table, tables[table])
-            rows.write.parquet(f"{self.path}/{table.name}/{folder}", partitionBy=table.partition_by)
+            table.write(tables[table], f"{self.path}/{table.name}/{folder}")
 
         with ThreadPoolExecutor() as pool:
             jobs = [pool.submit(inheritable_thread_target(self.spark)(write), table) for table in tables]

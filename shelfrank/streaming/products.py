@@ -16,7 +16,7 @@ from shelfrank.operators import updates
 from shelfrank.operators.catalog import with_preprocessed
 from shelfrank.operators.inference import EncoderLoader
 from shelfrank.plans.indexing import batch_index, index_vectors
-from shelfrank.schema import DEFAULT_LOCALE, DEFAULT_NAMESPACE, PREPROCESSED_FIELDS
+from shelfrank.schema import DEFAULT_LOCALE, DEFAULT_NAMESPACE, PREPROCESSED_FIELDS, UPDATABLE_FIELDS
 from shelfrank.sources.store import Table
 from shelfrank.streaming.batches import for_each_batch
 from shelfrank.workspace import cached
@@ -50,7 +50,8 @@ def apply_updates(
         if on_change is not None:
             on_change(changed, previous)
         documents = changed if stop_words is None else with_preprocessed(changed, stop_words)
-        store.upsert(documents, previous, also={REJECTED_MESSAGES: updates.rejected_messages(parsed, named)})
+        rejected = {REJECTED_MESSAGES: updates.rejected_messages(parsed, named)}
+        store.upsert(documents, previous.select("item_id", *UPDATABLE_FIELDS), also=rejected)
 
 
 def follow_updates(
