@@ -29,8 +29,8 @@ def _parse(text: Column | str, schema: StructType | MapType) -> Column:
 def parse_object(text: Column | str, schema: StructType) -> Column:
     """``text`` as a struct, or null unless it is one whole JSON object that fits ``schema``.
 
-    Unknown keys are ignored, and other values in place of a string become their JSON text. The result is a
-    one-row generator, which keeps Catalyst from repeating the parse in every filter that looks at it.
+    Unknown keys are ignored, and other values in place of a string become their compact JSON text. The result
+    is a one-row generator, which keeps Catalyst from repeating the parse in every filter that looks at it.
     """
     return F.explode(_parse(text, schema))
 

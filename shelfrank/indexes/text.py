@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.indexes.documents import DOCUMENTS, DocumentStore
@@ -76,3 +76,9 @@ class TextIndexStore(DocumentStore):
         with cached(difference.where("df != 0 OR total_tf != 0")) as counts:
             derived = _derived_tables(analyze(documents, settings["fields"]), counts, settings["positions"])
             return super().upsert(documents, previous, {**derived, **(also or {})})
+
+
+def open_documents(spark: SparkSession, path: str) -> DocumentStore:
+    """The existing store at ``path``, as a text index if it is one, so that changes also reach its postings."""
+    store = DocumentStore(spark, path)
+    return TextIndexStore(spark, path) if POSTINGS.name in store.snapshot().tables else store

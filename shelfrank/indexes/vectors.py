@@ -11,7 +11,7 @@ from shelfrank.operators.cells import Cells, train_cells
 from shelfrank.operators.nearest import VectorIndex
 from shelfrank.operators.partitioning import broadcast_if_small
 from shelfrank.operators.ranking import last_per_key
-from shelfrank.operators.vector_records import rejected_writes, write_problem
+from shelfrank.operators.vector_records import as_records, rejected_writes, write_problem
 from shelfrank.schema import DEFAULT_NAMESPACE, DIMENSION, VECTOR_WRITE
 from shelfrank.sources.store import Rows, Snapshot, Store, Table, folder_name
 from shelfrank.workspace import cached
@@ -84,6 +84,11 @@ class VectorStore(Store):
         stored = self._as_stored(checked).withColumn("is_removed", F.isnull("embedding"))
         return self.commit(append={RECORDS: stored}, replace=replace)
 
+    def remove(self, ids: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Snapshot:
+        """Remove a namespace's records for the distinct ``item_id`` values in ``ids``."""
+        blank = ids.selectExpr("item_id", "cast(NULL AS array<float>) AS embedding", "string(NULL) AS item_name")
+        return self.put(as_records(blank, namespace))
+
     def apply_writes(self, writes: DataFrame) -> Snapshot:
         """Upsert the valid writes and quarantine the others. Per key the greatest ``write_no`` ever applied wins."""
         snapshot, dimension = self.snapshot(), self.dimension

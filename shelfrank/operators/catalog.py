@@ -89,8 +89,9 @@ def numbered_documents(products: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def trial_corpus(products: DataFrame, order: Sequence[str], size: int = TRIAL_CORPUS_SIZE) -> DataFrame:
-    """The first ``size`` products in ``order``, with their ``ordinal``. Only that many rows meet in one task."""
-    first = products.orderBy(*order).limit(size)
+    """The first ``size`` products in ``order``, with their ``ordinal``."""
+    # Each task hands on its own first rows, so their number is tied to the cores and not to the input.
+    first = products.coalesce(products.sparkSession.sparkContext.defaultParallelism).orderBy(*order).limit(size)
     return first.withColumn("ordinal", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 

@@ -23,7 +23,7 @@ from shelfrank.schema import SEARCH_FIELDS, TEXT_HITS
 MAX_UNDIVIDED_TERMS = 50_000
 
 # A query is broad from this many matches per document on.
-_BROAD_SHARE = 0.0005
+BROAD_SHARE = 0.0005
 
 _Step = Callable[[TermLookup], DataFrame]
 
@@ -32,7 +32,7 @@ def _by_breadth(found: TermLookup, in_blocks: _Step, by_join: _Step) -> DataFram
     if found.is_small and found.n_terms <= MAX_UNDIVIDED_TERMS:
         return in_blocks(found)
     breadth = F.sum(F.col("df") / F.col("n")).over(Window.partitionBy("query_id"))
-    marked = found.weighted.withColumn("is_broad", breadth >= _BROAD_SHARE)
+    marked = found.weighted.withColumn("is_broad", breadth >= BROAD_SHARE)
     broad, narrow = (found.part(marked.where(side).drop("is_broad")) for side in ("is_broad", "NOT is_broad"))
     return in_blocks(broad).unionByName(by_join(narrow)) if broad.is_small else by_join(found)
 

@@ -139,8 +139,10 @@ def nearest_in_cells(
 
 def nearest_of_all(records: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """:func:`nearest_in_cells` with every record in the one cell that every query visits."""
-    everywhere = queries.withColumn("cells", F.array(F.lit(0)))
-    return nearest_in_cells(records.withColumn("cell", F.lit(0)), everywhere, k).drop("cell")
+    cells = F.array(F.lit(0))
+    # As a plain constant, the cell would be folded away and leave the joins on it without a key.
+    in_one_cell = records.withColumn("cell", F.explode(cells))
+    return nearest_in_cells(in_one_cell, queries.withColumn("cells", cells), k).drop("cell")
 
 
 def unusable_queries(queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:

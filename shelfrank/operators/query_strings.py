@@ -19,9 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.bm25 import look_up_queries
 from shelfrank.operators.clauses import clause_matches, combine
-from shelfrank.operators.partitioning import lookup
-from shelfrank.operators.ranking import top_k_with_total
+from shelfrank.operators.keyword_search import best_hits
+from shelfrank.operators.ranking import top_k
 from shelfrank.operators.text_index import TextIndex
 from shelfrank.schema import TEXT_HITS
 from shelfrank.workspace import materialize
@@ -147,10 +148,7 @@ def clause_table(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", F.inline(read("query_text"))).withColumns(ids).drop("node", "parent")
 
 
-def query_string_hits(index: TextIndex, queries: DataFrame, k: int = TEXT_HITS) -> DataFrame:
-    """The ``k`` best documents of each query string, with the number of all that qualify."""
-    clauses = materialize(clause_table(queries))
-    deepest = clauses.agg(F.max("depth")).first()[0] or 0
+def _nested_hits(index: TextIndex, clauses: DataFrame, deepest: int, k: int) -> DataFrame:
     leaves = materialize(clause_matches(index, clauses))
 
     # From the innermost brackets outwards, each level's results are matches of the level above.
@@ -159,7 +157,21 @@ def query_string_hits(index: TextIndex, queries: DataFrame, k: int = TEXT_HITS)
         groups = combine(matches, clauses.where(F.col("depth") == depth))
         matches = leaves.union(materialize(groups.select("search_id", "item_id", "score")))
 
-    outermost = clauses.where(F.col("depth") == 0)
-    hits = top_k_with_total(combine(matches, outermost), ["search_id"], k)
-    named = lookup(hits, outermost.select("search_id", "query_id").distinct(), ["search_id"])
-    return named.select("query_id", "item_id", "rank", "score", "n_matches")
+    outermost = clauses.where(F.col("depth") == 0).withColumn("search_id", F.col("query_id"))
+    hits = top_k(combine(matches, outermost), ["search_id"], k)
+    return hits.selectExpr("search_id AS query_id", "item_id", "rank", "score")
+
+
+def query_string_hits(index: TextIndex, queries: DataFrame, k: int = TEXT_HITS) -> DataFrame:
+    """The ``k`` best documents of each query string, as ``(query_id, item_id, rank, score)``.
+
+    Most strings are nothing but words, and take the much quicker way of a keyword search.
+    """
+    only_words = "kind = 'term' AND occur = 'should' AND field_name IS NULL AND boost IS NULL"
+    clauses = clause_table(queries).selectExpr("*", f"bool_and({only_words}) OVER (PARTITION BY query_id) AS is_plain")
+    clauses = materialize(clauses)
+    plain, others = clauses.where("is_plain"), clauses.where("NOT is_plain")
+
+    hits = best_hits(look_up_queries(index, plain.selectExpr("query_id", "clause_text AS query_text")), k)
+    deepest = others.agg(F.max("depth")).first()[0]
+    return hits if deepest is None else hits.union(_nested_hits(index, others, deepest, k))

@@ -105,6 +105,8 @@ def build_indexes(
 
     # The text index comes last: once it exists the build is complete, and until then it can simply be run again.
     index_vectors(documents, indexes.vectors, load_encoder, dimension=dimension)
+    if indexes.text.exists():
+        indexes.vectors.remove(indexes.text.read().join(documents, "item_id", "left_anti"))
     indexes.text.create(documents, replace, also={REJECTED_LINES: delivery.rejected})
 
     report = LoadReport(delivery.rejected.count(), prepared.count(), documents.count())

@@ -16,7 +16,7 @@ from shelfrank.plans import search
 from shelfrank.queries.text import product_index, prose_index, stored_product_index
 from shelfrank.queries.vectors import product_vectors, stored_vector_index
 from shelfrank.schema import SEARCH_FIELDS
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.tables import read_for_all_cores, read_table
 
 # Logged lists can be thousands long, and neighbouring ranks down there differ by less than a millionth.
 _LONG_LIST_DECIMALS = 12
@@ -103,7 +103,7 @@ def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logged_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Groups]:
     hits, groups = _logged_hits(spark, data_dir)
-    requests, products = read_table(spark, data_dir, "search_requests"), read_table(spark, data_dir, "products")
+    requests, products = read_table(spark, data_dir, "search_requests"), read_for_all_cores(spark, data_dir, "products")
     return inference.query_passage_pairs(hits.select("request_id", "item_id").distinct(), requests, products, groups), groups
 
 

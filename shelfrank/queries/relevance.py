@@ -70,6 +70,7 @@ def train_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_learned_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that either leg finds for each query, ordered by the model learned from the judgments."""
-    model = _saved_model(spark, _judged_features(spark, data_dir))
-    text, vectors = product_index(spark, data_dir), product_vectors(spark, data_dir)
-    return search.hybrid_learned_rerank(text, vectors, read_table(spark, data_dir, "search_queries"), model)
+    text, vectors = product_index(spark, data_dir).counted(), product_vectors(spark, data_dir)
+    queries, judged = _judged_queries(spark, data_dir)
+    model = _saved_model(spark, materialize(pair_features(text, vectors, queries, judged.where("NOT held_out"))))
+    return search.hybrid_learned_rerank(text, vectors, queries, model)

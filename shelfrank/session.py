@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -20,10 +21,10 @@ def cluster_session(name: str = "shelfrank") -> SparkSession:
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A quiet single-machine session with one shuffle partition per core."""
     local = {
+        "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": cores,
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return SparkSession.builder.appName("shelfrank").master(f"local[{cores}]").config(map=_SETTINGS | local).getOrCreate()
+    return SparkSession.builder.appName("shelfrank").config(map=_SETTINGS | local).getOrCreate()

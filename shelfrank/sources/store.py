@@ -159,11 +159,14 @@ class Store:
         return self._commit(self._latest(), replace or {}, append or {})
 
     def compact(self, max_folders: int = 1) -> None:
-        """Rewrite each table that has more than ``max_folders`` folders as one folder of its current rows."""
+        """If any table has more than ``max_folders`` folders, rewrite all that have several as one folder each.
+
+        They go together, because an owner's older folders are all that marks the replaced rows of its dependants.
+        """
         current = self.snapshot()
-        layouts = (entry["layout"] for entry in current.tables.values() if len(entry["folders"]) > max_folders)
-        tables = [Table(**layout | {"key": tuple(layout["key"]), "sums": tuple(layout["sums"])}) for layout in layouts]
-        if tables:
+        if any(len(entry["folders"]) > max_folders for entry in current.tables.values()):
+            layouts = (entry["layout"] for entry in current.tables.values() if len(entry["folders"]) > 1)
+            tables = [Table(**saved | {"key": tuple(saved["key"]), "sums": tuple(saved["sums"])}) for saved in layouts]
             self._commit(current, {table: current.read(table) for table in tables}, {})
 
     def _latest(self) -> Snapshot:

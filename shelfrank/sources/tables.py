@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources import filesystem
@@ -36,6 +37,11 @@ def stop_word_list(words: DataFrame) -> frozenset[str]:
     return frozenset(row.word for row in rows)
 
 
+def english_stop_words() -> frozenset[str]:
+    """The English stop list that comes with Spark. A session must be running."""
+    return frozenset(StopWordsRemover.loadDefaultStopWords("english"))
+
+
 def read_stop_words(spark: SparkSession, folder: str) -> frozenset[str]:
     """The ``stop_words`` table of ``folder`` as a set."""
     return stop_word_list(read_table(spark, folder, "stop_words"))

@@ -44,12 +44,13 @@ def apply_updates(
         cached(store.read(patches)) as named,
         cached(updates.patched_products(named, patches)) as changed,
     ):
-        if stop_words is None and set(PREPROCESSED_FIELDS.values()) & set(changed.columns):
+        is_preprocessed = not set(PREPROCESSED_FIELDS.values()).isdisjoint(changed.columns)
+        if is_preprocessed and stop_words is None:
             raise ValueError(f"{store.path} keeps stop-word-free texts, so updating it needs the stop words")
         previous = named.join(changed.select("item_id"), "item_id", "left_semi")
         if on_change is not None:
             on_change(changed, previous)
-        documents = changed if stop_words is None else with_preprocessed(changed, stop_words)
+        documents = with_preprocessed(changed, stop_words) if is_preprocessed else changed
         rejected = {REJECTED_MESSAGES: updates.rejected_messages(parsed, named)}
         store.upsert(documents, previous.select("item_id", *UPDATABLE_FIELDS), also=rejected)
 

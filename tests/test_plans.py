@@ -1,0 +1,87 @@
+"""Properties of the physical plans that matter on a large cluster."""
+
+import re
+
+import pytest
+
+from shelfrank.indexes.text import TextIndexStore
+from shelfrank.indexes.vectors import VectorStore
+from shelfrank.operators import bm25, postings
+from shelfrank.operators.text_index import TextScan
+from shelfrank.plans import search
+from shelfrank.queries import catalog, vectors
+from shelfrank.sources.tables import read_table
+from tests.comparison import data_dir
+from tests.samples import query_table
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def read(spark):
+    return lambda name: read_table(spark, data_dir("sf0.001"), name)
+
+
+def steps(plan):
+    """The names of a plan's operators, from the scans upwards."""
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+
+
+def test_building_postings_needs_no_shuffle(read, plan_of):
+    built = postings.build_postings(postings.analyze(read("products")))
+    assert "Exchange" not in steps(plan_of(built))
+    assert plan_of(built).count("regexp_extract_all") == 1
+    assert "places" not in plan_of(built.drop("positions"))
+
+
+def test_keyword_hits_are_cut_before_any_shuffle(read, plan_of):
+    plan = plan_of(search.text_hits(TextScan(read("products"), ["brand"]), read("search_queries")))
+    assert steps(plan).index("WindowGroupLimit") < steps(plan).index("Exchange")
+    assert "ReadSchema: struct<item_id:string,brand:string>" in plan
+
+
+def test_matches_are_summed_without_being_shuffled(read, plan_of):
+    found = bm25.look_up_queries(TextScan(read("products")), read("search_queries"))
+    plan = steps(plan_of(bm25.field_scores(found.matches())))
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") :]
+
+
+def test_a_rare_query_reads_only_its_own_postings(spark, read, plan_of, tmp_path):
+    store = TextIndexStore(spark, str(tmp_path))
+    store.create(read("products"))
+    plan = plan_of(search.text_hits(store.open(), query_table(spark, ["walnut desk"])))
+    assert "In(term, [desk,walnut])" in plan
+    assert "positions" not in plan and "documents" not in plan
+
+
+def test_vector_search_scans_one_namespace_in_place(spark, read, plan_of, tmp_path):
+    store = VectorStore(spark, str(tmp_path))
+    store.create_if_absent(records=read("product_vectors"))
+    plan = plan_of(search.vector_search(store, read("search_queries")).hits)
+    assert re.search(r"PartitionFilters: .*ns_folder#\d+ = ns1-", plan)
+    assert steps(plan).index("WindowGroupLimit") < steps(plan).index("Exchange")
+
+
+def test_approximate_search_reads_only_the_visited_cells(spark, read, plan_of):
+    index = vectors.stored_cell_index(spark, data_dir("sf0.001")).open(n_probes=2)
+    plan = plan_of(index.search(read("search_queries").orderBy("query_id").limit(1), k=1))
+    assert re.search(r"PartitionFilters: \[cell#\d+ IN \(\d+,\d+\)\]", plan)
+
+
+def test_copies_of_an_id_are_dropped_before_the_shuffle(spark, plan_of):
+    plan = steps(plan_of(catalog.delivered_products(spark, data_dir("sf0.001"))))
+    assert plan.index("WindowGroupLimit") < plan.index("Exchange")
+
+
+def test_huge_query_tables_are_neither_broadcast_nor_crossed(read, plan_of, as_if_huge):
+    text, records = TextScan(read("products")), vectors.product_vectors(read("products").sparkSession, data_dir("sf0.001"))
+    plan = plan_of(search.hybrid_rrf(text, records, read("search_queries")))
+    assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps(plan))
+    assert all("_pieces" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
