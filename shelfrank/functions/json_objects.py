@@ -20,10 +20,11 @@ def _parse(text: Column | str, schema: StructType | MapType) -> Column:
     """
     envelope = StructType().add("rows", ArrayType(schema)).add("closed", "boolean").add("corrupt", "string")
     parsed = F.from_json(F.concat(F.lit('{"rows":['), text, F.lit('],"closed":true}')), envelope, _STRICT)
-    return F.transform(
-        F.array(parsed),
-        lambda found: F.when(found["corrupt"].isNull() & found["closed"] & (F.size(found["rows"]) == 1), found["rows"][0]),
-    )
+
+    def only_row(found: Column) -> Column:
+        return F.when(found["corrupt"].isNull() & found["closed"] & (F.size(found["rows"]) == 1), found["rows"][0])
+
+    return F.transform(F.array(parsed), only_row)
 
 
 def parse_object(text: Column | str, schema: StructType) -> Column:

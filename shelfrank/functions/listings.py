@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import labelled_lines, or_empty, strip
 
 
+def _is_value_in(locale: Column | str) -> Callable[[Column], Column]:
+    return lambda entry: (entry["language_tag"] == locale) & entry["value"].isNotNull()
+
+
 def locale_values(attribute: str, locale: Column | str) -> Column:
     """The non-null values tagged exactly ``locale``, in order and with repeats; empty if there are none."""
-    entries = F.filter(attribute, lambda entry: (entry["language_tag"] == locale) & entry["value"].isNotNull())
-    return F.coalesce(entries["value"], F.array())
+    return F.coalesce(F.filter(attribute, _is_value_in(locale))["value"], F.array())
+
+
+def has_values(attribute: str, locale: Column | str) -> Column:
+    """Whether :func:`locale_values` has any, found without gathering them. May be null in place of false."""
+    return F.exists(attribute, _is_value_in(locale))
 
 
 def joined_values(attribute: str, locale: Column | str, separator: str) -> Column:
     """The locale's values joined by ``separator``; null if there are none."""
-    values = locale_values(attribute, locale)
-    return F.when(F.size(values) > 0, F.array_join(values, separator))
+    return F.array_join(F.nullif(locale_values(attribute, locale), F.array()), separator)
 
 
 def locale_text(attribute: str, locale: Column | str) -> Column:

@@ -50,9 +50,16 @@ def word_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
-def without_stop_words(text: Column | str, stop_words: Collection[str]) -> Column:
-    """The tokens of ``text`` whose lower-case form isn't a stop word, joined by one space."""
-    return F.array_join(F.filter(word_tokens(text), lambda token: ~F.lower(token).isin(sorted(stop_words))), " ")
+def is_one_of(value: str, words: Collection[str]) -> str:
+    """SQL that tests the expression ``value`` against a list. One text is far quicker to build than many literals."""
+    quoted = ("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in sorted(words))
+    return f"{value} IN ({', '.join(quoted)})" if words else "false"
+
+
+def without_stop_words(text: str, stop_words: Collection[str]) -> Column:
+    """The tokens of a text column whose lower-case form isn't a stop word, joined by one space."""
+    tokens = f"regexp_extract_all({text}, r'{TOKEN_PATTERN}', 0)"
+    return F.expr(f"array_join(filter({tokens}, token -> NOT {is_one_of('lower(token)', stop_words)}), ' ')")
 
 
 def embedding_text() -> Column:

@@ -39,7 +39,9 @@ class DocumentStore(Store):
         """The current documents, each with its ``outcome`` since ``earlier``: inserted, replaced or kept."""
         known = earlier.read(DOCUMENTS).select("item_id", F.lit(True).alias("_was_known"))
         outcome = (
-            F.when(F.col(COMMIT_NO) <= earlier.commit_no, "kept").when(F.col("_was_known"), "replaced").otherwise("inserted")
+            F.when(F.col(COMMIT_NO) <= earlier.commit_no, "kept")
+            .when(F.col("_was_known"), "replaced")
+            .otherwise("inserted")
         )
         current = self.snapshot().read_with_commits(DOCUMENTS)
         return current.join(known, "item_id", "left").withColumn("outcome", outcome).drop(COMMIT_NO, "_was_known")

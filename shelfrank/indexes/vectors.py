@@ -22,7 +22,7 @@ RECORD_COLUMNS = (*RECORD_KEY, "embedding", "metadata", "write_no")
 RECORDS = Table("records", key=RECORD_KEY, partition_by="ns_folder")
 REJECTED_WRITES = Table("rejected_writes", key=("write_no",))
 
-CELL_RECORDS = Table("cell_records", key=RECORD_KEY, partition_by="cell")
+CELL_RECORDS = Table("cell_records", key=RECORD_KEY, partition_by="cell", cluster_by=("cell", "item_id"))
 CELL_SIZES = Table("cell_sizes", key=("cell",), sums=("size",))
 CENTROIDS = Table("centroids")
 
@@ -33,7 +33,8 @@ def _record_columns(records: DataFrame) -> DataFrame:
 
 
 def _last_valid(writes: DataFrame, dimension: int) -> DataFrame:
-    return last_per_key(writes.where(write_problem(dimension).isNull()).select(*RECORD_COLUMNS), RECORD_KEY, ["write_no"])
+    valid = writes.where(write_problem(dimension).isNull()).select(*RECORD_COLUMNS)
+    return last_per_key(valid, RECORD_KEY, ["write_no"])
 
 
 def _stored_for(snapshot: Snapshot, table: Table, writes: DataFrame) -> DataFrame:
@@ -138,7 +139,8 @@ class CellStore(Store):
             cached(_stored_for(snapshot, CELL_RECORDS, ours).select(*RECORD_KEY, "write_no", "cell")) as stored,
             cached(cells.assign(_newer_than(stored, _last_valid(ours, dimension)))) as winners,
         ):
-            vacated = count_cells(stored.join(winners, list(RECORD_KEY), "left_semi")).withColumn("size", -F.col("size"))
+            replaced = stored.join(winners, list(RECORD_KEY), "left_semi")
+            vacated = count_cells(replaced).withColumn("size", -F.col("size"))
             changes = {
                 CELL_RECORDS: winners,
                 CELL_SIZES: count_cells(winners).union(vacated),

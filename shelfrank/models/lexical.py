@@ -28,7 +28,8 @@ class HashingEncoder:
         """One unscaled vector per text; all zeros for a text without terms."""
         words = [_terms(text) for text in texts]
         occurrences = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
-        digests = [hashlib.md5(term.encode(), usedforsecurity=False).hexdigest() for term in occurrences.dictionary.to_pylist()]
+        distinct = occurrences.dictionary.to_pylist()
+        digests = [hashlib.md5(term.encode(), usedforsecurity=False).hexdigest() for term in distinct]
         places = np.array([int(digest[:8], 16) % self.dimension for digest in digests], np.int64)
         signs = np.array([-1.0 if int(digest[8], 16) % 2 else 1.0 for digest in digests])
 

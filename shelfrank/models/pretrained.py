@@ -54,7 +54,7 @@ class WindowedModel:
                 "attention_mask": np.array([window.attention_mask for window in batch], np.int64),
                 "token_type_ids": np.array([window.type_ids for window in batch], np.int64),
             }
-            outputs = self._session.run(None, {wanted.name: tensors[wanted.name] for wanted in self._session.get_inputs()})
+            outputs = self._session.run(None, {port.name: tensors[port.name] for port in self._session.get_inputs()})
             yield np.array(owners), tensors["attention_mask"], outputs[0]
 
     def _encode(self, given: str | tuple[str, str]):
@@ -69,7 +69,10 @@ class SentenceEncoder(WindowedModel):
         totals = None
         for owners, mask, output in self.run(texts):
             weights = mask.astype(output.dtype)
-            sums = np.einsum("wt,wtd->wd", weights, output) if output.ndim == 3 else output * weights.sum(axis=1)[:, None]
+            if output.ndim == 3:
+                sums = np.einsum("wt,wtd->wd", weights, output)
+            else:
+                sums = output * weights.sum(axis=1)[:, None]
             totals = np.zeros((len(texts), sums.shape[1])) if totals is None else totals
             np.add.at(totals, owners, sums)
         return unit_rows(totals)
@@ -89,11 +92,14 @@ class CrossEncoder(WindowedModel):
 def _share(spark: SparkSession, model_file: str, tokenizer_file: str) -> Broadcast:
     if filesystem.size_of(spark, model_file) + filesystem.size_of(spark, tokenizer_file) > MAX_MODEL_BYTES:
         raise ValueError(f"{model_file} is too large to broadcast; install it on the executors and load it from there")
-    network, tokenizer = (spark.read.load(path, format="binaryFile").first().content for path in (model_file, tokenizer_file))
+    reader = spark.read.format("binaryFile")
+    network, tokenizer = (reader.load(path).first().content for path in (model_file, tokenizer_file))
     return spark.sparkContext.broadcast((bytes(network), tokenizer.decode()))
 
 
-def encoder_from_files(spark: SparkSession, model_file: str, tokenizer_file: str, max_tokens: int = 256) -> EncoderLoader:
+def encoder_from_files(
+    spark: SparkSession, model_file: str, tokenizer_file: str, max_tokens: int = 256
+) -> EncoderLoader:
     """A loader of the sentence model in two files, which are sent to each executor once."""
     files = _share(spark, model_file, tokenizer_file)
     return lambda: SentenceEncoder(*files.value, max_tokens)

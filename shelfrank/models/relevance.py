@@ -78,7 +78,9 @@ class RelevanceModel:
     n_pairs: int
 
     @classmethod
-    def fit(cls, judged: DataFrame, features: Sequence[str] = RERANK_FEATURES, penalty: float = 0.0005) -> RelevanceModel:
+    def fit(
+        cls, judged: DataFrame, features: Sequence[str] = RERANK_FEATURES, penalty: float = 0.0005
+    ) -> RelevanceModel:
         """Minimize the mean logistic loss of ``relevant`` plus ``penalty`` times the squared feature weights.
 
         Pairs that are ``held_out`` are never seen. Nothing is learned unless both classes occur among the rest.

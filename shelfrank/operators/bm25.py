@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import terms
+from shelfrank.functions.text import is_one_of, terms
 from shelfrank.operators.partitioning import Groups, broadcast_limit, fetch, spread, total_bytes
 from shelfrank.operators.postings import build_postings
 from shelfrank.operators.ranking import best_first
@@ -113,7 +113,7 @@ class TermLookup:
     def matches_of(self, pairs: DataFrame) -> DataFrame:
         """The matches of the given distinct ``(query_id, item_id)`` pairs alone."""
         keys = ["query_id", *self.index.scope, "field", "term"]
-        postings = fetch(pairs, self.index.postings(self.wanted), ["item_id"], narrow_first=True)
+        postings = self.index.postings_of(pairs, self.wanted)
         if self.is_small:
             return postings.join(F.broadcast(self.weighted), keys)
         return Groups.measure(pairs, "query_id").join(postings, self.weighted, also_on=keys[1:])
@@ -122,7 +122,7 @@ class TermLookup:
 def look_up_queries(index: TextIndex, queries: DataFrame, ignore: Collection[str] = ()) -> TermLookup:
     """Resolve the terms of ``(query_id, query_text)`` rows, leaving out those in ``ignore``."""
     asked = query_terms(queries, ["query_id", *index.scope])
-    return TermLookup.of(index, asked.where(~F.col("term").isin(sorted(ignore))) if ignore else asked)
+    return TermLookup.of(index, asked.where(f"NOT {is_one_of('term', ignore)}"))
 
 
 def score_by_field(fields: Sequence[str]) -> dict[str, Column]:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.json_objects import object_entries
-from shelfrank.functions.listings import locale_text, locale_values, named_in, product_card, product_name
+from shelfrank.functions.listings import has_values, locale_text, locale_values, named_in, product_card, product_name
 from shelfrank.functions.text import or_empty, without_stop_words
 from shelfrank.operators.partitioning import number_rows
 from shelfrank.operators.ranking import last_per_key
@@ -56,7 +58,8 @@ def with_missing_fields(products: DataFrame) -> DataFrame:
 
 def complete_products(listings: DataFrame, locale: Column | str = DEFAULT_LOCALE) -> DataFrame:
     """The flattened listings that have an id, brand, name, keywords and bullet points in ``locale``."""
-    return flatten(listings, locale).dropna(subset=list(REQUIRED_FIELDS))
+    is_filled = (has_values(field, locale) if field in ATTRIBUTES else F.isnotnull(field) for field in REQUIRED_FIELDS)
+    return flatten(listings.where(reduce(and_, is_filled)), locale)
 
 
 def named_listings(listings: DataFrame, locale: str = DEFAULT_LOCALE) -> DataFrame:
@@ -85,7 +88,8 @@ def document_fields(products: DataFrame, *keep: str) -> DataFrame:
 
 def numbered_documents(products: DataFrame, order: Sequence[str]) -> DataFrame:
     """The products as documents under an ``ordinal`` that counts from 1 in ``order``."""
-    return number_rows(materialize(document_fields(products, *order)), order, "ordinal").select("ordinal", *SEARCH_FIELDS)
+    documents = materialize(document_fields(products, *order))
+    return number_rows(documents, order, "ordinal").select("ordinal", *SEARCH_FIELDS)
 
 
 def trial_corpus(products: DataFrame, order: Sequence[str], size: int = TRIAL_CORPUS_SIZE) -> DataFrame:

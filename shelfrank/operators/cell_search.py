@@ -20,6 +20,7 @@ from shelfrank.functions.vectors import directions, is_usable, packed, unit_rows
 from shelfrank.operators.cells import Cells, train_cells
 from shelfrank.operators.nearest import TILE_ROWS, VectorIndex, nearest_in_cells, nearest_of_all
 from shelfrank.operators.ranking import first_rows, top_k
+from shelfrank.operators.training import lottery_number
 from shelfrank.schema import VECTOR_HITS
 from shelfrank.workspace import materialize
 
@@ -135,8 +136,8 @@ class CellIndex:
         )
 
     def calibrated(self, records: DataFrame, recall: float, k: int = VECTOR_HITS) -> CellIndex:
-        """This index with the fewest probes at which a trial of its ``records``, used as queries, reaches ``recall``."""
-        trial = records.orderBy(F.xxhash64("item_id")).limit(_CALIBRATION_QUERIES)
+        """This index with the fewest probes that reach ``recall`` when some of its ``records`` are the queries."""
+        trial = records.where(lottery_number("item_id") * int(self.sizes.sum()) < _CALIBRATION_QUERIES)
         queries = materialize(trial.select(F.col("item_id").alias("query_id"), "embedding"))
         curve = self.recall_curve(queries, k, queries_are_records=True)
         enough = curve.where(F.col("recall") >= recall).agg(F.min("n_probes")).first()[0]

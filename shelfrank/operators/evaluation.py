@@ -54,7 +54,9 @@ def variants(names: Sequence[str], values: Sequence[Sequence[object]]) -> Column
     return F.inline(F.array(*structs))
 
 
-def query_metrics(hits: DataFrame, judged: DataFrame, names: Sequence[str], runs: Sequence[Sequence[object]]) -> DataFrame:
+def query_metrics(
+    hits: DataFrame, judged: DataFrame, names: Sequence[str], runs: Sequence[Sequence[object]]
+) -> DataFrame:
     """NDCG, reciprocal rank, recall and judged hits for each run and each query that has a relevant pair.
 
     Args:

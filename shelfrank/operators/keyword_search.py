@@ -79,7 +79,8 @@ def match_counts(documents: DataFrame, queries: DataFrame, fields: Sequence[str]
     known = found.weighted.selectExpr("query_id", "1 AS n_known")
     matched = _by_breadth(found, block_match_counts, _joined_match_counts)
     parts = asked.unionByName(known, allowMissingColumns=True).unionByName(matched, allowMissingColumns=True)
-    totals = parts.groupBy("query_id").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]))
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_terms", "n_known", "n_any", "n_all"))
+    totals = parts.groupBy("query_id").agg(*sums)
     return totals.selectExpr(
         "query_id",
         "int(n_terms) AS n_terms",

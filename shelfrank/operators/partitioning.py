@@ -11,7 +11,7 @@ same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -87,20 +87,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Groups.measure(rows, *keys).join(rows, table, how)
 
 
-def fetch(rows: DataFrame, table: DataFrame, keys: Sequence[str], narrow_first: bool = False) -> DataFrame:
+def fetch(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Inner-join a usually short list of ``rows`` to a very large ``table`` without shuffling the table.
 
     A list that turns out too long to broadcast is joined with its frequent keys salted.
 
     Args:
-        narrow_first: For a ``table`` that is costly to derive. Adds a semi-join, which Catalyst moves down to the
-            table's source, so that only the rows asked for are derived.
+        derive: A costly step to apply to the table first. It only gets the rows that are asked for, once each.
     """
     rows, keys = materialize(rows), list(keys)
     is_small = fits_broadcast(rows)
-    if narrow_first:
-        wanted = F.broadcast(rows.select(*keys)) if is_small else rows.select(*keys).distinct()
-        table = table.join(wanted, keys, "left_semi")
+    if derive is not None:
+        asked = F.broadcast(rows.select(*keys)) if is_small else rows.select(*keys).distinct()
+        table = derive(table.join(asked, keys, "left_semi"))
     return F.broadcast(rows).join(table, keys) if is_small else Groups.measure(rows, *keys).join(rows, table)
 
 

@@ -42,7 +42,7 @@ def line_counts(parsed_lines: DataFrame, locale: str = DEFAULT_LOCALE) -> DataFr
 
 
 def locale_coverage(listings: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """Per locale and attribute, the values, blank values, listings and ids that fill it. Untagged entries count as ''."""
+    """Per locale and attribute, the values, blanks, listings and ids that fill it. A missing tag counts as ''."""
     columns = listings.unpivot("item_id", list(attributes), "attribute", "entries")
     filled = columns.withColumn("entries", F.filter("entries", lambda entry: entry["value"].isNotNull()))
 

@@ -105,7 +105,8 @@ def _operands(text: str) -> list[Clause]:
             group, joined = open_groups[-1], bool(operators & {"AND", "&&"})
             clause = Clause(len(clauses) + 1, group.node, group.depth + 1, boost=boost)
             clause.field_name = token["field"] or group.field_name
-            clause.occur = "must_not" if "NOT" in operators else _SIGNS.get(token["sign"], "must" if joined else "should")
+            unsigned = "must" if joined else "should"
+            clause.occur = "must_not" if "NOT" in operators else _SIGNS.get(token["sign"], unsigned)
             _describe(clause, token)
             if clause.kind in ("term", "phrase") and not _LETTER_OR_NUMBER.search(clause.clause_text):
                 continue
@@ -133,7 +134,8 @@ def to_clauses(text: str | None) -> list[Clause]:
     # A group that only excludes starts from all documents.
     including = {clause.parent for clause in clauses if clause.occur != "must_not"}
     excluding = {clause.parent: clause.depth for clause in clauses if clause.parent not in including}
-    return clauses + [Clause(-1 - parent, parent, depth, "exists", "must", boost=0.0) for parent, depth in excluding.items()]
+    everything = [Clause(-1 - group, group, depth, "exists", "must", boost=0.0) for group, depth in excluding.items()]
+    return clauses + everything
 
 
 def clause_table(queries: DataFrame) -> DataFrame:

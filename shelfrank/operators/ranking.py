@@ -37,7 +37,7 @@ def top_k(hits: DataFrame, by: Sequence[str], k: int) -> DataFrame:
 
 
 def top_k_with_total(hits: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """The ``item_id``, ``rank`` and ``score`` of :func:`top_k`, and each group's size before the cut as ``n_matches``."""
+    """The ids, ranks and scores of :func:`top_k`, and each group's size before the cut as ``n_matches``."""
     hits = materialize(hits.select(*by, "item_id", "score"))
     totals = hits.groupBy(*by).agg(F.count("*").alias("n_matches"))
     return top_k(hits, by, k).join(totals, list(by)).select(*by, "item_id", "rank", "score", "n_matches")

@@ -113,7 +113,7 @@ def block_leaders(found: TermLookup, k: int, settings: Sequence[Bm25]) -> DataFr
 def _new_leaders(
     best: np.ndarray, query_no: np.ndarray, scores: np.ndarray, id_order: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, text and score of each match that reaches its query's ``best`` scores, which are brought up to date."""
+    """The query, text and score of each match that reaches its query's ``best`` scores, which are updated."""
     k = best.shape[1]
     contends = rounded(scores.max(axis=1)) >= best[query_no, 0]
     query_no, scores = query_no[contends], scores[contends]

@@ -9,7 +9,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.partitioning import Groups, lookup
+from shelfrank.functions.text import is_one_of
+from shelfrank.operators.partitioning import Groups, fetch, lookup
 from shelfrank.operators.postings import analyze, build_postings, count_terms, field_stats, term_stats
 from shelfrank.schema import SEARCH_FIELDS
 from shelfrank.workspace import materialize
@@ -38,8 +39,7 @@ class TermSet:
         few = [row.term for row in distinct.limit(MAX_LISTED_TERMS + 1).collect()]
         if len(few) > MAX_LISTED_TERMS:
             return cls(table=materialize(distinct))
-        # Terms hold only letters and numbers, so they need no escaping.
-        return cls(condition="term IN ('" + "', '".join(sorted(few)) + "')")
+        return cls(condition=is_one_of("term", few))
 
     def joined(self, rows: DataFrame) -> DataFrame:
         """``rows`` without the terms that are missing from the ``table``, if there is one."""
@@ -76,6 +76,10 @@ class TextIndex(ABC):
     def counts(self, wanted: TermSet = ALL_TERMS) -> tuple[DataFrame, DataFrame]:
         """The statistics of at least the wanted terms, and those of the fields."""
 
+    def postings_of(self, rows: DataFrame, wanted: TermSet) -> DataFrame:
+        """Each of ``rows`` beside each wanted posting of its ``item_id``."""
+        return fetch(rows, self.postings(wanted), ["item_id"])
+
     def term_lists(self, wanted: TermSet, share: float = 1.0) -> DataFrame:
         """``(item_id, field, dl, terms)``, where ``terms`` holds at least every occurrence of a wanted term.
 
@@ -147,6 +151,10 @@ class TextScan(TextIndex):
         """Build the postings of the wanted terms alone."""
         return wanted.joined(build_postings(analyze(self.documents, self.fields, self.scope), wanted.condition))
 
+    def postings_of(self, rows: DataFrame, wanted: TermSet) -> DataFrame:
+        """Analyze only the documents that ``rows`` name."""
+        return fetch(rows, self.documents, ["item_id"], lambda named: replace(self, documents=named).postings(wanted))
+
     def counts(self, wanted: TermSet = ALL_TERMS) -> tuple[DataFrame, DataFrame]:
         """Count the wanted terms, unless all have been counted already."""
         counts = self._count(wanted) if self.all_counts is None else self.all_counts

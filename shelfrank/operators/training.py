@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.matrices import add_rows
@@ -19,12 +19,17 @@ _ROWS_PER_CALL = 2048
 _TASKS_PER_CORE = 2
 
 
+def lottery_number(column: str) -> Column:
+    """A number from 0 to 1 that is spread evenly, and equal for equal values of ``column``."""
+    return F.xxhash64(column) / 2.0**64 + 0.5
+
+
 def draw_directions(vectors: DataFrame, count: int) -> np.ndarray:
     """The directions of up to ``count`` different ``embedding`` values, to start a training from.
 
     Equal vectors hold one lot between them, so a mass of copies doesn't crowd out the rest.
     """
-    lots = vectors.select("embedding", (F.xxhash64("embedding") / 2.0**64 + 0.5).alias("lot"))
+    lots = vectors.select("embedding", lottery_number("embedding").alias("lot"))
     n_lots = lots.agg(F.approx_count_distinct("lot")).first()[0]
     lowest = lots.where(F.col("lot") * n_lots < 2 * count + 64).dropDuplicates(["lot"]).orderBy("lot").limit(count)
     return directions(lowest.toArrow()["embedding"]).astype(np.float32)

@@ -53,8 +53,8 @@ def rejected_messages(parsed: DataFrame, products: DataFrame) -> DataFrame:
 def _latest_values() -> list[Column]:
     columns = []
     for field, version in VERSIONS.items():
-        position = F.when(F.isnotnull(field), F.struct(*MESSAGE_KEY))
-        columns += [F.max_by(field, position).alias(field), F.max(position).alias(version)]
+        position = f"if({field} IS NULL, NULL, struct({', '.join(MESSAGE_KEY)}))"
+        columns += [F.expr(f"max_by({field}, {position}) AS {field}"), F.expr(f"max({position}) AS {version}")]
     return columns
 
 
@@ -69,7 +69,8 @@ def latest_patches(parsed: DataFrame) -> DataFrame:
 def compact_log(messages: DataFrame) -> DataFrame:
     """:func:`latest_patches` of a whole log, with the number of distinct messages behind each patch."""
     parsed = parse_messages(messages.select(*MESSAGE_KEY, "payload").distinct())
-    return parsed.where(F.isnotnull("item_id")).groupBy("item_id").agg(*_latest_values(), F.count("*").alias("n_messages"))
+    by_product = parsed.where(F.isnotnull("item_id")).groupBy("item_id")
+    return by_product.agg(*_latest_values(), F.count("*").alias("n_messages"))
 
 
 def with_versions(products: DataFrame) -> DataFrame:
@@ -84,14 +85,16 @@ def was_updated() -> Column:
 
 
 def patched_products(products: DataFrame, patches: DataFrame) -> DataFrame:
-    """The products for which ``patches`` holds something newer, with it applied. Nothing is inserted."""
+    """The products for which ``patches`` holds something newer, with it applied. Nothing is inserted.
+
+    The updatable fields as they were before come along in the struct ``earlier``.
+    """
     stored = with_versions(products)
     offered = patches.select("item_id", F.struct(*VERSIONS.keys(), *VERSIONS.values()).alias("patch"))
 
-    is_newer, changes = {}, {}
+    is_newer, changes = {}, {"earlier": F.struct(*UPDATABLE_FIELDS)}
     for field, version in VERSIONS.items():
-        theirs, ours = F.col("patch")[version], F.col(version)
-        is_newer[field] = theirs.isNotNull() & (ours.isNull() | (theirs > ours))
-        for column in (field, version):
-            changes[column] = F.when(is_newer[field], F.col("patch")[column]).otherwise(F.col(column))
-    return stored.join(offered, "item_id").where(reduce(or_, is_newer.values())).withColumns(changes).select(*stored.columns)
+        is_newer[field] = f"coalesce(patch.{version} > {version}, patch.{version} IS NOT NULL)"
+        changes |= {column: F.expr(f"if({is_newer[field]}, patch.{column}, {column})") for column in (field, version)}
+    patched = stored.join(offered, "item_id").where(" OR ".join(is_newer.values())).withColumns(changes)
+    return patched.select(*stored.columns, "earlier")

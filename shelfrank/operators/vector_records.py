@@ -12,7 +12,8 @@ from shelfrank.schema import DEFAULT_NAMESPACE, DIMENSION
 
 def as_records(embedded: DataFrame, namespace: Column | str = DEFAULT_NAMESPACE) -> DataFrame:
     """Products with an ``embedding`` as records that carry their name as metadata."""
-    return embedded.select(F.lit(namespace).alias("ns"), "item_id", "embedding", F.struct("item_name").alias("metadata"))
+    metadata = F.struct("item_name").alias("metadata")
+    return embedded.select(F.lit(namespace).alias("ns"), "item_id", "embedding", metadata)
 
 
 def attach_embeddings(products: DataFrame, vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
@@ -38,7 +39,9 @@ def audit(products: DataFrame, records: DataFrame, dimension: int = DIMENSION) -
     # Vectors are judged before the join, so that only a flag is shuffled.
     documents = products.select("item_id", F.col("item_name").alias("product_name"), F.lit(True).alias("is_stored"))
     vectors = records.select(
-        "item_id", F.col("metadata.item_name").alias("vector_name"), is_usable("embedding", dimension).alias("is_usable")
+        "item_id",
+        F.col("metadata.item_name").alias("vector_name"),
+        is_usable("embedding", dimension).alias("is_usable"),
     )
     problem = (
         F.when(F.isnull("is_usable"), "no_vector")

@@ -81,7 +81,7 @@ def range_terms(vocabulary: DataFrame, clauses: DataFrame) -> DataFrame:
     for length in map(F.lit, range(1, _ANCHOR_LENGTH + 1)):
         shared_start = F.when(F.left(low, length) == F.left(high, length), F.left(low, length)).otherwise(shared_start)
 
-    ranges = clauses.select("clause_id", "field", F.lower("clause_text").alias("low"), F.lower("upper_text").alias("high"))
+    ranges = clauses.selectExpr("clause_id", "field", "lower(clause_text) AS low", "lower(upper_text) AS high")
     ranges = ranges.where(F.coalesce(low <= high, F.lit(True))).withColumn("anchor", _anchor(shared_start, F.lit("")))
     inside = (low.isNull() | (F.col("term") >= low)) & (high.isNull() | (F.col("term") <= high))
     return _anchored_terms(vocabulary, ranges, inside)
@@ -95,7 +95,10 @@ def fuzzy_terms(vocabulary: DataFrame, clauses: DataFrame, default_edits: int =
     """
     word, edits, size = F.col("word"), F.col("edits"), F.length("word")
     words = clauses.select(
-        "clause_id", "field", F.lower("clause_text").alias("word"), F.coalesce("distance", F.lit(default_edits)).alias("edits")
+        "clause_id",
+        "field",
+        F.lower("clause_text").alias("word"),
+        F.coalesce("distance", F.lit(default_edits)).alias("edits"),
     ).where((word != "") & (edits >= 0))
     is_cut = (size > edits) & (edits <= _MAX_PIECEWISE_EDITS)
     is_close = F.call_function("levenshtein", F.col("term"), word, edits) >= 0
@@ -118,7 +121,7 @@ def fuzzy_terms(vocabulary: DataFrame, clauses: DataFrame, default_edits: int =
 
     cuts = pieces.select("field", "length", "start", width.alias("width")).distinct()
     sized = vocabulary.select("field", "term", F.length("term").alias("length"))
-    offered = lookup(sized, cuts, ["field", "length"]).withColumn("piece", F.substr("term", F.col("start") + 1, "width"))
+    offered = lookup(sized, cuts, ["field", "length"]).withColumn("piece", F.expr("substr(term, start + 1, width)"))
     near = lookup(offered, pieces, ["field", "length", "start", "piece"]).where(is_close)
 
     uncut = _anchored_terms(vocabulary, words.where(~is_cut).withColumn("anchor", F.lit(_UNANCHORED)), is_close)

@@ -32,7 +32,9 @@ def answer_requests(index: TextIndex, requests: DataFrame, k: int = TEXT_HITS) -
     return lookup(asked, answers, ["wording"]).select("request_id", F.inline("hits"), "requested_at")
 
 
-def replay_log(index: TextIndex, requests: DataFrame, target: str, k: int = TEXT_HITS, replace: bool = False) -> DataFrame:
+def replay_log(
+    index: TextIndex, requests: DataFrame, target: str, k: int = TEXT_HITS, replace: bool = False
+) -> DataFrame:
     """Answer a whole log, store the :data:`ANSWERS` at ``target`` and return them from there."""
     store = Store(requests.sparkSession, target)
     if not replace:

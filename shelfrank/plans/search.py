@@ -10,7 +10,6 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfrank.indexes.vectors import VectorStore
 from shelfrank.models.lexical import CoverageScorer, HashingEncoder
@@ -75,7 +74,11 @@ def vector_search(
 
 
 def retrieve(
-    text: TextIndex, vectors: VectorIndex | CellIndex, queries: DataFrame, vector_k: int = VECTOR_HITS, text_k: int = TEXT_HITS
+    text: TextIndex,
+    vectors: VectorIndex | CellIndex,
+    queries: DataFrame,
+    vector_k: int = VECTOR_HITS,
+    text_k: int = TEXT_HITS,
 ) -> DataFrame:
     """The hits of both legs as ``(query_id, leg, item_id, leg_rank)``."""
     return fusion.as_legs(vectors.search(queries, vector_k), text_hits(text, queries, text_k))

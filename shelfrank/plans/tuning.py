@@ -37,7 +37,11 @@ def _scored_queries(queries: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def compare_methods(
-    text: TextIndex, vectors: VectorIndex, queries: DataFrame, judged: DataFrame, load_scorer: ScorerLoader = CoverageScorer
+    text: TextIndex,
+    vectors: VectorIndex,
+    queries: DataFrame,
+    judged: DataFrame,
+    load_scorer: ScorerLoader = CoverageScorer,
 ) -> DataFrame:
     """The quality of text, vector, fused and reranked search for each judged query."""
     queries = _scored_queries(queries, judged)
@@ -49,7 +53,7 @@ def compare_methods(
         "hybrid_rrf": fusion.fuse(legs, BY_QUERY),
         "hybrid_rerank": rerank_legs(legs, queries, text.documents, load_scorer),
     }
-    runs = [hits.select(F.lit(method).alias("method"), "query_id", "item_id", "rank") for method, hits in methods.items()]
+    runs = [hits.select(F.lit(name).alias("method"), "query_id", "item_id", "rank") for name, hits in methods.items()]
     return evaluation.query_metrics(reduce(DataFrame.union, runs), judged, ["method"], [[method] for method in methods])
 
 
@@ -82,7 +86,8 @@ def tune_fusion(
     legs = retrieve(text, vectors, _scored_queries(queries, judged), vector_k=max(vector_depths))
     in_depth = (F.col("leg") != fusion.VECTOR_LEG) | (F.col("leg_rank") <= F.col("vector_k"))
     trials = legs.select("*", evaluation.variants(names, grid)).where(in_depth)
-    return evaluation.mean_ndcg(fusion.fuse(trials, Groups.small("query_id", *names), F.col("rrf_k")), judged, names, grid)
+    hits = fusion.fuse(trials, Groups.small("query_id", *names), F.col("rrf_k"))
+    return evaluation.mean_ndcg(hits, judged, names, grid)
 
 
 @dataclass(frozen=True)
@@ -102,13 +107,17 @@ def _contenders(text: TextIndex, queries: DataFrame, judged: DataFrame, choices:
     """
     keys = ["query_id", "item_id"]
     matches = look_up_queries(text, queries).matches_of(judged.select(*keys))
-    by_field = matches.groupBy(*keys).agg(F.array(*score_by_field(text.fields).values()).alias("found"))
-    field_scores = F.array(*(F.coalesce(F.col("found")[place], F.lit(0.0)) for place in range(len(text.fields))))
-    pairs = judged.join(by_field, keys, "left").select(*keys, evaluation.gain().alias("gain"), field_scores.alias("field_scores"))
+    scores = F.array(*score_by_field(text.fields).values()).alias("scores")
+    pairs = materialize(spread(judged.join(matches.groupBy(*keys).agg(scores), keys, "left")))
 
-    single = pairs.select("*", F.posexplode("field_scores").alias("field_no", "unboosted"))
-    boosted = single.withColumn("boost", F.explode(F.lit(list(choices)))).withColumn("score", F.expr("unboosted * boost"))
-    return top_k(boosted, ["query_id", "field_no", "boost"], evaluation.DEPTH).select(*pairs.columns).distinct()
+    # The pairs that match in no field form a list of their own.
+    matched = "filter(transform(scores, (unboosted, field_no) -> (unboosted, field_no)), entry -> entry.unboosted > 0)"
+    single = pairs.selectExpr(*keys, "grade", "scores", f"inline_outer({matched})")
+    boosted = single.withColumn("boost", F.explode(F.lit(list(choices))))
+    boosted = boosted.withColumn("score", F.expr("unboosted * boost"))
+    leaders = top_k(boosted, ["query_id", "field_no", "boost"], evaluation.DEPTH)
+    filled = F.array(*(F.expr(f"coalesce(scores[{place}], 0)") for place in range(len(text.fields))))
+    return leaders.select(*keys, evaluation.gain().alias("gain"), filled.alias("field_scores")).dropDuplicates(keys)
 
 
 def learn_field_boosts(
@@ -132,9 +141,11 @@ def learn_field_boosts(
 
     training = judged.where(~F.col("held_out"))
     contenders = _contenders(text, queries, training, choices).join(evaluation.ideal_rankings(training), "query_id")
-    trials = spread(contenders, "query_id").groupBy("query_id").applyInArrow(ndcg_of_each_setting, "setting bigint, ndcg double")
+    by_query = spread(contenders, "query_id").groupBy("query_id")
+    trials = by_query.applyInArrow(ndcg_of_each_setting, "setting bigint, ndcg double")
     means = trials.groupBy("setting").agg(F.avg("ndcg").alias("ndcg")).toArrow().sort_by("setting")["ndcg"].to_numpy()
     if not len(means):
         return FieldBoosts(dict.fromkeys(text.fields, 1.0), None, None)
     best = int(np.argmax(means.round(12)))
-    return FieldBoosts(dict(zip(text.fields, settings[best].tolist(), strict=True)), float(means[best]), float(means[0]))
+    boosts = dict(zip(text.fields, settings[best].tolist(), strict=True))
+    return FieldBoosts(boosts, float(means[best]), float(means[0]))

@@ -56,18 +56,19 @@ def flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_all_locales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flat catalog of every locale."""
     target = work_folder(spark, "locale-catalog")
-    indexing.write_locale_catalog(read_table(spark, data_dir, "listings"), LOAD_ORDER, target)
+    indexing.write_locale_catalog(read_for_all_cores(spark, data_dir, "listings"), LOAD_ORDER, target)
     return indexing.read_locale_catalog(spark, target)
 
 
 def locale_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each locale fills each attribute, to choose the locales that are worth indexing."""
-    return profiling.locale_coverage(read_table(spark, data_dir, "listings"))
+    return profiling.locale_coverage(read_for_all_cores(spark, data_dir, "listings"))
 
 
 def product_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled card of each listing that has a name in the default locale."""
-    return catalog.product_cards(read_table(spark, data_dir, "listings")).select("load_no", "item_id", "item_name", "card")
+    cards = catalog.product_cards(read_table(spark, data_dir, "listings"))
+    return cards.select("load_no", "item_id", "item_name", "card")
 
 
 def product_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def product_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored collection of all complete listings under running numbers."""
     target = work_folder(spark, "collection")
-    indexing.load_documents(read_table(spark, data_dir, "listings"), LOAD_ORDER, target)
+    indexing.load_documents(read_for_all_cores(spark, data_dir, "listings"), LOAD_ORDER, target)
     return Store(spark, target).snapshot().read(indexing.COLLECTION)
 
 
@@ -112,6 +113,7 @@ def compact_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's description tokens, and its keywords and description without stop words."""
-    products = catalog.with_preprocessed(read_for_all_cores(spark, data_dir, "products"), read_stop_words(spark, data_dir))
+    stop_words = read_stop_words(spark, data_dir)
+    products = catalog.with_preprocessed(read_for_all_cores(spark, data_dir, "products"), stop_words)
     tokens = word_tokens("product_description").alias("description_tokens")
     return products.select("item_id", tokens, *PREPROCESSED_FIELDS.values())

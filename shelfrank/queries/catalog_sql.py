@@ -57,7 +57,8 @@ FLAT_LISTINGS = f"""
 SELECT load_no, item_id, {sql.TEXTS}, [name FOR name IN [{_MISSING}] IF name IS NOT NULL] AS missing
 FROM {sql.flat("listings")}"""
 
-_EACH_LOCALE = f"(SELECT *, unnest(list_distinct([e.language_tag FOR e IN list_concat({sql.TEXTS})])) AS locale FROM listings)"
+_EACH_LOCALE = f"""
+(SELECT *, unnest(list_distinct([e.language_tag FOR e IN list_concat({sql.TEXTS})])) AS locale FROM listings)"""
 
 LOCALE_CATALOG = f"""
 SELECT locale, item_id, load_no, {sql.TEXTS} FROM {sql.flat(_EACH_LOCALE, "locale")} WHERE {sql.IS_COMPLETE}
@@ -100,7 +101,8 @@ _DIFFERENCES = ", ".join(
 
 REINDEX_PLAN = f"""
 WITH compared AS (
-    SELECT d.item_id, load_no, p.item_id IS NULL AS is_new, [name FOR name IN [{_DIFFERENCES}] IF name IS NOT NULL] AS changed_fields
+    SELECT d.item_id, load_no, p.item_id IS NULL AS is_new,
+           [name FOR name IN [{_DIFFERENCES}] IF name IS NOT NULL] AS changed_fields
     FROM ({DELIVERED_PRODUCTS}) d LEFT JOIN products p ON d.item_id = p.item_id)
 SELECT item_id, load_no,
        CASE WHEN is_new THEN 'insert'

@@ -53,7 +53,7 @@ def hybrid_single_query(
     """One ad hoc hybrid query over ``documents`` and ``embeddings``: some words, and a stored vector to resemble."""
     vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("item_id"), "embedding")
     example = vectors.where(F.col("item_id") == like_id).select("embedding")
-    query = spark.range(1).select(F.col("id").alias("query_id"), F.lit(text).alias("query_text"), example.scalar().alias("embedding"))
+    query = spark.range(1).toDF("query_id").withColumns({"query_text": F.lit(text), "embedding": example.scalar()})
     fused = search.hybrid_rrf(prose_index(spark, data_dir), VectorIndex(vectors, dimension), query)
     return fused.drop("query_id").withColumnRenamed("item_id", "id")
 
@@ -104,7 +104,8 @@ def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _logged_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Groups]:
     hits, groups = _logged_hits(spark, data_dir)
     requests, products = read_table(spark, data_dir, "search_requests"), read_for_all_cores(spark, data_dir, "products")
-    return inference.query_passage_pairs(hits.select("request_id", "item_id").distinct(), requests, products, groups), groups
+    candidates = hits.select("request_id", "item_id").distinct()
+    return inference.query_passage_pairs(candidates, requests, products, groups), groups
 
 
 def query_passage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +117,5 @@ def query_passage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerank_candidates(spark: SparkSession, data_dir: str, load_scorer: ScorerLoader = CoverageScorer) -> DataFrame:
     """Each request's candidates, ordered by a query-passage scorer."""
     pairs, requests = _logged_pairs(spark, data_dir)
-    return inference.rerank(pairs.drop("item_name"), load_scorer, requests).select("request_id", "item_id", "rank", "score")
+    ranked = inference.rerank(pairs.drop("item_name"), load_scorer, requests)
+    return ranked.select("request_id", "item_id", "rank", "score")

@@ -21,11 +21,13 @@ _NEAR_EXAMPLE = sql.vector_hits(
 _WITH_WORDS = sql.text_hits(PROSE_POSTINGS, sql.query_terms("(SELECT 0 AS query_id, 'tion ther ble' AS query_text)"))
 
 SINGLE_QUERY_HITS = f"""
-SELECT item_id AS id, rank, score, vector_rank, text_rank FROM {sql.fused(sql.candidates(_NEAR_EXAMPLE, _WITH_WORDS))}"""
+SELECT item_id AS id, rank, score, vector_rank, text_rank
+FROM {sql.fused(sql.candidates(_NEAR_EXAMPLE, _WITH_WORDS))}"""
 
 _RANKED_LEGS = """(
     SELECT request_id, leg, item_id,
-           row_number() OVER (PARTITION BY request_id, leg ORDER BY max(score) DESC, item_id)::INTEGER AS leg_rank, max(score) AS score
+           row_number() OVER (PARTITION BY request_id, leg ORDER BY max(score) DESC, item_id)::INTEGER AS leg_rank,
+           max(score) AS score
     FROM retriever_hits WHERE isfinite(score) GROUP BY request_id, leg, item_id)"""
 
 CUT_LEGS = f"""
@@ -34,7 +36,8 @@ FROM {_RANKED_LEGS} LEFT JOIN (SELECT DISTINCT request_id, top_k FROM search_req
 WHERE leg_rank <= CASE WHEN leg = 0 THEN coalesce(top_k, 3) ELSE 10 END"""
 
 CANDIDATES = """
-SELECT request_id, item_id, list(DISTINCT leg ORDER BY leg) AS legs, count(*) OVER (PARTITION BY request_id) AS n_candidates
+SELECT request_id, item_id, list(DISTINCT leg ORDER BY leg) AS legs,
+       count(*) OVER (PARTITION BY request_id) AS n_candidates
 FROM retriever_hits GROUP BY request_id, item_id"""
 
 INTERLEAVED_LEGS = f"""
@@ -44,15 +47,18 @@ FROM {_RANKED_LEGS}"""
 
 FUSED_LEGS = f"""
 SELECT request_id, item_id, {sql.rank("request_id", "rrf_score", 12)} AS rank, rrf_score, n_legs
-FROM (SELECT request_id, item_id, sum(1 / (60 + leg_rank)) AS rrf_score, count(*)::INTEGER AS n_legs FROM {_RANKED_LEGS} GROUP BY ALL)"""
+FROM (SELECT request_id, item_id, sum(1 / (60 + leg_rank)) AS rrf_score, count(*)::INTEGER AS n_legs
+    FROM {_RANKED_LEGS} GROUP BY ALL)"""
 
 LEG_OVERLAP = f"""
 SELECT request_id, count(*) FILTER (leg = 0) AS n_vector, count(*) FILTER (leg = 1) AS n_text,
        count(*) - count(DISTINCT item_id) AS n_both, n_both / (n_vector + n_text - n_both) AS jaccard,
-       coalesce(min(item_id) FILTER (leg = 0 AND leg_rank = 1) = min(item_id) FILTER (leg = 1 AND leg_rank = 1), false) AS same_top
+       coalesce(min(item_id) FILTER (leg = 0 AND leg_rank = 1) = min(item_id) FILTER (leg = 1 AND leg_rank = 1),
+              false) AS same_top
 FROM {_RANKED_LEGS} WHERE leg IN (0, 1) GROUP BY request_id"""
 
-FETCHED_DOCUMENTS = f"SELECT DISTINCT request_id, item_id, {sql.TEXTS_OR_EMPTY} FROM retriever_hits JOIN products USING (item_id)"
+FETCHED_DOCUMENTS = f"""
+SELECT DISTINCT request_id, item_id, {sql.TEXTS_OR_EMPTY} FROM retriever_hits JOIN products USING (item_id)"""
 
 QUERY_PASSAGE_PAIRS = f"""
 SELECT DISTINCT request_id, item_id, coalesce(query_text, '') AS query_text, {sql.PASSAGE} AS passage

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.models.relevance import INTERCEPT, RelevanceModel, pair_features
 from shelfrank.operators.evaluation import judged_pairs
@@ -49,16 +51,18 @@ def tune_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_field_boosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boost of each field under which text search best orders the judged products."""
     learned = tuning.learn_field_boosts(product_index(spark, data_dir), *_judged_queries(spark, data_dir))
-    rows = [(field, boost, learned.train_ndcg, learned.base_ndcg) for field, boost in learned.boosts.items()]
-    return spark.createDataFrame(rows, "field string, boost double, train_ndcg double, base_ndcg double")
+    boosts = spark.createDataFrame(pa.table({"field": list(learned.boosts), "boost": list(learned.boosts.values())}))
+    means = {"train_ndcg": learned.train_ndcg, "base_ndcg": learned.base_ndcg}
+    return boosts.withColumns({name: F.lit(mean).cast("double") for name, mean in means.items()})
 
 
 def fit_score_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that turn text score and cosine into a probability of relevance."""
     features = ["text", "cosine"]
     model = RelevanceModel.fit(_judged_features(spark, data_dir), features)
-    rows = [(name, model.weights.get(name), model.n_pairs) for name in (INTERCEPT, *features)]
-    return spark.createDataFrame(rows, "feature string, weight double, n_pairs bigint")
+    names = [INTERCEPT, *features]
+    weights = pa.table({"feature": names, "weight": pa.array(map(model.weights.get, names), pa.float64())})
+    return spark.createDataFrame(weights).withColumn("n_pairs", F.lit(model.n_pairs).cast("long"))
 
 
 def train_reranker(spark: SparkSession, data_dir: str) -> DataFrame:

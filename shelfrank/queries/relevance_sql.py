@@ -16,14 +16,16 @@ ideal AS (
     FROM (SELECT *, {sql.rank("query_id", "grade")} AS rank FROM judged) GROUP BY query_id HAVING n_relevant > 0)"""
 
 METHOD_QUALITY = f"""{_JUDGED_TABLES},
-text_hits AS {sql.text_hits()}, vector_hits AS {sql.vector_hits()}, found AS {sql.candidates("vector_hits", "text_hits")},
+text_hits AS {sql.text_hits()}, vector_hits AS {sql.vector_hits()},
+found AS {sql.candidates("vector_hits", "text_hits")},
 hits AS (
     SELECT 'text_search' AS method, query_id, item_id, rank FROM text_hits
     UNION ALL SELECT 'vector_search', query_id, item_id, rank FROM vector_hits
     UNION ALL SELECT 'hybrid_rrf', query_id, item_id, rank FROM {sql.fused("found")}
     UNION ALL SELECT 'hybrid_rerank', query_id, item_id, rank FROM {sql.reranked("found")}),
 graded AS (FROM hits JOIN judged USING (query_id, item_id) WHERE rank <= 10)
-SELECT method, query_id, {_GAIN} / ideal_gain AS ndcg, coalesce(1 / min(rank) FILTER (grade >= 2), 0) AS reciprocal_rank,
+SELECT method, query_id, {_GAIN} / ideal_gain AS ndcg,
+       coalesce(1 / min(rank) FILTER (grade >= 2), 0) AS reciprocal_rank,
        count(*) FILTER (grade >= 2) / n_relevant AS recall, count(grade)::INTEGER AS n_judged
 FROM (SELECT *, unnest(['text_search', 'vector_search', 'hybrid_rrf', 'hybrid_rerank']) AS method FROM ideal)
 LEFT JOIN graded USING (method, query_id) GROUP BY method, query_id, ideal_gain, n_relevant"""
@@ -34,16 +36,19 @@ def _grid_quality(names: str, grid: str, scores: str) -> str:
         hits AS (SELECT *, {sql.rank(f"query_id, {names}")} AS rank FROM ({scores})),
         per_query AS (
             SELECT {names}, {_GAIN} / ideal_gain AS ndcg
-            FROM hits JOIN judged USING (query_id, item_id) JOIN ideal USING (query_id) GROUP BY {names}, query_id, ideal_gain)
+            FROM hits JOIN judged USING (query_id, item_id) JOIN ideal USING (query_id)
+            GROUP BY {names}, query_id, ideal_gain)
         SELECT {names}, n_queries, coalesce(sum(ndcg), 0) / nullif(n_queries, 0) AS mean_ndcg
-        FROM grid LEFT JOIN per_query USING ({names}), (SELECT count(*) AS n_queries FROM ideal) GROUP BY {names}, n_queries"""
+        FROM grid LEFT JOIN per_query USING ({names}), (SELECT count(*) AS n_queries FROM ideal)
+        GROUP BY {names}, n_queries"""
 
 
 BM25_GRID = _grid_quality(
     "k1, b",
     "SELECT k1, unnest([0.25, 0.75, 1.0])::DOUBLE AS b FROM (SELECT unnest([0.6, 1.2, 1.8])::DOUBLE AS k1)",
     f"""SELECT k1, b, query_id, item_id, max(score) AS score
-        FROM (SELECT k1, b, query_id, item_id, field, sum(idf * (k1 + 1) * tf / (tf + k1 * (1 - b + b * dl / avgdl))) AS score
+        FROM (SELECT k1, b, query_id, item_id, field,
+               sum(idf * (k1 + 1) * tf / (tf + k1 * (1 - b + b * dl / avgdl))) AS score
               FROM {sql.query_terms()} JOIN {sql.postings()} USING (term), grid GROUP BY ALL) GROUP BY ALL""",
 )
 
@@ -51,5 +56,6 @@ FUSION_GRID = _grid_quality(
     "rrf_k, vector_k",
     "SELECT rrf_k, unnest([3, 10, 30]) AS vector_k FROM (SELECT unnest([1, 10, 60]) AS rrf_k)",
     f"""SELECT rrf_k, vector_k, query_id, item_id, sum(1 / (rrf_k + rank)) AS score
-        FROM (FROM {sql.text_hits()}, grid UNION ALL FROM {sql.vector_hits(k=30)}, grid WHERE rank <= vector_k) GROUP BY ALL""",
+        FROM (FROM {sql.text_hits()}, grid UNION ALL FROM {sql.vector_hits(k=30)}, grid WHERE rank <= vector_k)
+        GROUP BY ALL""",
 )

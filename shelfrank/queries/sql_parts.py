@@ -14,7 +14,8 @@ IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS)
 IS_NAMED = "coalesce(list_contains([e.language_tag FOR e IN item_name], 'en_US'), false)"
 
 PASSAGE = """CASE WHEN item_name <> '' THEN concat_ws(chr(10), 'Product Name: ' || item_name,
-    '- bullet points: ' || nullif(bullet_point, ''), '- description: ' || nullif(product_description, '')) ELSE '' END"""
+    '- bullet points: ' || nullif(bullet_point, ''),
+    '- description: ' || nullif(product_description, '')) ELSE '' END"""
 
 STOP_LIST = "(SELECT coalesce(list(word), []) AS stop_list FROM stop_words)"
 
@@ -81,9 +82,13 @@ def rank(by: str, score: str = "score", decimals: int = 6) -> str:
 
 def analyzed(documents: str = "products", fields: Sequence[str] = SEARCH_FIELDS, scope: str = "''") -> str:
     """A subquery of the terms of each document's fields."""
-    parts = (f"SELECT {scope} AS scope, item_id, '{field}' AS field, {terms(field)} AS terms FROM texts" for field in fields)
+    parts = (
+        f"SELECT {scope} AS scope, item_id, '{field}' AS field, {terms(field)} AS terms FROM texts" for field in fields
+    )
     every_field = " UNION ALL ".join(parts)
-    return f"(WITH texts AS (FROM {documents}) SELECT *, len(terms)::INTEGER AS dl FROM ({every_field}) WHERE len(terms) > 0)"
+    return f"""(
+        WITH texts AS (FROM {documents})
+        SELECT *, len(terms)::INTEGER AS dl FROM ({every_field}) WHERE len(terms) > 0)"""
 
 
 def postings(documents: str = "products", fields: Sequence[str] = SEARCH_FIELDS, scope: str = "''") -> str:
@@ -91,14 +96,17 @@ def postings(documents: str = "products", fields: Sequence[str] = SEARCH_FIELDS,
     return f"""(
         WITH analyzed AS {analyzed(documents, fields, scope)},
         lengths AS (SELECT scope, field, count(*) AS n, avg(dl) AS avgdl FROM analyzed GROUP BY ALL),
-        occurrences AS (SELECT scope, item_id, field, dl, unnest(terms) AS term, unnest(range(dl)) AS place FROM analyzed),
+        occurrences AS (
+            SELECT scope, item_id, field, dl, unnest(terms) AS term, unnest(range(dl)) AS place FROM analyzed),
         counted AS (
-            SELECT scope, field, term, item_id, dl, count(*)::INTEGER AS tf, list(place::INTEGER ORDER BY place) AS positions
+            SELECT scope, field, term, item_id, dl, count(*)::INTEGER AS tf,
+                   list(place::INTEGER ORDER BY place) AS positions
             FROM occurrences GROUP BY ALL),
         described AS (
             SELECT *, count(*) OVER term AS df, (sum(tf) OVER term)::BIGINT AS total_tf
             FROM counted JOIN lengths USING (scope, field) WINDOW term AS (PARTITION BY scope, field, term))
-        SELECT *, ln(1 + (n - df + 0.5) / (df + 0.5)) AS idf, idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS weight
+        SELECT *, ln(1 + (n - df + 0.5) / (df + 0.5)) AS idf,
+               idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS weight
         FROM described)"""
 
 
@@ -123,7 +131,10 @@ def text_hits(index: str = postings(), asked: str = query_terms()) -> str:
 
 
 def vector_hits(
-    records: str = "(FROM product_vectors WHERE ns = 'ns1')", queries: str = "search_queries", k: int = 3, dimension: int = DIMENSION
+    records: str = "(FROM product_vectors WHERE ns = 'ns1')",
+    queries: str = "search_queries",
+    k: int = 3,
+    dimension: int = DIMENSION,
 ) -> str:
     """A subquery of each query's ``k`` nearest records, by scoring all of them."""
     usable = is_usable("embedding", dimension)
@@ -138,14 +149,16 @@ def candidates(vector: str = vector_hits(), text: str = text_hits()) -> str:
     """A subquery of the items of either leg, with their rank in each."""
     return f"""(
         WITH v AS (FROM {vector}), t AS (FROM {text})
-        SELECT query_id, item_id, v.rank AS vector_rank, t.rank AS text_rank FROM v FULL JOIN t USING (query_id, item_id))"""
+        SELECT query_id, item_id, v.rank AS vector_rank, t.rank AS text_rank
+        FROM v FULL JOIN t USING (query_id, item_id))"""
 
 
 def fused(found: str = candidates()) -> str:
     """A subquery of candidates ranked by summed reciprocal rank."""
     return f"""(
         SELECT query_id, item_id, {rank("query_id")} AS rank, score, vector_rank, text_rank
-        FROM (SELECT *, coalesce(1 / (60 + vector_rank), 0) + coalesce(1 / (60 + text_rank), 0) AS score FROM {found}))"""
+        FROM (SELECT *, coalesce(1 / (60 + vector_rank), 0) + coalesce(1 / (60 + text_rank), 0) AS score
+              FROM {found}))"""
 
 
 def coverage(query: str, text: str) -> str:
@@ -169,7 +182,8 @@ def hashed(rows: str, key: str, text: str) -> str:
         WITH given AS (SELECT {key}, {text} AS given_text FROM {rows}),
         digests AS (SELECT {key}, md5(unnest({terms("given_text")})) AS digest FROM given),
         parts AS (
-            SELECT {key}, ('0x' || digest[1:8])::BIGINT % {DIMENSION} AS place, 1 - 2 * (('0x' || digest[9])::INTEGER % 2) AS part
+            SELECT {key}, ('0x' || digest[1:8])::BIGINT % {DIMENSION} AS place,
+                   1 - 2 * (('0x' || digest[9])::INTEGER % 2) AS part
             FROM digests
             UNION ALL SELECT {key}, unnest(range({DIMENSION})), 0 FROM given)
         SELECT {key}, list(total::FLOAT ORDER BY place) AS embedding

@@ -74,7 +74,8 @@ def merge_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of each query, with their texts, from a stored index."""
-    return search.text_search(stored_product_index(spark, data_dir).open(), read_table(spark, data_dir, "search_queries"))
+    index = stored_product_index(spark, data_dir).open()
+    return search.text_search(index, read_table(spark, data_dir, "search_queries"))
 
 
 def text_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def explain_text_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locale_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of each query in the catalog of the asker's own locale."""
-    products = materialize(catalog.catalog_by_locale(read_table(spark, data_dir, "listings"), LOAD_ORDER))
+    products = materialize(catalog.catalog_by_locale(read_for_all_cores(spark, data_dir, "listings"), LOAD_ORDER))
     queries = read_table(spark, data_dir, "search_queries").fillna({"locale": DEFAULT_LOCALE})
     hits = search.text_hits(TextScan(products, scope=["locale"]), queries)
     located = hits.join(queries.select("query_id", "locale"), "query_id")
@@ -126,19 +127,21 @@ def stopword_free_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prose_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best long documents for each passage of the ``benchmark`` table."""
-    passages = read_table(spark, data_dir, "benchmark").withColumnsRenamed({"item_id": "query_id", "text": "query_text"})
+    passages = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text AS query_text")
     return search.text_hits(prose_index(spark, data_dir), passages).withColumnRenamed("item_id", "doc_id")
 
 
 def replay_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored answers to every request of the search log."""
     requests = read_table(spark, data_dir, "search_requests")
-    return request_log.replay_log(product_index(spark, data_dir), requests, work_folder(spark, "answers")).drop("requested_at")
+    answers = request_log.replay_log(product_index(spark, data_dir), requests, work_folder(spark, "answers"))
+    return answers.drop("requested_at")
 
 
 def zero_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged queries that find nothing, each with a spelling that would."""
-    return request_log.zero_result_queries(product_index(spark, data_dir), read_table(spark, data_dir, "search_requests"))
+    requests = read_table(spark, data_dir, "search_requests")
+    return request_log.zero_result_queries(product_index(spark, data_dir), requests)
 
 
 def _keyword_clause_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +151,7 @@ def _keyword_clause_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of each search made of required, optional and excluded keywords, without boosts."""
-    matches = _keyword_clause_matches(spark, data_dir).select("search_id", "item_id", F.col("plain_score").alias("score"))
+    matches = _keyword_clause_matches(spark, data_dir).withColumn("score", F.col("plain_score"))
     return top_k_with_total(matches, ["search_id"], TEXT_HITS)
 
 

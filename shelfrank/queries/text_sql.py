@@ -27,7 +27,8 @@ TEXT_HITS_WITH_TEXTS = f"""
 SELECT query_id, item_id, rank, score, {sql.TEXTS_OR_EMPTY} FROM {sql.text_hits()} JOIN products USING (item_id)"""
 
 FIELD_HITS = f"""
-SELECT query_id, field, item_id, {sql.rank("query_id, field")} AS rank, score FROM {sql.field_scores()} QUALIFY rank <= 10"""
+SELECT query_id, field, item_id, {sql.rank("query_id, field")} AS rank, score FROM {sql.field_scores()}
+QUALIFY rank <= 10"""
 
 LABELLED_FIELD_SCORES = f"SELECT * FROM {sql.field_scores()} SEMI JOIN relevance_labels USING (query_id, item_id)"
 
@@ -35,7 +36,8 @@ MATCH_COUNTS = f"""
 WITH asked AS (SELECT DISTINCT query_id, term FROM {sql.query_terms()}),
 held AS (SELECT DISTINCT item_id, term FROM {sql.postings()}),
 sizes AS (
-    SELECT query_id, count(term)::INTEGER AS n_terms, (count(term) FILTER (term NOT IN (SELECT term FROM held)))::INTEGER AS n_unknown
+    SELECT query_id, count(term)::INTEGER AS n_terms,
+           (count(term) FILTER (term NOT IN (SELECT term FROM held)))::INTEGER AS n_unknown
     FROM search_queries LEFT JOIN asked USING (query_id) GROUP BY ALL),
 matched AS (SELECT query_id, item_id, count(*) AS n_held FROM asked JOIN held USING (term) GROUP BY ALL)
 SELECT query_id, n_terms, n_unknown, count(item_id) AS n_any, count(*) FILTER (n_held = n_terms) AS n_all
@@ -55,7 +57,8 @@ LOCALE_HITS = f"""
 WITH catalog AS ({LOCALE_CATALOG})
 SELECT query_id, item_id, rank, score, locale, item_name
 FROM {sql.text_hits(sql.postings("catalog", scope="locale"), sql.query_terms(scope=_ASKED_LOCALE))}
-JOIN (SELECT query_id, {_ASKED_LOCALE} AS locale FROM search_queries) USING (query_id) JOIN catalog USING (locale, item_id)"""
+JOIN (SELECT query_id, {_ASKED_LOCALE} AS locale FROM search_queries) USING (query_id)
+JOIN catalog USING (locale, item_id)"""
 
 _PREPROCESSED_POSTINGS = sql.postings(f"({STOP_WORD_FREE_TEXTS})", list(PREPROCESSED_FIELDS.values()))
 _CONTENT_TERMS = f"(FROM {sql.query_terms()} ANTI JOIN stop_words ON term = word)"
@@ -84,16 +87,19 @@ def _edits(left: str, right: str) -> str:
 ZERO_RESULT_QUERIES = f"""
 WITH vocabulary AS (SELECT DISTINCT field, term, df FROM {sql.postings()}),
 asked AS (
-    SELECT {sql.terms("query_text")} AS words, count(DISTINCT request_id) AS n_requests, max(requested_at) AS last_requested_at
+    SELECT {sql.terms("query_text")} AS words, count(DISTINCT request_id) AS n_requests,
+           max(requested_at) AS last_requested_at
     FROM search_requests WHERE len({sql.terms("query_text")}) > 0 GROUP BY ALL),
 placed AS (SELECT words, unnest(words) AS word, unnest(range(len(words))) AS place FROM asked),
 failed AS (FROM placed WHERE words NOT IN (SELECT words FROM placed JOIN vocabulary ON word = term)),
 spellings AS (
     SELECT word, first(term ORDER BY df DESC, term) AS term
     FROM (SELECT DISTINCT word FROM failed) JOIN (FROM vocabulary WHERE field = 'item_name')
-      ON CASE WHEN abs(length(word) - length(term)) <= 1 AND levenshtein(word, term) <= 4 THEN {_edits("word", "term")} = 1 END
+      ON CASE WHEN abs(length(word) - length(term)) <= 1 AND levenshtein(word, term) <= 4
+          THEN {_edits("word", "term")} = 1 END
     GROUP BY word)
-SELECT array_to_string(words, ' ') AS query_terms, n_requests, last_requested_at, string_agg(term, ' ' ORDER BY place) AS suggestion
+SELECT array_to_string(words, ' ') AS query_terms, n_requests, last_requested_at,
+       string_agg(term, ' ' ORDER BY place) AS suggestion
 FROM asked JOIN failed USING (words) LEFT JOIN spellings USING (word) GROUP BY ALL"""
 
 _LOOKS_HERE = "coalesce(field_name, field) = field"
@@ -108,7 +114,8 @@ slots AS (
 written AS (FROM slots JOIN postings USING (term) WHERE {_LOOKS_HERE}),
 written_scores AS (SELECT clause_id, kind, item_id, field, sum(weight) AS score FROM written GROUP BY ALL),
 occurrences AS (
-    SELECT clause_id, item_id, field, slot, slot = len(words) - 1 AS is_last, greatest(distance, 0) AS slack, unnest(positions) AS place
+    SELECT clause_id, item_id, field, slot, slot = len(words) - 1 AS is_last, greatest(distance, 0) AS slack,
+           unnest(positions) AS place
     FROM written WHERE kind = 'phrase'),
 chains AS (
     SELECT clause_id, item_id, field, slot, is_last, place AS start, place FROM occurrences WHERE slot = 0
@@ -119,7 +126,8 @@ chains AS (
 fitting_terms AS (
     SELECT clause_id, kind, field, term FROM query_clauses JOIN vocabulary ON {_LOOKS_HERE}
     WHERE CASE WHEN kind = 'exists' THEN true
-               WHEN kind = 'range' THEN term BETWEEN coalesce(lower(clause_text), term) AND coalesce(lower(upper_text), term)
+               WHEN kind = 'range'
+                   THEN term BETWEEN coalesce(lower(clause_text), term) AND coalesce(lower(upper_text), term)
                WHEN clause_text = '' THEN false
                WHEN kind = 'prefix' THEN starts_with(term, lower(clause_text))
                WHEN kind = 'wildcard' THEN term LIKE {_LIKE_PATTERN}
@@ -128,10 +136,13 @@ fitting_terms AS (
 fitting AS (FROM fitting_terms JOIN postings USING (field, term)),
 matches AS (
     SELECT clause_id, kind, item_id, max(score) AS score FROM written_scores
-    WHERE kind = 'term' OR (clause_id, item_id, field) IN (SELECT (clause_id, item_id, field) FROM chains WHERE is_last) GROUP BY ALL
-    UNION ALL SELECT clause_id, kind, item_id, max(CASE WHEN kind = 'fuzzy' THEN weight ELSE 1 END) FROM fitting GROUP BY ALL),
+    WHERE kind = 'term' OR (clause_id, item_id, field) IN (SELECT (clause_id, item_id, field) FROM chains WHERE is_last)
+    GROUP BY ALL
+    UNION ALL SELECT clause_id, kind, item_id, max(CASE WHEN kind = 'fuzzy' THEN weight ELSE 1 END) FROM fitting
+    GROUP BY ALL),
 searches AS (
-    SELECT search_id, count(*) FILTER (occur = 'must') AS n_required, bool_and(kind IS NOT DISTINCT FROM 'term') AS is_keyword_only
+    SELECT search_id, count(*) FILTER (occur = 'must') AS n_required,
+           bool_and(kind IS NOT DISTINCT FROM 'term') AS is_keyword_only
     FROM query_clauses GROUP BY ALL),
 qualifying AS (
     SELECT search_id, is_keyword_only, item_id, sum(score) AS plain_score,
@@ -143,7 +154,8 @@ qualifying AS (
 
 def _ten_best(rows: str, by: str, score: str = "score") -> str:
     return f"""{_CLAUSE_TABLES}
-        SELECT {by}, item_id, {sql.rank(by, score)} AS rank, {score} AS score, count(*) OVER (PARTITION BY {by}) AS n_matches
+        SELECT {by}, item_id, {sql.rank(by, score)} AS rank, {score} AS score,
+               count(*) OVER (PARTITION BY {by}) AS n_matches
         FROM {rows} QUALIFY rank <= 10"""
 
 
@@ -162,6 +174,7 @@ SELECT clause_id, item_id, list(DISTINCT term ORDER BY term) AS matched_terms
 FROM fitting WHERE kind IN ('prefix', 'wildcard', 'regex') GROUP BY ALL"""
 
 RANGE_AND_EXISTS_MATCHES = f"""{_CLAUSE_TABLES}
-SELECT clause_id, item_id, count(DISTINCT field)::INTEGER AS n_fields FROM fitting WHERE kind IN ('range', 'exists') GROUP BY ALL"""
+SELECT clause_id, item_id, count(DISTINCT field)::INTEGER AS n_fields FROM fitting WHERE kind IN ('range', 'exists')
+GROUP BY ALL"""
 
 MIXED_CLAUSE_HITS = _ten_best("qualifying", "search_id")

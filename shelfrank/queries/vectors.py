@@ -29,7 +29,7 @@ def product_vectors(spark: SparkSession, data_dir: str) -> VectorIndex:
 def stored_vector_index(spark: SparkSession, data_dir: str) -> VectorStore:
     """A newly stored vector index that starts as the ``product_vectors`` table."""
     store = VectorStore(spark, work_folder(spark, "vector-index"))
-    store.create_if_absent(records=read_table(spark, data_dir, "product_vectors"))
+    store.create_if_absent(records=read_for_all_cores(spark, data_dir, "product_vectors"))
     return store
 
 
@@ -73,7 +73,7 @@ def vector_write_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vector index after the pending writes."""
     store = stored_vector_index(spark, data_dir)
-    store.apply_writes(read_table(spark, data_dir, "vector_upserts"))
+    store.apply_writes(read_for_all_cores(spark, data_dir, "vector_upserts"))
     return record_listing(store)
 
 
@@ -98,7 +98,7 @@ def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_after_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate search of a cell index that took the pending writes without being trained again."""
     store = stored_cell_index(spark, data_dir)
-    store.apply_writes(read_table(spark, data_dir, "vector_upserts"))
+    store.apply_writes(read_for_all_cores(spark, data_dir, "vector_upserts"))
     hits = store.open().search(read_table(spark, data_dir, "search_queries"))
     return hits.select("query_id", "rank", "item_id", "score", "write_no")
 
@@ -131,7 +131,8 @@ def quantized_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three near records of each query, shortlisted by their codes so that few full vectors are read."""
     vectors, store = product_vectors(spark, data_dir), CodeStore(spark, work_folder(spark, "codes"))
     store.create(vectors)
-    return store.search(vectors, read_table(spark, data_dir, "search_queries")).select("query_id", "rank", "item_id", "score")
+    hits = store.search(vectors, read_table(spark, data_dir, "search_queries"))
+    return hits.select("query_id", "rank", "item_id", "score")
 
 
 def train_text_encoder(spark: SparkSession, data_dir: str) -> DataFrame:

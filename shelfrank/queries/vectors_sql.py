@@ -8,7 +8,8 @@ FROM products JOIN {sql.hashed("products", "item_id", sql.SENTENCE)} USING (item
 
 QUERY_EMBEDDINGS = f"""
 WITH asked AS (
-    SELECT query_text, count(DISTINCT request_id) AS n_requests FROM search_requests WHERE query_text IS NOT NULL GROUP BY ALL)
+    SELECT query_text, count(DISTINCT request_id) AS n_requests FROM search_requests WHERE query_text IS NOT NULL
+    GROUP BY ALL)
 SELECT * FROM asked JOIN {sql.hashed("asked", "query_text", "query_text")} USING (query_text)"""
 
 ATTACHED_EMBEDDINGS = f"""
@@ -27,7 +28,8 @@ FROM vector_upserts WHERE reason IS NOT NULL"""
 
 RECORDS_AFTER_WRITES = f"""
 SELECT ns, item_id, embedding, metadata.item_name AS item_name, write_no
-FROM (FROM product_vectors UNION ALL BY NAME FROM vector_upserts WHERE item_id <> '' AND ns <> '' AND {sql.is_usable("embedding")})
+FROM (FROM product_vectors UNION ALL BY NAME FROM vector_upserts
+    WHERE item_id <> '' AND ns <> '' AND {sql.is_usable("embedding")})
 QUALIFY row_number() OVER (PARTITION BY ns, item_id ORDER BY write_no DESC NULLS LAST) = 1"""
 
 INDEX_AUDIT = f"""

@@ -20,7 +20,7 @@ LOAD_ORDER = ("file_name", "position")
 REJECTED_LINES = Table("rejected_lines")
 
 # A file name, followed by the name of a part if the file was written as a folder of parts.
-_FILE_AND_PART = r"/([^/]*\.jsonl?(?:\.\w+)?(?=/part-[^/]*$)|[^/]*$)/?(.*)"
+_FILE_AND_PART = r"/([^/]*(?=/part-[^/]*$)|[^/]*$)/?(.*)"
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -46,6 +46,8 @@ class Table:
         sums: Counters that are added up per key instead. A key whose first counter reaches 0 is gone.
         partition_by: A column whose values can be read alone.
         sort_by: A column that orders each file, so that a filter on it skips most pages.
+        cluster_by: Columns whose ranges divide the rows among the writing tasks. With many partitions, this keeps
+            each task from writing to all of them. Without it, rows are written where they are.
     """
 
     name: str
@@ -54,11 +56,17 @@ class Table:
     sums: tuple[str, ...] = ()
     partition_by: str | None = None
     sort_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
+
+    @classmethod
+    def from_json(cls, saved: Mapping[str, Any]) -> Table:
+        """The table that a commit file describes."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in saved.items()})
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write ``rows`` to a new folder. Rebalancing gives few files per partition, yet splits a huge one."""
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
+        """Write ``rows`` to a new folder."""
+        if self.cluster_by:
+            rows = rows.repartitionByRange(*self.cluster_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.sort_by)
         rows.write.parquet(folder, partitionBy=self.partition_by)
@@ -119,8 +127,9 @@ def _widened(stored: StructType, appended: StructType) -> StructType:
     """``stored`` plus the columns that only ``appended`` has. Earlier rows read them as null."""
     known = {field.name: field.dataType.simpleString() for field in stored}
     for field in appended:
-        if known.get(field.name, field.dataType.simpleString()) != field.dataType.simpleString():
-            raise TypeError(f"column {field.name} is stored as {known[field.name]}, not {field.dataType.simpleString()}")
+        kind = field.dataType.simpleString()
+        if known.get(field.name, kind) != kind:
+            raise TypeError(f"column {field.name} is stored as {known[field.name]}, not {kind}")
     return StructType([*stored, *(field for field in appended if field.name not in known)])
 
 
@@ -165,8 +174,8 @@ class Store:
         """
         current = self.snapshot()
         if any(len(entry["folders"]) > max_folders for entry in current.tables.values()):
-            layouts = (entry["layout"] for entry in current.tables.values() if len(entry["folders"]) > 1)
-            tables = [Table(**saved | {"key": tuple(saved["key"]), "sums": tuple(saved["sums"])}) for saved in layouts]
+            piled_up = (entry for entry in current.tables.values() if len(entry["folders"]) > 1)
+            tables = [Table.from_json(entry["layout"]) for entry in piled_up]
             self._commit(current, {table: current.read(table) for table in tables}, {})
 
     def _latest(self) -> Snapshot:
@@ -191,7 +200,8 @@ class Store:
 
         self._write(written, folder)
         state = json.dumps({"tables": tables, "settings": base.settings}).encode()
-        filesystem.publish(self.spark, f"{self.path}/commits/{number}.json", state, f"{self.path}/drafts/{attempt}.json")
+        draft = f"{self.path}/drafts/{attempt}.json"
+        filesystem.publish(self.spark, f"{self.path}/commits/{number}.json", state, draft)
         return Snapshot(self.spark, self.path, base.commit_no + 1, tables, base.settings)
 
     def _write(self, tables: Rows, folder: str) -> None:

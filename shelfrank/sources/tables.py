@@ -6,10 +6,12 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources import filesystem
+from shelfrank.workspace import materialize
 
 MAX_STOP_WORDS = 100_000
 
 _ROW_GROUP_BYTES = 128 << 20
+_SMALLEST_SHARE_BYTES = 256 << 10
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,13 +22,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_for_all_cores(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder``, for work that is heavy per row.
 
-    A row group is read by one task, so a table with fewer row groups than there are cores is dealt out first.
-    Larger tables are read in place.
+    A row group is read by one task, so a table with too few of them to occupy half the cores is dealt out first.
+    Any larger table is read in place.
     """
-    cores = spark.sparkContext.defaultParallelism
-    table = read_table(spark, folder, name)
-    is_small = filesystem.size_of(spark, f"{folder}/{name}.parquet") < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores) if is_small and len(table.inputFiles()) < cores else table
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    size = filesystem.size_of(spark, f"{folder}/{name}.parquet")
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    if 2 * size >= tasks * _ROW_GROUP_BYTES or 2 * len(table.inputFiles()) > tasks:
+        return table
+    return materialize(table.repartition(tasks))
 
 
 def stop_word_list(words: DataFrame) -> frozenset[str]:

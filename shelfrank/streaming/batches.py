@@ -20,7 +20,11 @@ def start(writer: DataStreamWriter, progress: str, interval: str | None = None)
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame], object], stores: Sequence[Store], progress: str, interval: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame], object],
+    stores: Sequence[Store],
+    progress: str,
+    interval: str | None,
 ) -> StreamingQuery:
     """Call ``handle`` on every batch, and keep the ``stores`` that it appends to compact.
 

@@ -30,12 +30,14 @@ def preprocess_messages(
 ) -> StreamingQuery:
     """Append each message's id, texts and stop-word-free texts to the Parquet table at ``target``, exactly once."""
     parsed = updates.parse_messages(messages.select(*updates.MESSAGE_KEY, "payload")).drop("payload", "is_malformed")
-    return start(with_preprocessed(parsed, stop_words).writeStream.format("parquet").option("path", target), progress, interval)
+    writer = with_preprocessed(parsed, stop_words).writeStream.format("parquet").option("path", target)
+    return start(writer, progress, interval)
 
 
 def _named_products(parsed: DataFrame, products: DataFrame) -> DataFrame:
     """The ids of the products that a batch names, found without shuffling the catalog."""
-    return products.select("item_id").join(broadcast_if_small(parsed.select("item_id").distinct()), "item_id", "left_semi")
+    named = broadcast_if_small(parsed.select("item_id").distinct())
+    return products.select("item_id").join(named, "item_id", "left_semi")
 
 
 def record_rejects(
@@ -52,7 +54,9 @@ def record_rejects(
 
 def _merged_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy(*_HOUR, "block").agg(
-        F.bit_or("seen").alias("seen"), F.bit_or("accepted").alias("accepted"), F.max("last_offset").alias("last_offset")
+        F.bit_or("seen").alias("seen"),
+        F.bit_or("accepted").alias("accepted"),
+        F.max("last_offset").alias("last_offset"),
     )
 
 
@@ -76,8 +80,9 @@ def count_batch(batch: DataFrame, products: DataFrame, store: Store) -> None:
     A message may come again after any delay, so no watermark could bound the state. Instead every message sets
     its own bit, which is harmless to repeat, and the hours that the batch touches are counted from their bits.
     """
+    needed = [*updates.MESSAGE_KEY, "sent_at", "item_id", "is_malformed"]
     with (
-        cached(updates.parse_messages(batch).select(*updates.MESSAGE_KEY, "sent_at", "item_id", "is_malformed")) as parsed,
+        cached(updates.parse_messages(batch).select(*needed)) as parsed,
         cached(_named_products(parsed, products)) as named,
         cached(_offset_blocks(updates.with_reject_reason(parsed, named))) as fresh,
     ):

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.functions.text import embedding_text
+from shelfrank.functions.text import or_empty
 from shelfrank.indexes.documents import DocumentStore
 from shelfrank.indexes.vectors import VectorStore
 from shelfrank.models.lexical import HashingEncoder
@@ -16,18 +15,19 @@ from shelfrank.operators import updates
 from shelfrank.operators.catalog import with_preprocessed
 from shelfrank.operators.inference import EncoderLoader
 from shelfrank.plans.indexing import batch_index, index_vectors
-from shelfrank.schema import DEFAULT_LOCALE, DEFAULT_NAMESPACE, PREPROCESSED_FIELDS, UPDATABLE_FIELDS
+from shelfrank.schema import DEFAULT_LOCALE, DEFAULT_NAMESPACE, PREPROCESSED_FIELDS
 from shelfrank.sources.store import Table
 from shelfrank.streaming.batches import for_each_batch
 from shelfrank.workspace import cached
 
 REJECTED_MESSAGES = Table("rejected_messages", key=updates.MESSAGE_KEY)
 
-ChangeListener = Callable[[DataFrame, DataFrame], None]
-
 
 def apply_updates(
-    messages: DataFrame, store: DocumentStore, stop_words: Collection[str] | None = None, on_change: ChangeListener | None = None
+    messages: DataFrame,
+    store: DocumentStore,
+    stop_words: Collection[str] | None = None,
+    on_change: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Apply one batch of messages to ``store``, and keep those that can't be applied in :data:`REJECTED_MESSAGES`.
 
@@ -35,24 +35,23 @@ def apply_updates(
 
     Args:
         stop_words: Needed if the store keeps stop-word-free texts, which are then derived anew.
-        on_change: Called with the changed products and their earlier rows, before the change is committed.
+        on_change: Called with the changed products and their ``earlier`` texts, before the change is committed.
             A stop in between therefore repeats the call and never loses it.
     """
     with (
         cached(updates.parse_messages(messages.select(*updates.MESSAGE_KEY, "payload"))) as parsed,
         cached(updates.latest_patches(parsed)) as patches,
         cached(store.read(patches)) as named,
-        cached(updates.patched_products(named, patches)) as changed,
+        cached(updates.patched_products(named, patches).hint("rebalance")) as changed,
     ):
         is_preprocessed = not set(PREPROCESSED_FIELDS.values()).isdisjoint(changed.columns)
         if is_preprocessed and stop_words is None:
             raise ValueError(f"{store.path} keeps stop-word-free texts, so updating it needs the stop words")
-        previous = named.join(changed.select("item_id"), "item_id", "left_semi")
         if on_change is not None:
-            on_change(changed, previous)
+            on_change(changed)
         documents = with_preprocessed(changed, stop_words) if is_preprocessed else changed
         rejected = {REJECTED_MESSAGES: updates.rejected_messages(parsed, named)}
-        store.upsert(documents, previous.select("item_id", *UPDATABLE_FIELDS), also=rejected)
+        store.upsert(documents.drop("earlier"), previous=changed.select("item_id", "earlier.*"), also=rejected)
 
 
 def follow_updates(
@@ -76,11 +75,10 @@ def follow_updates_with_vectors(
     stop_words: Collection[str] | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """:func:`follow_updates`, also encoding again each product whose embedded text has changed, and no other."""
+    """:func:`follow_updates`, also encoding again each product whose description has changed, and no other."""
 
-    def encode_again(changed: DataFrame, previous: DataFrame) -> None:
-        before = previous.select("item_id", embedding_text().alias("earlier_sentence"))
-        reworded = changed.join(before, "item_id").where(embedding_text() != F.col("earlier_sentence"))
+    def encode_again(changed: DataFrame) -> None:
+        reworded = changed.where(or_empty("product_description") != or_empty("earlier.product_description"))
         index_vectors(reworded, vectors, load_encoder, namespace, vectors.dimension)
 
     def handle(batch: DataFrame) -> None:

@@ -30,7 +30,12 @@ def answer_batch(requests: DataFrame, index: TextIndexStore, store: Store, k: in
 
 
 def answer_stream(
-    requests: DataFrame, index: TextIndexStore, store: Store, progress: str, k: int = TEXT_HITS, interval: str | None = None
+    requests: DataFrame,
+    index: TextIndexStore,
+    store: Store,
+    progress: str,
+    k: int = TEXT_HITS,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Answer each request once, however often or late it arrives, from the index as it is at that time."""
     return for_each_batch(requests, lambda batch: answer_batch(batch, index, store, k), [store], progress, interval)

@@ -19,7 +19,8 @@ STARTING_OFFSETS = Table("starting_offsets")
 
 def offsets_at(topic: DataFrame, moment: datetime) -> DataFrame:
     """Each partition's ``first_offset``: its lowest that was sent at or after ``moment``, if it has one."""
-    return topic.where(F.col("sent_at") >= moment).groupBy("msg_partition").agg(F.min("msg_offset").alias("first_offset"))
+    recent = topic.where(F.col("sent_at") >= moment)
+    return recent.groupBy("msg_partition").agg(F.min("msg_offset").alias("first_offset"))
 
 
 def subscribe(offsets: DataFrame, progress: str) -> DataFrame:
@@ -40,6 +41,6 @@ def follow_from(
     starts = subscribe(offsets, progress)
 
     def handle(batch: DataFrame) -> None:
-        apply_updates(lookup(batch, starts, ["msg_partition"]).where(F.col("msg_offset") >= F.col("first_offset")), store)
+        apply_updates(lookup(batch, starts, ["msg_partition"]).where("msg_offset >= first_offset"), store)
 
     return for_each_batch(messages, handle, [store], progress, interval)

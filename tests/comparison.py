@@ -55,5 +55,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     columns = [[(field.name, _type_name(field.type)) for field in rows.schema] for rows in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows in place of {expected.num_rows}"
-    for got, wanted in zip(sorted(actual.to_pylist(), key=_order), sorted(expected.to_pylist(), key=_order), strict=True):
+    in_order = (sorted(rows.to_pylist(), key=_order) for rows in (actual, expected))
+    for got, wanted in zip(*in_order, strict=True):
         assert _same(list(got.values()), list(wanted.values())), f"{got!r:.600} != {wanted!r:.600}"

@@ -50,7 +50,8 @@ def field_score(asked, item, field):
         choices = combinations(range(len(words)), len(written)) if written else []
         spans = (places[-1] - places[0] + 1 for places in choices if [words[place] for place in places] == written)
         return total if any(span - len(written) <= max(asked.get("distance", 0), 0) for span in spans) else None
-    weights = (CATALOG.weight(item, field, term) if asked["kind"] == "fuzzy" else 1.0 for term in words if fits(asked, term))
+    fitting = (term for term in words if fits(asked, term))
+    weights = (CATALOG.weight(item, field, term) if asked["kind"] == "fuzzy" else 1.0 for term in fitting)
     return max(weights, default=None)
 
 
@@ -100,11 +101,12 @@ def test_every_kind_of_clause(spark, index, any_size):
         *(clause("wildcard", text) for text in ("?able", "*A*", "caf?", "so*a", "*ps", "o.k", "*", "")),
         *(clause("regex", text) for text in ("lamps?", "[b-d]able|oak", "10*", "ta{1}ll", "OAK", "(oak", "a)|(b", "")),
         *(clause("fuzzy", text) for text in ("Tabel", "a", "oak table", "", None)),
-        *(clause("fuzzy", text, distance=distance) for text in ("cafe", "soaf", "lamp") for distance in (-1, 0, 1, 3, 5)),
+        *(clause("fuzzy", text, distance=most) for text in ("cafe", "soaf", "lamp") for most in (-1, 0, 1, 3, 5)),
         *(clause("range", low, upper_text=high) for low, high in [("10", "20"), ("T", None), (None, "b"), ("t", "b")]),
         *(clause("range", low, upper_text=high) for low, high in [("tab", "TABLE"), ("", "10"), (None, None)]),
         *(clause("exists", field=field) for field in ("brand", "colour", None)),
-        *(clause(kind, "table", field) for kind in ("term", "phrase", "prefix", "fuzzy") for field in ("brand", "colour")),
+        *(clause(kind, "table", "brand") for kind in ("term", "phrase", "prefix", "fuzzy")),
+        *(clause(kind, "table", "colour") for kind in ("term", "phrase", "prefix", "fuzzy")),
         clause("sounds_like", "table"),
         clause(None, "table"),
     ]
@@ -127,7 +129,8 @@ def test_clauses_combine(spark, index, any_size):
     hits = clauses.clause_search(index, clause_table(spark, searches))
     wanted = dict(enumerate(map(qualifying, searches)))
     assert_hits(hits, wanted, by="search_id")
-    assert dict(tuples(hits, "search_id", "n_matches")) == {number: len(found) for number, found in wanted.items() if found}
+    totals = {number: len(found) for number, found in wanted.items() if found}
+    assert dict(tuples(hits, "search_id", "n_matches")) == totals
 
 
 def test_phrases_need_positions(spark, tmp_path):
@@ -148,7 +151,10 @@ def test_query_strings_mean_their_clauses(spark, index):
         "oak AND pine": [must("oak"), must("pine")],
         "+oak -pine lamp": [must("oak"), clause("term", "pine", occur="must_not"), clause("term", "lamp")],
         "NOT oak": [clause("exists", occur="must", boost=0), clause("term", "oak", occur="must_not")],
-        'item_name:oak^2 "the lamp"~1': [clause("term", "oak", "item_name", boost=2), clause("phrase", "the lamp", distance=1)],
+        'item_name:oak^2 "the lamp"~1': [
+            clause("term", "oak", "item_name", boost=2),
+            clause("phrase", "the lamp", distance=1),
+        ],
         "lam* /so.a/ tble~1": [clause("prefix", "lam"), clause("regex", "so.a"), clause("fuzzy", "tble", distance=1)],
         "brand:{10 TO 20}": [clause("range", "100", "brand", upper_text="100")],
         "brand:[t TO *] AND _exists_:item_name": [

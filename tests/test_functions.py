@@ -44,9 +44,8 @@ def test_stop_words_go_and_all_else_stays(spark):
         "": "",
         None: None,
     }
-    once = text.without_stop_words("x", STOP_WORDS)
-    assert_gives(spark, once, cases)
-    assert_gives(spark, text.without_stop_words(once, STOP_WORDS), cases)
+    unchanged_by_a_second_pass = {result: result for result in cases.values()}
+    assert_gives(spark, text.without_stop_words("x", STOP_WORDS), cases | unchanged_by_a_second_pass)
 
 
 def test_any_stop_list_will_do(spark):
@@ -75,7 +74,16 @@ def test_sentence_and_passage(spark):
 
 def test_only_one_whole_json_object_parses(spark):
     # Broken JSON, made up for this test.
-    broken = ['{"ASIN": "A"', '{"ASIN": "A"} x', '{"ASIN": "A"},{}', '[{"ASIN": "A"}]', "{'ASIN': 'A'}", "7", "null", ""]
+    broken = [
+        '{"ASIN": "A"',
+        '{"ASIN": "A"} x',
+        '{"ASIN": "A"},{}',
+        '[{"ASIN": "A"}]',
+        "{'ASIN': 'A'}",
+        "7",
+        "null",
+        "",
+    ]
     cases = dict.fromkeys([*broken, None]) | {
         ' {"ASIN": "\\u00e9", "other": 1} ': ("é", None, None),
         '{"asin": "A", "item_keywords": 12, "product_description": ["a", true]}': (None, "12", '["a",true]'),
@@ -131,7 +139,8 @@ def test_sparse_product_equals_the_dense_one(seed, density, width):
     dice = np.random.default_rng(seed)
     left, right = (dice.random(shape) * (dice.random(shape) < density) for shape in [(6, 4), (4, width)])
     product = np.zeros((6, width))
-    for rows, piece in matrices.sparse_product(*(matrices.Sparse(*np.nonzero(m), m[m > 0]) for m in (left, right)), width):
+    factors = (matrices.Sparse(*np.nonzero(dense), dense[dense > 0]) for dense in (left, right))
+    for rows, piece in matrices.sparse_product(*factors, width):
         assert not product[rows].any()
         product[rows] = piece
     assert np.allclose(product, left @ right)

@@ -187,7 +187,8 @@ def test_every_request_of_a_log_is_answered_once(spark, stored, any_size):
 
 def test_failed_queries_get_the_commonest_close_spelling(spark, any_size):
     names = ["lamp", "lamp", "lamb", "café", "oak", "oat"]
-    index = TextScan(table(spark, [(f"P{n}", "brand", name, None, None, None) for n, name in enumerate(names)], PRODUCT))
+    products = [(f"P{number}", "brand", name, None, None, None) for number, name in enumerate(names)]
+    index = TextScan(table(spark, products, PRODUCT))
     texts = ["Lamx", "lamx!", "cafe zzz oa", "lmap", "brant", "oak lamx", "laamp", "?", None]
     failed = request_log.zero_result_queries(index, request_table(spark, texts))
     assert tuples(failed, "query_terms", "n_requests", "suggestion") == [

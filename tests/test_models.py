@@ -95,5 +95,6 @@ def test_a_learned_encoder_places_products_that_it_never_saw(spark, tmp_path):
 
 def test_an_encoder_without_examples_still_gives_unit_vectors(spark):
     products = table(spark, FURNITURE, PRODUCT)
-    encoder = ProductEncoder.fit(products.limit(0), VectorIndex(table(spark, [], "item_id string, embedding array<float>"), 2))
+    no_vectors = VectorIndex(table(spark, [], "item_id string, embedding array<float>"), 2)
+    encoder = ProductEncoder.fit(products.limit(0), no_vectors)
     assert tuples(encoder.encode(products), "embedding") == [([1.0, 0.0],)] * 3

@@ -32,9 +32,12 @@ def test_lookup_is_an_ordinary_join(rows, names, any_size):
     assert lookup(rows, names, ["key"], "left_anti").count() == len(unmatched)
 
 
-@pytest.mark.parametrize("narrow_first", [False, True])
-def test_fetch_is_an_ordinary_join(rows, names, any_size, narrow_first):
-    assert tuples(fetch(rows, names, ["key"], narrow_first)) == JOINED
+def test_fetch_is_an_ordinary_join(rows, names, any_size):
+    def checked(asked_for):
+        assert tuples(asked_for) == sorted(NAMES[:3])
+        return asked_for
+
+    assert tuples(fetch(rows, names, ["key"])) == tuples(fetch(rows, names, ["key"], checked)) == JOINED
 
 
 def test_a_heavy_key_is_joined_in_several_tasks(spark, rows, names, as_if_huge):
@@ -85,7 +88,8 @@ def test_ranks_ignore_noise_beyond_six_decimals(spark):
 
 def test_lists_of_thousands_are_cut_too(spark, as_if_huge):
     hits = spark.range(3000).selectExpr("1 AS query_id", "id AS item_id", "id / 7 AS score")
-    assert tuples(top_k(hits, ["query_id"], 1500), "rank", "item_id") == [(rank, 3000 - rank) for rank in range(1, 1501)]
+    ranked = tuples(top_k(hits, ["query_id"], 1500), "rank", "item_id")
+    assert ranked == [(rank, 3000 - rank) for rank in range(1, 1501)]
 
 
 def test_the_last_row_of_a_key_wins(rows):

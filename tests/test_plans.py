@@ -80,8 +80,8 @@ def test_copies_of_an_id_are_dropped_before_the_shuffle(spark, plan_of):
     assert plan.index("WindowGroupLimit") < plan.index("Exchange")
 
 
-def test_huge_query_tables_are_neither_broadcast_nor_crossed(read, plan_of, as_if_huge):
-    text, records = TextScan(read("products")), vectors.product_vectors(read("products").sparkSession, data_dir("sf0.001"))
+def test_huge_query_tables_are_neither_broadcast_nor_crossed(spark, read, plan_of, as_if_huge):
+    text, records = TextScan(read("products")), vectors.product_vectors(spark, data_dir("sf0.001"))
     plan = plan_of(search.hybrid_rrf(text, records, read("search_queries")))
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps(plan))
     assert all("_pieces" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))

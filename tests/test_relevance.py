@@ -31,7 +31,8 @@ ASKED = dict(enumerate(clustered_vectors(len(TEXTS) - 1, seed=1).tolist(), 1))
 
 _DICE = random.Random(1)
 GRADES = {
-    query: {item: _DICE.choice([0, 0, 1, 2, 3]) for item, *_ in _DICE.sample(PRODUCTS, 30)} for query in range(len(TEXTS))
+    query: {item: _DICE.choice([0, 0, 1, 2, 3]) for item, *_ in _DICE.sample(PRODUCTS, 30)}
+    for query in range(len(TEXTS))
 }
 
 
@@ -56,7 +57,8 @@ def judged(spark, queries, text):
     labels = [(query, item, grade) for query, grades in GRADES.items() for item, grade in grades.items()]
     noise = [(query, item, grade) for query, item, _ in labels[:9] for grade in (0, None, 7, -1)]
     rows = [*labels, *noise, (0, "unknown", 3), (99, "P0001", 3)]
-    return evaluation.judged_pairs(table(spark, rows, "query_id bigint, item_id string, grade int"), queries, text.documents)
+    labelled = table(spark, rows, "query_id bigint, item_id string, grade int")
+    return evaluation.judged_pairs(labelled, queries, text.documents)
 
 
 def test_measures_of_a_ranking(text, queries, judged):
@@ -90,7 +92,9 @@ def test_no_other_boosts_rank_better(text, queries, judged):
             return max(boost * scores.get(item, 0) for boost, scores in zip(boosts, field_scores[query], strict=True))
 
         training = [(query, grades) for query, grades in GRADES.items() if query != HELD_OUT]
-        return np.mean([ndcg(ranking({item: score(query, item) for item in grades}), grades) for query, grades in training])
+        return np.mean(
+            [ndcg(ranking({item: score(query, item) for item in grades}), grades) for query, grades in training]
+        )
 
     learned = tuning.learn_field_boosts(text, queries, judged, choices=[0.5, 4])
     assert learned.base_ndcg == pytest.approx(quality([1] * 6))
@@ -108,7 +112,8 @@ def test_the_fitted_weights_minimize_the_penalized_loss(spark, tmp_path):
     signals = np.column_stack([dice.exponential(4, 300), dice.uniform(-0.2, 0.8, 300)])
     is_relevant = dice.random(300) < 1 / (1 + np.exp(2 - signals @ [0.3, 2.0]))
     rows = [(*row, label, False) for row, label in zip(signals.tolist(), is_relevant.tolist(), strict=True)]
-    examples = table(spark, rows + [(50.0, 1.0, False, True)] * 40, "text double, cosine double, relevant boolean, held_out boolean")
+    misleading = [(50.0, 1.0, False, True)] * 40
+    examples = table(spark, rows + misleading, "text double, cosine double, relevant boolean, held_out boolean")
 
     RelevanceModel.fit(examples, ["text", "cosine"]).save(spark, str(tmp_path))
     model = RelevanceModel.load(spark, str(tmp_path))
@@ -121,7 +126,8 @@ def test_the_fitted_weights_minimize_the_penalized_loss(spark, tmp_path):
 
 
 def test_a_learned_model_orders_the_candidates_of_both_legs(text, vectors, queries):
-    hits = search.hybrid_learned_rerank(text, vectors, queries, RelevanceModel({"text": 0.5, "cosine": 2.0}, 1), text_k=4)
+    model = RelevanceModel({"text": 0.5, "cosine": 2.0}, n_pairs=1)
+    hits = search.hybrid_learned_rerank(text, vectors, queries, model, text_k=4)
     wanted = {}
     for query, similarities in ({0: {}} | cosines(ASKED, RECORDS)).items():
         scores = CATALOG.scores(TEXTS[query])

@@ -22,7 +22,18 @@ from shelfrank.sources.store import Store
 from shelfrank.sources.topics import as_update_messages, folder_stream
 from shelfrank.streaming import messages, products, requests, subscription, vectors
 from tests.comparison import assert_same_rows
-from tests.samples import FURNITURE, PRODUCT, START, STOP_WORDS, listing, message, query_table, table, tuples, write_lines
+from tests.samples import (
+    FURNITURE,
+    PRODUCT,
+    START,
+    STOP_WORDS,
+    listing,
+    message,
+    query_table,
+    table,
+    tuples,
+    write_lines,
+)
 
 # The broken payloads among these are made up for the tests.
 EARLY = [
@@ -94,7 +105,8 @@ def test_updates_apply_in_offset_order_across_stops(topic, furniture, store, any
     store.create(with_preprocessed(furniture, STOP_WORDS), replace=True)
     topic.run_with_stops(lambda: products.follow_updates(topic.stream, store, topic.progress, STOP_WORDS), EARLY, LATE)
     assert texts(store) == FINAL_TEXTS
-    assert tuples(store.read(), *PREPROCESSED_FIELDS.values()) == [("", ""), ("desk", "oak desk"), ("stool", "tall stool")]
+    preprocessed = tuples(store.read(), *PREPROCESSED_FIELDS.values())
+    assert preprocessed == [("", ""), ("desk", "oak desk"), ("stool", "tall stool")]
     assert rejected(store) == REJECTED
     assert store.snapshot().commit_no == 4
 
@@ -130,7 +142,8 @@ def test_any_batching_equals_the_compacted_log(spark, store):
     dice, values = random.Random(0), [None, None, "", "oak", "pine", "elm"]
 
     def payload():
-        return {"ASIN": dice.choice(["B1", "B1", "B2", "B9"]), **{field: dice.choice(values) for field in UPDATABLE_FIELDS}}
+        item = dice.choice(["B1", "B1", "B2", "B9"])
+        return {"ASIN": item, **{field: dice.choice(values) for field in UPDATABLE_FIELDS}}
 
     payloads = {(partition, offset): payload() for partition in range(3) for offset in range(15)}
     wanted = {product[0]: [product[3], product[5]] for product in FURNITURE}
@@ -183,7 +196,10 @@ def test_only_reworded_products_are_encoded_again(spark, topic, store, tmp_path)
     topic.send(EARLY + LATE + [message(99, {"ASIN": "B4", "product_description": ""})])
     products.follow_updates_with_vectors(topic.stream, store, index, topic.progress, Marking).awaitTermination()
 
-    reworded = ["Oak Kitchen Table Seats four Solid oak the oak desk", "Kitchen Stool Bar Stool Fits under a table a tall stool"]
+    reworded = [
+        "Oak Kitchen Table Seats four Solid oak the oak desk",
+        "Kitchen Stool Bar Stool Fits under a table a tall stool",
+    ]
     wanted = [*Marking().encode(reworded).tolist(), *HashingEncoder().encode(["Table Lamp Warm light"]).tolist()]
     assert tuples(index.records(), "item_id", "embedding") == list(zip(["B1", "B2", "B3"], wanted, strict=True))
 
@@ -212,7 +228,9 @@ def test_rejected_messages_keep_their_payload(spark, topic, furniture, tmp_path)
 
 def test_late_and_repeated_messages_count_once_in_their_hour(spark, topic, furniture, tmp_path):
     store = Store(spark, str(tmp_path / "counts"))
-    topic.run_with_stops(lambda: messages.count_messages(topic.stream, furniture, store, topic.progress), LATE, EARLY, LATE)
+    topic.run_with_stops(
+        lambda: messages.count_messages(topic.stream, furniture, store, topic.progress), LATE, EARLY, LATE
+    )
     counts = store.snapshot().read(messages.HOURLY_COUNTS).toArrow().to_pylist()
     assert sorted(tuple(row.values()) for row in counts) == [
         (0, START, 9, 4, 5, 74),

@@ -26,7 +26,8 @@ COSINES = cosines(QUERIES, RECORDS)
 
 
 def write_table(spark, writes):
-    return table(spark, [(number, item, ns, vector, {"item_name": item}) for number, ns, item, vector in writes], VECTOR_WRITE)
+    rows = [(number, item, ns, vector, {"item_name": item}) for number, ns, item, vector in writes]
+    return table(spark, rows, VECTOR_WRITE)
 
 
 def record_table(spark, vectors):
@@ -34,7 +35,8 @@ def record_table(spark, vectors):
 
 
 def exact_index(spark, vectors):
-    return VectorIndex(record_table(spark, vectors | unusable_vectors(DIMENSION)).select("item_id", "embedding"), DIMENSION)
+    records = record_table(spark, vectors | unusable_vectors(DIMENSION))
+    return VectorIndex(records.select("item_id", "embedding"), DIMENSION)
 
 
 def hit_tuples(hits):
@@ -92,7 +94,8 @@ def test_the_greatest_valid_write_wins(spark, tmp_path):
         ("ns2", "A", [0.0], None),
         ("ns3", "B", [3.0, 0.0], 3),
     ]
-    assert tuples(store.snapshot().read(REJECTED_WRITES), "write_no", "reason") == [(4, "no_key"), (9, "wrong_dimension")]
+    rejected = store.snapshot().read(REJECTED_WRITES)
+    assert tuples(rejected, "write_no", "reason") == [(4, "no_key"), (9, "wrong_dimension")]
 
     assert store.create_if_absent(2).commit_no == 3
     with pytest.raises(ValueError, match="dimensions"):
