@@ -45,9 +45,8 @@ def _mean_directions(vectors: np.ndarray, groups: np.ndarray) -> np.ndarray:
 
 
 def regions_of(centres: np.ndarray) -> np.ndarray:
-    """Group unit-length centres, in their turn, into regions. The grouping doesn't depend on their order."""
-    distinct = np.unique(centres, axis=0)
-    middles = distinct[:: math.isqrt(len(distinct))]
+    """Group unit-length centres in their turn, into about as many regions as each region has centres."""
+    middles = centres[:: math.isqrt(len(centres))]
     for _ in range(_REGION_STEPS):
         _, regions = np.unique(nearest_centre(centres, middles), return_inverse=True)
         middles = _mean_directions(centres, regions)

@@ -38,7 +38,7 @@ def _last_valid(writes: DataFrame, dimension: int) -> DataFrame:
 
 
 def _stored_for(snapshot: Snapshot, table: Table, writes: DataFrame) -> DataFrame:
-    return snapshot.read(table, broadcast_if_small(writes.select(*RECORD_KEY)))
+    return snapshot.read(table, broadcast_if_small(writes.select(*RECORD_KEY).distinct()))
 
 
 def _newer_than(stored: DataFrame, writes: DataFrame) -> DataFrame:

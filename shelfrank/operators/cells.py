@@ -97,7 +97,8 @@ def train_cells(records: DataFrame, dimension: int, unsettled: float = 0.08, max
             return Cells(np.eye(1, dimension, dtype=np.float32), np.zeros((1, dimension), np.float32))
 
         seeds = draw_directions(vectors, min(math.isqrt(count - 1) + 1, MAX_CELLS))
-        anchors = seeds[np.unique(on_grid(seeds), axis=0, return_index=True)[1]]
+        seeds = seeds[np.unique(on_grid(seeds), axis=0, return_index=True)[1]]
+        anchors = seeds[np.argsort(regions_of(seeds), kind="stable")]
         locator = Locator.over(anchors)
         centroids, _ = _step(vectors, locator, Locator.over(anchors[:1]))
         for _ in range(max_steps):
@@ -108,6 +109,4 @@ def train_cells(records: DataFrame, dimension: int, unsettled: float = 0.08, max
             if moved <= unsettled:
                 break
             anchors, centroids, locator = proposed, next_centroids, next_locator
-
-    by_region = np.argsort(regions_of(anchors), kind="stable")
-    return Cells(anchors[by_region], centroids[by_region])
+    return Cells(anchors, centroids)

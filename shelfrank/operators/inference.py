@@ -1,12 +1,12 @@
 """Running a caller's encoder or scorer over a table.
 
 A model is passed as a function that loads it. Each task calls that function once and then feeds the model
-whole Arrow batches, so no weights are pickled into the plan.
+whole Arrow batches, so no weights are pickled into the plan. Equal inputs of a batch reach the model once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -40,6 +40,20 @@ EncoderLoader = Callable[[], Encoder]
 ScorerLoader = Callable[[], Scorer]
 
 
+def _distinct(inputs: Iterable[Hashable]) -> tuple[list, list[int]]:
+    """The distinct inputs, and the place of each input among them."""
+    seen: dict[Hashable, int] = {}
+    places = [seen.setdefault(given, len(seen)) for given in inputs]
+    return list(seen), places
+
+
+def _checked(answer: ArrayLike, dtype: type, shape: tuple[int, ...], model: str) -> np.ndarray:
+    numbers = np.atleast_1d(np.asarray(answer, dtype))
+    if numbers.shape != shape:
+        raise ValueError(f"the {model} returned shape {numbers.shape} in place of {shape}")
+    return numbers
+
+
 def encoded(text: Column | str, load_encoder: EncoderLoader, dimension: int = DIMENSION) -> Column:
     """The vector of each whole text, null counting as empty. An answer of the wrong shape fails the job."""
 
@@ -47,10 +61,9 @@ def encoded(text: Column | str, load_encoder: EncoderLoader, dimension: int = DI
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = load_encoder()
         for texts in batches:
-            vectors = np.asarray(encoder.encode(texts.to_pylist()), dtype=np.float32)
-            if vectors.shape != (len(texts), dimension):
-                raise ValueError(f"the encoder returned shape {vectors.shape} in place of {(len(texts), dimension)}")
-            yield to_lists(vectors)
+            distinct, places = _distinct(texts.to_pylist())
+            vectors = _checked(encoder.encode(distinct), np.float32, (len(distinct), dimension), "encoder")
+            yield to_lists(vectors[places])
 
     # Catalyst may evaluate a deterministic function again for each filter on its result.
     return encode.asNondeterministic()(or_empty(text))
@@ -63,11 +76,8 @@ def pair_score(query: Column | str, text: Column | str, load_scorer: ScorerLoade
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         scorer = load_scorer()
         for queries, passages in batches:
-            pairs = list(zip(queries.to_pylist(), passages.to_pylist(), strict=True))
-            scores = np.atleast_1d(np.asarray(scorer.compute_score(pairs), dtype=np.float64))
-            if scores.shape != (len(pairs),):
-                raise ValueError(f"the scorer returned shape {scores.shape} for {len(pairs)} pairs")
-            yield pa.array(scores)
+            distinct, places = _distinct(zip(queries.to_pylist(), passages.to_pylist(), strict=True))
+            yield pa.array(_checked(scorer.compute_score(distinct), np.float64, (len(distinct),), "scorer")[places])
 
     return score.asNondeterministic()(query, text)
 

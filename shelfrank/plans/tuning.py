@@ -30,6 +30,8 @@ from shelfrank.plans.search import BY_QUERY, rerank_legs, retrieve
 from shelfrank.schema import SCORE_DECIMALS
 from shelfrank.workspace import materialize
 
+MAX_BOOST_SETTINGS = 20_000
+
 
 def _scored_queries(queries: DataFrame, judged: DataFrame) -> DataFrame:
     """Only queries with a relevant product count in any measure, so the others needn't be searched."""
@@ -129,6 +131,8 @@ def learn_field_boosts(
     """
     # Putting 1 first makes setting 0 the unboosted one, which then also wins ties.
     choices = sorted({1.0, *map(float, choices)}, key=lambda boost: (boost != 1, boost))
+    if len(choices) ** len(text.fields) > MAX_BOOST_SETTINGS:
+        raise ValueError(f"{len(choices)} boosts for each of {len(text.fields)} fields are too many combinations")
     settings = np.array(list(product(choices, repeat=len(text.fields))))
     discounts = np.array(evaluation.DISCOUNTS)
 
