@@ -29,7 +29,7 @@ from shelfrank.workspace import materialize
 # A tile holds about this many records and as many queries.
 TILE_ROWS = 8192
 
-_TILES_PER_TASK = 8
+_TILES_PER_TASK = 2
 _MAX_TILE_TASKS = 1_000_000
 _RECORDS_PER_PRODUCT = 1024
 
@@ -100,7 +100,7 @@ def _scan_in_tiles(records: DataFrame, queries: DataFrame, k: int, cells_per_are
     visits = _with_packed_vectors(queries).selectExpr("*", areas)
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("area").agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_blocks"))
+        return rows.groupBy("area").agg(F.expr(f"greatest(bigint(round(count(*) / {tile_rows})), 1) AS {side}_blocks"))
 
     # One row per area, and the number of cells is bounded.
     grid = F.broadcast(materialize(blocks(members, "record").join(blocks(visits, "query"), "area")))

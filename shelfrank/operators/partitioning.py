@@ -18,7 +18,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, IntegralType, NumericType, StringType, StructField
 
 from shelfrank.workspace import materialize
 
@@ -124,6 +124,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return numbered.select(*rows.columns, number.alias(name))
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that a repeated task gives again. A recomputed fraction may differ in its last bit, so none goes in."""
+    exact = (field.name for field in rows.schema if isinstance(field.dataType, (IntegralType, StringType)))
+    return F.xxhash64(*exact)
+
+
 @dataclass(frozen=True)
 class Groups:
     """A grouping by ``keys``, together with the groups that are too large for one task.
@@ -164,7 +170,7 @@ class Groups:
         # A null key matches nothing, but in an outer join it weighs on one task like any other.
         heavy = F.broadcast(self.heavy.toDF(*(f"_heavy_{key}" for key in keys), "_pieces"))
         is_heavy, pieces = [F.expr(f"{key} <=> _heavy_{key}") for key in keys], F.coalesce("_pieces", F.lit(1))
-        salt = F.pmod(F.xxhash64(*rows.columns), pieces)
+        salt = F.pmod(_row_hash(rows), pieces)
         every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
         salted = rows.join(heavy, is_heavy, "left").select(*rows.columns, salt.alias("_salt"))
         copies = table.join(heavy, is_heavy, "left").select(*table.columns, every_salt.alias("_salt"))

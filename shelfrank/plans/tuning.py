@@ -110,7 +110,7 @@ def _contenders(text: TextIndex, queries: DataFrame, judged: DataFrame, choices:
     keys = ["query_id", "item_id"]
     matches = look_up_queries(text, queries).matches_of(judged.select(*keys))
     scores = F.array(*score_by_field(text.fields).values()).alias("scores")
-    pairs = materialize(spread(judged.join(matches.groupBy(*keys).agg(scores), keys, "left")))
+    pairs = materialize(spread(judged.join(matches.groupBy(*keys).agg(scores), keys, "left"), "item_id"))
 
     # The pairs that match in no field form a list of their own.
     matched = "filter(transform(scores, (unboosted, field_no) -> (unboosted, field_no)), entry -> entry.unboosted > 0)"
