@@ -62,11 +62,14 @@ def sparse_product(left: Sparse, right: Sparse, width: int) -> Iterator[tuple[np
 
 def rounded(scores: np.ndarray) -> np.ndarray:
     """Scores as the whole numbers by which they are ranked."""
-    return np.rint(scores * 10.0**SCORE_DECIMALS)
+    scaled = scores * 10.0**SCORE_DECIMALS
+    return np.rint(scaled, out=scaled)
 
 
 def best_columns(scores: np.ndarray, id_order: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` best columns of each row, by rounded score and then by the lower ``id_order``, as hits are ranked."""
-    width = scores.shape[1]
+    width, merit = scores.shape[1], rounded(scores)
+    merit *= width
+    merit -= id_order
     first = max(width - k, 0)
-    return np.argpartition(rounded(scores) * width - id_order, first, axis=1)[:, first:]
+    return np.argpartition(merit, first, axis=1)[:, first:]

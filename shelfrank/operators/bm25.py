@@ -61,6 +61,7 @@ class TermLookup:
 
     Attributes:
         wanted: The distinct terms.
+        statistics: The statistics of all terms that meet the condition of ``wanted``.
         weighted: A row for each asked row and field that holds its term, with ``df``, ``n``, ``idf`` and ``avgdl``.
         n_terms: The number of rows in ``weighted``.
         n_matches: The number of rows in :meth:`matches`.
@@ -69,6 +70,7 @@ class TermLookup:
 
     index: TextIndex
     wanted: TermSet
+    statistics: DataFrame
     weighted: DataFrame
     n_terms: int
     n_matches: int
@@ -86,17 +88,18 @@ class TermLookup:
             weighted = fetch(asked, statistics, keys)
         if "field_name" in asked.columns:
             weighted = weighted.where("coalesce(field_name, field) = field").drop("field_name")
-        return cls._measured(index, wanted, materialize(weighted))
+        return cls._measured(index, wanted, statistics, materialize(weighted))
 
     @classmethod
-    def _measured(cls, index: TextIndex, wanted: TermSet, weighted: DataFrame) -> TermLookup:
+    def _measured(cls, index: TextIndex, wanted: TermSet, statistics: DataFrame, weighted: DataFrame) -> TermLookup:
         n_terms, n_matches, size = weighted.agg(F.count("*"), F.sum("df"), total_bytes(weighted)).first()
-        return cls(index, wanted, weighted, n_terms, n_matches or 0, size <= broadcast_limit(weighted.sparkSession))
+        is_small = size <= broadcast_limit(weighted.sparkSession)
+        return cls(index, wanted, statistics.where(wanted.condition), weighted, n_terms, n_matches or 0, is_small)
 
     def part(self, weighted: DataFrame) -> TermLookup:
         """The lookup of some of the ``weighted`` rows, which reads the postings of their terms alone."""
         weighted = materialize(weighted)
-        return self._measured(self.index, TermSet.of(weighted), weighted)
+        return self._measured(self.index, TermSet.of(weighted), self.statistics, weighted)
 
     def matches(self) -> DataFrame:
         """Every asked row beside every posting of its term."""
@@ -105,9 +108,11 @@ class TermLookup:
             tasks = min(self.n_matches // _MATCHES_PER_TASK, _MAX_SCORING_TASKS)
             by_document = spread(self.index.postings(self.wanted), "item_id", at_least=tasks)
             return by_document.join(F.broadcast(self.weighted), keys)
-        # A term is as heavy as the matches that it makes, whether many documents hold it or many queries ask for it.
+
         load = self.weighted.groupBy(*keys).agg(F.sum("df").alias("n_matches"))
-        postings = self.index.postings(TermSet(self.wanted.condition))
+        # Too many terms to pick their postings out first, but the common ones that nobody asks for can still go.
+        unasked = Groups.counted(self.statistics.join(load, keys, "left_anti"), keys, "df")
+        postings = unasked.without_heavy(self.index.postings(TermSet(self.wanted.condition)))
         return Groups.counted(load, keys, "n_matches").join(postings, self.weighted)
 
     def matches_of(self, pairs: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def _by_breadth(found: TermLookup, in_blocks: _Step, by_join: _Step) -> DataFram
     breadth = F.sum(F.col("df") / F.col("n")).over(Window.partitionBy("query_id"))
     marked = found.weighted.withColumn("is_broad", breadth >= BROAD_SHARE)
     broad, narrow = (found.part(marked.where(side).drop("is_broad")) for side in ("is_broad", "NOT is_broad"))
-    return in_blocks(broad).unionByName(by_join(narrow)) if broad.is_small else by_join(found)
+    if not (broad.is_small and broad.n_terms):
+        return by_join(found)
+    return in_blocks(broad).unionByName(by_join(narrow)) if narrow.n_terms else in_blocks(broad)
 
 
 def field_hits(found: TermLookup, k: int = TEXT_HITS, settings: Sequence[Bm25] = (STANDARD,)) -> DataFrame:

@@ -176,6 +176,10 @@ class Groups:
         copies = table.join(heavy, is_heavy, "left").select(*table.columns, every_salt.alias("_salt"))
         return salted.join(copies, [*keys, *also_on, "_salt"], how).drop("_salt")
 
+    def without_heavy(self, rows: DataFrame) -> DataFrame:
+        """The rows that aren't in a heavy group. Nothing is shuffled."""
+        return rows if self.heavy is None else rows.join(F.broadcast(self.heavy), list(self.keys), "left_anti")
+
     def count(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the size of its group to every row."""
         if self.heavy is None:

@@ -79,6 +79,15 @@ def count_terms(analyzed: DataFrame, scope: Sequence[str] = (), weight: str = "1
     )
 
 
+def count_documents(analyzed: DataFrame, scope: Sequence[str] = (), only: str = "true") -> DataFrame:
+    """Just what scoring needs of :func:`count_terms`: the terms that meet ``only``, without their ``total_tf``."""
+    listed = f"explode(array_append(array_distinct(terms), '{_WHOLE_FIELD}')) AS term"
+    rows = analyzed.selectExpr(*scope, "field", "dl", listed).where(f"term = '{_WHOLE_FIELD}' OR {only}")
+    return rows.groupBy(*scope, "field", "term").agg(
+        F.count("*").alias("df"), F.expr(f"sum(if(term = '{_WHOLE_FIELD}', dl, NULL)) AS total_tf")
+    )
+
+
 def term_stats(counts: DataFrame) -> DataFrame:
     """For each field and term of :func:`count_terms`: ``df`` documents and ``total_tf`` occurrences."""
     return counts.where(f"term != '{_WHOLE_FIELD}'")

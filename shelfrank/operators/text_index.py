@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.text import is_one_of
 from shelfrank.operators.partitioning import Groups, fetch, lookup
-from shelfrank.operators.postings import analyze, build_postings, count_terms, field_stats, term_stats
+from shelfrank.operators.postings import analyze, build_postings, count_documents, count_terms, field_stats, term_stats
 from shelfrank.schema import SEARCH_FIELDS
 from shelfrank.workspace import materialize
 
 MAX_LISTED_TERMS = 1000
 
-# Gathering a posting by document costs about as much as tokenizing five terms.
-MAX_GATHERED_SHARE = 0.2
+# Gathering a posting by document costs about as much as tokenizing ten terms.
+MAX_GATHERED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -45,12 +45,6 @@ class TermSet:
         """``rows`` without the terms that are missing from the ``table``, if there is one."""
         return rows if self.table is None else lookup(rows, self.table, ["term"], "left_semi")
 
-    def narrowed(self, analyzed: DataFrame) -> DataFrame:
-        """``analyzed`` texts with only those of their ``terms`` that meet the ``condition``."""
-        if self.condition == "true":
-            return analyzed
-        return analyzed.withColumn("terms", F.expr(f"explode(array(filter(terms, term -> {self.condition})))"))
-
 
 ALL_TERMS = TermSet()
 
@@ -76,6 +70,10 @@ class TextIndex(ABC):
     def counts(self, wanted: TermSet = ALL_TERMS) -> tuple[DataFrame, DataFrame]:
         """The statistics of at least the wanted terms, and those of the fields."""
 
+    def analyzed(self) -> DataFrame:
+        """The terms of every text, made from the documents."""
+        return analyze(self.documents, self.fields, self.scope)
+
     def postings_of(self, rows: DataFrame, wanted: TermSet) -> DataFrame:
         """Each of ``rows`` beside each wanted posting of its ``item_id``."""
         return fetch(rows, self.postings(wanted), ["item_id"])
@@ -86,7 +84,7 @@ class TextIndex(ABC):
         Args:
             share: Roughly how much of all text the wanted terms make up.
         """
-        return wanted.narrowed(analyze(self.documents, self.fields, self.scope))
+        return self.analyzed()
 
     def vocabulary(self) -> DataFrame:
         """Every ``field`` and ``term``, with ``df`` and ``total_tf``."""
@@ -145,11 +143,11 @@ class TextScan(TextIndex):
 
     def counted(self) -> TextScan:
         """The same scan with all its terms counted now, for searches that consult the whole vocabulary."""
-        return replace(self, all_counts=self._count(ALL_TERMS))
+        return replace(self, all_counts=materialize(count_terms(self.analyzed(), self.scope)))
 
     def postings(self, wanted: TermSet = ALL_TERMS) -> DataFrame:
         """Build the postings of the wanted terms alone."""
-        return wanted.joined(build_postings(analyze(self.documents, self.fields, self.scope), wanted.condition))
+        return wanted.joined(build_postings(self.analyzed(), wanted.condition))
 
     def postings_of(self, rows: DataFrame, wanted: TermSet) -> DataFrame:
         """Analyze only the documents that ``rows`` name."""
@@ -157,8 +155,9 @@ class TextScan(TextIndex):
 
     def counts(self, wanted: TermSet = ALL_TERMS) -> tuple[DataFrame, DataFrame]:
         """Count the wanted terms, unless all have been counted already."""
-        counts = self._count(wanted) if self.all_counts is None else self.all_counts
+        counts = self.all_counts
+        if counts is None and wanted is ALL_TERMS:
+            counts = self.counted().all_counts
+        elif counts is None:
+            counts = materialize(count_documents(self.analyzed(), self.scope, wanted.condition))
         return term_stats(counts).where(wanted.condition), field_stats(counts)
-
-    def _count(self, wanted: TermSet) -> DataFrame:
-        return materialize(count_terms(self.term_lists(wanted), self.scope))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.indexes.documents import DocumentStore
-from shelfrank.operators.partitioning import lookup
+from shelfrank.operators.partitioning import broadcast_if_small
 from shelfrank.sources.store import Store, Table
-from shelfrank.streaming.batches import for_each_batch
-from shelfrank.streaming.products import apply_updates
+from shelfrank.streaming.products import follow_updates
 
 STARTING_OFFSETS = Table("starting_offsets")
 
@@ -32,15 +32,17 @@ def subscribe(offsets: DataFrame, progress: str) -> DataFrame:
 
 
 def follow_from(
-    messages: DataFrame, offsets: DataFrame, store: DocumentStore, progress: str, interval: str | None = None
+    messages: DataFrame,
+    offsets: DataFrame,
+    store: DocumentStore,
+    progress: str,
+    stop_words: Collection[str] | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep ``store`` current from ``offsets`` on. Lower offsets, and partitions without one, are backlog.
 
     The offsets are fixed at the first start, so a restart also applies what arrived while the job was stopped.
     """
-    starts = subscribe(offsets, progress)
-
-    def handle(batch: DataFrame) -> None:
-        apply_updates(lookup(batch, starts, ["msg_partition"]).where("msg_offset >= first_offset"), store)
-
-    return for_each_batch(messages, handle, [store], progress, interval)
+    starts = broadcast_if_small(subscribe(offsets, progress))
+    subscribed = messages.join(starts, "msg_partition").where("msg_offset >= first_offset")
+    return follow_updates(subscribed, store, progress, stop_words, interval)

@@ -84,4 +84,12 @@ def test_huge_query_tables_are_neither_broadcast_nor_crossed(spark, read, plan_o
     text, records = TextScan(read("products")), vectors.product_vectors(spark, data_dir("sf0.001"))
     plan = plan_of(search.hybrid_rrf(text, records, read("search_queries")))
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps(plan))
-    assert all("_pieces" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
+    broadcast = set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) BroadcastExchange\nInput (.*)", plan))))
+    heavy_terms, tile_counts = {"field", "term", "_heavy_field", "_heavy_term"}, {"record_blocks", "query_blocks"}
+    assert broadcast <= {*heavy_terms, "_pieces", "area", *tile_counts}
+
+
+def test_a_huge_batch_does_not_shuffle_common_terms_that_it_never_asks_for(spark, read, plan_of, as_if_huge):
+    found = bm25.look_up_queries(TextScan(read("products")), query_table(spark, ["walnut"]))
+    before_the_shuffle = re.split(r"\(\d+\) Exchange", plan_of(found.matches()))[0]
+    assert "Join type: LeftAnti" in before_the_shuffle
