@@ -74,6 +74,11 @@ class VectorStore(Store):
             rows = rows.where((F.col("ns_folder") == folder_name(F.lit(namespace))) & (F.col("ns") == namespace))
         return rows.where(~F.col("is_removed")).select(*RECORD_COLUMNS)
 
+    def with_embedding(self, rows: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+        """Add the stored ``embedding`` of each row's unique ``item_id``, null if it has none."""
+        # Sparse vectors compress so well that Spark would take a large table for one that it may broadcast.
+        return rows.join(self.records(namespace).select("item_id", "embedding").hint("merge"), "item_id", "left")
+
     def open(self, namespace: str = DEFAULT_NAMESPACE) -> VectorIndex:
         """One namespace as it is now, for exact search."""
         return VectorIndex(self.records(namespace).drop("ns"), self.dimension)

@@ -1,58 +1,60 @@
-"""Keyword search that leaves the postings of very common terms unread, at a proven bound on the hits lost.
+"""Keyword search that skips the texts that match nothing but common terms (MaxScore; Turtle and Flood 1995).
 
-1. The other terms shortlist documents, field by field.
-2. The shortlisted documents get their full score, common terms included.
-3. A document that wasn't shortlisted scores at most the last score on the list plus the most that the common terms
-   can add, as in MaxScore (Turtle and Flood 1995). A hit that reaches this bound is certainly a true one.
-4. If too many hits stay in doubt, their queries are searched in full. So is any query that may be short of hits.
+1. The statistics suggest a *floor* for each query: a score that ``k`` documents should reach.
+2. A term's *ceiling* is the most that it can add to a score. In each field, a query's commonest terms are
+   *optional* for as long as their ceilings together stay under the floor. They can't carry a hit on their own.
+3. Only the texts that hold one of the other terms are scored, in full.
+4. A query whose hits turn out to miss its floor is searched again without skipping, so no hit is lost.
+
+This pays for a few queries on a stored index of millions of documents. On a smaller one the extra steps cost more
+than they save, and in a large batch nearly every text is of use to some query.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.bm25 import STANDARD, TermLookup, best_field_score
-from shelfrank.operators.keyword_search import best_hits, field_hits
-from shelfrank.operators.ranking import top_k
-from shelfrank.schema import TEXT_HITS
+from shelfrank.functions.text import is_one_of
+from shelfrank.operators.bm25 import STANDARD, TermLookup
+from shelfrank.operators.keyword_search import best_hits
+from shelfrank.schema import SCORE_DECIMALS, TEXT_HITS
 from shelfrank.workspace import materialize
 
-_SHORTLIST_PER_HIT = 3
-
+# A text of average length scores a term's idf. With this many holders per hit, enough are likely to be no longer.
+HOLDERS_PER_HIT = 5
 
-def _bounds(skipped: DataFrame, last_listed: DataFrame) -> DataFrame:
-    """For each query with ``skipped`` terms, the most that a document can score after being missed for their sake."""
-    ceilings = skipped.select("query_id", "field", (F.expr("repeats * idf") * (STANDARD.k1 + 1)).alias("ceiling"))
-    parts = ceilings.unionByName(last_listed.select("query_id", "field", "score"), allowMissingColumns=True)
-    by_field = parts.repartition("query_id").groupBy("query_id", "field")
-    fields = by_field.agg(F.expr("sum(ceiling) + coalesce(max(score), 0) AS bound")).dropna()
-    return fields.groupBy("query_id").agg(F.max("bound").alias("bound"))
+# Scores this close may round to the same value, and then the lower one can win by its id.
+_TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
 
-def pruned_hits(found: TermLookup, k: int = TEXT_HITS, common_share: float = 0.3, max_loss: float = 0.05) -> DataFrame:
-    """As many hits as :func:`~shelfrank.operators.keyword_search.best_hits` gives, each with its full score.
+def _with_optional_terms(weighted: DataFrame, k: int) -> DataFrame:
+    """Add the ``ceiling`` of each term together with the commoner ones of its field, and whether it ``is_optional``."""
+    weight, query = F.expr("repeats * idf"), Window.partitionBy("query_id")
+    floor = F.max(F.when(F.col("df") >= HOLDERS_PER_HIT * k, weight).otherwise(0.0)).over(query)
+    commonest_first = Window.partitionBy("query_id", "field").orderBy(F.desc("df"), "term")
+    ceiling = F.sum(weight * (STANDARD.k1 + 1)).over(commonest_first) + _TIE_MARGIN
+    bounded = weighted.withColumn("floor", floor).withColumn("ceiling", ceiling)
+    return bounded.selectExpr("query_id", "field", "term", "ceiling", "ceiling < floor AS is_optional")
 
-    Args:
-        common_share: A term is skipped in a field where more than this share of the documents hold it.
-        max_loss: At most this share of all hits may score below their query's true last hit.
-    """
-    is_common, depth = F.col("df") > common_share * F.col("n"), k * _SHORTLIST_PER_HIT
-    shortlist = materialize(field_hits(found.part(found.weighted.where(~is_common)), depth))
 
-    matches = found.matches_of(shortlist.select("query_id", "item_id").distinct()).repartition("query_id")
-    scores = matches.groupBy("query_id", "item_id").agg(best_field_score(found.index.fields).alias("score"))
-    hits = materialize(top_k(scores, ["query_id"], k).select("query_id", "item_id", "rank", "score"))
+def pruned_hits(found: TermLookup, k: int = TEXT_HITS) -> DataFrame:
+    """The same rows as :func:`~shelfrank.operators.keyword_search.best_hits`, from fewer texts."""
+    if found.wanted.table is not None:
+        return best_hits(found, k)
 
-    bounds = _bounds(found.weighted.where(is_common), shortlist.where(F.col("rank") == depth))
-    doubts = bounds.join(hits, "query_id", "left").groupBy("query_id")
-    doubts = doubts.agg((F.count("score") < k).alias("is_short"), F.expr("count_if(score < bound) AS n_doubtful"))
-    doubts = materialize(doubts)
-    n_short, n_doubtful = doubts.selectExpr("count_if(is_short)", "coalesce(sum(n_doubtful), 0)").first()
+    terms = materialize(_with_optional_terms(found.weighted, k))
+    # The terms are listed, so there are few of them.
+    by_field = terms.where("NOT is_optional").groupBy("field").agg(F.collect_set("term")).collect()
+    essential = " OR ".join(f"field = '{field}' AND {is_one_of('term', words)}" for field, words in by_field)
+    hits = materialize(best_hits(replace(found, wanted=replace(found.wanted, essential=essential or None)), k))
 
-    is_tolerable = n_doubtful <= max_loss * hits.count()
-    if is_tolerable and not n_short:
+    skipped = terms.where("is_optional").groupBy("query_id").agg(F.max("ceiling").alias("ceiling"))
+    last_hits = hits.where(F.col("rank") == k)
+    missed = skipped.join(last_hits, "query_id", "left").where("score IS NULL OR score < ceiling").select("query_id")
+    if missed.isEmpty():
         return hits
-    redone = doubts.where("is_short" if is_tolerable else "is_short OR n_doubtful > 0")
-    exact = best_hits(found.part(found.weighted.join(redone, "query_id", "left_semi")), k)
-    return hits.join(redone, "query_id", "left_anti").union(exact)
+    again = best_hits(found.part(found.weighted.join(missed, "query_id", "left_semi")), k)
+    return hits.join(missed, "query_id", "left_anti").union(again)

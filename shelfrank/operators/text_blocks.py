@@ -51,19 +51,12 @@ class _Queries:
 _Blocks = Iterator[tuple[_Queries, pa.RecordBatch]]
 
 
-def _share_of_text(weighted: pa.Table) -> float:
-    """The postings of the asked terms, over all term occurrences of the fields that hold them."""
-    terms = weighted.to_pandas().drop_duplicates(["section", "term"])
-    fields = terms.drop_duplicates("section")
-    return terms["df"].sum() / max((fields["n"] * fields["avgdl"]).sum(), 1)
-
-
 def _map_blocks(
     found: TermLookup, weight: str, summarize: Callable[[_Blocks], Iterator[pa.RecordBatch]], columns: StructType
 ) -> DataFrame:
     """Call ``summarize`` in each task, on its blocks of texts and the queries for each. ``found`` must be small."""
     section = F.concat_ws("\n", "field", *found.index.scope).alias("section")
-    weighted = found.weighted.select(section, "query_id", "term", F.expr(weight).alias("weight"), "df", "n", "avgdl")
+    weighted = found.weighted.select(section, "query_id", "term", F.expr(weight).alias("weight"), "avgdl")
     shared = weighted.sparkSession.sparkContext.broadcast(weighted.toArrow())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> _Blocks:
@@ -75,8 +68,7 @@ def _map_blocks(
                     for start in range(0, len(rows), _TEXTS_PER_BLOCK):
                         yield sections[name], batch.take(rows[start : start + _TEXTS_PER_BLOCK])
 
-    texts = found.index.term_lists(found.wanted, _share_of_text(shared.value))
-    texts = texts.select(section, "item_id", "field", "dl", "terms")
+    texts = found.index.term_lists(found.wanted).select(section, "item_id", "field", "dl", "terms")
     schema = StructType([weighted.schema["query_id"], *columns]).toNullable()
     return texts.mapInArrow(lambda batches: summarize(blocks(batches)), schema)
 

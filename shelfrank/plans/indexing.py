@@ -40,8 +40,8 @@ class Indexes:
         """Each stored document with the ``n_terms`` of its postings and its ``embedding``, null if it has none."""
         index = self.text.open()
         lengths = index.postings().groupBy("item_id").agg(F.sum("tf").alias("n_terms"))
-        vectors = self.vectors.records(namespace).select("item_id", "embedding")
-        return index.documents.join(lengths, "item_id", "left").fillna({"n_terms": 0}).join(vectors, "item_id", "left")
+        documents = index.documents.join(lengths, "item_id", "left").fillna({"n_terms": 0})
+        return self.vectors.with_embedding(documents, namespace)
 
 
 @dataclass(frozen=True)

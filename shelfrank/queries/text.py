@@ -79,7 +79,7 @@ def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best products of each query, shortlisted without the postings of its commonest terms."""
+    """The ten best products of each query, found without scoring the texts that only match very common terms."""
     return pruned_hits(_standing_queries(spark, data_dir)).select("query_id", "rank", "item_id", "score")
 
 

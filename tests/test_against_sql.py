@@ -39,6 +39,7 @@ STATEMENTS = {
     text.field_stats: text_sql.FIELD_STATS,
     text.merge_text_index: text_sql.MERGED_INDEX_STATS,
     text.text_search: text_sql.TEXT_HITS_WITH_TEXTS,
+    text.text_search_approx: text_sql.TEXT_HITS,
     text.field_search: text_sql.FIELD_HITS,
     text.bm25_field_scores: text_sql.LABELLED_FIELD_SCORES,
     text.text_match_counts: text_sql.MATCH_COUNTS,
@@ -84,11 +85,3 @@ STATEMENTS = {
 def test_job_equals_its_sql(spark, job):
     folder = data_dir("sf0.001")
     assert_same_rows(job(spark, folder), run_sql(STATEMENTS[job], folder))
-
-
-def test_pruned_search_keeps_nearly_all_exact_hits(spark):
-    folder = data_dir("sf0.01")
-    exact = run_sql(text_sql.TEXT_HITS, folder).to_pandas().groupby("query_id").score
-    hits = text.text_search_approx(spark, folder).toPandas()
-    assert hits.groupby("query_id").size().to_dict() == exact.size().to_dict()
-    assert (hits.score >= hits.query_id.map(exact.min()) - 1e-6).mean() >= 0.95

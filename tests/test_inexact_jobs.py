@@ -80,10 +80,6 @@ def test_estimate_index_size(run):
     assert sizes["product_description"] == (2, 2)
 
 
-def test_text_search_approx(run):
-    assert recall(hit_tuples(run(text.text_search_approx)), SCORES, 10) >= 0.95
-
-
 def test_query_strings_of_plain_words_are_keyword_queries(run):
     assert_hits(run(text.query_string_search), SCORES)
 

@@ -11,7 +11,7 @@ from shelfrank.operators.pruning import pruned_hits
 from shelfrank.operators.text_index import TextScan
 from shelfrank.plans import request_log, search
 from shelfrank.schema import SEARCH_FIELDS, SEARCH_REQUEST
-from tests.brute_force import Catalog, assert_hits, recall, terms
+from tests.brute_force import Catalog, assert_hits, terms
 from tests.comparison import assert_same_rows
 from tests.samples import FURNITURE, PRODUCT, START, query_table, random_products, table, tuples
 
@@ -139,10 +139,20 @@ def test_match_counts(products, queries, any_size):
     ]
 
 
-@pytest.mark.parametrize(("common_share", "max_loss"), [(0.3, 0.1), (0.1, 0.0), (0.0, 1.0)])
-def test_pruning_loses_no_more_than_it_may(stored, queries, common_share, max_loss):
-    hits = pruned_hits(bm25.look_up_queries(stored, queries), 3, common_share, max_loss)
-    assert recall(tuples(hits, "query_id", "rank", "item_id", "score"), SCORES, 3) >= 1 - max_loss
+@pytest.mark.parametrize("gathered_share", [0.0, 1.0], ids=["from the texts", "from the postings"])
+def test_pruning_loses_no_hit(stored, queries, monkeypatch, gathered_share):
+    monkeypatch.setattr(text_index, "MAX_GATHERED_SHARE", gathered_share)
+    assert_hits(pruned_hits(bm25.look_up_queries(stored, queries), k=2), SCORES, k=2)
+
+
+def test_pruning_recovers_from_a_misleading_floor(spark):
+    # The rarer word only occurs in texts so long that the commoner one wins after all.
+    names = ["needle" + " hay" * 3000] * 5 + ["oak oak oak"] * 60 + ["pine"] * 35
+    products = [(f"P{number}", None, name, None, None, None) for number, name in enumerate(names)]
+    found = bm25.look_up_queries(TextScan(table(spark, products, PRODUCT)), query_table(spark, ["needle oak"]))
+    hits = pruned_hits(found, k=1)
+    assert tuples(hits, "item_id") == [("P10",)]
+    assert_hits(hits, {0: Catalog(products).scores("needle oak")}, k=1)
 
 
 def test_the_size_estimate_is_close(products):
