@@ -45,9 +45,12 @@ def add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
 
 def sparse_product(left: Sparse, right: Sparse, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of ``left @ right`` that any entry reaches, as pieces of row numbers and dense rows."""
+    # Each entry on the left meets one stretch of the entries on the right.
     starts = np.searchsorted(right.row, left.column)
     sizes = np.searchsorted(right.row, left.column, side="right") - starts
     live = np.flatnonzero(sizes)
+
+    # A row costs its products and its width. Whole rows go into a piece until it is full.
     _, owner = np.unique(left.row[live], return_inverse=True)
     piece_of_row = np.cumsum(np.bincount(owner, sizes[live]) + width) // MAX_SCORES
     for piece in rows_by_value(piece_of_row[owner]).values():

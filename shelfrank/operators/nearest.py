@@ -50,6 +50,7 @@ class _Visitors:
         nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         query_no, record_no, score = map(np.concatenate, zip(nothing, *self._pieces(records, id_order, k), strict=True))
 
+        # Sort by query, best first, and keep the first ``k`` of each query's stretch.
         order = np.lexsort((id_order[record_no], -rounded(score), query_no))
         kept = order[np.arange(len(order)) - np.searchsorted(query_no[order], query_no[order]) < k]
         hits = records.drop_columns("embedding").take(record_no[kept])

@@ -41,8 +41,9 @@ def apply_updates(
     with (
         cached(updates.parse_messages(messages.select(*updates.MESSAGE_KEY, "payload"))) as parsed,
         cached(updates.latest_patches(parsed)) as patches,
-        cached(store.read(patches).repartition("item_id")) as named,
-        cached(updates.patched_products(named, patches)) as changed,
+        cached(store.read(patches)) as named,
+        # A merge join spreads the changed products evenly, wherever in the store they lay.
+        cached(updates.patched_products(named, patches.hint("merge"))) as changed,
     ):
         is_preprocessed = not set(PREPROCESSED_FIELDS.values()).isdisjoint(changed.columns)
         if is_preprocessed and stop_words is None:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
@@ -41,8 +43,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for one block of work. Lost partitions are recomputed, and nothing is left behind."""
-    rows.persist()
+    """Cache ``rows`` for one block of work. Lost partitions are recomputed, and nothing is left behind.
+
+    The partitions are sized to the data. By default Spark would keep the session's full shuffle width, and a small
+    batch would be written as thousands of files.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_ADAPTIVE_CACHE_SETTING)
+    settings.set(_ADAPTIVE_CACHE_SETTING, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_ADAPTIVE_CACHE_SETTING, before)
     try:
         yield rows
     finally:

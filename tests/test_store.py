@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfrank.indexes.documents import DOCUMENTS, DocumentStore
 from shelfrank.sources import filesystem
 from shelfrank.sources.store import Store, Table
-from shelfrank.workspace import CHECKPOINT_SETTING, materialize, shared_root, work_folder
+from shelfrank.workspace import CHECKPOINT_SETTING, cached, materialize, shared_root, work_folder
 from tests.samples import table, tuples
 
 LOG = Table("log")
@@ -90,6 +90,12 @@ def test_materialized_rows_are_computed_once(spark):
     assert tuples(rows) == tuples(rows)
 
 
+def test_a_small_cached_result_is_not_spread_over_the_shuffle_width(spark):
+    with cached(spark.range(100).groupBy("id").count()) as counts:
+        assert counts.select(F.spark_partition_id()).distinct().count() == 1
+    assert not counts.is_cached
+
+
 def test_work_folders_lie_in_the_shared_folder(spark, monkeypatch):
     shared_root(spark)
     monkeypatch.setattr(spark.conf, "get", {CHECKPOINT_SETTING: "hdfs:///shared/"}.get)
