@@ -91,7 +91,7 @@ def test_materialized_rows_are_computed_once(spark):
 
 
 def test_a_small_cached_result_is_not_spread_over_the_shuffle_width(spark):
-    with cached(spark.range(100).groupBy("id").count()) as counts:
+    with cached(spark.range(100).groupBy(F.hex("id")).count()) as counts:
         assert counts.select(F.spark_partition_id()).distinct().count() == 1
     assert not counts.is_cached
 
