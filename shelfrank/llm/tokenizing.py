@@ -61,6 +61,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int, plain_special_tokens: bool = False) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
