@@ -6,6 +6,7 @@ until every component is a star around its smallest node. A node's neighbours ar
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,18 @@ from shelfrank.llm.grouping import with_group_minimum
 from shelfrank.workspace import materialize
 
 
+def spanning_links(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Thin out the links that a task has found to one per node, as a matrix of two rows. They connect the same."""
+    nodes, ends = np.unique(np.stack([one, other]), return_inverse=True)
+    root = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+    return np.stack([nodes, nodes[root]])[:, root != np.arange(len(nodes))]
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, parent, parent, node) AS (centre, neighbour)")
 

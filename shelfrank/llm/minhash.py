@@ -9,15 +9,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import bounds_of, hash_windows, mix, owners, portions, ranges, run_bounds
+from shelfrank.llm.arrays import bounds_of, gather, hash_windows, mix, owners, portions, ranges, run_bounds
 from shelfrank.llm.texts import Texts
 
 _SKETCH_BITS = 4
 _SKETCH_DEVIATIONS = 5.5
 _HASHED_AT_ONCE = 1 << 15
+_MULTIPLIED_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -47,18 +46,26 @@ class ShingleSets:
         """The number of shingles in each set."""
         return np.diff(self.bounds)
 
-    def each(self) -> list[np.ndarray]:
-        """The sets one by one."""
-        return [self.shingles[first:stop] for first, stop in pairwise(self.bounds.tolist())]
-
     def digests(self) -> list[bytes]:
         """A 128-bit digest of each set, by which equal sets are found."""
-        return [blake2b(shingles, digest_size=16).digest() for shingles in self.each()]
-
-    def shared_with(self, others: ShingleSets) -> np.ndarray:
-        """The size of each set's intersection with the set at the same place in ``others``."""
-        pairs = zip(self.each(), others.each(), strict=True)
-        return np.array([len(np.intersect1d(one, other, assume_unique=True)) for one, other in pairs], np.int64)
+        pieces = (self.shingles[first:stop] for first, stop in pairwise(self.bounds.tolist()))
+        return [blake2b(shingles, digest_size=16).digest() for shingles in pieces]
+
+    def intersections(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """How many shingles each of the sets ``rows`` shares with each other one of the sets ``columns``."""
+        involved = np.union1d(rows, columns)
+        sizes = self.bounds[involved + 1] - self.bounds[involved]
+        shingles = gather(self.shingles, self.bounds[involved], sizes)
+        order = np.argsort(shingles)
+        n_holders = np.diff(run_bounds(shingles[order]))
+        holders, n_holders = owners(sizes)[order][np.repeat(n_holders > 1, n_holders)], n_holders[n_holders > 1]
+
+        shared, bounds = np.zeros((len(rows), len(columns))), bounds_of(n_holders)
+        for part in portions(np.arange(len(bounds)), _MULTIPLIED_AT_ONCE):
+            holds = np.zeros((len(involved), part.stop - part.start), np.float32)
+            holds[holders[bounds[part.start] : bounds[part.stop]], owners(n_holders[part])] = 1
+            shared += holds[np.searchsorted(involved, rows)] @ holds[np.searchsorted(involved, columns)].T
+        return shared
 
 
 @dataclass(frozen=True)
@@ -108,11 +115,12 @@ class Banding:
         low = np.pad(signatures.astype(np.uint8), ((0, 0), (0, -self.n_hashes % 64)))
         return np.hstack([np.packbits(low >> bit & 1, axis=1) for bit in range(_SKETCH_BITS)]).view(np.int64)
 
-    def may_be_similar(self, one: str, other: str, similarity: float) -> Column:
-        """Whether two sketch columns agree enough. Sets of this similarity fail about once in ten million."""
-        n_longs = -(-self.n_hashes // 64)
-        planes = (range(first, _SKETCH_BITS * n_longs, n_longs) for first in range(n_longs))
-        differing = (" | ".join(f"({one}[{place}] ^ {other}[{place}])" for place in places) for places in planes)
+    def may_be_similar(self, rows: np.ndarray, columns: np.ndarray, similarity: float) -> np.ndarray:
+        """Which of two lists of sketches agree enough. Sets of this similarity fail about once in ten million."""
+        n_longs, n_differing = rows.shape[1] // _SKETCH_BITS, np.zeros((len(rows), len(columns)), np.int32)
+        for place in range(n_longs):
+            planes = rows.T[place::n_longs, :, None] ^ columns.T[place::n_longs, None, :]
+            n_differing += np.bitwise_count(np.bitwise_or.reduce(planes).view(np.uint64))
         chance = (1 - similarity) * (1 - 2**-_SKETCH_BITS)
         allowed = self.n_hashes * chance + _SKETCH_DEVIATIONS * math.sqrt(self.n_hashes * chance * (1 - chance))
-        return F.expr(" + ".join(f"bit_count({bits})" for bits in differing)) <= math.ceil(allowed)
+        return n_differing <= math.ceil(allowed)

@@ -1,34 +1,46 @@
 """Grouping near-duplicate documents: MinHash bands propose links, and the full shingle sets confirm them.
 
-Only the groups are wanted, so a bucket is never expanded into all its pairs:
+Only the groups are wanted, so a bucket is never expanded into rows of pairs:
 
 1. Documents with equal sets are one node, so exact copies cost nothing however many there are.
-2. Every node is compared with the first node of each of its buckets. This joins nearly all of a group of near copies.
-3. In a bucket that still holds several groups, the nodes outside the largest one are compared with a growing part of
-   the bucket, until they have joined it or met everyone. So two nodes of a bucket always end up either in one group
-   or compared, and no link is lost to the size of a bucket.
+2. The buckets that have the same first node are pooled, since they mostly hold the same nodes.
+3. A pool is cut into tiles of bounded size. A task verifies a tile's signatures, intersects the full sets of those that
+   pass in one matrix product, and reports one link per group that joins another.
+4. At first every node of a large pool meets one block of it, which joins nearly all of a mass of near copies. Only the
+   nodes that are still outside the pool's largest group go on to meet more blocks, until they join it or have met all.
+
+So two nodes of a bucket always end up either in one group or compared, and no link is lost to the size of a bucket.
+Ruling out a near miss does take a comparison with its whole pool, which is spread over as many tasks as it needs.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.components import connected_components
+from shelfrank.functions.vectors import to_lists, to_matrix
+from shelfrank.llm.arrays import run_bounds
+from shelfrank.llm.components import connected_components, spanning_links
 from shelfrank.llm.corpus import document_texts, map_texts
+from shelfrank.llm.grouping import task_count
 from shelfrank.llm.minhash import Banding, ShingleSets
-from shelfrank.operators.partitioning import Groups, broadcast_if_small, lookup
+from shelfrank.operators.partitioning import broadcast_if_small, lookup
 from shelfrank.workspace import materialize
 
 MAX_MISS_PROBABILITY = 1e-3
 
-_REACH_GROWTH = 64
-
+# A node weighs its shingles and a fixed amount, so that a block is bounded both in bytes and in nodes.
+BLOCK_WEIGHT = 1 << 19
+_NODE_WEIGHT = 1 << 10
 
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+# How many times more blocks the remaining outsiders meet in each further pass.
+_GROWTH = 16
 
 
 def _sign(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
@@ -41,8 +53,8 @@ def _sign(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
             "doc_id": batch["doc_id"],
             "n_shingles": sets.sizes,
             "digest": sets.digests(),
-            "sketch": _lists(banding.sketches(signatures)),
-            "buckets": _lists(banding.buckets(signatures)),
+            "sketch": to_lists(banding.sketches(signatures)),
+            "buckets": to_lists(banding.buckets(signatures)),
         }
 
     schema = "doc_id long, n_shingles long, digest binary, sketch array<long>, buckets array<long>"
@@ -52,70 +64,82 @@ def _sign(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
     return lookup(signed, copied, ["digest"], "left").withColumn("node", F.coalesce("node", "doc_id"))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets with more than one, each with its bucket's ``size`` and ``first`` node."""
+def _pools(nodes: DataFrame) -> DataFrame:
+    """Every ``node`` that shares a bucket with another, once for each ``pool`` that those buckets belong to."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-    return materialize(lookup(members, materialize(sizes.where("size > 1")), ["bucket"]))
-
-
-def _as_other(nodes: DataFrame, *columns: str) -> DataFrame:
-    return nodes.withColumnsRenamed({name: f"other_{name}" for name in columns})
-
-
-class _Linker:
-    """The nodes that share a bucket, and the ``groups`` that the links confirmed so far put them in."""
-
-    def __init__(self, profiles: DataFrame, shingle_words: int, min_percent: int, banding: Banding) -> None:
-        self._profiles = materialize(profiles.select("node", "n_shingles", "sketch", "text"))
-        self._shingle_words, self._min_percent = shingle_words, min_percent
-        sizes = "n_shingles, other_n_shingles"
-        self._plausible = F.expr(f"100 * least({sizes}) >= {min_percent} * greatest({sizes})")
-        self._plausible &= banding.may_be_similar("sketch", "other_sketch", min_percent / 100)
-        self.groups = self._profiles.selectExpr("node", "n_shingles", "sketch", "node AS group")
-
-    def link(self, pairs: DataFrame) -> None:
-        """Merge the groups of those ``pairs`` that pass the signatures and then the full sets."""
-        pairs = pairs.select("node", "group", "other_node", "other_group").distinct()
-        others = _as_other(self._profiles, *self._profiles.columns)
-        verified = pairs.join(self._profiles, "node").join(others, "other_node").where(self._plausible)
-        merged = connected_components(self._confirm(verified)).withColumnRenamed("node", "group")
-        moved = lookup(self.groups, merged, ["group"], "left")
-        self.groups = materialize(moved.withColumn("group", F.coalesce("parent", "group")).drop("parent"))
-
-    def _confirm(self, pairs: DataFrame) -> DataFrame:
-        shingle_words, min_percent = self._shingle_words, self._min_percent
-
-        def confirm(batch: pa.RecordBatch) -> dict:
-            sets, others = (ShingleSets.of(batch[side], shingle_words) for side in ("text", "other_text"))
-            shared = sets.shared_with(others)
-            is_link = 100 * shared >= min_percent * (sets.sizes + others.sizes - shared)
-            return {side: batch[side].filter(is_link) for side in ("group", "other_group")}
-
-        sides = pairs.select("group", "other_group", "text", "other_text")
-        return map_texts(sides, confirm, "group long, other_group long")
-
-    def divided_buckets(self, members: DataFrame) -> DataFrame:
-        """The members of the buckets that hold several groups, each with its bucket's ``largest`` group."""
-        members = members.select("bucket", "size", "node").join(self.groups, "node")
-        parts = members.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket")
-        divided = parts.agg(F.expr("max(struct(n, group)).group AS largest"), F.count("*").alias("n")).where("n > 1")
-        return materialize(lookup(members, materialize(divided.drop("n")), ["bucket"]))
-
-    def meetings(self, members: DataFrame, reach: int) -> DataFrame:
-        """Pair each member outside its bucket's largest group with about ``reach`` others, all if there are no more.
-
-        The signatures are verified inside the join, so implausible pairs never become rows.
-        """
-        draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / (1 << 53)
-        columns = ("node", "group", "n_shingles", "sketch")
-        partners = _as_other(members.where(draw * F.col("size") <= reach).select("bucket", *columns), *columns)
-        outsiders = members.where("group != largest")
-        work = outsiders.groupBy("bucket").agg(F.sum(F.least("size", F.lit(reach))).alias("work"))
-        pairs = Groups.counted(work, ["bucket"], "work").join(outsiders, partners)
-        # Two outsiders that are both partners would meet twice.
-        met_already = F.expr("other_group != largest AND node < other_node") & (draw * F.col("size") <= reach)
-        return pairs.where(F.expr("group != other_group") & ~met_already & self._plausible)
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("pool"), F.count("*").alias("n"))
+    shared = materialize(buckets.where("n > 1").drop("n"))
+    return materialize(lookup(members, shared, ["bucket"]).select("pool", "node").distinct())
+
+
+def _place_in_tiles(members: DataFrame, reach: int) -> DataFrame:
+    """The ``tiles`` of each member of a pool that holds several groups.
+
+    The members outside the largest group are dealt into rows, and all members into ``n_columns``. A tile is one row
+    against one of the first ``reach`` columns.
+    """
+    parts = members.groupBy("pool", "group").agg(F.sum("weight").alias("weight"))
+    pools = parts.groupBy("pool").agg(
+        F.expr("max(struct(weight, group)).group AS largest"),
+        F.expr(f"ceil((sum(weight) - max(weight)) / {BLOCK_WEIGHT}) AS n_rows"),
+        F.expr(f"ceil(sum(weight) / {BLOCK_WEIGHT}) AS n_columns"),
+    )
+    placed = lookup(members, materialize(pools.where("n_rows > 0")), ["pool"]).selectExpr(
+        "*",
+        "if(group = largest, -1, pmod(xxhash64(node, 'row'), n_rows)) AS own_row",
+        "pmod(xxhash64(node, 'column'), n_columns) AS own_column",
+    )
+    along_row = f"transform(sequence(0L, least(n_columns, {reach}) - 1), n -> (own_row AS row, n AS column))"
+    along_column = "transform(sequence(0L, n_rows - 1), n -> (n AS row, own_column AS column))"
+    tiles = f"array_union(if(own_row >= 0, {along_row}, array()), if(own_column < {reach}, {along_column}, array()))"
+    return materialize(placed).withColumn("tiles", F.expr(tiles))
+
+
+@dataclass(frozen=True)
+class _Comparison:
+    """Finds the links within some tiles, inside a task."""
+
+    shingle_words: int
+    min_percent: int
+    banding: Banding
+
+    def links(self, tiles: pa.Table) -> pa.Table:
+        tiles = tiles.sort_by([(name, "ascending") for name in ("pool", "row", "column")])
+        sets, sketches = ShingleSets.of(tiles["text"], self.shingle_words), to_matrix(tiles["sketch"], np.int64)
+        pool, row, column, group = (tiles[name].to_numpy() for name in ("pool", "row", "column", "group"))
+        sides = row == tiles["own_row"].to_numpy(), column == tiles["own_column"].to_numpy()
+        found = []
+        for first, stop in pairwise(run_bounds(pool, row, column).tolist()):
+            rows, columns = (first + np.flatnonzero(side[first:stop]) for side in sides)
+            is_candidate = self.banding.may_be_similar(sketches[rows], sketches[columns], self.min_percent / 100)
+            is_candidate &= group[rows, None] != group[columns]
+            one, other = self._confirmed(sets, rows[is_candidate.any(axis=1)], columns[is_candidate.any(axis=0)])
+            found.append(spanning_links(group[one], group[other]))
+        return pa.table(list(np.hstack(found)), ["one", "other"])
+
+    def _confirmed(self, sets: ShingleSets, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shared, sizes = sets.intersections(rows, columns), sets.sizes
+        one, other = np.nonzero(100 * shared >= self.min_percent * (sizes[rows, None] + sizes[columns] - shared))
+        return rows[one], columns[other]
+
+
+def _link(members: DataFrame, profiles: DataFrame, groups: DataFrame, comparison: _Comparison) -> DataFrame:
+    """Merge the ``groups`` of the nodes until every pool has been searched through."""
+    reach = 1
+    while not members.isEmpty():
+        placed = _place_in_tiles(members.join(groups, "node"), reach)
+        total_weight = placed.selectExpr("sum(weight * size(tiles))").first()[0] or 0
+        # Most tiles are tiny, so a task takes a block's worth of them at a time.
+        n_batches = max(math.ceil(total_weight / BLOCK_WEIGHT), task_count(members.sparkSession))
+        tiles = placed.join(profiles, "node").select(
+            "pool", "group", "own_row", "own_column", "sketch", "text", F.inline("tiles")
+        )
+        batches = tiles.withColumn("batch", F.expr(f"pmod(xxhash64(pool, row, column), {n_batches})")).groupBy("batch")
+        merged = connected_components(batches.applyInArrow(lambda some: comparison.links(some), "one long, other long"))
+        moved = lookup(groups, merged.withColumnRenamed("node", "group"), ["group"], "left")
+        groups = materialize(moved.withColumn("group", F.coalesce("parent", "group")).drop("parent"))
+        members, reach = placed.where(F.col("n_columns") > reach).select("pool", "node"), reach * _GROWTH
+    return groups
 
 
 def group_near_duplicates(
@@ -139,19 +163,13 @@ def group_near_duplicates(
     texts = document_texts(docs)
     signed = _sign(texts, shingle_words, banding)
     nodes = signed.where("node = doc_id AND n_shingles > 0")
-    members = _shared_buckets(nodes)
-    involved = nodes.select("node", "n_shingles", "sketch").join(members.select("node").distinct(), "node")
-    profiles = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(materialize(involved)), "node")
-
-    linker = _Linker(profiles, shingle_words, min_percent, banding)
-    with_first = members.where("node != first")
-    linker.link(with_first.selectExpr("node", "node AS group", "first AS other_node", "first AS other_group"))
-    reach = 1
-    while (members := linker.divided_buckets(members.where(F.col("size") > max(reach, 2)))).count():
-        reach *= _REACH_GROWTH
-        linker.link(linker.meetings(members, reach))
+    members = _pools(nodes)
+    involved = materialize(nodes.select("node", "n_shingles", "sketch").join(members.select("node").distinct(), "node"))
+    profiles = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(involved), "node")
+    alone = involved.selectExpr("node", "node AS group", f"n_shingles + {_NODE_WEIGHT} AS weight")
+    groups = _link(members, materialize(profiles), alone, _Comparison(shingle_words, min_percent, banding))
 
-    moved = linker.groups.where("group != node").select("node", "group")
+    moved = groups.where("group != node").select("node", "group")
     grouped = lookup(signed.select("doc_id", "n_shingles", "node"), moved, ["node"], "left")
     grouped = grouped.select("doc_id", "n_shingles", F.coalesce("group", "node").alias("component_id"))
     return grouped.withColumn("kept", F.expr("doc_id = component_id"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.llm import near_duplicates, queries
-from shelfrank.llm.components import connected_components
+from shelfrank.llm.components import connected_components, spanning_links
 from shelfrank.llm.minhash import Banding, ShingleSets
 from shelfrank.llm.near_duplicates import group_near_duplicates
 from tests.comparison import data_dir
@@ -29,7 +29,8 @@ def test_components_of_a_path_a_hub_and_random_links(spark):
     links += [(rng.randrange(-50, 50), rng.randrange(-50, 50)) for _ in range(60)]
     expected = brute_force.components({node for link in links for node in link}, links)
     found = connected_components(spark.createDataFrame([*links, *links[:5], (None, 3)], "a long, b long")).collect()
-    assert sorted(map(tuple, found)) == sorted((node, root) for node, root in expected.items() if node != root)
+    stars = sorted((node, root) for node, root in expected.items() if node != root)
+    assert sorted(map(tuple, found)) == list(map(tuple, spanning_links(*np.array(links).T).T)) == stars
 
 
 def test_signatures_agree_as_often_as_the_sets_overlap():
@@ -57,7 +58,8 @@ def test_groups_equal_brute_force(spark, shingle_words):
 
 
 def test_links_are_found_in_crowded_buckets_of_strangers(spark, as_if_huge, monkeypatch):
-    """With a single hash, one bucket holds most documents, and the twins in it aren't linked with its first."""
+    """With a single hash, one bucket holds all documents, and most twins in it only meet in a later pass."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 8_000)
     monkeypatch.setattr(near_duplicates, "MAX_MISS_PROBABILITY", 1)
     rng, banding = random.Random(1), Banding(n_bands=1, band_rows=1)
     pool = [f"w{number}" for number in range(20_000)]
@@ -68,6 +70,16 @@ def test_links_are_found_in_crowded_buckets_of_strangers(spark, as_if_huge, monk
     assert found == brute_force.near_duplicates(corpus, 1)
 
 
+def test_a_mass_of_near_copies_and_near_misses_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 50_000)
+    rng = random.Random(2)
+    original = prose(rng, 100)
+    corpus = {doc_id: _edited(rng, original, rng.randrange(1, 9)) for doc_id in range(600)}
+    expected = brute_force.near_duplicates(corpus, 2)
+    assert 100 < sum(kept for *_, kept in expected.values()) < 400
+    assert by_id(group_near_duplicates(as_table(spark, corpus), 2)) == expected
+
+
 def test_a_banding_that_would_miss_links_is_refused(spark):
     with pytest.raises(ValueError, match="would miss links"):
         group_near_duplicates(as_table(spark, {}), min_percent=50)
