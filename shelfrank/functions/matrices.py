@@ -73,6 +73,7 @@ def best_columns(scores: np.ndarray, id_order: np.ndarray, k: int) -> np.ndarray
     """The ``k`` best columns of each row, by rounded score and then by the lower ``id_order``, as hits are ranked."""
     width, merit = scores.shape[1], rounded(scores)
     merit *= width
-    merit -= id_order
+    # Only ranks among these very columns are sure to differ by less than one step of the score.
+    merit -= id_order.argsort().argsort()
     first = max(width - k, 0)
     return np.argpartition(merit, first, axis=1)[:, first:]
