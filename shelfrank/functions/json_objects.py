@@ -2,38 +2,62 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER_LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+# A key that no text can know, and so none can forge.
+_SEAL = f"k{uuid.uuid4().hex[:16]}"
+
 
 def _parse(text: Column | str, schema: StructType | MapType) -> Column:
     """An array of one element: the parsed object, or null.
 
-    ``from_json`` ignores whatever follows the first value and returns partial results. Parsing the text
-    inside an envelope exposes both: the envelope only closes cleanly around one whole, well-typed object.
+    ``from_json`` ignores whatever follows the first value and returns partial results. So the text is parsed as the
+    first of two elements in a list, and the second one, which is sealed, only arrives after one whole, well-typed
+    object. A text that closes the list itself leaves the seal outside.
     """
-    envelope = StructType().add("rows", ArrayType(schema)).add("closed", "boolean").add("corrupt", "string")
-    parsed = F.from_json(F.concat(F.lit('{"rows":['), text, F.lit('],"closed":true}')), envelope, _STRICT)
+    is_struct = isinstance(schema, StructType)
+    element = StructType([*schema]).add(_SEAL, "string") if is_struct else schema
+    envelope = StructType().add(_SEAL, ArrayType(element)).add("corrupt", "string")
+    parsed = F.from_json(F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}')), envelope, _STRICT)
 
     def only_row(found: Column) -> Column:
-        return F.when(found["corrupt"].isNull() & found["closed"] & (F.size(found["rows"]) == 1), found["rows"][0])
+        rows = found[_SEAL]
+        is_whole = found["corrupt"].isNull() & F.get(rows, 1)[_SEAL].isNotNull()
+        return F.when(is_whole, rows[0].dropFields(_SEAL) if is_struct else rows[0])
 
     return F.transform(F.array(parsed), only_row)
 
 
+def _string_keys(kind: DataType) -> Iterator[str]:
+    if isinstance(kind, ArrayType):
+        yield from _string_keys(kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from [field.name] if isinstance(field.dataType, StringType) else _string_keys(field.dataType)
+
+
 def parse_object(text: Column | str, schema: StructType) -> Column:
     """``text`` as a struct, or null unless it is one whole JSON object that fits ``schema``.
 
-    Unknown keys are ignored, and other values in place of a string become their compact JSON text. The result
-    is a one-row generator, which keeps Catalyst from repeating the parse in every filter that looks at it.
+    Unknown keys are ignored. A number in place of a string is kept as it was written, and a list or object becomes
+    its compact JSON text. The result is a one-row generator, which keeps Catalyst from repeating the parse in every
+    filter that looks at it.
     """
-    return F.explode(_parse(text, schema))
+    keys = "|".join(map(re.escape, sorted(set(_string_keys(schema)))))
+    numbers_quoted = F.regexp_replace(text, rf'("(?:{keys})"\s*+:\s*+)({_NUMBER_LITERAL})', '$1"$2"')
+    return F.explode(_parse(numbers_quoted, schema))
 
 
 def object_entries(text: Column | str) -> Column:
