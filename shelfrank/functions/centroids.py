@@ -4,20 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 
-from shelfrank.functions.matrices import add_rows, row_slices, rows_by_value
+from shelfrank.functions.matrices import add_rows, row_slices
 from shelfrank.functions.vectors import unit_rows
 
 # Numbers are rounded to whole multiples of 1/GRID. Their products are then exact in single precision, so a
 # vector's centroid doesn't depend on the batch, task or machine in which it is looked up.
 GRID = 2048
 
-# A vector is compared with about this many centroids at most.
-MAX_COMPARED = 4096
-
 _REGION_STEPS = 5
 
 
@@ -34,7 +30,7 @@ def closeness(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each vector's nearest centre."""
+    """The number of each vector's nearest centre, out of all of them."""
     return np.concatenate([scores.argmax(axis=1) for scores in closeness(vectors, centres)]).astype(np.int32)
 
 
@@ -51,41 +47,3 @@ def regions_of(centres: np.ndarray) -> np.ndarray:
         _, regions = np.unique(nearest_centre(centres, middles), return_inverse=True)
         middles = _mean_directions(centres, regions)
     return regions
-
-
-class Locator(NamedTuple):
-    """Finds the nearest of any number of unit-length ``centres`` at a bounded cost per vector.
-
-    Attributes:
-        members: The numbers of the centres in each region.
-        middles: The direction of each region.
-        n_searched: In how many of its nearest regions a vector's centre is sought.
-    """
-
-    centres: np.ndarray
-    members: dict[int, np.ndarray]
-    middles: np.ndarray
-    n_searched: int
-
-    @classmethod
-    def over(cls, centres: np.ndarray, max_compared: int = MAX_COMPARED) -> Locator:
-        """Up to ``max_compared`` centres form a single region, so that the nearest one is always found."""
-        regions = regions_of(centres) if len(centres) > max_compared else np.zeros(len(centres), np.int64)
-        middles = _mean_directions(centres, regions)
-        return cls(centres, rows_by_value(regions), middles, math.ceil(len(middles) * max_compared / len(centres)))
-
-    def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        """The number of each unit vector's centre."""
-        if self.n_searched >= len(self.middles):
-            return nearest_centre(vectors, self.centres)
-        nearest_first = (np.argsort(-scores, axis=1, kind="stable") for scores in closeness(vectors, self.middles))
-        searched = np.vstack([regions[:, : self.n_searched].copy() for regions in nearest_first])
-
-        found, best = np.zeros(len(vectors), np.int32), np.full(len(vectors), -np.inf)
-        for region, visits in sorted(rows_by_value(searched.ravel()).items()):
-            rows, members = visits // self.n_searched, self.members[region]
-            scores = np.vstack(list(closeness(vectors[rows], self.centres[members])))
-            is_better = scores.max(axis=1) > best[rows]
-            rows, scores = rows[is_better], scores[is_better]
-            found[rows], best[rows] = members[scores.argmax(axis=1)], scores.max(axis=1)
-        return found

@@ -1,27 +1,42 @@
 """Cells of like direction, found by spherical k-means (Dhillon and Modha 2001).
 
 There are about as many cells as the square root of the number of vectors. Each step of the training is one
-pass over all vectors; only the centroids are collected and broadcast, and :data:`MAX_CELLS` bounds their size.
+pass that compares every vector with every centroid. Only the centroids are collected and broadcast.
 """
 
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.centroids import Locator, on_grid, regions_of
+from shelfrank.functions.centroids import nearest_centre, on_grid, regions_of
 from shelfrank.functions.matrices import add_rows
 from shelfrank.functions.vectors import directions, packed, to_lists, to_matrix, unit_rows
 from shelfrank.operators.training import draw_directions, sum_over
 from shelfrank.workspace import cached
 
-# 400 MB of centroids at 384 dimensions, which is reached at 69 billion vectors.
-MAX_CELLS = 1 << 18
+# Training refuses to make more centroids than can be broadcast. At 384 dimensions that takes 122 billion vectors.
+MAX_CENTROID_BYTES = 512 << 20
+
+# Every task sends a matrix with a row per cell, so it should have read many vectors per cell.
+_VECTORS_PER_CELL_AND_TASK = 64
+
+
+def _nearest_cell(spark: SparkSession, anchors: np.ndarray) -> Column:
+    """The number of the anchor that is nearest to ``embedding``."""
+    shared = spark.sparkContext.broadcast(anchors)
+
+    @F.arrow_udf("int")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(nearest_centre(directions(vectors), shared.value))
+
+    return cell_of("embedding")
 
 
 @dataclass(frozen=True)
@@ -50,13 +65,8 @@ class Cells:
 
     def assign(self, records: DataFrame) -> DataFrame:
         """Pack each record's usable ``embedding`` and add its ``cell``."""
-        locator = records.sparkSession.sparkContext.broadcast(tuple(Locator.over(self.anchors)))
-
-        @F.arrow_udf("int")
-        def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(Locator(*locator.value).nearest(directions(vectors)))
-
-        return records.withColumns({"embedding": packed("embedding"), "cell": cell_of("embedding")})
+        cell = _nearest_cell(records.sparkSession, self.anchors)
+        return records.withColumns({"embedding": packed("embedding"), "cell": cell})
 
     def with_similarity(self, records: DataFrame) -> DataFrame:
         """Add the cosine of each assigned record to the centroid of its cell."""
@@ -69,44 +79,51 @@ class Cells:
         return records.withColumn("similarity", similarity("embedding", "cell"))
 
 
-def _step(vectors: DataFrame, present: Locator, earlier: Locator) -> tuple[np.ndarray, float]:
-    """The mean of each of the ``present`` cells, and the share of the vectors that lay in another one ``earlier``."""
-    shared = vectors.sparkSession.sparkContext.broadcast((tuple(present), tuple(earlier)))
-    n_cells, dimension = present.centres.shape
+def _means(assigned: DataFrame, n_cells: int, dimension: int, tasks: int) -> tuple[np.ndarray, float]:
+    """The mean of each ``cell``, and the share of the vectors that lay in another one ``earlier``."""
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        points = directions(batch["embedding"])
-        cells, earlier_cells = (Locator(*locator).nearest(points) for locator in shared.value)
-        add_rows(totals, cells, np.column_stack([points, np.ones(len(points)), cells != earlier_cells]))
+        points, cells = directions(batch["embedding"]), batch["cell"].to_numpy()
+        add_rows(totals, cells, np.column_stack([points, np.ones(len(points)), cells != batch["earlier"].to_numpy()]))
 
-    totals = sum_over(vectors, (n_cells, dimension + 2), add)
-    shared.unpersist()
+    totals = sum_over(assigned.coalesce(tasks), (n_cells, dimension + 2), add)
     sums, (sizes, n_moved) = totals[:, :dimension], totals[:, dimension:].T
     return (sums / np.maximum(sizes, 1)[:, None]).astype(np.float32), n_moved.sum() / sizes.sum()
 
 
-def train_cells(records: DataFrame, dimension: int, unsettled: float = 0.08, max_steps: int = 30) -> Cells:
+def _first_anchors(vectors: DataFrame, count: int, dimension: int) -> np.ndarray:
+    n_cells = math.isqrt(count - 1) + 1
+    if n_cells * dimension * 4 > MAX_CENTROID_BYTES:
+        raise ValueError(f"{count} vectors need more centroids than can be broadcast; divide them among namespaces")
+    seeds = draw_directions(vectors, n_cells)
+    seeds = seeds[np.unique(on_grid(seeds), axis=0, return_index=True)[1]]
+    return seeds[np.argsort(regions_of(seeds), kind="stable")]
+
+
+def train_cells(records: DataFrame, dimension: int, unsettled: float = 0.08, max_steps: int = 50) -> Cells:
     """Group the usable ``embedding`` values of ``records`` into cells.
 
     Args:
         unsettled: Stop once no more than this share of the vectors is nearer to another cell's centroid.
+        max_steps: Raise a ``RuntimeError`` if that takes more steps than these.
     """
-    with cached(records.select(packed("embedding").alias("embedding"))) as vectors:
-        count = vectors.count()
+    spark = records.sparkSession
+    with ExitStack() as caches:
+        vectors = records.select(packed("embedding").alias("embedding"), F.lit(-1).alias("cell"))
+        count = caches.enter_context(cached(vectors)).count()
         if count == 0:
             return Cells(np.eye(1, dimension, dtype=np.float32), np.zeros((1, dimension), np.float32))
 
-        seeds = draw_directions(vectors, min(math.isqrt(count - 1) + 1, MAX_CELLS))
-        seeds = seeds[np.unique(on_grid(seeds), axis=0, return_index=True)[1]]
-        anchors = seeds[np.argsort(regions_of(seeds), kind="stable")]
-        locator = Locator.over(anchors)
-        centroids, _ = _step(vectors, locator, Locator.over(anchors[:1]))
-        for _ in range(max_steps):
-            proposed = np.where(centroids.any(axis=1)[:, None], unit_rows(centroids), anchors)
-            next_locator = Locator.over(proposed)
-            next_centroids, moved = _step(vectors, next_locator, locator)
-            # The step has just measured how settled the present cells are, so these are the ones to keep.
-            if moved <= unsettled:
-                break
-            anchors, centroids, locator = proposed, next_centroids, next_locator
-    return Cells(anchors, centroids)
+        anchors, cells = _first_anchors(vectors, count, dimension), None
+        tasks = max(spark.sparkContext.defaultParallelism, count // (_VECTORS_PER_CELL_AND_TASK * len(anchors)))
+        for _ in range(max_steps + 1):
+            # Each vector keeps its cell until the next step, so that counting the moves needs no second assignment.
+            assigned = vectors.withColumns({"earlier": F.col("cell"), "cell": _nearest_cell(spark, anchors)})
+            centroids, moved = _means(caches.enter_context(cached(assigned)), len(anchors), dimension, tasks)
+            # The step has measured how settled the cells before it were, so those are the ones to keep.
+            if cells is not None and moved <= unsettled:
+                return cells
+            vectors.unpersist()
+            vectors, cells = assigned, Cells(anchors, centroids)
+            anchors = np.where(centroids.any(axis=1)[:, None], unit_rows(centroids), anchors)
+    raise RuntimeError(f"{moved:.0%} of the vectors still change their cell after {max_steps} steps")

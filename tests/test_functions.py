@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfrank.functions import json_objects, matrices, text, vectors
-from shelfrank.functions.centroids import Locator, nearest_centre
+from shelfrank.functions.centroids import nearest_centre
 from shelfrank.schema import UPDATE_PAYLOAD
 from tests.brute_force import unit
 from tests.samples import PRODUCT, STOP_WORDS, clustered_vectors, table, tuples, unusable_vectors
@@ -80,6 +80,13 @@ def test_only_one_whole_json_object_parses(spark):
         '{"ASIN": "A"},{}',
         '[{"ASIN": "A"}]',
         "{'ASIN': 'A'}",
+        '{"ASIN":"A"}],"x":[1',
+        '{"ASIN":"A","item_keywords":"x"}],"closed":true} junk',
+        '{"ASIN":"A"}],"rows":[{"ASIN":"B","item_keywords":"y"}',
+        '{"ASIN":"A"},{}]}',
+        '{"ASIN":"A","x":[1',
+        '{"ASIN": 01}',
+        '{"ASIN": 1.}',
         "7",
         "null",
         "",
@@ -92,6 +99,13 @@ def test_only_one_whole_json_object_parses(spark):
     assert_gives(spark, json_objects.parse_object("x", UPDATE_PAYLOAD), cases)
 
 
+def test_a_number_in_place_of_a_string_stays_as_written(spark):
+    numbers = ["1.50", "1e2", "-0", "0.12345678901234567890123", "1e400"]
+    cases = {f'{{"ASIN" : {number}}}': (number, None, None) for number in numbers}
+    cases['{"item_keywords": "\\"ASIN\\": 1.50"}'] = (None, '"ASIN": 1.50', None)
+    assert_gives(spark, json_objects.parse_object("x", UPDATE_PAYLOAD), cases)
+
+
 def test_key_types_tell_strings_from_their_look_alikes(spark):
     cases = {
         '{"a": "37", "b": 37, "c": "true", "d": false}': [
@@ -152,10 +166,8 @@ def test_best_columns_break_rounded_ties_by_id():
     assert set(matrices.best_columns(scores, np.array([2, 1, 4, 3]), 9)[0]) == {0, 1, 2, 3}
 
 
-def test_many_centres_are_searched_by_region():
-    centres, points = unit(clustered_vectors(900, seed=1)), unit(clustered_vectors(2000, seed=2))
-    locator = Locator.over(centres, max_compared=180)
-    found = locator.nearest(points)
-    assert locator.n_searched < len(locator.middles) / 4
-    assert (found == nearest_centre(points, centres)).mean() > 0.97
-    assert [locator.nearest(points[[row]])[0] for row in range(50)] == found[:50].tolist()
+def test_the_nearest_of_very_many_centres_is_found():
+    centres, points = (unit(np.random.default_rng(count).normal(size=(count, 32))) for count in (32_768, 300))
+    found, true_cosines = nearest_centre(points, centres), points @ centres.T
+    assert true_cosines[np.arange(len(points)), found] == pytest.approx(true_cosines.max(axis=1), abs=1e-3)
+    assert [nearest_centre(points[[row]], centres)[0] for row in range(20)] == found[:20].tolist()
