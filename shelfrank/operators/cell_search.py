@@ -7,7 +7,7 @@ Scores are true cosines. The only error is a neighbour that lies in a cell that
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,17 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.centroids import closeness
-from shelfrank.functions.vectors import directions, is_usable, packed, unit_rows
+from shelfrank.functions.vectors import directions, is_usable, packed
 from shelfrank.operators.cells import Cells, train_cells
 from shelfrank.operators.nearest import TILE_ROWS, VectorIndex, nearest_in_cells, nearest_of_all
 from shelfrank.operators.ranking import first_rows, top_k
+from shelfrank.operators.routing import Router
 from shelfrank.operators.training import lottery_number
 from shelfrank.schema import VECTOR_HITS
 from shelfrank.workspace import materialize
 
 _MIN_PROBES = 7
-_CALIBRATION_QUERIES = 500
+
+# Calibration asks so many queries that this many are expected to miss a neighbour at the recall that is wanted.
+_MISSES_IN_TRIAL = 25
 
 
 def count_cells(records: DataFrame) -> DataFrame:
@@ -39,6 +41,15 @@ def _probe_steps(n_cells: int) -> list[int]:
     return sorted({min(step, n_cells) for step in steps})
 
 
+def trial_rows(rows: DataFrame, count: int, recall: float) -> DataFrame:
+    """Enough of the ``count`` rows to measure ``recall`` by, with their ``item_id`` as ``query_id``.
+
+    The higher the recall, the more are needed, and a recall of 1 takes all.
+    """
+    drawn = rows.where(lottery_number("item_id") * count * (1 - recall) < _MISSES_IN_TRIAL)
+    return drawn.withColumnRenamed("item_id", "query_id")
+
+
 def _others(hits: DataFrame, k: int) -> DataFrame:
     """The ``k`` best hits of records that were used as queries, leaving out the record itself."""
     return top_k(hits.where(F.col("item_id") != F.col("query_id")).drop("rank"), ["query_id"], k)
@@ -51,19 +62,29 @@ class CellIndex:
     Attributes:
         sizes: The number of records in each cell.
         n_probes: How many cells a query visits. It visits more if these hold too few records for its hits.
+        extents: How far each cell reaches on each axis, if that was recorded. It routes sparse queries far better.
     """
 
     records: DataFrame
     cells: Cells
     sizes: np.ndarray
     n_probes: int
+    extents: pa.Table | None = None
 
     @classmethod
-    def of(cls, records: DataFrame, cells: Cells, cell_sizes: DataFrame, n_probes: int | None = None) -> CellIndex:
+    def of(
+        cls,
+        records: DataFrame,
+        cells: Cells,
+        cell_sizes: DataFrame,
+        n_probes: int | None = None,
+        extents: DataFrame | None = None,
+    ) -> CellIndex:
         """An index of assigned records. By default a query visits the square root of the number of cells."""
         counted, sizes = cell_sizes.toArrow(), np.zeros(len(cells.anchors), np.int64)
         sizes[counted["cell"].to_numpy()] = counted["size"].to_numpy()
-        return cls(records, cells, sizes, n_probes or max(_MIN_PROBES, math.ceil(math.sqrt(len(sizes)))))
+        n_probes = n_probes or max(_MIN_PROBES, math.ceil(math.sqrt(len(sizes))))
+        return cls(records, cells, sizes, n_probes, None if extents is None else extents.toArrow())
 
     @classmethod
     def over(cls, exact: VectorIndex, n_probes: int | None = None) -> CellIndex:
@@ -80,19 +101,11 @@ class CellIndex:
 
     def search(self, queries: DataFrame, k: int = VECTOR_HITS) -> DataFrame:
         """The ``k`` nearest records found for each ``(query_id, embedding)`` row whose vector is usable."""
-        shared = queries.sparkSession.sparkContext.broadcast(self._filled_cells())
-        n_probes = self.n_probes
+        router, n_probes = self._shared_router(), self.n_probes
 
         @F.arrow_udf("array<int>")
         def cells_to_visit(vectors: pa.Array) -> pa.Array:
-            numbers, centroids, sizes = shared.value
-            # No cell here is empty, so ``k`` of them always hold enough records.
-            pieces, count = closeness(directions(vectors), centroids), max(n_probes, k)
-            nearest = np.vstack([np.argsort(-scores, axis=1, kind="stable")[:, :count].copy() for scores in pieces])
-            seen_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
-            visited = (np.arange(nearest.shape[1]) < n_probes) | (seen_before < k)
-            offsets = np.concatenate([[0], np.cumsum(visited.sum(axis=1))]).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, pa.array(numbers[nearest[visited]]))
+            return router().visits(directions(vectors), n_probes, k)
 
         asked = queries.where(is_usable("embedding", self.dimension))
         routed = asked.withColumns({"embedding": packed("embedding"), "cells": cells_to_visit("embedding")})
@@ -111,14 +124,14 @@ class CellIndex:
         else:
             truth = nearest_of_all(records, queries, k)
         homes = truth.groupBy("query_id").agg(F.collect_list("home").alias("homes"))
-        shared = queries.sparkSession.sparkContext.broadcast(self._filled_cells())
+        router = self._shared_router()
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers, centroids, sizes = shared.value
+            numbers, sizes = router().numbers, router().sizes
             steps = np.array(_probe_steps(len(numbers)))
             for batch in batches:
                 found, scored = np.zeros_like(steps), np.zeros_like(steps)
-                each_query = (row for scores in closeness(directions(batch["embedding"]), centroids) for row in scores)
+                each_query = (row for scores in router().promise(directions(batch["embedding"])) for row in scores)
                 for scores, true_cells in zip(each_query, batch["homes"].to_pylist(), strict=True):
                     order = np.argsort(-scores, kind="stable")
                     found += np.cumsum((numbers[order, None] == true_cells).sum(axis=1))[steps - 1]
@@ -135,19 +148,18 @@ class CellIndex:
             (F.sum("scored") / F.sum("queries") / max(int(self.sizes.sum()), 1)).alias("scored_share"),
         )
 
-    def calibrated(self, records: DataFrame, recall: float, k: int = VECTOR_HITS) -> CellIndex:
-        """This index with the fewest probes that reach ``recall`` when some of its ``records`` are the queries."""
-        trial = records.where(lottery_number("item_id") * int(self.sizes.sum()) < _CALIBRATION_QUERIES)
-        queries = materialize(trial.select(F.col("item_id").alias("query_id"), "embedding"))
-        curve = self.recall_curve(queries, k, queries_are_records=True)
+    def calibrated(
+        self, queries: DataFrame, recall: float, k: int = VECTOR_HITS, queries_are_records: bool = False
+    ) -> CellIndex:
+        """This index with the fewest probes that reach ``recall`` on ``queries``. Without evidence it visits all."""
+        curve = self.recall_curve(materialize(queries.select("query_id", "embedding")), k, queries_are_records)
         enough = curve.where(F.col("recall") >= recall).agg(F.min("n_probes")).first()[0]
-        return replace(self, n_probes=enough or self.n_probes)
+        return replace(self, n_probes=enough or len(self.sizes))
 
-    def _filled_cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The numbers, directions and sizes of the cells that hold records."""
-        numbers = np.flatnonzero(self.sizes).astype(np.int32)
-        centroids, anchors = self.cells.centroids[numbers], self.cells.anchors[numbers]
-        return numbers, np.where(centroids.any(axis=1)[:, None], unit_rows(centroids), anchors), self.sizes[numbers]
+    def _shared_router(self) -> Callable[[], Router]:
+        """A function by which a task gets the router. Training has bounded the size of what it is made from."""
+        shared = self.records.sparkSession.sparkContext.broadcast(vars(Router.of(self.cells, self.sizes, self.extents)))
+        return lambda: Router(**shared.value)
 
 
 def similar_records(exact: VectorIndex, k: int = VECTOR_HITS, recall: float = 0.95) -> DataFrame:
@@ -161,6 +173,7 @@ def similar_records(exact: VectorIndex, k: int = VECTOR_HITS, recall: float = 0.
     first_copies = first_rows(fingerprints, ["wide_hash", "short_hash"], ["item_id"], k + 1)
     distinct = materialize(first_copies.select(*usable.columns))
 
-    index = CellIndex.over(VectorIndex(distinct, exact.dimension)).calibrated(distinct, recall, k)
+    index = CellIndex.over(VectorIndex(distinct, exact.dimension))
+    index = index.calibrated(trial_rows(distinct, int(index.sizes.sum()), recall), recall, k, queries_are_records=True)
     hits = _others(index.search(usable.withColumnRenamed("item_id", "query_id"), k + 1), k)
     return hits.select(F.col("query_id").alias("item_id"), "rank", F.col("item_id").alias("neighbor_id"), "score")
