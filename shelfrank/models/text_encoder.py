@@ -1,7 +1,8 @@
 """An encoder learned from stored vectors, which puts products without a vector into the same space.
 
-It is a ridge regression from the commonest ``(field, term)`` pairs of a product to the direction of its vector.
-One pass over the products sums the normal equations, whose size depends on the vocabulary alone.
+It is a ridge regression from the terms of a product to the direction of its vector. The commonest ``(field, term)``
+pairs have a feature each and all others are hashed into shared ones, so every word counts. One pass over the products
+sums the normal equations, whose size depends on the number of features alone.
 """
 
 from __future__ import annotations
@@ -27,39 +28,44 @@ WEIGHTS = Table("weights")
 
 
 def _term_lists() -> Column:
-    return F.struct(*(terms(field).alias(field) for field in ATTRIBUTES))
+    def with_hash(term: Column) -> Column:
+        return F.struct(term.alias("term"), F.xxhash64(term).alias("hash"))
 
+    return F.struct(*(F.transform(terms(field), with_hash).alias(field) for field in ATTRIBUTES))
 
-def _indicators(term_lists: pa.StructArray, vocabulary: pa.Table) -> np.ndarray:
-    """For each product, which entries of the vocabulary it holds. The last column is the constant part of a vector."""
-    rows = np.zeros((len(term_lists), vocabulary.num_rows + 1), bool)
+
+def _indicators(term_lists: pa.StructArray, vocabulary: pa.Table, width: int) -> np.ndarray:
+    """For each product, which features it holds: those of the vocabulary, the hashed ones, and last a constant one."""
+    rows, n_hashed = np.zeros((len(term_lists), width), bool), width - vocabulary.num_rows - 1
     rows[:, -1] = True
     for field in ATTRIBUTES:
         known, lists = vocabulary.filter(pc.field("field") == field), term_lists.field(field)
-        feature = known["feature"].take(pc.index_in(lists.flatten(), known["term"]))
-        rows[pc.filter(lists.value_parent_indices(), feature.is_valid()), feature.drop_null()] = True
+        words, hashes = lists.flatten().flatten()
+        own = known["feature"].take(pc.index_in(words, known["term"])).fill_null(-1).to_numpy()
+        shared = vocabulary.num_rows + hashes.to_numpy() % n_hashed
+        rows[lists.value_parent_indices().to_numpy(), np.where(own >= 0, own, shared)] = True
     return rows
 
 
 @dataclass(frozen=True)
 class ProductEncoder:
-    """A ``vocabulary`` of ``(field, term, feature)`` rows, and a row of ``weights`` per feature plus a constant one."""
+    """A ``vocabulary`` of ``(field, term, feature)`` rows, and a row of ``weights`` for every feature."""
 
     vocabulary: pa.Table
     weights: np.ndarray
 
     @classmethod
     def fit(
-        cls, products: DataFrame, targets: VectorIndex, n_features: int = 1024, penalty: float = 10.0
+        cls, products: DataFrame, targets: VectorIndex, n_common: int = 1024, n_hashed: int = 512, penalty: float = 10.0
     ) -> ProductEncoder:
         """Learn from the ``products`` that have a usable vector among ``targets``."""
         commonest_first = term_stats(count_terms(analyze(products, ATTRIBUTES))).orderBy(F.desc("df"), "field", "term")
-        vocabulary = commonest_first.limit(n_features).select("field", "term").toArrow()
+        vocabulary = commonest_first.limit(n_common).select("field", "term").toArrow()
         vocabulary = vocabulary.append_column("feature", pa.array(np.arange(vocabulary.num_rows, dtype=np.int32)))
-        width = vocabulary.num_rows + 1
+        width = vocabulary.num_rows + n_hashed + 1
 
         def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-            rows = _indicators(batch["terms"], vocabulary).astype(np.float32)
+            rows = _indicators(batch["terms"], vocabulary, width).astype(np.float32)
             totals[:, :width] += rows.T @ rows
             totals[:, width:] += rows.T @ directions(batch["embedding"]).astype(np.float32)
 
@@ -88,7 +94,8 @@ class ProductEncoder:
         def predict(term_lists: pa.Array) -> pa.Array:
             vocabulary, weights = shared.value
             # Summing product by product gives equal texts exactly equal vectors, which a matrix product need not.
-            vectors = np.array([weights[held].sum(axis=0) for held in _indicators(term_lists, vocabulary)])
+            features = _indicators(term_lists, vocabulary, len(weights))
+            vectors = np.array([weights[held].sum(axis=0) for held in features])
             # An encoder that had nothing to learn from still has to name a direction.
             vectors[~vectors.any(axis=1), 0] = 1
             return to_lists(unit_rows(vectors))

@@ -93,6 +93,16 @@ def test_a_learned_encoder_places_products_that_it_never_saw(spark, tmp_path):
     assert np.mean([unit(targets[item]) @ encoded[item] for item in unseen]) > 0.9
 
 
+def test_a_word_outside_the_vocabulary_changes_the_vector(spark):
+    names = ["the zebrano", "the wenge", "the"]
+    products = table(spark, [(name, None, name, None, None, None) for name in names], PRODUCT)
+    vectors = VectorIndex(table(spark, zip(names, np.eye(3).tolist()), "item_id string, embedding array<float>"), 3)
+    encoder = ProductEncoder.fit(products, vectors, n_common=1, penalty=0.01)
+    encoded = dict(tuples(encoder.encode(products)))
+    assert encoder.vocabulary["term"].to_pylist() == ["the"]
+    assert [np.argmax(encoded[name]) for name in names] == [0, 1, 2]
+
+
 def test_an_encoder_without_examples_still_gives_unit_vectors(spark):
     products = table(spark, FURNITURE, PRODUCT)
     no_vectors = VectorIndex(table(spark, [], "item_id string, embedding array<float>"), 2)
