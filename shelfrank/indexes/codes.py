@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import cosine, is_usable
+from shelfrank.functions.vectors import cosine, is_usable, packed, unit_rows
 from shelfrank.operators.nearest import VectorIndex, nearest_of_all
 from shelfrank.operators.partitioning import fetch, lookup
 from shelfrank.operators.quantization import Codebook
 from shelfrank.operators.ranking import top_k
 from shelfrank.schema import VECTOR_HITS
 from shelfrank.sources.store import Snapshot, Store, Table
+from shelfrank.workspace import materialize
 
 CODEBOOK = Table("codebook")
 CODES = Table("codes", key=("item_id",))
 
-_SHORTLIST_PER_HIT = 30
+_FIRST_SHORTLIST_PER_HIT = 16
+_SHORTLIST_GROWTH = 4
 
 
 class CodeStore(Store):
@@ -40,12 +42,28 @@ class CodeStore(Store):
         """Add ``decoded``, the vector that each row's ``code`` stands for in the stored codebook."""
         return rows.withColumn("decoded", Codebook.from_table(self.snapshot().read(CODEBOOK)).decode("code"))
 
-    def search(self, vectors: VectorIndex, queries: DataFrame, k: int = VECTOR_HITS) -> DataFrame:
-        """Shortlist records by their codes, then rank the shortlist by the true cosine of the full ``vectors``."""
-        decoded = self.decode(self.codes()).select("item_id", F.col("decoded").alias("embedding"))
-        queries = queries.where(is_usable("embedding", vectors.dimension))
-        shortlist = nearest_of_all(decoded, queries, k * _SHORTLIST_PER_HIT).select("query_id", "item_id")
-        asked = queries.select("query_id", F.col("embedding").alias("asked"))
-        pairs = lookup(fetch(shortlist, vectors.usable_records(), ["item_id"]), asked, ["query_id"])
-        scored = pairs.withColumn("score", cosine("asked", "embedding")).drop("asked", "embedding")
-        return top_k(scored, ["query_id"], k)
+    def search(self, vectors: VectorIndex, queries: DataFrame, k: int = VECTOR_HITS, recall: float = 0.9) -> DataFrame:
+        """Shortlist records by their codes, then rank the shortlist by the true cosine of the full ``vectors``.
+
+        The shortlists grow until their first half alone holds ``recall`` of the hits. Hits thin out further down, so
+        about as few are then still beyond the second half. Each hit has its ``place`` in the shortlist.
+        """
+        asked = queries.where(is_usable("embedding", vectors.dimension))
+        asked = materialize(asked.select("query_id", packed("embedding").alias("embedding")))
+        length = k * _FIRST_SHORTLIST_PER_HIT
+        while True:
+            pairs = fetch(self.shortlist(asked, length), vectors.records, ["item_id"])
+            pairs = lookup(pairs, asked.withColumnRenamed("embedding", "asked"), ["query_id"])
+            scored = pairs.withColumn("score", cosine("asked", "embedding")).drop("asked", "embedding")
+            hits = materialize(top_k(scored, ["query_id"], k))
+            n_early, n_hits = hits.agg(F.count_if(2 * F.col("place") <= length), F.count("*")).first()
+            if n_early >= min(recall, 1) * n_hits:
+                return hits
+            length *= _SHORTLIST_GROWTH
+
+    def shortlist(self, queries: DataFrame, length: int) -> DataFrame:
+        """The records whose codes are nearest to each usable query. Codes become vectors only where they are scored."""
+        codebook = Codebook.from_table(self.snapshot().read(CODEBOOK))
+        records = self.codes().withColumnRenamed("code", "embedding")
+        nearest = nearest_of_all(records, queries, length, lambda codes: unit_rows(codebook.vectors(codes)))
+        return nearest.selectExpr("query_id", "item_id", "rank AS place")

@@ -9,7 +9,7 @@ Records lie in a ``cell`` and each query names the ``cells`` it visits. Exact se
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,11 +33,15 @@ _TILES_PER_TASK = 2
 _MAX_TILE_TASKS = 1_000_000
 _RECORDS_PER_PRODUCT = 1024
 
+# Turns the ``embedding`` column of some records into unit rows.
+Decoder = Callable[[pa.ChunkedArray], np.ndarray]
+
 
 class _Visitors:
     """A block of queries inside a task, grouped by the cells that they visit."""
 
-    def __init__(self, queries: pa.Table) -> None:
+    def __init__(self, queries: pa.Table, decode: Decoder) -> None:
+        self.decode = decode
         cells = queries["cells"].combine_chunks()
         query_of_visit = cells.value_parent_indices().to_numpy()
         self.ids = queries["query_id"]
@@ -60,7 +64,7 @@ class _Visitors:
         for cell, in_cell in rows_by_value(records["cell"]).items():
             visitors = self.by_cell.get(cell, ())
             for members in np.split(in_cell, range(_RECORDS_PER_PRODUCT, len(in_cell), _RECORDS_PER_PRODUCT)):
-                vectors = directions(records["embedding"].take(members))
+                vectors = self.decode(records["embedding"].take(members))
                 for rows in row_slices(len(visitors), max(vectors.shape)):
                     scores = self.vectors[visitors[rows]] @ vectors.T
                     best = best_columns(scores, id_order[members], k)
@@ -73,13 +77,13 @@ def _hit_schema(records: DataFrame, queries: DataFrame) -> StructType:
     return StructType(fields).add("score", "double").toNullable()
 
 
-def _scan_with_broadcast(records: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def _scan_with_broadcast(records: DataFrame, queries: DataFrame, k: int, decode: Decoder) -> DataFrame:
     batch = queries.toArrow()
     visited = pc.unique(pc.list_flatten(batch["cells"])).to_pylist()
     shared = records.sparkSession.sparkContext.broadcast(batch)
 
     def scan(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visitors = _Visitors(shared.value)
+        visitors = _Visitors(shared.value, decode)
         for block in blocks:
             yield from visitors.best_of(pa.Table.from_batches([block]), k).to_batches()
 
@@ -91,7 +95,9 @@ def _with_packed_vectors(rows: DataFrame) -> DataFrame:
     return rows if ("embedding", "binary") in rows.dtypes else rows.withColumn("embedding", packed("embedding"))
 
 
-def _scan_in_tiles(records: DataFrame, queries: DataFrame, k: int, cells_per_area: int, tile_rows: int) -> DataFrame:
+def _scan_in_tiles(
+    records: DataFrame, queries: DataFrame, k: int, decode: Decoder, cells_per_area: int, tile_rows: int
+) -> DataFrame:
     """Cut each area's records and visitors into blocks, and make a tile of every pair of blocks.
 
     An area that holds or attracts a large share of the rows simply gets more tiles.
@@ -116,14 +122,19 @@ def _scan_in_tiles(records: DataFrame, queries: DataFrame, k: int, cells_per_are
         return spread(tiled, *tile, at_least=min(n_tiles // _TILES_PER_TASK, _MAX_TILE_TASKS))
 
     def score_tile(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        return _Visitors(asked).best_of(stored.drop_columns(tile).combine_chunks(), k)
+        return _Visitors(asked, decode).best_of(stored.drop_columns(tile).combine_chunks(), k)
 
     left, right = in_tiles(members, "item_id", "record", "query"), in_tiles(visits, "query_id", "query", "record")
     return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(score_tile, _hit_schema(records, queries))
 
 
 def nearest_in_cells(
-    records: DataFrame, queries: DataFrame, k: int, cells_per_area: int = 1, tile_rows: int = TILE_ROWS
+    records: DataFrame,
+    queries: DataFrame,
+    k: int,
+    cells_per_area: int = 1,
+    tile_rows: int = TILE_ROWS,
+    decode: Decoder = directions,
 ) -> DataFrame:
     """Each query's ``k`` nearest records among the cells that it visits, with ``score`` and ``rank``.
 
@@ -131,19 +142,20 @@ def nearest_in_cells(
         records: ``item_id``, ``cell``, a usable ``embedding``, and any columns to return with a hit.
         queries: ``query_id``, ``cells`` and a usable ``embedding``.
         cells_per_area: How many consecutive cells share their tiles. A query is shuffled once per area it visits.
+        decode: For records whose ``embedding`` is a code: how a task gets the vectors that it stands for.
     """
     queries = materialize(queries.select("query_id", "embedding", "cells"))
     if fits_broadcast(queries):
-        return top_k(_scan_with_broadcast(records, queries, max(k, 1)), ["query_id"], k)
-    return top_k(_scan_in_tiles(records, queries, max(k, 1), cells_per_area, tile_rows), ["query_id"], k)
+        return top_k(_scan_with_broadcast(records, queries, max(k, 1), decode), ["query_id"], k)
+    return top_k(_scan_in_tiles(records, queries, max(k, 1), decode, cells_per_area, tile_rows), ["query_id"], k)
 
 
-def nearest_of_all(records: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def nearest_of_all(records: DataFrame, queries: DataFrame, k: int, decode: Decoder = directions) -> DataFrame:
     """:func:`nearest_in_cells` with every record in the one cell that every query visits."""
     cells = F.array(F.lit(0))
     # As a plain constant, the cell would be folded away and leave the joins on it without a key.
     in_one_cell = records.withColumn("cell", F.explode(cells))
-    return nearest_in_cells(in_one_cell, queries.withColumn("cells", cells), k).drop("cell")
+    return nearest_in_cells(in_one_cell, queries.withColumn("cells", cells), k, decode=decode).drop("cell")
 
 
 def unusable_queries(queries: DataFrame, dimension: int = DIMENSION) -> DataFrame:

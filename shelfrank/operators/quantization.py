@@ -80,12 +80,15 @@ class Codebook:
 
         return to_code(vector)
 
+    def vectors(self, codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The vectors that some codes stand for, inside a task."""
+        return self.patterns[np.arange(len(self.patterns)), from_bytes(codes, np.uint8)].reshape(len(codes), -1)
+
     def decode(self, code: Column | str) -> Column:
         """The vector that a code stands for."""
-        patterns = self.patterns
 
         @F.arrow_udf("array<float>")
         def to_vector(codes: pa.Array) -> pa.Array:
-            return to_lists(patterns[np.arange(len(patterns)), from_bytes(codes, np.uint8)].reshape(len(codes), -1))
+            return to_lists(self.vectors(codes))
 
         return to_vector(code)
