@@ -45,8 +45,7 @@ class TextIndexStore(DocumentStore):
         """
         if not replace:
             self.require_absent()
-        analyzed = analyze(documents, fields)
-        with cached(count_terms(analyzed)) as counts:
+        with cached(analyze(documents, fields)) as analyzed, cached(count_terms(analyzed)) as counts:
             tables = {DOCUMENTS: documents, **_derived_tables(analyzed, counts, positions), **(also or {})}
             return self.start(tables, {"fields": list(fields), "positions": positions}, replace)
 

@@ -1,13 +1,8 @@
-"""Keyword search that skips the texts that match nothing but common terms (MaxScore; Turtle and Flood 1995).
+"""Approximate keyword search that doesn't read the postings of very common terms.
 
-1. The statistics suggest a *floor* for each query: a score that ``k`` documents should reach.
-2. A term's *ceiling* is the most that it can add to a score. In each field, a query's commonest terms are
-   *optional* for as long as their ceilings together stay under the floor. They can't carry a hit on their own.
-3. Only the texts that hold one of the other terms are scored, in full.
-4. A query whose hits turn out to miss its floor is searched again without skipping, so no hit is lost.
-
-This pays for a few queries on a stored index of millions of documents. On a smaller one the extra steps cost more
-than they save, and in a large batch nearly every text is of use to some query.
+A few words make up much of an index and little of any score. So each query's candidates are the best documents by its
+other terms, and only these pairs are scored in full, from the candidates' own texts. Scores are exact, and a query gets
+as many hits as exact search gives it. The only error is a hit that the common terms alone would have carried.
 """
 
 from __future__ import annotations
@@ -17,44 +12,35 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import is_one_of
-from shelfrank.operators.bm25 import STANDARD, TermLookup
-from shelfrank.operators.keyword_search import best_hits
-from shelfrank.schema import SCORE_DECIMALS, TEXT_HITS
-from shelfrank.workspace import materialize
-
-# A text of average length scores a term's idf. With this many holders per hit, enough are likely to be no longer.
-HOLDERS_PER_HIT = 5
-
-# Scores this close may round to the same value, and then the lower one can win by its id.
-_TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
-
-
-def _with_optional_terms(weighted: DataFrame, k: int) -> DataFrame:
-    """Add the ``ceiling`` of each term together with the commoner ones of its field, and whether it ``is_optional``."""
-    weight, query = F.expr("repeats * idf"), Window.partitionBy("query_id")
-    floor = F.max(F.when(F.col("df") >= HOLDERS_PER_HIT * k, weight).otherwise(0.0)).over(query)
-    commonest_first = Window.partitionBy("query_id", "field").orderBy(F.desc("df"), "term")
-    ceiling = F.sum(weight * (STANDARD.k1 + 1)).over(commonest_first) + _TIE_MARGIN
-    bounded = weighted.withColumn("floor", floor).withColumn("ceiling", ceiling)
-    return bounded.selectExpr("query_id", "field", "term", "ceiling", "ceiling < floor AS is_optional")
-
-
-def pruned_hits(found: TermLookup, k: int = TEXT_HITS) -> DataFrame:
-    """The same rows as :func:`~shelfrank.operators.keyword_search.best_hits`, from fewer texts."""
-    if found.wanted.table is not None:
-        return best_hits(found, k)
-
-    terms = materialize(_with_optional_terms(found.weighted, k))
-    # The terms are listed, so there are few of them.
-    by_field = terms.where("NOT is_optional").groupBy("field").agg(F.collect_set("term")).collect()
-    essential = " OR ".join(f"field = '{field}' AND {is_one_of('term', words)}" for field, words in by_field)
-    hits = materialize(best_hits(replace(found, wanted=replace(found.wanted, essential=essential or None)), k))
-
-    skipped = terms.where("is_optional").groupBy("query_id").agg(F.max("ceiling").alias("ceiling"))
-    last_hits = hits.where(F.col("rank") == k)
-    missed = skipped.join(last_hits, "query_id", "left").where("score IS NULL OR score < ceiling").select("query_id")
-    if missed.isEmpty():
-        return hits
-    again = best_hits(found.part(found.weighted.join(missed, "query_id", "left_semi")), k)
-    return hits.join(missed, "query_id", "left_anti").union(again)
+from shelfrank.operators.bm25 import TermLookup, best_field_score
+from shelfrank.operators.keyword_search import field_hits
+from shelfrank.operators.ranking import top_k
+from shelfrank.operators.text_index import TextScan
+from shelfrank.schema import TEXT_HITS
+
+COMMON_SHARE = 0.2
+
+
+def telling_terms(found: TermLookup, k: int = TEXT_HITS, common_share: float = COMMON_SHARE) -> TermLookup:
+    """``found`` without the terms that are in more than ``common_share`` of some field's texts.
+
+    A query whose other terms might not yield ``k`` documents keeps common ones, rarest first, until they surely do.
+    """
+    term = Window.partitionBy("query_id", "term")
+    rarer_terms = Window.partitionBy("query_id").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    marked = (
+        found.weighted.repartition("query_id")
+        .withColumn("share", F.max(F.col("df") / F.col("n")).over(term))
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("query_id").orderBy("share", "term")))
+        .withColumn("sure_hits", F.coalesce(F.max("df").over(rarer_terms), F.lit(0)))
+    )
+    return found.part(marked.where(f"share <= {common_share} OR sure_hits < {k}").select(*found.weighted.columns))
+
+
+def pruned_hits(found: TermLookup, k: int = TEXT_HITS, common_share: float = COMMON_SHARE) -> DataFrame:
+    """Nearly the rows of :func:`~shelfrank.operators.keyword_search.best_hits`; exactly, with a share of 1."""
+    candidates = field_hits(telling_terms(found, k, common_share), k).select("query_id", "item_id").distinct()
+    texts = TextScan(found.index.documents, found.index.fields, found.index.scope)
+    matches = replace(found, index=texts).matches_of(candidates)
+    scores = matches.groupBy("query_id", "item_id").agg(best_field_score(found.index.fields).alias("score"))
+    return top_k(scores, ["query_id"], k).select("query_id", "item_id", "rank", "score")

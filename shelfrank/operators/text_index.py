@@ -10,16 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import is_one_of
-from shelfrank.operators.partitioning import Groups, broadcast_if_small, fetch, lookup
+from shelfrank.operators.partitioning import Groups, fetch, lookup
 from shelfrank.operators.postings import analyze, build_postings, count_documents, count_terms, field_stats, term_stats
 from shelfrank.schema import SEARCH_FIELDS
 from shelfrank.workspace import materialize
 
 MAX_LISTED_TERMS = 1000
 
-# Gathering a posting by document costs about as much as tokenizing ten terms.
-MAX_GATHERED_SHARE = 0.1
-
 
 @dataclass(frozen=True)
 class TermSet:
@@ -29,12 +26,10 @@ class TermSet:
         condition: SQL that lists the terms, if they are few. It reaches the Parquet reader, which then skips the
             pages of all other terms.
         table: The terms to join to, if they are many.
-        essential: SQL on ``field`` and ``term``. A text that has no such term may be left out altogether.
     """
 
     condition: str = "true"
     table: DataFrame | None = None
-    essential: str | None = None
 
     @classmethod
     def of(cls, asked: DataFrame) -> TermSet:
@@ -84,8 +79,7 @@ class TextIndex(ABC):
 
     def term_lists(self, wanted: TermSet) -> DataFrame:
         """``(item_id, field, dl, terms)``, where ``terms`` holds at least every occurrence of a wanted term."""
-        texts = self.analyzed()
-        return texts.where(f"exists(terms, term -> {wanted.essential})") if wanted.essential else texts
+        return self.analyzed()
 
     def vocabulary(self) -> DataFrame:
         """Every ``field`` and ``term``, with ``df`` and ``total_tf``."""
@@ -116,17 +110,9 @@ class InvertedIndex(TextIndex):
         return wanted.joined(self.posting_rows.where(wanted.condition))
 
     def term_lists(self, wanted: TermSet) -> DataFrame:
-        """Gather the wanted postings of each text, unless that would mean shuffling much of the index."""
-        if self._share_of_text(wanted) > MAX_GATHERED_SHARE:
-            return super().term_lists(wanted)
-        postings = self.postings(wanted)
-        if wanted.essential:
-            # Hashes keep the list of texts short. A collision only lets one more text be scored.
-            postings = postings.withColumn("text_hash", F.xxhash64("item_id", "field"))
-            texts = broadcast_if_small(materialize(postings.where(wanted.essential).select("text_hash")))
-            postings = postings.join(texts, "text_hash", "left_semi")
+        """Gather the wanted postings of each text. No text is read or tokenized."""
         # The postings of one text lie far apart, so gathering them before the shuffle would save nothing.
-        by_text = postings.repartition("item_id").groupBy("item_id", "field", "dl")
+        by_text = self.postings(wanted).repartition("item_id").groupBy("item_id", "field", "dl")
         return by_text.agg(F.expr("flatten(collect_list(array_repeat(term, tf))) AS terms"))
 
     def counts(self, wanted: TermSet = ALL_TERMS) -> tuple[DataFrame, DataFrame]:
@@ -138,12 +124,6 @@ class InvertedIndex(TextIndex):
         postings, terms = (rows.where(F.col("field").isin(*fields)) for rows in (self.posting_rows, self.term_rows))
         return Groups.counted(terms, ["field", "term"], "df").join(postings, terms)
 
-    def _share_of_text(self, wanted: TermSet) -> float:
-        """The postings of the terms that matter, over all term occurrences."""
-        terms = wanted.joined(self.term_rows.where(wanted.essential or wanted.condition))
-        both = terms.unionByName(self.field_rows, allowMissingColumns=True)
-        return both.selectExpr("sum(df) / sum(total_terms)").first()[0] or 0.0
-
 
 @dataclass(frozen=True)
 class TextScan(TextIndex):

@@ -79,8 +79,9 @@ def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best products of each query, found without scoring the texts that only match very common terms."""
-    return pruned_hits(_standing_queries(spark, data_dir)).select("query_id", "rank", "item_id", "score")
+    """Ten very good products for each query, from a stored index, without reading its commonest terms' postings."""
+    index, queries = stored_product_index(spark, data_dir).open(), read_table(spark, data_dir, "search_queries")
+    return pruned_hits(bm25.look_up_queries(index, queries)).select("query_id", "rank", "item_id", "score")
 
 
 def field_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,6 @@ _MERGED = f"""(
 
 MERGED_INDEX_STATS = f"SELECT DISTINCT field, term, df, total_tf, n, avgdl FROM {sql.postings(_MERGED)}"
 
-TEXT_HITS = f"SELECT query_id, rank, item_id, score FROM {sql.text_hits()}"
-
 TEXT_HITS_WITH_TEXTS = f"""
 SELECT query_id, item_id, rank, score, {sql.TEXTS_OR_EMPTY} FROM {sql.text_hits()} JOIN products USING (item_id)"""
 

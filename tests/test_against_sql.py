@@ -39,7 +39,6 @@ STATEMENTS = {
     text.field_stats: text_sql.FIELD_STATS,
     text.merge_text_index: text_sql.MERGED_INDEX_STATS,
     text.text_search: text_sql.TEXT_HITS_WITH_TEXTS,
-    text.text_search_approx: text_sql.TEXT_HITS,
     text.field_search: text_sql.FIELD_HITS,
     text.bm25_field_scores: text_sql.LABELLED_FIELD_SCORES,
     text.text_match_counts: text_sql.MATCH_COUNTS,

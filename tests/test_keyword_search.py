@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.indexes.text import TextIndexStore
-from shelfrank.operators import bm25, keyword_search, postings, text_index
-from shelfrank.operators.pruning import pruned_hits
+from shelfrank.operators import bm25, keyword_search, postings
+from shelfrank.operators.pruning import pruned_hits, telling_terms
 from shelfrank.operators.text_index import TextScan
 from shelfrank.plans import request_log, search
+from shelfrank.queries.text import text_search_approx
 from shelfrank.schema import SEARCH_FIELDS, SEARCH_REQUEST
-from tests.brute_force import Catalog, assert_hits, terms
-from tests.comparison import assert_same_rows
+from shelfrank.sources.tables import read_table
+from tests.brute_force import Catalog, assert_hits, recall, terms
+from tests.comparison import assert_same_rows, data_dir
 from tests.samples import FURNITURE, PRODUCT, START, query_table, random_products, table, tuples
 
 PRODUCTS = random_products(150)
@@ -75,9 +77,7 @@ def test_a_table_is_searched_in_place(products, queries, any_size):
     assert_hits(search.text_hits(TextScan(products), queries), SCORES)
 
 
-@pytest.mark.parametrize("gathered_share", [0.0, 1.0], ids=["from the texts", "from the postings"])
-def test_a_stored_index_is_searched(stored, queries, monkeypatch, gathered_share):
-    monkeypatch.setattr(text_index, "MAX_GATHERED_SHARE", gathered_share)
+def test_a_stored_index_is_searched(stored, queries, any_size):
     assert_hits(search.text_hits(stored, queries, k=4), SCORES, k=4)
 
 
@@ -139,20 +139,20 @@ def test_match_counts(products, queries, any_size):
     ]
 
 
-@pytest.mark.parametrize("gathered_share", [0.0, 1.0], ids=["from the texts", "from the postings"])
-def test_pruning_loses_no_hit(stored, queries, monkeypatch, gathered_share):
-    monkeypatch.setattr(text_index, "MAX_GATHERED_SHARE", gathered_share)
-    assert_hits(pruned_hits(bm25.look_up_queries(stored, queries), k=2), SCORES, k=2)
+def test_pruned_lists_are_full_and_their_scores_true(stored, queries, any_size):
+    found = bm25.look_up_queries(stored, queries)
+    assert recall(tuples(pruned_hits(found, k=4), "query_id", "rank", "item_id", "score"), SCORES, 4) > 0
+    assert_hits(pruned_hits(found, k=2, common_share=1), SCORES, k=2)
 
 
-def test_pruning_recovers_from_a_misleading_floor(spark):
-    # The rarer word only occurs in texts so long that the commoner one wins after all.
-    names = ["needle" + " hay" * 3000] * 5 + ["oak oak oak"] * 60 + ["pine"] * 35
-    products = [(f"P{number}", None, name, None, None, None) for number, name in enumerate(names)]
-    found = bm25.look_up_queries(TextScan(table(spark, products, PRODUCT)), query_table(spark, ["needle oak"]))
-    hits = pruned_hits(found, k=1)
-    assert tuples(hits, "item_id") == [("P10",)]
-    assert_hits(hits, {0: Catalog(products).scores("needle oak")}, k=1)
+def test_pruning_saves_most_matches_and_few_hits(spark):
+    products, queries = (read_table(spark, data_dir("sf0.01"), name) for name in ("products", "search_queries"))
+    found = bm25.look_up_queries(TextScan(products), queries)
+    assert telling_terms(found).n_matches < found.n_matches / 2
+
+    catalog = Catalog(tuples(products))
+    scores = {query: catalog.scores(words) for query, words in tuples(queries, "query_id", "query_text")}
+    assert recall(tuples(text_search_approx(spark, data_dir("sf0.01"))), scores, 10) >= 0.9
 
 
 def test_the_size_estimate_is_close(products):
