@@ -5,18 +5,21 @@ A small helper turns each string into rows of the clause table; the matching is
 
 ``a AND b``, ``a OR b``, ``NOT a``, ``+a``, ``-a``, ``(a b)``, ``field:a``, ``field:(a b)``, ``"a b"~2``,
 ``a~1``, ``ta*``, ``t?ble``, ``/regex/``, ``[a TO b]``, ``{a TO *}``, ``_exists_:field`` and ``a^2`` are
-understood. Stray operators, quotes and brackets are skipped, so no input is an error. Plain words search
-together in their best field, as they do in a keyword search.
+understood. Stray operators, quotes and brackets are skipped, so no input is an error; a caller that would rather
+turn such strings away finds them with :func:`syntax_problem`. Plain words search together in their best field, as
+they do in a keyword search.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.bm25 import look_up_queries
@@ -27,18 +30,22 @@ from shelfrank.operators.text_index import TextIndex
 from shelfrank.schema import TEXT_HITS
 from shelfrank.workspace import materialize
 
+_LETTER = r"""(?:\\.|[^\s()\[\]"/:^~\\])"""
+_OPERATOR = rf"(?:AND|OR|NOT|&&|\|\|)(?!{_LETTER})"
+_WORD = rf"(?![-+]|{_OPERATOR}){_LETTER}++"
 _TOKEN = re.compile(
-    r"""(?P<operator>AND|OR|NOT|&&|\|\|)(?![^\s("])
+    rf"""(?P<operator>{_OPERATOR})
       | (?: (?P<close>\))
-          | (?P<sign>[-+!])? (?:(?P<field>[A-Za-z_]\w*):\s*)?
+          | (?P<sign>[-+!])? (?:(?P<field>{_WORD}):\s*)?
             (?: (?P<open>\()
               | "(?P<phrase>[^"]*)"
-              | /(?P<regex>(?:\\.|[^/\\\s])+)/
-              | (?P<above>[\[{]) (?P<low>\S+) \s+TO\s+ (?P<high>[^\s\]}]+) (?P<below>[\]}])
-              | (?P<word>(?:\\.|[^\s()"^~\\])+) ) )
-        (?:~(?P<distance>\d{0,9}))? (?:\^(?P<boost>\d+(?:\.\d+)?))?""",
+              | /(?P<regex>(?:\\.|[^/\\])+)/
+              | (?P<above>[\[{{]) \s* (?P<low>{_LETTER}+) \s+TO\s+ (?P<high>{_LETTER}+?) \s* (?P<below>[\]}}])
+              | (?P<word>{_WORD}|[-+](?=\s)) ) )
+        (?:~(?P<distance>[0-9]*))? (?:\^(?P<boost>[0-9]+(?:\.[0-9]+)?))?""",
     re.VERBOSE,
 )
+_LARGEST_DISTANCE = 10**9
 _SIGNS = {"+": "must", "-": "must_not", "!": "must_not"}
 _LETTER_OR_NUMBER = re.compile(r"[^\W_]")
 _LAST_CHARACTER = chr(0x10FFFF)
@@ -74,7 +81,7 @@ def _range_ends(token: re.Match) -> tuple[str | None, str | None]:
 def _describe(clause: Clause, token: re.Match) -> None:
     """Fill in what an operand searches for."""
     word = token["word"]
-    clause.distance = int(token["distance"]) if token["distance"] else None
+    clause.distance = int(min(float(token["distance"]), _LARGEST_DISTANCE)) if token["distance"] else None
     if token["field"] == "_exists_" and word:
         clause.kind, clause.field_name = "exists", word
     elif token["phrase"] is not None:
@@ -119,6 +126,67 @@ def _operands(text: str) -> list[Clause]:
     return clauses
 
 
+def _misuse(token: re.Match) -> str | None:
+    """What is wrong with the parts of one operand or bracket, if anything."""
+    is_plain_word = token["word"] and not re.search(r"[*?]", token["word"]) and token["field"] != "_exists_"
+    if token["distance"] is not None and not (is_plain_word or token["phrase"] is not None):
+        return "misplaced_distance"
+    if token["open"] and token["boost"]:
+        return "misplaced_boost"
+    return "no_field_name" if token["field"] == "_exists_" and not token["word"] else None
+
+
+def find_problem(text: str | None) -> str | None:
+    """Why a query string doesn't follow the syntax, or ``None`` if it does or is blank."""
+    text, depth, read_to, last = text or "", 0, 0, "start"
+    for token in _TOKEN.finditer(text):
+        if text[read_to : token.start()].strip():
+            break
+        if problem := _misuse(token):
+            return problem
+        needs_operand_before = token["close"] or token["operator"] not in (None, "NOT")
+        has_sign = token["sign"] or token["operator"] == "NOT"
+        if needs_operand_before and last != "operand" or has_sign and last == "NOT":
+            return "missing_operand"
+        depth += bool(token["open"]) - bool(token["close"])
+        if depth < 0:
+            return "unbalanced_brackets"
+        read_to, last = token.end(), token["operator"] or token["open"] or "operand"
+    if text[read_to:].strip():
+        return "stray_character"
+    if depth:
+        return "unbalanced_brackets"
+    return None if last in ("start", "operand") else "missing_operand"
+
+
+def syntax_problem(text: Column | str) -> Column:
+    """:func:`find_problem` of every string in a column."""
+
+    @F.pandas_udf("string")
+    def check(texts: pd.Series) -> pd.Series:
+        return texts.map(find_problem)
+
+    return check(text)
+
+
+def _without_idle_brackets(clauses: list[Clause]) -> list[Clause]:
+    """Put each only member of a group in the group's place, since every level of brackets costs an aggregation."""
+    members = defaultdict(list)
+    for clause in clauses:
+        members[clause.parent].append(clause)
+    kept, pending = [], [(clause, 0) for clause in members[0]]
+    while pending:
+        clause, depth = pending.pop()
+        while len(members[clause.node]) == 1:
+            (only,) = members[clause.node]
+            boosts = [boost for boost in (clause.boost, only.boost) if boost is not None]
+            boost = math.prod(boosts) if boosts else None
+            clause = replace(only, parent=clause.parent, occur=clause.occur, boost=boost)
+        kept.append(replace(clause, depth=depth))
+        pending += [(member, depth + 1) for member in members[clause.node]]
+    return kept
+
+
 def to_clauses(text: str | None) -> list[Clause]:
     """The clauses of one query string. The string as a whole is node 0."""
     clauses: list[Clause] = []
@@ -135,7 +203,7 @@ def to_clauses(text: str | None) -> list[Clause]:
     including = {clause.parent for clause in clauses if clause.occur != "must_not"}
     excluding = {clause.parent: clause.depth for clause in clauses if clause.parent not in including}
     everything = [Clause(-1 - group, group, depth, "exists", "must", boost=0.0) for group, depth in excluding.items()]
-    return clauses + everything
+    return _without_idle_brackets(clauses + everything)
 
 
 def clause_table(queries: DataFrame) -> DataFrame:
@@ -170,8 +238,8 @@ def query_string_hits(index: TextIndex, queries: DataFrame, k: int = TEXT_HITS)
     Most strings are nothing but words, and take the much quicker way of a keyword search.
     """
     only_words = "kind = 'term' AND occur = 'should' AND field_name IS NULL AND boost IS NULL"
-    clauses = clause_table(queries).selectExpr("*", f"bool_and({only_words}) OVER (PARTITION BY query_id) AS is_plain")
-    clauses = materialize(clauses)
+    is_plain = F.expr(f"{only_words} AND count(*) OVER (PARTITION BY query_id) = 1")
+    clauses = materialize(clause_table(queries).withColumn("is_plain", is_plain))
     plain, others = clauses.where("is_plain"), clauses.where("NOT is_plain")
 
     hits = best_hits(look_up_queries(index, plain.selectExpr("query_id", "clause_text AS query_text")), k)

@@ -9,7 +9,7 @@ import pytest
 
 from shelfrank.indexes.text import TextIndexStore
 from shelfrank.operators import clauses
-from shelfrank.operators.query_strings import query_string_hits, to_clauses
+from shelfrank.operators.query_strings import find_problem, query_string_hits, to_clauses
 from tests.brute_force import Catalog, assert_hits, edits, terms
 from tests.samples import FURNITURE, PRODUCT, query_table, random_products, table, tuples
 
@@ -165,6 +165,8 @@ def test_query_strings_mean_their_clauses(spark, index):
             must("oak"),
             {"occur": "must", "boost": 3, "members": [clause("term", "pine"), inner]},
         ],
+        "((oak)^2)^3 (lamp)": [clause("term", "oak", boost=6), clause("term", "lamp")],
+        "oak (lamp)": [clause("term", "oak"), clause("term", "lamp")],
         "AND ) (": [],
         None: [],
     }
@@ -176,3 +178,25 @@ def test_query_strings_mean_their_clauses(spark, index):
 def test_no_query_string_is_an_error(text):
     found = to_clauses(text)
     assert len({one.node for one in found}) == len(found)
+
+
+def test_brackets_around_one_member_cost_no_level():
+    (only,) = to_clauses("((((((((((((oak pillow))))))))))))")
+    assert (only.depth, only.parent, only.clause_text) == (0, 0, "oak pillow")
+
+
+@pytest.mark.parametrize(
+    ("problem", "texts"),
+    [
+        (None, [None, " ", "a AND(b)", "a - b", "a and", "f: a", "NOT f:a~^2", '"a AND (b"~2', "a AND NOT b", "a-b"]),
+        (None, ["f:[* TO b]^0.5", "-_exists_:f", "/(a|b)/", "a\xa0OR\u3000b", "+f:(a -b)^0", "ANDES NOTE", "größe:a"]),
+        ("stray_character", ['"a', "f:", "1/2", "a^x", "a ^2", "f:[a b]", "f:g:a", "--a", "+NOT a", "a -"]),
+        ("unbalanced_brackets", ["(a", "a) b"]),
+        ("missing_operand", ["()", "OR a", "a AND", "a AND OR b", "NOT", "NOT -a", "NOT NOT a", "(a OR) b"]),
+        ("misplaced_distance", ["a*~1", "(a)~1", "/a/~"]),
+        ("misplaced_boost", ["(^2 a)"]),
+        ("no_field_name", ['_exists_:"a"']),
+    ],
+)
+def test_malformed_strings_are_told_from_the_others(problem, texts):
+    assert {text: find_problem(text) for text in texts} == dict.fromkeys(texts, problem)
