@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, IntegralType, NumericType, StringType, StructField
 
+from shelfrank.functions.text import is_one_of
 from shelfrank.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.shelfrank.broadcastBytes"
@@ -33,6 +34,9 @@ _MAX_HEAVY_KEYS = 100_000
 
 _PIECES_PER_TASK = 4
 
+# Up to this many keys are written into a filter. More are joined.
+MAX_LISTED_KEYS = 5_000
+
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower bits.
 _ROW_BITS = 33
 
@@ -59,9 +63,30 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows`` if they are whole columns of some files, and otherwise 0."""
+    plan = source = rows._jdf.queryExecution().analyzed()
+    while source.nodeName() == "Project":
+        source = source.child()
+    return int(str(plan.stats().sizeInBytes())) if source.nodeName() == "LogicalRelation" else 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and say whether they may be broadcast. This computes them, so materialize costly ones."""
-    return rows.agg(total_bytes(rows)).first()[0] <= broadcast_limit(rows.sparkSession)
+    """Measure ``rows`` and say whether they may be broadcast. This computes them, so materialize costly ones.
+
+    A table whose files are already too large isn't read.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    return _stored_bytes(rows) <= limit and rows.agg(total_bytes(rows)).first()[0] <= limit
+
+
+def key_filter(rows: DataFrame, key: str) -> str | None:
+    """SQL that lists the distinct values of the string column ``key``, unless there are too many.
+
+    Unlike a join, it reaches the Parquet reader, which skips the row groups and pages that hold none of them.
+    """
+    values = rows.select(key).dropna().distinct().limit(MAX_LISTED_KEYS + 1).toArrow()[key].to_pylist()
+    return is_one_of(key, values) if len(values) <= MAX_LISTED_KEYS else None
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -30,10 +30,11 @@ from pyspark.sql.types import StructType
 
 from shelfrank.sources import filesystem
 
-COMMIT_NO = "_commit_no"
-
+_COMMIT_NO = "_commit_no"
 _DIGITS = 10
 
+RESERVED_COLUMNS = ("commit", _COMMIT_NO)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -45,7 +46,7 @@ class Table:
             instance, go when their document is written again, even if the new text has none.
         sums: Counters that are added up per key instead. A key whose first counter reaches 0 is gone.
         partition_by: A column whose values can be read alone.
-        sort_by: A column that orders each file, so that a filter on it skips most pages.
+        sort_by: A column that orders each file, so that a filter on it skips most row groups and pages.
         cluster_by: Columns whose ranges divide the rows among the writing tasks. With many partitions, this keeps
             each task from writing to all of them. Without it, rows are written where they are.
     """
@@ -67,9 +68,11 @@ class Table:
         """Write ``rows`` to a new folder."""
         if self.cluster_by:
             rows = rows.repartitionByRange(*self.cluster_by)
+        options = {"parquet.bloom.filter.adaptive.enabled": True}
         if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        rows.write.parquet(folder, partitionBy=self.partition_by)
+            rows = rows.sortWithinPartitions(*filter(None, (self.partition_by, self.sort_by)))
+            options[f"parquet.bloom.filter.enabled#{self.sort_by}"] = True
+        rows.write.options(**options).parquet(folder, partitionBy=self.partition_by)
 
 
 Rows = Mapping[Table, DataFrame]
@@ -94,24 +97,23 @@ class Snapshot:
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The current rows of ``table``; only those that match a row of ``keys``, if given."""
         if not table.sums:
-            return self.read_with_commits(table, keys).drop(COMMIT_NO)
-        rows = self._scan(table.name, keys).drop(COMMIT_NO)
+            return self._current(table, keys).drop(_COMMIT_NO)
+        rows = self._scan(table.name, keys).drop(_COMMIT_NO)
         if len(self.tables[table.name]["folders"]) == 1:
             return rows
         totals = rows.groupBy(*table.key).agg(*(F.sum(counter).alias(counter) for counter in table.sums))
         return totals.where(F.col(table.sums[0]) != 0)
 
-    def read_with_commits(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
-        """Like :meth:`read`, with the number of the commit that wrote each row."""
+    def _current(self, table: Table, keys: DataFrame | None) -> DataFrame:
         rows = self._scan(table.name, keys)
         owner = table.owner or table.name
         if not table.key or len(self.tables[owner]["folders"]) == 1:
             return rows
         # Only appended rows can replace anything, so the large first folder stays out of this side.
         newer = self._scan(owner, keys, skip=1).groupBy(*(F.col(name).alias(f"_newer_{name}") for name in table.key))
-        newer = newer.agg(F.max(COMMIT_NO).alias("_newest"))
+        newer = newer.agg(F.max(_COMMIT_NO).alias("_newest"))
         same_key = reduce(and_, (F.col(name) == F.col(f"_newer_{name}") for name in table.key))
-        return rows.join(newer, same_key & (F.col(COMMIT_NO) < F.col("_newest")), "left_anti")
+        return rows.join(newer, same_key & (F.col(_COMMIT_NO) < F.col("_newest")), "left_anti")
 
     def _scan(self, name: str, keys: DataFrame | None, skip: int = 0) -> DataFrame:
         root, schema = f"{self.path}/{name}", StructType.fromJson(self.tables[name]["schema"])
@@ -120,7 +122,7 @@ class Snapshot:
         rows = reader.parquet(*(f"{root}/{folder}" for folder in self.tables[name]["folders"][skip:]))
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
-        return rows.select(*columns, F.substring("commit", 1, _DIGITS).cast("long").alias(COMMIT_NO))
+        return rows.select(*columns, F.substring("commit", 1, _DIGITS).cast("long").alias(_COMMIT_NO))
 
 
 def _widened(stored: StructType, appended: StructType) -> StructType:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.sources.store import Store
 
-# Each batch adds a folder to a table. At this many they are merged, so that reading stays quick.
+log = logging.getLogger(__name__)
+
+# Each batch adds a folder to a table. Beyond this many, reading gets slow.
 MAX_FOLDERS = 500
 
 
@@ -26,14 +29,16 @@ def for_each_batch(
     progress: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Call ``handle`` on every batch, and keep the ``stores`` that it appends to compact.
+    """Call ``handle`` on every batch, and warn when the ``stores`` that it appends to should be compacted.
 
-    Spark repeats a batch that was cut short, so ``handle`` must be idempotent.
+    Compacting rewrites a whole store, so it is a job of its own and never part of a batch. Spark repeats a batch that
+    was cut short, so ``handle`` must be idempotent.
     """
 
     def run(batch: DataFrame, _batch_id: int) -> None:
         handle(batch)
         for store in stores:
-            store.compact(MAX_FOLDERS)
+            if any(len(entry["folders"]) > MAX_FOLDERS for entry in store.snapshot().tables.values()):
+                log.warning("%s has piled up over %d changes; compact it between two runs", store.path, MAX_FOLDERS)
 
     return start(stream.writeStream.foreachBatch(run), progress, interval)

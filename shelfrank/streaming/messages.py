@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators import updates
 from shelfrank.operators.catalog import with_preprocessed
-from shelfrank.operators.partitioning import broadcast_if_small
+from shelfrank.operators.partitioning import broadcast_if_small, key_filter
 from shelfrank.sources.store import Store, Table
 from shelfrank.streaming.batches import for_each_batch, start
 from shelfrank.streaming.products import REJECTED_MESSAGES
@@ -36,8 +36,10 @@ def preprocess_messages(
 
 def _named_products(parsed: DataFrame, products: DataFrame) -> DataFrame:
     """The ids of the products that a batch names, found without shuffling the catalog."""
-    named = broadcast_if_small(parsed.select("item_id").distinct())
-    return products.select("item_id").join(named, "item_id", "left_semi")
+    ids, listed = products.select("item_id"), key_filter(parsed, "item_id")
+    if listed is None:
+        return ids.join(broadcast_if_small(parsed.select("item_id").distinct()), "item_id", "left_semi")
+    return ids.where(listed)
 
 
 def record_rejects(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,14 +19,15 @@ _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitio
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shelfrank-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
