@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.indexes.text import open_documents
-from shelfrank.indexes.vectors import VectorStore
+from shelfrank.indexes.vectors import open_vectors
 from shelfrank.models.lexical import CoverageScorer, HashingEncoder
 from shelfrank.models.pretrained import encoder_from_files, scorer_from_files
-from shelfrank.operators.inference import EncoderLoader, ScorerLoader, embed_queries
+from shelfrank.operators.inference import EncoderLoader, ScorerLoader
 from shelfrank.operators.query_strings import query_string_hits
 from shelfrank.plans import indexing, search
 from shelfrank.queries import catalog, hybrid, relevance, text, vectors
@@ -24,16 +24,16 @@ from shelfrank.sources.topics import folder_stream, kafka_updates
 from shelfrank.streaming import products
 
 _JOB_GROUPS = {"catalog": catalog, "text": text, "vectors": vectors, "hybrid": hybrid, "relevance": relevance}
-_METHODS = ("rrf", "interleave", "rerank", "text", "query-string", "vector")
+_METHODS = ("products", "rrf", "interleave", "rerank", "text", "query-string", "vector")
 _SHOWN_ROWS = 50
 
 
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> EncoderLoader:
-    return encoder_from_files(spark, *args.encoder) if args.encoder else HashingEncoder
+    return encoder_from_files(spark, *args.encoder, on_executors=args.on_executors) if args.encoder else HashingEncoder
 
 
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> ScorerLoader:
-    return scorer_from_files(spark, *args.scorer) if args.scorer else CoverageScorer
+    return scorer_from_files(spark, *args.scorer, on_executors=args.on_executors) if args.scorer else CoverageScorer
 
 
 def _stop_words(spark: SparkSession, args: argparse.Namespace) -> frozenset[str]:
@@ -49,7 +49,7 @@ def _deliver(rows: DataFrame, output: str | None, order: Sequence[str] = ()) ->
 
 def _build_indexes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn listing files into a text index and a vector index."""
-    options = {"replace": args.replace, "limit": args.limit}
+    options = {"replace": args.replace, "limit": args.limit, "recall": args.recall}
     report = indexing.build_indexes(spark, args.source, args.target, args.locale, _encoder(spark, args), **options)
     print(f"Rejected {report.rejected} lines, prepared {report.prepared} products and indexed {report.indexed}.")
 
@@ -72,10 +72,12 @@ def _answers(spark: SparkSession, args: argparse.Namespace, queries: DataFrame)
     if args.method == "query-string":
         return query_string_hits(indexes.text.open(), queries, args.text_hits)
     if "embedding" not in queries.columns:
-        queries = embed_queries(queries, _encoder(spark, args), indexes.vectors.dimension)
+        queries = search.encode_queries(indexes.vectors, queries, _encoder(spark, args))
     if args.method == "vector":
         return search.vector_search(indexes.vectors, queries, k=args.vector_hits).hits
     both_legs = indexes.text.open(), indexes.vectors.open(), queries, args.vector_hits, args.text_hits
+    if args.method == "products":
+        return search.product_search(*both_legs).hits
     if args.method == "rerank":
         return search.hybrid_rerank(*both_legs, _scorer(spark, args))
     return search.hybrid_rrf(*both_legs) if args.method == "rrf" else search.hybrid_interleave(*both_legs)
@@ -97,7 +99,7 @@ def _follow_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.load:
         stream = products.index_then_follow(args.load, messages, args.store, locale=args.locale, **options)
     elif args.vectors:
-        stores = open_documents(spark, args.store), VectorStore(spark, args.vectors)
+        stores = open_documents(spark, args.store), open_vectors(spark, args.vectors)
         stream = products.follow_updates_with_vectors(messages, *stores, load_encoder=_encoder(spark, args), **options)
     else:
         stream = products.follow_updates(messages, open_documents(spark, args.store), **options)
@@ -111,7 +113,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs on a folder of catalog tables."""
-    _deliver(args.job(spark, args.data_dir), args.output)
+    _deliver(args.job(spark, args.data_dir, *args.files), args.output)
 
 
 def _job_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -125,6 +127,7 @@ def _job_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfrank", description="Hybrid product search as Spark jobs.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not through spark-submit")
+    parser.add_argument("--on-executors", action="store_true", help="model paths are local to every executor")
     commands = parser.add_subparsers(required=True, metavar="command")
     model_files = {"nargs": 2, "metavar": ("ONNX", "TOKENIZER")}
     shared = {
@@ -148,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build-indexes", _build_indexes, "source", "target", "--locale", "--encoder")
     build.add_argument("--replace", action="store_true", help="replace an existing text index")
     build.add_argument("--limit", type=int, help="index only the first so many products, as a trial")
+    build.add_argument("--recall", type=float, help="index vectors approximately, to find this share of the true hits")
     command("build-card-index", _build_card_index, "source", "target", "--locale", "--encoder")
     command("batch-index", _batch_index, "source", "target", "--locale", "--stop-words")
 
@@ -174,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job, "--output")
     job.add_argument("job", type=_job_named, help="a function of shelfrank.queries, such as text.term_stats")
     job.add_argument("data_dir", help="the folder of the catalog tables")
+    job.add_argument("files", nargs="*", help="for a job that runs a pretrained model: its ONNX file and tokenizer")
     return parser
 
 

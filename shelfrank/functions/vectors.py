@@ -76,6 +76,16 @@ def packed(vector: Column | str) -> Column:
     return pack(vector)
 
 
+def unpacked(vector: Column | str) -> Column:
+    """A :func:`packed` vector as an array again."""
+
+    @F.arrow_udf("array<float>")
+    def unpack(vectors: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(vectors, np.float32))
+
+    return unpack(vector)
+
+
 def cosine(left: Column | str, right: Column | str) -> Column:
     """The cosine of two usable vectors of equal length."""
 

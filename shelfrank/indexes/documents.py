@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfrank.operators.partitioning import broadcast_if_small
-from shelfrank.sources.store import COMMIT_NO, Rows, Snapshot, Store, Table
+from shelfrank.operators.partitioning import broadcast_if_small, key_filter
+from shelfrank.sources.store import Rows, Snapshot, Store, Table
 
-DOCUMENTS = Table("documents", key=("item_id",))
+DOCUMENTS = Table("documents", key=("item_id",), sort_by="item_id")
+
+
+def read_items(snapshot: Snapshot, table: Table, ids: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``item_id`` is in ``ids``. For a few ids, only the pages that hold them are read."""
+    listed = key_filter(ids, "item_id")
+    if listed is None:
+        return snapshot.read(table, broadcast_if_small(ids.select("item_id").distinct()))
+    return snapshot.read(table).where(listed)
 
 
 class DocumentStore(Store):
@@ -20,7 +27,7 @@ class DocumentStore(Store):
 
     def read(self, ids: DataFrame | None = None) -> DataFrame:
         """The current documents; only those whose ``item_id`` is in ``ids``, if given."""
-        return self.snapshot().read(DOCUMENTS, None if ids is None else broadcast_if_small(ids.select("item_id")))
+        return self.snapshot().read(DOCUMENTS) if ids is None else read_items(self.snapshot(), DOCUMENTS, ids)
 
     def upsert(self, documents: DataFrame, previous: DataFrame | None = None, also: Rows | None = None) -> Snapshot:
         """Replace known documents whole and add the others, creating the store and new columns as needed.
@@ -34,14 +41,3 @@ class DocumentStore(Store):
             also: Rows to append to side tables in the same commit.
         """
         return self.commit(append={DOCUMENTS: documents, **(also or {})})
-
-    def outcomes_since(self, earlier: Snapshot) -> DataFrame:
-        """The current documents, each with its ``outcome`` since ``earlier``: inserted, replaced or kept."""
-        known = earlier.read(DOCUMENTS).select("item_id", F.lit(True).alias("_was_known"))
-        outcome = (
-            F.when(F.col(COMMIT_NO) <= earlier.commit_no, "kept")
-            .when(F.col("_was_known"), "replaced")
-            .otherwise("inserted")
-        )
-        current = self.snapshot().read_with_commits(DOCUMENTS)
-        return current.join(known, "item_id", "left").withColumn("outcome", outcome).drop(COMMIT_NO, "_was_known")

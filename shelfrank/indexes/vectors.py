@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import is_usable
+from shelfrank.functions.vectors import is_usable, unpacked
+from shelfrank.indexes.documents import read_items
 from shelfrank.operators.cell_search import CellIndex, count_cells
 from shelfrank.operators.cells import Cells, train_cells
+from shelfrank.operators.inference import EncoderLoader, encoder_name
 from shelfrank.operators.nearest import VectorIndex
-from shelfrank.operators.partitioning import broadcast_if_small
 from shelfrank.operators.ranking import last_per_key
+from shelfrank.operators.routing import cell_extents, merge_extents
 from shelfrank.operators.vector_records import as_records, rejected_writes, write_problem
 from shelfrank.schema import DEFAULT_NAMESPACE, DIMENSION, VECTOR_WRITE
 from shelfrank.sources.store import Rows, Snapshot, Store, Table, folder_name
-from shelfrank.workspace import cached
+from shelfrank.workspace import cached, materialize
 
 RECORD_KEY = ("ns", "item_id")
 RECORD_COLUMNS = (*RECORD_KEY, "embedding", "metadata", "write_no")
 
-RECORDS = Table("records", key=RECORD_KEY, partition_by="ns_folder")
+RECORDS = Table("records", key=RECORD_KEY, partition_by="ns_folder", sort_by="item_id")
 REJECTED_WRITES = Table("rejected_writes", key=("write_no",))
 
-CELL_RECORDS = Table("cell_records", key=RECORD_KEY, partition_by="cell", cluster_by=("cell", "item_id"))
+CELL_RECORDS = Table("cell_records", key=RECORD_KEY, sort_by="cell", cluster_by=("cell", "item_id"))
 CELL_SIZES = Table("cell_sizes", key=("cell",), sums=("size",))
+CELL_EXTENTS = Table("cell_extents")
 CENTROIDS = Table("centroids")
 
 
@@ -37,35 +43,80 @@ def _last_valid(writes: DataFrame, dimension: int) -> DataFrame:
     return last_per_key(valid, RECORD_KEY, ["write_no"])
 
 
-def _stored_for(snapshot: Snapshot, table: Table, writes: DataFrame) -> DataFrame:
-    return snapshot.read(table, broadcast_if_small(writes.select(*RECORD_KEY).distinct()))
-
-
 def _newer_than(stored: DataFrame, writes: DataFrame) -> DataFrame:
     applied = stored.select(*RECORD_KEY, F.col("write_no").alias("applied_no")).dropna(subset="applied_no")
     is_newer = F.isnull("applied_no") | (F.col("write_no") > F.col("applied_no"))
     return writes.join(applied, list(RECORD_KEY), "left").where(is_newer).drop("applied_no")
 
 
-class VectorStore(Store):
-    """Records of one dimension, compared by cosine. Each namespace lies in its own folders."""
+def _settings(dimension: int, load_encoder: EncoderLoader | None) -> dict[str, object]:
+    return {"dimension": dimension, "metric": "cosine", "encoder": load_encoder and encoder_name(load_encoder)}
 
-    def create_if_absent(self, dimension: int = DIMENSION, records: DataFrame | None = None) -> Snapshot:
-        """Create the index, taking over ``records`` as they are. An existing index of that dimension is kept."""
-        if not self.exists():
-            tables = {} if records is None else {RECORDS: self._as_stored(_record_columns(records))}
-            return self.start(tables, {"dimension": dimension, "metric": "cosine"})
-        if self.dimension != dimension:
-            raise ValueError(f"the index at {self.path} has {self.dimension} dimensions, not {dimension}")
-        return self.snapshot()
+
+class RecordStore(Store, ABC):
+    """Records of one dimension, compared by cosine. It remembers which encoder made them, if it was told."""
 
     @property
     def dimension(self) -> int:
         """The length of this index's vectors."""
         return self.snapshot().settings["dimension"]
 
+    def require_encoder(self, load_encoder: EncoderLoader) -> None:
+        """Raise ``ValueError`` if another encoder built this index, since their vectors can't be compared."""
+        recorded = self.snapshot().settings.get("encoder")
+        if recorded is not None and recorded != (offered := encoder_name(load_encoder)):
+            raise ValueError(f"the index at {self.path} was built with the encoder {recorded}, not {offered}")
+
+    @abstractmethod
     def records(self, namespace: str | None = None) -> DataFrame:
         """The current records of one namespace, or of all."""
+
+    @abstractmethod
+    def open(self, namespace: str = DEFAULT_NAMESPACE) -> VectorIndex | CellIndex:
+        """One namespace as it is now, ready to be searched."""
+
+    @abstractmethod
+    def put(self, records: DataFrame, also: Rows | None = None) -> Snapshot:
+        """Store freshly encoded records, at most one per key. One without a usable vector removes the older record.
+
+        Args:
+            also: Rows to append to side tables in the same commit.
+        """
+
+    @abstractmethod
+    def apply_writes(self, writes: DataFrame) -> Snapshot:
+        """Upsert the valid writes and quarantine the others. Per key the greatest ``write_no`` ever applied wins."""
+
+    def remove(self, ids: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Snapshot:
+        """Remove a namespace's records for the distinct ``item_id`` values in ``ids``."""
+        blank = ids.selectExpr("item_id", "cast(NULL AS array<float>) AS embedding", "string(NULL) AS item_name")
+        return self.put(as_records(blank, namespace))
+
+    def with_embedding(self, rows: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+        """Add the stored ``embedding`` and ``metadata`` of each row's unique ``item_id``, null if it has none."""
+        records = self.records(namespace).select("item_id", "embedding", "metadata")
+        # Sparse vectors compress so well that Spark would take a large table for one that it may broadcast.
+        return rows.join(records.hint("merge"), "item_id", "left")
+
+
+class VectorStore(RecordStore):
+    """Records for exact search. Each namespace lies in its own folders."""
+
+    def create_if_absent(
+        self, dimension: int = DIMENSION, records: DataFrame | None = None, load_encoder: EncoderLoader | None = None
+    ) -> Snapshot:
+        """Create the index, taking over ``records`` as they are. One of that dimension and encoder is kept."""
+        if not self.exists():
+            tables = {} if records is None else {RECORDS: self._as_stored(_record_columns(records))}
+            return self.start(tables, _settings(dimension, load_encoder))
+        if self.dimension != dimension:
+            raise ValueError(f"the index at {self.path} has {self.dimension} dimensions, not {dimension}")
+        if load_encoder is not None:
+            self.require_encoder(load_encoder)
+        return self.snapshot()
+
+    def records(self, namespace: str | None = None) -> DataFrame:
+        """Read the records, from the namespace's own folders if one is named."""
         snapshot = self.snapshot()
         if RECORDS.name not in snapshot.tables:
             return self.spark.createDataFrame([], VECTOR_WRITE).select(*RECORD_COLUMNS)
@@ -74,33 +125,23 @@ class VectorStore(Store):
             rows = rows.where((F.col("ns_folder") == folder_name(F.lit(namespace))) & (F.col("ns") == namespace))
         return rows.where(~F.col("is_removed")).select(*RECORD_COLUMNS)
 
-    def with_embedding(self, rows: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-        """Add the stored ``embedding`` of each row's unique ``item_id``, null if it has none."""
-        # Sparse vectors compress so well that Spark would take a large table for one that it may broadcast.
-        return rows.join(self.records(namespace).select("item_id", "embedding").hint("merge"), "item_id", "left")
-
     def open(self, namespace: str = DEFAULT_NAMESPACE) -> VectorIndex:
         """One namespace as it is now, for exact search."""
         return VectorIndex(self.records(namespace).drop("ns"), self.dimension)
 
-    def put(self, records: DataFrame, replace: Rows | None = None) -> Snapshot:
-        """Store freshly encoded records, at most one per key. One without a usable vector removes the older record."""
+    def put(self, records: DataFrame, also: Rows | None = None) -> Snapshot:
+        """Append the records, without reading any."""
         usable = is_usable("embedding", self.dimension)
         checked = _record_columns(records).withColumn("embedding", F.when(usable, F.col("embedding")))
         stored = self._as_stored(checked).withColumn("is_removed", F.isnull("embedding"))
-        return self.commit(append={RECORDS: stored}, replace=replace)
-
-    def remove(self, ids: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Snapshot:
-        """Remove a namespace's records for the distinct ``item_id`` values in ``ids``."""
-        blank = ids.selectExpr("item_id", "cast(NULL AS array<float>) AS embedding", "string(NULL) AS item_name")
-        return self.put(as_records(blank, namespace))
+        return self.commit(append={RECORDS: stored, **(also or {})})
 
     def apply_writes(self, writes: DataFrame) -> Snapshot:
-        """Upsert the valid writes and quarantine the others. Per key the greatest ``write_no`` ever applied wins."""
+        """Apply the writes of all namespaces."""
         snapshot, dimension = self.snapshot(), self.dimension
         winners = _last_valid(writes, dimension)
         if RECORDS.name in snapshot.tables:
-            winners = _newer_than(_stored_for(snapshot, RECORDS, writes), winners)
+            winners = _newer_than(read_items(snapshot, RECORDS, writes), winners)
         rejected = rejected_writes(writes, dimension).distinct()
         return self.commit(append={RECORDS: self._as_stored(winners), REJECTED_WRITES: rejected})
 
@@ -109,8 +150,11 @@ class VectorStore(Store):
         return records.withColumns({"is_removed": F.lit(False), "ns_folder": folder_name(F.col("ns"))})
 
 
-class CellStore(Store):
-    """The usable records of one namespace, in a folder per cell, so that a search reads only the cells it visits."""
+class CellStore(RecordStore):
+    """The usable records of one namespace, sorted by cell, so that a search reads only the cells it visits.
+
+    A removed record stays as a row without a cell.
+    """
 
     def create(
         self,
@@ -118,37 +162,72 @@ class CellStore(Store):
         namespace: str = DEFAULT_NAMESPACE,
         dimension: int = DIMENSION,
         replace: bool = False,
+        load_encoder: EncoderLoader | None = None,
+        calibrate: Callable[[CellIndex], CellIndex] | None = None,
     ) -> Snapshot:
-        """Learn cells from the namespace's usable ``records``, and store each of these in its cell."""
+        """Learn cells from the namespace's usable ``records``, and store each of these in its cell.
+
+        Args:
+            load_encoder: The encoder that made the records, if known.
+            calibrate: Chooses the number of probes that the index is opened with from then on. Such an index also
+                keeps the extents of its cells, to reach its recall with fewer probes.
+        """
         if not replace:
             self.require_absent()
+        settings = _settings(dimension, load_encoder) | {"namespace": namespace}
         usable = _record_columns(records).where((F.col("ns") == namespace) & is_usable("embedding", dimension))
         cells = train_cells(usable, dimension)
         with cached(cells.assign(usable)) as assigned:
             tables = {CELL_RECORDS: assigned, CELL_SIZES: count_cells(assigned), CENTROIDS: cells.to_table(self.spark)}
-            return self.start(tables, {"dimension": dimension, "metric": "cosine", "namespace": namespace}, replace)
+            if calibrate is not None:
+                tables[CELL_EXTENTS] = materialize(cell_extents(assigned))
+                index = CellIndex.of(assigned, cells, tables[CELL_SIZES], extents=tables[CELL_EXTENTS])
+                settings["n_probes"] = calibrate(index).n_probes
+            return self.start(tables, settings, replace)
+
+    def records(self, namespace: str | None = None) -> DataFrame:
+        """Read and unpack the records."""
+        rows = self.snapshot().read(CELL_RECORDS).dropna(subset="cell")
+        if namespace is not None:
+            rows = rows.where(F.col("ns") == namespace)
+        return rows.withColumn("embedding", unpacked("embedding")).select(*RECORD_COLUMNS)
 
-    def open(self, n_probes: int | None = None) -> CellIndex:
+    def open(self, namespace: str | None = None, n_probes: int | None = None) -> CellIndex:
         """The index as it is now, for approximate search."""
         snapshot = self.snapshot()
-        cells = Cells.from_table(snapshot.read(CENTROIDS))
-        return CellIndex.of(snapshot.read(CELL_RECORDS).drop("ns"), cells, snapshot.read(CELL_SIZES), n_probes)
-
-    def apply_writes(self, writes: DataFrame) -> Snapshot:
-        """As :meth:`VectorStore.apply_writes`, for this namespace. New vectors join the cells that exist."""
+        if namespace not in (None, snapshot.settings["namespace"]):
+            raise ValueError(f"the index at {self.path} only holds the namespace {snapshot.settings['namespace']}")
+        records = snapshot.read(CELL_RECORDS).dropna(subset="cell").drop("ns")
+        cells, sizes = Cells.from_table(snapshot.read(CENTROIDS)), snapshot.read(CELL_SIZES)
+        extents = merge_extents(snapshot.read(CELL_EXTENTS)) if CELL_EXTENTS.name in snapshot.tables else None
+        return CellIndex.of(records, cells, sizes, n_probes or snapshot.settings.get("n_probes"), extents)
+
+    def put(self, records: DataFrame, also: Rows | None = None) -> Snapshot:
+        """Put the records of this namespace into the cells that exist. Nothing is trained again."""
         snapshot = self.snapshot()
-        dimension, namespace = snapshot.settings["dimension"], snapshot.settings["namespace"]
-        ours = writes.where(F.col("ns") == namespace)
-        cells = Cells.from_table(snapshot.read(CENTROIDS))
+        cells, usable = Cells.from_table(snapshot.read(CENTROIDS)), is_usable("embedding", self.dimension)
         with (
-            cached(_stored_for(snapshot, CELL_RECORDS, ours).select(*RECORD_KEY, "write_no", "cell")) as stored,
-            cached(cells.assign(_newer_than(stored, _last_valid(ours, dimension)))) as winners,
+            cached(_record_columns(records).where(F.col("ns") == snapshot.settings["namespace"])) as ours,
+            cached(cells.assign(ours.where(usable))) as placed,
         ):
-            replaced = stored.join(winners, list(RECORD_KEY), "left_semi")
-            vacated = count_cells(replaced).withColumn("size", -F.col("size"))
+            vacated = count_cells(read_items(snapshot, CELL_RECORDS, ours).dropna(subset="cell"))
             changes = {
-                CELL_RECORDS: winners,
-                CELL_SIZES: count_cells(winners).union(vacated),
-                REJECTED_WRITES: rejected_writes(writes, dimension).distinct(),
+                CELL_RECORDS: placed.unionByName(ours.where(~usable).drop("embedding"), allowMissingColumns=True),
+                CELL_SIZES: count_cells(placed).union(vacated.withColumn("size", -F.col("size"))),
             }
-            return self.commit(append=changes)
+            if CELL_EXTENTS.name in snapshot.tables:
+                changes[CELL_EXTENTS] = cell_extents(placed)
+            return self.commit(append={**changes, **(also or {})})
+
+    def apply_writes(self, writes: DataFrame) -> Snapshot:
+        """Apply the writes of this namespace."""
+        snapshot, dimension = self.snapshot(), self.dimension
+        ours = writes.where(F.col("ns") == snapshot.settings["namespace"])
+        winners = _newer_than(read_items(snapshot, CELL_RECORDS, ours), _last_valid(ours, dimension))
+        return self.put(winners, also={REJECTED_WRITES: rejected_writes(writes, dimension).distinct()})
+
+
+def open_vectors(spark: SparkSession, path: str) -> RecordStore:
+    """The vector index at ``path``, of whichever kind it is. One that doesn't exist yet is for exact search."""
+    store = VectorStore(spark, path)
+    return CellStore(spark, path) if store.exists() and CENTROIDS.name in store.snapshot().tables else store

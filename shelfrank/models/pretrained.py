@@ -6,14 +6,16 @@ A text longer than the model's input is read in windows, so none of it is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from shelfrank.functions.vectors import unit_rows
-from shelfrank.operators.inference import EncoderLoader, ScorerLoader
+from shelfrank.operators.inference import NamedEncoder, ScorerLoader
 from shelfrank.sources import filesystem
 
 # The most that is broadcast. A larger network is installed on the executors and given by its path.
@@ -89,23 +91,49 @@ class CrossEncoder(WindowedModel):
         return best
 
 
-def _share(spark: SparkSession, model_file: str, tokenizer_file: str) -> Broadcast:
+_Files = Callable[[], tuple[bytes | str, str]]
+
+
+def _provide(spark: SparkSession, model_file: str, tokenizer_file: str, on_executors: bool) -> _Files:
+    """A function by which a task gets the network, or its path, and the tokenizer."""
+    if on_executors:
+        return lambda: (model_file, Path(tokenizer_file).read_bytes().decode())
     if filesystem.size_of(spark, model_file) + filesystem.size_of(spark, tokenizer_file) > MAX_MODEL_BYTES:
-        raise ValueError(f"{model_file} is too large to broadcast; install it on the executors and load it from there")
+        raise ValueError(f"{model_file} is too large to broadcast; install it on the executors and set on_executors")
     reader = spark.read.format("binaryFile")
     network, tokenizer = (reader.load(path).first().content for path in (model_file, tokenizer_file))
-    return spark.sparkContext.broadcast((bytes(network), tokenizer.decode()))
+    shared = spark.sparkContext.broadcast((bytes(network), tokenizer.decode()))
+    return lambda: shared.value
 
 
-def encoder_from_files(
-    spark: SparkSession, model_file: str, tokenizer_file: str, max_tokens: int = 256
-) -> EncoderLoader:
-    """A loader of the sentence model in two files, which are sent to each executor once."""
-    files = _share(spark, model_file, tokenizer_file)
-    return lambda: SentenceEncoder(*files.value, max_tokens)
+def _digest(spark: SparkSession, files: _Files) -> str:
+    """The SHA-256 of the two files. A task computes it, since only the executors may have them."""
 
+    def compute(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, tokenizer = files()
+        digest = hashlib.sha256(pa.memory_map(network).read_buffer() if isinstance(network, str) else network)
+        digest.update(tokenizer.encode())
+        yield pa.record_batch({"digest": [digest.hexdigest()]})
 
-def scorer_from_files(spark: SparkSession, model_file: str, tokenizer_file: str, max_tokens: int = 512) -> ScorerLoader:
-    """A loader of the query-passage model in two files, which are sent to each executor once."""
-    files = _share(spark, model_file, tokenizer_file)
-    return lambda: CrossEncoder(*files.value, max_tokens)
+    return spark.range(1, numPartitions=1).mapInArrow(compute, "digest string").first().digest
+
+
+def encoder_from_files(
+    spark: SparkSession, model_file: str, tokenizer_file: str, max_tokens: int = 256, on_executors: bool = False
+) -> NamedEncoder:
+    """A loader of the sentence model in two files, named by their content.
+
+    Args:
+        on_executors: The paths are local to every executor. Otherwise Spark reads the files and sends them to each
+            executor once, which it does for up to :data:`MAX_MODEL_BYTES`.
+    """
+    files = _provide(spark, model_file, tokenizer_file, on_executors)
+    return NamedEncoder(f"sha256:{_digest(spark, files)}/{max_tokens}", lambda: SentenceEncoder(*files(), max_tokens))
+
+
+def scorer_from_files(
+    spark: SparkSession, model_file: str, tokenizer_file: str, max_tokens: int = 512, on_executors: bool = False
+) -> ScorerLoader:
+    """A loader of the query-passage model in two files, which are found as in :func:`encoder_from_files`."""
+    files = _provide(spark, model_file, tokenizer_file, on_executors)
+    return lambda: CrossEncoder(*files(), max_tokens)

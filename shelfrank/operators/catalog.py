@@ -56,10 +56,15 @@ def with_missing_fields(products: DataFrame) -> DataFrame:
     return products.withColumn("missing", _names_where({field: F.isnull(field) for field in REQUIRED_FIELDS}))
 
 
-def complete_products(listings: DataFrame, locale: Column | str = DEFAULT_LOCALE) -> DataFrame:
-    """The flattened listings that have an id, brand, name, keywords and bullet points in ``locale``."""
+def is_complete(locale: Column | str = DEFAULT_LOCALE) -> Column:
+    """Whether a listing has an id, brand, name, keywords and bullet points in ``locale``."""
     is_filled = (has_values(field, locale) if field in ATTRIBUTES else F.isnotnull(field) for field in REQUIRED_FIELDS)
-    return flatten(listings.where(reduce(and_, is_filled)), locale)
+    return reduce(and_, is_filled)
+
+
+def complete_products(listings: DataFrame, locale: Column | str = DEFAULT_LOCALE) -> DataFrame:
+    """The listings that are complete in ``locale``, flattened."""
+    return flatten(listings.where(is_complete(locale)), locale)
 
 
 def named_listings(listings: DataFrame, locale: str = DEFAULT_LOCALE) -> DataFrame:
@@ -92,6 +97,28 @@ def numbered_documents(products: DataFrame, order: Sequence[str]) -> DataFrame:
     return number_rows(documents, order, "ordinal").select("ordinal", *SEARCH_FIELDS)
 
 
+def latest_documents(products: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The last product of each id as a document, under an ``ordinal`` that counts from 1 in ``order``.
+
+    Only the ids and their places are sorted and numbered; the texts are joined to those that win.
+    """
+    keys = ["item_id", *order]
+    winners = number_rows(last_per_key(products.select(*keys), ["item_id"], order), order, "ordinal")
+    return document_fields(products.join(winners, keys), "ordinal")
+
+
+def replace_by_key(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``stored`` with each ``incoming`` product added, or in place of the one with its id. Columns of either stay."""
+    return stored.join(incoming, "item_id", "left_anti").unionByName(incoming, allowMissingColumns=True)
+
+
+def merge_outcomes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``outcome`` of :func:`replace_by_key` for each ``item_id``: inserted, replaced or kept."""
+    ids = stored.selectExpr("item_id", "1 AS old").join(incoming.selectExpr("item_id", "1 AS new"), "item_id", "full")
+    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
+    return ids.select("item_id", outcome.alias("outcome"))
+
+
 def trial_corpus(products: DataFrame, order: Sequence[str], size: int = TRIAL_CORPUS_SIZE) -> DataFrame:
     """The first ``size`` products in ``order``, with their ``ordinal``."""
     # Each task hands on its own first rows, so their number is tied to the cores and not to the input.
@@ -107,12 +134,12 @@ def with_preprocessed(products: DataFrame, stop_words: Collection[str]) -> DataF
 
 
 def with_other_keys(listings: DataFrame) -> DataFrame:
-    """Replace ``json_line`` by ``other_keys``, a map of whatever the listing schema doesn't know.
+    """Add ``other_keys``, a map of whatever ``json_line`` holds that the listing schema doesn't know.
 
     A map takes any key with any type, so deliveries that disagree on them still fit one table.
     """
     unknown = F.filter(object_entries("json_line"), lambda entry: ~entry["key"].isin(*SEARCH_FIELDS))
-    return listings.withColumn("other_keys", F.map_from_entries(unknown)).drop("json_line")
+    return listings.withColumn("other_keys", F.map_from_entries(unknown))
 
 
 def reindex_plan(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ TEXT_LEG = 1
 
 
 def as_legs(vector_hits: DataFrame, text_hits: DataFrame) -> DataFrame:
-    """Two ranked hit tables as one of ``(query_id, leg, item_id, leg_rank)``."""
+    """Two ranked hit tables as one of ``(query_id, leg, item_id, leg_rank, leg_score)``."""
 
     def tagged(hits: DataFrame, leg: int) -> DataFrame:
-        return hits.select("query_id", F.lit(leg).alias("leg"), "item_id", F.col("rank").alias("leg_rank"))
+        return hits.selectExpr("query_id", f"{leg} AS leg", "item_id", "rank AS leg_rank", "score AS leg_score")
 
     return tagged(vector_hits, VECTOR_LEG).union(tagged(text_hits, TEXT_LEG))
 

@@ -7,6 +7,7 @@ whole Arrow batches, so no weights are pickled into the plan. Equal inputs of a
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
@@ -40,6 +41,25 @@ EncoderLoader = Callable[[], Encoder]
 ScorerLoader = Callable[[], Scorer]
 
 
+@dataclass(frozen=True)
+class NamedEncoder:
+    """A loader under a ``name`` that tells its model from all others, such as a digest of the weights."""
+
+    name: str
+    load: EncoderLoader
+
+    def __call__(self) -> Encoder:
+        return self.load()
+
+
+def encoder_name(load_encoder: EncoderLoader) -> str:
+    """What a vector index remembers its encoder by: the loader's ``name``, or else that of its class or function."""
+    name = getattr(load_encoder, "name", None) or getattr(load_encoder, "__qualname__", "<lambda>")
+    if name.endswith("<lambda>"):
+        raise ValueError("an index can't tell this encoder from others; wrap it in a NamedEncoder")
+    return name
+
+
 def _distinct(inputs: Iterable[Hashable]) -> tuple[list, list[int]]:
     """The distinct inputs, and the place of each input among them."""
     seen: dict[Hashable, int] = {}

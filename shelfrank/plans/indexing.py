@@ -11,33 +11,37 @@ from pyspark.sql import functions as F
 
 from shelfrank.indexes.documents import DOCUMENTS, DocumentStore
 from shelfrank.indexes.text import TextIndexStore
-from shelfrank.indexes.vectors import VectorStore
+from shelfrank.indexes.vectors import CellStore, RecordStore, VectorStore, open_vectors
 from shelfrank.models.lexical import HashingEncoder
-from shelfrank.operators import catalog
+from shelfrank.operators import catalog, typed_keys
+from shelfrank.operators.cell_search import CellIndex, trial_rows
 from shelfrank.operators.inference import EncoderLoader, embed_products, encoded
 from shelfrank.operators.ranking import last_per_key
 from shelfrank.operators.vector_records import as_records
 from shelfrank.schema import DEFAULT_LOCALE, DEFAULT_NAMESPACE, DIMENSION, SEARCH_FIELDS, UPDATABLE_FIELDS
 from shelfrank.sources.listing_files import LOAD_ORDER, REJECTED_LINES, read_delivery
-from shelfrank.sources.store import Store, Table, folder_name
-from shelfrank.workspace import materialize
+from shelfrank.sources.store import RESERVED_COLUMNS, Rows, Store, Table, folder_name
+from shelfrank.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
 COLLECTION = Table("collection")
-CARDS = Table("cards")
+CARDS = Table("cards", key=("item_id",))
 LOCALE_CATALOG = Table("catalog", partition_by="locale_folder")
 
+# The attributes that the keyed store of listings holds as text in one locale. The others stay nested.
+_FLAT_ATTRIBUTES = ("item_name", *UPDATABLE_FIELDS)
+
 
 class Indexes:
     """The ``text`` index and the ``vectors`` index of one catalog, side by side below ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.text = TextIndexStore(spark, f"{path}/text")
-        self.vectors = VectorStore(spark, f"{path}/vectors")
+        self.vectors = open_vectors(spark, f"{path}/vectors")
 
     def contents(self, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-        """Each stored document with the ``n_terms`` of its postings and its ``embedding``, null if it has none."""
+        """Each stored document with the ``n_terms`` of its postings and its vector record, null if it has none."""
         index = self.text.open()
         lengths = index.postings().groupBy("item_id").agg(F.sum("tf").alias("n_terms"))
         documents = index.documents.join(lengths, "item_id", "left").fillna({"n_terms": 0})
@@ -56,20 +60,35 @@ class LoadReport:
 def scan_listings(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """The good lines of a folder or file pattern as typed rows. The others go to the store at ``quarantine``."""
     delivery = read_delivery(spark, source, require_id=False)
-    Store(spark, quarantine).commit(replace={REJECTED_LINES: delivery.rejected})
+    Store(spark, quarantine).commit(append={REJECTED_LINES: delivery.rejected})
     return delivery.listings.select("file_name", *SEARCH_FIELDS)
 
 
 def index_vectors(
     products: DataFrame,
-    vectors: VectorStore,
+    vectors: RecordStore,
     load_encoder: EncoderLoader = HashingEncoder,
     namespace: str = DEFAULT_NAMESPACE,
     dimension: int = DIMENSION,
 ) -> None:
-    """Encode flat products and upsert their vectors, creating the index if it is absent."""
-    vectors.create_if_absent(dimension)
-    vectors.put(as_records(embed_products(products, load_encoder, dimension), namespace))
+    """Encode flat products and upsert their vectors. An absent index is created, for exact search in ``dimension``."""
+    if not vectors.exists():
+        vectors = VectorStore(vectors.spark, vectors.path)
+        vectors.create_if_absent(dimension, load_encoder=load_encoder)
+    vectors.require_encoder(load_encoder)
+    vectors.put(as_records(embed_products(products, load_encoder, vectors.dimension), namespace))
+
+
+def _build_cells(documents: DataFrame, path: str, load_encoder: EncoderLoader, dimension: int, recall: float) -> None:
+    """Write an approximate index. Product names stand in for the queries on which it is to reach ``recall``."""
+
+    def calibrate(index: CellIndex) -> CellIndex:
+        trial = trial_rows(documents, int(index.sizes.sum()), recall)
+        return index.calibrated(trial.withColumn("embedding", encoded("item_name", load_encoder, dimension)), recall)
+
+    with cached(as_records(embed_products(documents, load_encoder, dimension))) as records:
+        store = CellStore(documents.sparkSession, path)
+        store.create(records, dimension=dimension, replace=True, load_encoder=load_encoder, calibrate=calibrate)
 
 
 def build_indexes(
@@ -82,6 +101,7 @@ def build_indexes(
     replace: bool = False,
     limit: int | None = None,
     dimension: int = DIMENSION,
+    recall: float | None = None,
 ) -> LoadReport:
     """Turn listing files into the :class:`Indexes` at ``target``, both holding the same products.
 
@@ -92,28 +112,70 @@ def build_indexes(
         source: A folder or a file pattern.
         replace: Replace an existing text index. Without it, one is refused before any work is done.
         limit: Index only this many products, the first in load order, as a trial.
+        recall: Build the vector index anew for approximate search, which finds about this share of the true hits.
     """
     indexes = Indexes(spark, target)
     if not replace:
         indexes.text.require_absent()
 
-    delivery = read_delivery(spark, source)
-    prepared = catalog.complete_products(delivery.listings, locale).select(*LOAD_ORDER, *SEARCH_FIELDS)
-    documents = catalog.numbered_documents(last_per_key(prepared, ["item_id"], LOAD_ORDER), LOAD_ORDER)
-    if limit is not None:
-        documents = documents.where(F.col("ordinal") <= limit)
-
-    # The text index comes last: once it exists the build is complete, and until then it can simply be run again.
-    index_vectors(documents, indexes.vectors, load_encoder, dimension=dimension)
-    if indexes.text.exists():
-        indexes.vectors.remove(indexes.text.read().join(documents, "item_id", "left_anti"))
-    indexes.text.create(documents, replace, also={REJECTED_LINES: delivery.rejected})
-
-    report = LoadReport(delivery.rejected.count(), prepared.count(), documents.count())
+    def flat_and_complete(lines: DataFrame) -> DataFrame:
+        return catalog.flatten(lines.where(F.isnotnull("reason") | catalog.is_complete(locale)), locale)
+
+    delivery = read_delivery(spark, source, flat_and_complete)
+    documents = catalog.latest_documents(delivery.listings, LOAD_ORDER)
+    with cached(documents if limit is None else documents.where(F.col("ordinal") <= limit)) as documents:
+        if recall is not None:
+            _build_cells(documents, indexes.vectors.path, load_encoder, dimension, recall)
+        else:
+            index_vectors(documents, indexes.vectors, load_encoder, dimension=dimension)
+            if indexes.text.exists():
+                indexes.vectors.remove(indexes.text.read().join(documents, "item_id", "left_anti"))
+        # The text index comes last: once it exists the build is complete, and until then it can simply be run again.
+        stored = indexes.text.create(documents, replace, also={REJECTED_LINES: delivery.rejected})
+
+    report = LoadReport(delivery.n_rejected, delivery.n_listings, stored.read(DOCUMENTS).count())
     log.info("Built the indexes at %s: %s", target, report)
     return report
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """The ``action`` for each ``item_id`` of a delivery, and how many of them there were and were indexed."""
+
+    actions: DataFrame
+    prepared: int
+    indexed: int
+
+
+def refresh_indexes(
+    indexes: Indexes,
+    listings: DataFrame,
+    order: Sequence[str],
+    locale: str = DEFAULT_LOCALE,
+    load_encoder: EncoderLoader = HashingEncoder,
+) -> Refresh:
+    """Apply a delivery to both indexes: the last complete listing of an id replaces its product whole, or is added.
+
+    Only new and changed products are indexed, and only those whose sentence may have changed are encoded. The result
+    equals a rebuild, and applying the delivery again changes nothing. Another encoder than the index's is refused.
+    """
+    indexes.vectors.require_encoder(load_encoder)
+    complete = catalog.complete_products(listings, locale).select(*order, *SEARCH_FIELDS)
+    with (
+        cached(last_per_key(complete, ["item_id"], order).drop(*order)) as delivered,
+        cached(indexes.text.read(delivered)) as stored,
+    ):
+        plan = materialize(catalog.reindex_plan(delivered, stored))
+        changed = plan.where("action != 'skip'").select(*SEARCH_FIELDS)
+        # The plan follows from the stored texts, so these go last: after a stop in between, the same work is due.
+        index_vectors(plan.where("action IN ('insert', 'reembed')"), indexes.vectors, load_encoder)
+        indexes.text.upsert(changed, previous=stored.join(changed, "item_id", "left_semi"))
+
+    prepared, indexed = plan.selectExpr("count(*)", "count_if(action != 'skip')").first()
+    log.info("Prepared %d documents and indexed %d of them at %s", prepared, indexed, indexes.text.path)
+    return Refresh(plan.select("item_id", "action"), prepared, indexed)
+
+
 def build_card_index(
     spark: SparkSession,
     source: str,
@@ -124,22 +186,33 @@ def build_card_index(
 ) -> int:
     """Upsert a vector of each named listing's product card into the vector index at ``target``.
 
-    The cards and the rejected lines of this load are kept beside the records. Returns the number of cards.
+    The cards and the rejected lines are kept beside the records. Returns the number of cards.
     """
     vectors = VectorStore(spark, target)
-    vectors.create_if_absent(dimension)
+    vectors.create_if_absent(dimension, load_encoder=load_encoder)
 
     delivery = read_delivery(spark, source)
     named = catalog.product_cards(delivery.listings, locale).select(*LOAD_ORDER, "item_id", "item_name", "card")
     cards = materialize(last_per_key(named, ["item_id"], LOAD_ORDER).drop(*LOAD_ORDER))
     records = as_records(cards.withColumn("embedding", encoded("card", load_encoder, dimension)))
-    vectors.put(records, replace={CARDS: cards, REJECTED_LINES: delivery.rejected})
+    vectors.put(records, also={CARDS: cards, REJECTED_LINES: delivery.rejected})
 
     count = cards.count()
     log.info("Made %d product cards for %s", count, target)
     return count
 
 
+def write_by_key(store: DocumentStore, documents: DataFrame, also: Rows | None = None) -> None:
+    """Merge ``documents`` into a plain store, which is created if absent, and publish the merged table at once."""
+    merged = catalog.replace_by_key(store.read(), documents) if store.exists() else documents
+    store.commit(replace={DOCUMENTS: merged}, append=also)
+
+
+def _latest_named(listings: DataFrame, locale: str) -> DataFrame:
+    named = catalog.flatten(catalog.named_listings(listings, locale), locale, _FLAT_ATTRIBUTES)
+    return last_per_key(named, ["item_id"], LOAD_ORDER).drop(*LOAD_ORDER)
+
+
 def batch_index(
     spark: SparkSession, pattern: str, target: str, stop_words: Collection[str], locale: str = DEFAULT_LOCALE
 ) -> DocumentStore:
@@ -148,13 +221,30 @@ def batch_index(
     The name, keywords and description are flattened. The other attributes stay nested, and keys outside the
     listing schema go to ``other_keys``. A listing that is already stored is replaced whole.
     """
-    delivery = read_delivery(spark, pattern)
-    named = catalog.with_other_keys(catalog.named_listings(delivery.listings, locale))
-    prepared = catalog.with_preprocessed(catalog.flatten(named, locale, ["item_name", *UPDATABLE_FIELDS]), stop_words)
-    documents = last_per_key(prepared, ["item_id"], LOAD_ORDER).drop(*LOAD_ORDER)
+    delivery = read_delivery(spark, pattern, catalog.with_other_keys)
+    documents = catalog.with_preprocessed(_latest_named(delivery.listings, locale), stop_words)
+    store = DocumentStore(spark, target)
+    write_by_key(store, documents, also={REJECTED_LINES: delivery.rejected})
+    return store
+
+
+def load_typed_listings(
+    spark: SparkSession, pattern: str, target: str, locale: str = DEFAULT_LOCALE, replace: bool = False
+) -> DocumentStore:
+    """Create a store of the listings that :func:`batch_index` keeps, with every further key as a typed column.
 
+    The types follow from all lines that aren't rejected, as :mod:`shelfrank.operators.typed_keys` describes. An
+    existing store is refused unless ``replace`` is set.
+    """
     store = DocumentStore(spark, target)
-    store.commit(append={DOCUMENTS: documents}, replace={REJECTED_LINES: delivery.rejected})
+    if not replace:
+        store.require_absent()
+    delivery = read_delivery(spark, pattern, lambda lines: lines.withColumn("object", F.col("json_line")))
+    listings = _latest_named(delivery.listings, locale)
+    taken = [*listings.columns, *RESERVED_COLUMNS]
+    further = typed_keys.infer_columns(delivery.listings, "object", SEARCH_FIELDS, taken)
+    documents = typed_keys.with_typed_columns(listings, "object", further)
+    store.start({DOCUMENTS: documents, REJECTED_LINES: delivery.rejected}, replace=replace)
     return store
 
 

@@ -10,8 +10,9 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfrank.indexes.vectors import VectorStore
+from shelfrank.indexes.vectors import RecordStore
 from shelfrank.models.lexical import CoverageScorer, HashingEncoder
 from shelfrank.models.relevance import RelevanceModel, pair_features
 from shelfrank.operators import fusion
@@ -22,10 +23,11 @@ from shelfrank.operators.inference import EncoderLoader, ScorerLoader, embed_que
 from shelfrank.operators.keyword_search import best_hits
 from shelfrank.operators.nearest import VectorIndex, unusable_queries
 from shelfrank.operators.partitioning import Groups, fetch
+from shelfrank.operators.query_strings import query_string_hits, syntax_problem
 from shelfrank.operators.ranking import best_first
 from shelfrank.operators.text_index import TextIndex
 from shelfrank.plans.indexing import Indexes, build_indexes
-from shelfrank.schema import DEFAULT_LOCALE, DEFAULT_NAMESPACE, FUSION_CONSTANT, TEXT_HITS, VECTOR_HITS
+from shelfrank.schema import ATTRIBUTES, DEFAULT_LOCALE, DEFAULT_NAMESPACE, FUSION_CONSTANT, TEXT_HITS, VECTOR_HITS
 from shelfrank.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -41,6 +43,19 @@ class VectorAnswers(NamedTuple):
     unusable: DataFrame
 
 
+class ProductAnswers(NamedTuple):
+    """The ``hits`` of a product search, and the ``problems`` that cost a query one ``leg``, with the ``reason``."""
+
+    hits: DataFrame
+    problems: DataFrame
+
+
+def encode_queries(store: RecordStore, queries: DataFrame, load_encoder: EncoderLoader) -> DataFrame:
+    """Give ``(query_id, query_text)`` rows their ``embedding``. Another encoder than the index's is refused."""
+    store.require_encoder(load_encoder)
+    return materialize(embed_queries(queries.select("query_id", "query_text"), load_encoder, store.dimension))
+
+
 def text_hits(index: TextIndex, queries: DataFrame, k: int = TEXT_HITS, ignore: Collection[str] = ()) -> DataFrame:
     """Each query's ``k`` best documents by BM25 on their best field, as ``(query_id, item_id, rank, score)``."""
     return best_hits(look_up_queries(index, queries, ignore), k)
@@ -63,7 +78,7 @@ def hit_changes(before: TextIndex, after: TextIndex, queries: DataFrame, k: int
 
 
 def vector_search(
-    store: VectorStore, queries: DataFrame, namespace: str = DEFAULT_NAMESPACE, k: int = VECTOR_HITS
+    store: RecordStore, queries: DataFrame, namespace: str = DEFAULT_NAMESPACE, k: int = VECTOR_HITS
 ) -> VectorAnswers:
     """Each query's ``k`` nearest records of a namespace by cosine, with their metadata. There is no threshold."""
     index = store.open(namespace)
@@ -80,7 +95,7 @@ def retrieve(
     vector_k: int = VECTOR_HITS,
     text_k: int = TEXT_HITS,
 ) -> DataFrame:
-    """The hits of both legs as ``(query_id, leg, item_id, leg_rank)``."""
+    """The hits of both legs as ``(query_id, leg, item_id, leg_rank, leg_score)``."""
     return fusion.as_legs(vectors.search(queries, vector_k), text_hits(text, queries, text_k))
 
 
@@ -110,6 +125,43 @@ def hybrid_interleave(
     return merged.select("query_id", "rank", "leg", "leg_rank", "item_id", "score")
 
 
+def fused_products(
+    documents: DataFrame, by_vector: DataFrame, by_text: DataFrame, constant: int = FUSION_CONSTANT
+) -> DataFrame:
+    """Fuse two ranked hit tables, and give each hit its product's five texts and its vector hit's ``cosine``.
+
+    A vector hit without a product is dropped before the ranks are counted, and no other takes its place.
+    """
+    cosine = F.max(F.when(F.col("leg") == fusion.VECTOR_LEG, F.col("leg_score"))).alias("cosine")
+    totals = fusion.as_legs(by_vector, by_text).groupBy("query_id", "item_id")
+    totals = totals.agg(F.sum(fusion.reciprocal_rank(constant)).alias("score"), *fusion.leg_ranks(), cosine)
+    ranked = BY_QUERY.rank(fetch(totals, document_fields(documents), ["item_id"]), best_first(), "rank")
+    return ranked.select("query_id", "item_id", "rank", "score", "vector_rank", "text_rank", "cosine", *ATTRIBUTES)
+
+
+def product_search(
+    text: TextIndex,
+    vectors: VectorIndex | CellIndex,
+    queries: DataFrame,
+    vector_k: int = VECTOR_HITS,
+    text_k: int = TEXT_HITS,
+    constant: int = FUSION_CONSTANT,
+) -> ProductAnswers:
+    """Answer raw search strings with :func:`fused_products`, obeying their operators in the text leg.
+
+    Operators don't filter the vector leg. A malformed string or an unusable vector leaves its query with the other leg.
+    """
+    checked = materialize(queries.select("query_id", "query_text", syntax_problem("query_text").alias("reason")))
+    malformed = checked.dropna(subset="reason").select("query_id", "reason", F.lit("text").alias("leg"))
+    problems = malformed.union(unusable_queries(queries, vectors.dimension).withColumn("leg", F.lit("vector")))
+    for leg, count in problems.groupBy("leg").count().collect():
+        log.warning("%d queries can't be used in the %s leg and get no hits from it", count, leg)
+
+    by_text = query_string_hits(text, checked.where("reason IS NULL"), text_k)
+    hits = fused_products(text.documents, vectors.search(queries, vector_k), by_text, constant)
+    return ProductAnswers(hits, problems)
+
+
 def _candidates(legs: DataFrame) -> DataFrame:
     return materialize(legs.groupBy("query_id", "item_id").agg(*fusion.leg_ranks()))
 
@@ -161,5 +213,5 @@ def index_and_search(
     spark = queries.sparkSession
     build_indexes(spark, source, target, locale, load_encoder)
     indexes = Indexes(spark, target)
-    embedded = materialize(embed_queries(queries.select("query_id", "query_text"), load_encoder))
+    embedded = encode_queries(indexes.vectors, queries, load_encoder)
     return hybrid_rerank(indexes.text.open(), indexes.vectors.open(), embedded, load_scorer=load_scorer)

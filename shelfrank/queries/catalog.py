@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfrank.functions.text import passage, word_tokens
-from shelfrank.indexes.documents import DocumentStore
+from shelfrank.functions.text import or_empty, passage, word_tokens
+from shelfrank.indexes.documents import DOCUMENTS, DocumentStore
 from shelfrank.operators import catalog, profiling, updates
 from shelfrank.operators.ranking import last_per_key
 from shelfrank.plans import indexing
-from shelfrank.schema import PREPROCESSED_FIELDS, SEARCH_FIELDS, UPDATABLE_FIELDS
+from shelfrank.schema import ATTRIBUTES, PREPROCESSED_FIELDS, SEARCH_FIELDS, UPDATABLE_FIELDS
 from shelfrank.sources.listing_files import parse_lines
 from shelfrank.sources.store import Store, Table
 from shelfrank.sources.tables import read_for_all_cores, read_stop_words, read_table
@@ -92,10 +93,24 @@ def limit_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product store after the listings were merged into it, with what happened to each product."""
     store = DocumentStore(spark, work_folder(spark, "products"))
-    before = store.create(read_table(spark, data_dir, "products"))
-    incoming = catalog.flatten(catalog.named_listings(read_table(spark, data_dir, "listings")))
-    store.upsert(last_per_key(incoming, ["item_id"], LOAD_ORDER).drop(*LOAD_ORDER))
-    return store.outcomes_since(before)
+    before = store.create(read_table(spark, data_dir, "products")).read(DOCUMENTS)
+    named = catalog.flatten(catalog.named_listings(read_table(spark, data_dir, "listings")))
+    incoming = last_per_key(named, ["item_id"], LOAD_ORDER).drop(*LOAD_ORDER)
+    indexing.write_by_key(store, incoming)
+    return store.read().join(catalog.merge_outcomes(before, incoming), "item_id")
+
+
+def refresh_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both indexes of the products hold after the listings were applied, with what was done to each product."""
+    indexes = indexing.Indexes(spark, work_folder(spark, "indexes"))
+    products = read_for_all_cores(spark, data_dir, "products")
+    indexing.index_vectors(products, indexes.vectors)
+    indexes.text.create(products, positions=False)
+    done = indexing.refresh_indexes(indexes, read_table(spark, data_dir, "listings"), LOAD_ORDER)
+    name = F.when(F.isnotnull("embedding"), or_empty("metadata.item_name")).alias("vector_name")
+    texts = (or_empty(attribute).alias(attribute) for attribute in ATTRIBUTES)
+    contents = indexes.contents().join(done.actions, "item_id", "left")
+    return contents.select("item_id", "action", *texts, "n_terms", "embedding", name)
 
 
 def plan_reindex(spark: SparkSession, data_dir: str) -> DataFrame:

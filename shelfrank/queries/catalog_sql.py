@@ -111,6 +111,17 @@ SELECT item_id, load_no,
        changed_fields
 FROM compared"""
 
+REFRESHED_INDEXES = f"""
+WITH delivered AS ({DELIVERED_PRODUCTS}),
+indexed AS (
+    SELECT item_id, {sql.TEXTS_OR_EMPTY}
+    FROM (FROM products ANTI JOIN delivered USING (item_id) UNION ALL BY NAME FROM delivered)),
+vectors AS (FROM {sql.hashed("indexed", "item_id", sql.SENTENCE)} WHERE {sql.is_usable("embedding")})
+SELECT item_id, action, {sql.TEXTS}, coalesce(n_terms, 0)::BIGINT AS n_terms, embedding,
+       CASE WHEN embedding IS NOT NULL THEN item_name END AS vector_name
+FROM indexed LEFT JOIN (SELECT item_id, sum(dl) AS n_terms FROM {sql.analyzed("indexed")} GROUP BY ALL) USING (item_id)
+LEFT JOIN vectors USING (item_id) LEFT JOIN ({REINDEX_PLAN}) USING (item_id)"""
+
 PATCHES = f"SELECT * FROM {sql.patches()}"
 
 STOP_WORD_FREE_TEXTS = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.models.lexical import CoverageScorer
+from shelfrank.models.pretrained import scorer_from_files
 from shelfrank.operators import fusion, inference
 from shelfrank.operators.catalog import document_fields
 from shelfrank.operators.cell_search import CellIndex
@@ -28,6 +29,13 @@ def hybrid_rrf(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.hybrid_rrf(text, vectors, read_table(spark, data_dir, "search_queries"))
 
 
+def hybrid_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products for each raw search string, from both stored indexes, with its operators obeyed."""
+    text = stored_product_index(spark, data_dir, positions=True).open()
+    vectors, queries = stored_vector_index(spark, data_dir).open(), read_table(spark, data_dir, "operator_queries")
+    return search.product_search(text, vectors, queries).hits.drop("cosine")
+
+
 def hybrid_rrf_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's approximate vector hits and exact text hits, fused by summed reciprocal rank."""
     text, vectors = product_index(spark, data_dir), CellIndex.over(product_vectors(spark, data_dir))
@@ -119,3 +127,11 @@ def rerank_candidates(spark: SparkSession, data_dir: str, load_scorer: ScorerLoa
     pairs, requests = _logged_pairs(spark, data_dir)
     ranked = inference.rerank(pairs.drop("item_name"), load_scorer, requests)
     return ranked.select("request_id", "item_id", "rank", "score")
+
+
+def neural_rerank(
+    spark: SparkSession, data_dir: str, model_file: str, tokenizer_file: str, on_executors: bool = False
+) -> DataFrame:
+    """Each request's candidates, ordered by a pretrained cross-encoder: an ONNX file and a ``tokenizer.json``."""
+    load_scorer = scorer_from_files(spark, model_file, tokenizer_file, on_executors=on_executors)
+    return rerank_candidates(spark, data_dir, load_scorer)

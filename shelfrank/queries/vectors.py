@@ -9,12 +9,13 @@ from shelfrank.functions.vectors import cosine
 from shelfrank.indexes.codes import CodeStore
 from shelfrank.indexes.vectors import CellStore, VectorStore
 from shelfrank.models.lexical import HashingEncoder
+from shelfrank.models.pretrained import encoder_from_files
 from shelfrank.models.text_encoder import ProductEncoder
 from shelfrank.operators import inference, vector_records
 from shelfrank.operators.cell_search import CellIndex, similar_records
 from shelfrank.operators.inference import EncoderLoader
 from shelfrank.operators.nearest import VectorIndex
-from shelfrank.plans import search
+from shelfrank.plans import indexing, search
 from shelfrank.schema import DEFAULT_NAMESPACE
 from shelfrank.sources.tables import read_for_all_cores, read_table
 from shelfrank.workspace import work_folder
@@ -51,6 +52,16 @@ def embed_documents(spark: SparkSession, data_dir: str, load_encoder: EncoderLoa
     return embedded.select("item_id", "sentence", "embedding")
 
 
+def neural_embed_documents(
+    spark: SparkSession, data_dir: str, model_file: str, tokenizer_file: str, on_executors: bool = False
+) -> DataFrame:
+    """The stored vectors of all products, from a pretrained sentence model: an ONNX file and a ``tokenizer.json``."""
+    load_encoder = encoder_from_files(spark, model_file, tokenizer_file, on_executors=on_executors)
+    store = VectorStore(spark, work_folder(spark, "vector-index"))
+    indexing.index_vectors(read_for_all_cores(spark, data_dir, "products"), store, load_encoder)
+    return record_listing(store).drop("write_no")
+
+
 def embed_queries(spark: SparkSession, data_dir: str, load_encoder: EncoderLoader = HashingEncoder) -> DataFrame:
     """The vector of each distinct query text of the request log, and how often it was asked."""
     requests = read_table(spark, data_dir, "search_requests").dropna(subset="query_text")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.json_objects import object_entries, parse_object
@@ -16,8 +17,8 @@ from shelfrank.workspace import materialize
 # The order in which a delivery is loaded. Of two listings with one id, the later one counts.
 LOAD_ORDER = ("file_name", "position")
 
-# The lines that the latest load into a store set aside.
-REJECTED_LINES = Table("rejected_lines")
+# The lines that loads into a store set aside. Those of a file that comes again replace its earlier ones.
+REJECTED_LINES = Table("rejected_lines", key=("file_name",))
 
 # A file name, followed by the name of a part if the file was written as a folder of parts.
 _FILE_AND_PART = r"/([^/]*(?=/part-[^/]*$)|[^/]*$)/?(.*)"
@@ -66,12 +67,29 @@ class Delivery:
 
     listings: DataFrame
     rejected: DataFrame
+    n_listings: int
+    n_rejected: int
 
 
-def read_delivery(spark: SparkSession, source: str, require_id: bool = True) -> Delivery:
-    """Read and parse a folder or file pattern once. No bad line stops the load."""
-    parsed = materialize(parse_lines(read_lines(spark, source), require_id))
+def read_delivery(
+    spark: SparkSession,
+    source: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    require_id: bool = True,
+) -> Delivery:
+    """Read and parse a folder or file pattern once. No bad line stops the load.
+
+    Args:
+        prepare: Trims the parsed lines to what the load needs, before they are kept in the shared folder. It must
+            let the rejected ones through. Afterwards only those have their ``json_line``.
+    """
+    is_good, counts = F.isnull("reason"), Observation()
+    lines = prepare(parse_lines(read_lines(spark, source), require_id))
+    lines = lines.withColumn("json_line", F.when(~is_good, F.col("json_line")))
+    lines = materialize(lines.observe(counts, F.count_if(is_good).alias("good"), F.count("reason").alias("bad")))
     return Delivery(
-        listings=parsed.where(F.col("reason").isNull()).drop("reason"),
-        rejected=parsed.where(F.col("reason").isNotNull()).select("file_name", "json_line", "reason"),
+        listings=lines.where(is_good).drop("reason", "json_line"),
+        rejected=lines.where(~is_good).select("file_name", "json_line", "reason"),
+        n_listings=counts.get["good"],
+        n_rejected=counts.get["bad"],
     )

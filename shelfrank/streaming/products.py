@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.text import or_empty
 from shelfrank.indexes.documents import DocumentStore
-from shelfrank.indexes.vectors import VectorStore
+from shelfrank.indexes.vectors import RecordStore
 from shelfrank.models.lexical import HashingEncoder
 from shelfrank.operators import updates
 from shelfrank.operators.catalog import with_preprocessed
@@ -69,18 +69,22 @@ def follow_updates(
 def follow_updates_with_vectors(
     messages: DataFrame,
     store: DocumentStore,
-    vectors: VectorStore,
+    vectors: RecordStore,
     progress: str,
     load_encoder: EncoderLoader = HashingEncoder,
     namespace: str = DEFAULT_NAMESPACE,
     stop_words: Collection[str] | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """:func:`follow_updates`, also encoding again each product whose description has changed, and no other."""
+    """:func:`follow_updates`, also encoding again each product whose description has changed, and no other.
+
+    An encoder other than the one that built ``vectors`` is refused before the stream starts.
+    """
+    vectors.require_encoder(load_encoder)
 
     def encode_again(changed: DataFrame) -> None:
         reworded = changed.where(or_empty("product_description") != or_empty("earlier.product_description"))
-        index_vectors(reworded, vectors, load_encoder, namespace, vectors.dimension)
+        index_vectors(reworded, vectors, load_encoder, namespace)
 
     def handle(batch: DataFrame) -> None:
         apply_updates(batch, store, stop_words, on_change=encode_again)

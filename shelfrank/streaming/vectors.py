@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.indexes.vectors import CellStore, VectorStore
+from shelfrank.indexes.vectors import RecordStore
 from shelfrank.streaming.batches import for_each_batch
 
 
-def follow_writes(
-    writes: DataFrame, store: VectorStore | CellStore, progress: str, interval: str | None = None
-) -> StreamingQuery:
+def follow_writes(writes: DataFrame, store: RecordStore, progress: str, interval: str | None = None) -> StreamingQuery:
     """Upsert each batch of writes. The store remembers every record's ``write_no``, so a late write can't win."""
     return for_each_batch(writes, store.apply_writes, [store], progress, interval)

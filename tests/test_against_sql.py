@@ -31,6 +31,7 @@ STATEMENTS = {
     catalog.limit_corpus: catalog_sql.TRIAL_CORPUS,
     catalog.write_by_key: catalog_sql.MERGED_PRODUCTS,
     catalog.plan_reindex: catalog_sql.REINDEX_PLAN,
+    catalog.refresh_indexes: catalog_sql.REFRESHED_INDEXES,
     catalog.compact_updates: catalog_sql.PATCHES,
     catalog.remove_stopwords: catalog_sql.STOP_WORD_FREE_TEXTS,
     text.analyze_text: text_sql.ANALYZED_FIELDS,

@@ -1,11 +1,14 @@
 """Loading gzipped listing files into stores and indexes, from Python and from the command line."""
 
+import json
+
 import pytest
 
 from shelfrank import cli
 from shelfrank.indexes.vectors import VectorStore
 from shelfrank.models.lexical import HashingEncoder
 from shelfrank.operators.profiling import line_counts
+from shelfrank.operators.typed_keys import typed_values
 from shelfrank.plans import indexing, search
 from shelfrank.schema import UPDATE_MESSAGE
 from shelfrank.sources.listing_files import REJECTED_LINES, parse_lines, read_lines
@@ -16,6 +19,7 @@ from tests.samples import STOP_WORDS, listing, message, query_table, table, tagg
 # Broken lines, made up for these tests.
 BAD_LINES = {
     "": "blank",
+    '{"item_id": "B6"}],"x":[1': "not_a_json_object",
     '{"item_id": "B7", "brand": [': "not_a_json_object",
     '{"item_id": "B8", "brand": "Acme"}': "wrong_schema",
     '{"item_id": "B9", "brand": ["Acme"]}': "wrong_schema",
@@ -59,13 +63,13 @@ def test_bad_lines_are_set_aside(spark, source, target):
 def test_every_line_is_accounted_for(spark, source):
     assert tuples(line_counts(parse_lines(read_lines(spark, source)))) == [
         ("backfill_0.json.gz", 1, 0, 0, 1, 1),
-        ("listings_0.json.gz", 6, 4, 0, 2, 1),
+        ("listings_0.json.gz", 7, 5, 0, 2, 1),
         ("listings_1.json.gz", 5, 1, 1, 3, 2),
     ]
 
 
 def test_both_indexes_hold_the_last_complete_listing(spark, source, target):
-    assert indexing.build_indexes(spark, source, target) == indexing.LoadReport(rejected=5, prepared=6, indexed=4)
+    assert indexing.build_indexes(spark, source, target) == indexing.LoadReport(rejected=6, prepared=6, indexed=4)
     contents = indexing.Indexes(spark, target).contents()
     assert tuples(contents, "ordinal", "item_id", "item_name", "n_terms", "embedding") == [
         (1, "B4", "Lamp", 6, encode("Lamp Solid")),
@@ -98,6 +102,65 @@ def test_the_batch_indexer_keeps_unknown_keys_and_can_run_twice(spark, source, t
         ]
 
 
+def test_the_bad_lines_of_earlier_deliveries_stay_in_the_quarantine(spark, source, target, tmp_path):
+    write_lines(tmp_path / "later" / "listings_2.json.gz", ["made-up junk"])
+    for folder in (source, tmp_path / "later", source):
+        indexing.scan_listings(spark, str(folder), target)
+    rejected = tuples(Store(spark, target).snapshot().read(REJECTED_LINES), "json_line")
+    assert rejected == sorted((line,) for line in [*BAD_LINES, "made-up junk"])
+
+
+def test_a_build_checkpoints_its_texts_once_and_flat(spark, source, target, monkeypatch):
+    kept, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: kept.append(rows.dtypes) or checkpoint(rows))
+    indexing.build_indexes(spark, source, target)
+    assert [kind for columns in kept for name, kind in columns if name == "item_name"] == ["string"]
+
+
+def test_an_empty_delivery_builds_empty_indexes(spark, tmp_path, target):
+    write_lines(tmp_path / "empty" / "listings_0.json.gz", [])
+    assert indexing.build_indexes(spark, str(tmp_path / "empty"), target, recall=0.9) == indexing.LoadReport(0, 0, 0)
+
+
+def test_further_keys_become_typed_columns(spark, tmp_path, target):
+    def line(item, members):
+        return json.dumps(listing(item, "Table"))[:-1] + f", {members}}}"
+
+    lines = [
+        line("B1", '"n": 1, "size": 2, "mixed": 1.50, "N": true, "box": {"a/b": [1, null, 2], "A/B": "x"}, "e": {}'),
+        line("B2", '"n": null, "size": 1e0, "mixed": [1.0, {"k": "é"}], "big": 9223372036854775808, "position": 7'),
+        line("B3", '"blank": 5, "rows": [[{"w": 1}], [], [{"w": 2.5}]], "": "x", "commit": false, "none": null'),
+        '{"item_id": "unnamed", "blank": ""}',
+        '{"n": "a rejected line, made up for this test, has no say"}',
+    ]
+    write_lines(tmp_path / "typed" / "listings_0.json.gz", lines)
+    stored = indexing.load_typed_listings(spark, str(tmp_path / "typed"), target).read()
+    assert {("size", "double"), ("rows", "array<array<struct<w:double>>>")} <= set(stored.dtypes)
+    assert tuples(typed_values(stored)) == [
+        ("B1", "/N", "boolean", None, None, True),
+        ("B1", "/box/A~1B", "string", "x", None, None),
+        ("B1", "/box/a~1b/0", "bigint", None, 1.0, None),
+        ("B1", "/box/a~1b/2", "bigint", None, 2.0, None),
+        ("B1", "/mixed", "string", "1.50", None, None),
+        ("B1", "/n", "bigint", None, 1.0, None),
+        ("B1", "/size", "double", None, 2.0, None),
+        ("B2", "/big", "double", None, 2.0**63, None),
+        ("B2", "/mixed", "string", '[1.0,{"k":"é"}]', None, None),
+        ("B2", "/position", "bigint", None, 7.0, None),
+        ("B2", "/size", "double", None, 1.0, None),
+        ("B3", "/", "string", "x", None, None),
+        ("B3", "/blank", "string", "5", None, None),
+        ("B3", "/commit", "boolean", None, None, False),
+        ("B3", "/rows/0/0/w", "double", None, 1.0, None),
+        ("B3", "/rows/2/0/w", "double", None, 2.5, None),
+    ]
+
+
+def test_listings_without_further_keys_have_no_typed_values(spark, source, target):
+    stored = indexing.load_typed_listings(spark, f"{source}/backfill_*", target).read()
+    assert stored.count() == 1 and tuples(typed_values(stored)) == []
+
+
 def test_from_files_to_ranked_hits(spark, source, target):
     hits = search.index_and_search(source, target, query_table(spark, ["oak table", "?", None]))
     assert tuples(hits, "query_id", "rank", "item_id", "score", "vector_rank", "text_rank") == [
@@ -116,7 +179,7 @@ def test_the_command_line_builds_updates_and_searches(spark, source, target, tmp
     cli.main(["follow-updates", f"{target}/text", progress, "--folder", topic, "--vectors", f"{target}/vectors"])
     cli.main(["compact", f"{target}/text"])
 
-    for method in ("text", "query-string", "vector", "rrf", "interleave", "rerank"):
+    for method in ("products", "text", "query-string", "vector", "rrf", "interleave", "rerank"):
         output = str(tmp_path / method)
         cli.main(["search", target, "--query", "brass", "--method", method, "--output", output])
         assert tuples(spark.read.parquet(output), "rank", "item_id")[0] == (1, "B4")

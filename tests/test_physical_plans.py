@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,9 +9,11 @@ from shelfrank.indexes.text import TextIndexStore
 from shelfrank.indexes.vectors import VectorStore
 from shelfrank.operators import bm25, postings
 from shelfrank.operators.text_index import TextScan
-from shelfrank.plans import search
+from shelfrank.plans import request_log, search
 from shelfrank.queries import catalog, vectors
 from shelfrank.sources.tables import read_table
+from shelfrank.streaming import requests
+from shelfrank.workspace import materialize
 from tests.comparison import data_dir
 from tests.samples import query_table
 
@@ -29,6 +32,13 @@ def read(spark):
     return lambda name: read_table(spark, data_dir("sf0.001"), name)
 
 
+@pytest.fixture
+def text_store(spark, read, tmp_path):
+    store = TextIndexStore(spark, str(tmp_path))
+    store.create(read("products"))
+    return store
+
+
 def steps(plan):
     """The names of a plan's operators, from the scans upwards."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -53,14 +63,35 @@ def test_matches_are_summed_without_being_shuffled(read, plan_of):
     assert "Exchange" not in plan[plan.index("BroadcastHashJoin") :]
 
 
-def test_a_rare_query_reads_only_its_own_postings(spark, read, plan_of, tmp_path):
-    store = TextIndexStore(spark, str(tmp_path))
-    store.create(read("products"))
-    plan = plan_of(search.text_hits(store.open(), query_table(spark, ["walnut desk"])))
+def test_a_rare_query_reads_only_its_own_postings(spark, plan_of, text_store):
+    plan = plan_of(search.text_hits(text_store.open(), query_table(spark, ["walnut desk"])))
     assert "In(term, [desk,walnut])" in plan
     assert "positions" not in plan and "documents" not in plan
 
 
+def _scanned_tables(plan):
+    return set(re.findall(r"/(documents|postings)/commit=", plan))
+
+
+def test_all_standing_queries_are_scored_from_the_postings(read, plan_of, text_store):
+    plan = plan_of(search.text_hits(text_store.open(), read("search_queries")))
+    assert _scanned_tables(plan) == {"postings"} and "regexp_extract_all" not in plan
+
+
+def test_a_batch_of_requests_is_scored_from_the_postings(read, plan_of, text_store):
+    plans = []
+    answers = SimpleNamespace(exists=lambda: False, commit=lambda append: None)
+
+    def noting_plans(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(request_log, "materialize", noting_plans)
+        requests.answer_batch(read("search_requests"), text_store, answers)
+    assert _scanned_tables("".join(plans)) == {"postings"} and "regexp_extract_all" not in plans[-1]
+
+
 def test_vector_search_scans_one_namespace_in_place(spark, read, plan_of, tmp_path):
     store = VectorStore(spark, str(tmp_path))
     store.create_if_absent(records=read("product_vectors"))
@@ -72,7 +103,7 @@ def test_vector_search_scans_one_namespace_in_place(spark, read, plan_of, tmp_pa
 def test_approximate_search_reads_only_the_visited_cells(spark, read, plan_of):
     index = vectors.stored_cell_index(spark, data_dir("sf0.001")).open(n_probes=2)
     plan = plan_of(index.search(read("search_queries").orderBy("query_id").limit(1), k=1))
-    assert re.search(r"PartitionFilters: \[cell#\d+ IN \(\d+,\d+\)\]", plan)
+    assert re.search(r"PushedFilters: .*In\(cell, \[\d+,\d+\]\)", plan)
 
 
 def test_copies_of_an_id_are_dropped_before_the_shuffle(spark, plan_of):

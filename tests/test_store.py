@@ -5,6 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfrank.indexes.documents import DOCUMENTS, DocumentStore
+from shelfrank.operators.catalog import merge_outcomes
+from shelfrank.plans.indexing import write_by_key
 from shelfrank.sources import filesystem
 from shelfrank.sources.store import Store, Table
 from shelfrank.workspace import CHECKPOINT_SETTING, cached, materialize, shared_root, work_folder
@@ -21,12 +23,13 @@ def store(spark, tmp_path):
     return created
 
 
-def test_upsert_replaces_whole_rows_and_adds_columns(spark, store):
+@pytest.mark.parametrize("write", [DocumentStore.upsert, write_by_key])
+def test_a_write_replaces_whole_rows_and_adds_columns(spark, store, write):
     before = store.snapshot()
     delivery = table(spark, [("B", None, "DE"), ("C", "new", "US")], "item_id string, name string, country string")
     for _ in range(2):
-        store.upsert(delivery)
-        assert tuples(store.outcomes_since(before)) == [
+        write(store, delivery)
+        assert tuples(store.read().join(merge_outcomes(before.read(DOCUMENTS), delivery), "item_id")) == [
             ("A", "old", None, "kept"),
             ("B", None, "DE", "replaced"),
             ("C", "new", "US", "inserted"),

@@ -6,12 +6,13 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfrank.indexes.documents import DocumentStore
+from shelfrank.indexes.documents import DOCUMENTS, DocumentStore
 from shelfrank.indexes.text import TextIndexStore
 from shelfrank.indexes.vectors import REJECTED_WRITES, VectorStore
 from shelfrank.models.lexical import HashingEncoder
 from shelfrank.operators import updates
 from shelfrank.operators.catalog import with_preprocessed
+from shelfrank.operators.inference import encoder_name
 from shelfrank.operators.text_index import TextScan
 from shelfrank.plans.indexing import index_vectors
 from shelfrank.plans.request_log import ANSWERS
@@ -20,7 +21,7 @@ from shelfrank.schema import PREPROCESSED_FIELDS, SEARCH_REQUEST, UPDATABLE_FIEL
 from shelfrank.sources import filesystem
 from shelfrank.sources.store import Store
 from shelfrank.sources.topics import as_update_messages, folder_stream
-from shelfrank.streaming import messages, products, requests, subscription, vectors
+from shelfrank.streaming import batches, messages, products, requests, subscription, vectors
 from tests.comparison import assert_same_rows
 from tests.samples import (
     FURNITURE,
@@ -162,6 +163,45 @@ def test_any_batching_equals_the_compacted_log(spark, store):
     assert texts(store) == wanted
 
 
+def test_payloads_that_break_out_of_their_object_are_rejected(spark, store):
+    # Made up for this test.
+    payloads = [
+        b'{"ASIN":"B1","item_keywords":"x"}],"x":[1',
+        b'{"ASIN":"B1","item_keywords":"x"}],"closed":true} junk',
+        b'{"ASIN":"B1"}],"rows":[{"ASIN":"B2","item_keywords":"y"}',
+    ]
+    before = texts(store)
+    products.apply_updates(table(spark, map(message, range(3), payloads), UPDATE_MESSAGE), store)
+    assert texts(store) == before
+    assert rejected(store) == [(offset, "malformed") for offset in range(3)]
+
+
+@pytest.fixture
+def bytes_read(spark):
+    """Tells how much has been read from files so far. Vectored reads are switched off, since they go uncounted."""
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    yield lambda: statistics.get("file").getLong("bytesRead")
+    spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
+def test_a_small_batch_reads_little_and_rewrites_nothing(spark, topic, tmp_path, bytes_read, monkeypatch, caplog):
+    long_text = "array_join(transform(sequence(1, 8), n -> sha2(concat(id, '-', n), 512)), ' ')"
+    columns = "concat('P', id) AS item_id", "'old' AS item_keywords", f"{long_text} AS product_description"
+    store = DocumentStore(spark, str(tmp_path / "large"))
+    loaded = store.create(spark.range(40_000, numPartitions=80).selectExpr(*columns))
+    topic.send([message(n, {"ASIN": f"P{n * 3_989}", "item_keywords": "new"}) for n in range(10)])
+    monkeypatch.setattr(batches, "MAX_FOLDERS", 1)
+
+    before = bytes_read()
+    products.follow_updates(topic.stream, store, topic.progress).awaitTermination()
+    after = bytes_read()
+    assert [keywords for _, keywords, _ in texts(store)].count("new") == 10
+    assert after - before < (bytes_read() - after) / 4
+    assert store.snapshot().tables[DOCUMENTS.name]["folders"][:1] == loaded.tables[DOCUMENTS.name]["folders"]
+    assert "compact it" in caplog.text
+
+
 def test_a_restart_does_not_load_again(spark, topic, tmp_path):
     write_lines(tmp_path / "listings_0.json.gz", [listing("B1", "Table"), listing("B5", "Shelf")])
     pattern, target = str(tmp_path / "listings_*.json.gz"), str(tmp_path / "loaded")
@@ -187,6 +227,8 @@ def test_a_subscription_skips_the_backlog_and_nothing_else(spark, topic, store):
 
 def test_only_reworded_products_are_encoded_again(spark, topic, store, tmp_path):
     class Marking:
+        name = encoder_name(HashingEncoder)
+
         def encode(self, sentences):
             return -HashingEncoder().encode(sentences)
 

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.indexes import codes as code_index
 from shelfrank.indexes.codes import CODEBOOK, CodeStore
 from shelfrank.indexes.vectors import CENTROIDS, REJECTED_WRITES, CellStore, VectorStore
 from shelfrank.operators.cell_search import CellIndex, similar_records
+from shelfrank.operators.cells import train_cells
 from shelfrank.operators.nearest import VectorIndex, nearest_in_cells
 from shelfrank.plans import search
 from shelfrank.schema import VECTOR_WRITE
@@ -69,6 +71,15 @@ def test_exact_search_of_a_namespace(spark, records, queries, tmp_path, any_size
     assert {query for query, _ in tuples(answers.unusable)} == set(unusable_vectors(DIMENSION))
 
 
+@pytest.mark.parametrize("place", [0, 9_216], ids=["in a full piece", "in a narrow last piece"])
+def test_a_low_id_never_beats_a_higher_score(spark, any_size, place):
+    angles = [(f"M{number:04d}", 0.0) for number in range(9_216)]
+    angles[place:place] = [("Z_best", 0.900005), ("A1", 0.9), ("A2", 0.9), ("A3", 0.9)]
+    stored = {item: np.float32([cosine, math.sqrt(1 - cosine**2)]).tolist() for item, cosine in angles}
+    index, asked = VectorIndex(record_table(spark, stored).coalesce(1), 2), {"east": [1.0, 0.0]}
+    assert_hits(index.search(table(spark, asked.items(), QUERY)), cosines(asked, stored), k=3)
+
+
 @pytest.mark.parametrize("cells_per_area", [1, 2])
 def test_tiles_cover_exactly_the_visited_cells(spark, as_if_huge, cells_per_area):
     records = record_table(spark, RECORDS).selectExpr("item_id", "embedding", "int(right(item_id, 3)) % 4 AS cell")
@@ -117,6 +128,40 @@ def test_cells_are_settled(cell_index):
     assert (to_centroids.argmax(axis=1) == own).mean() >= 0.9
 
 
+def test_cells_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="still change their cell"):
+        train_cells(record_table(spark, RECORDS), DIMENSION, unsettled=0, max_steps=1)
+
+
+def test_calibration_follows_the_wanted_recall(cell_index, queries):
+    loose, strict = (cell_index.calibrated(queries, wanted) for wanted in (0.4, 1.0))
+    assert loose.n_probes < strict.n_probes
+    assert recall(hit_tuples(strict.search(queries)), COSINES, 3) == 1
+    assert cell_index.calibrated(queries.limit(0), 0.4).n_probes == len(cell_index.sizes)
+
+
+def test_records_are_put_into_and_removed_from_cells(spark, records, queries, tmp_path):
+    store, gone = CellStore(spark, str(tmp_path)), max(RECORDS, key=COSINES["q1"].get)
+    store.create(records, dimension=DIMENSION)
+    changes = {"V001": QUERIES["q3"], "new": QUERIES["q2"]}
+    for _ in range(2):
+        store.put(record_table(spark, changes | {"V002": [0.0] * DIMENSION}))
+        store.remove(table(spark, [(gone,), ("never there",)], "item_id string"))
+    left = {item: vector for item, vector in (RECORDS | changes).items() if item not in (gone, "V002")}
+    assert dict(tuples(store.records(), "item_id", "embedding")) == left
+    assert store.open().sizes.sum() == len(left)
+    assert_hits(store.open(n_probes=100).search(queries), cosines(QUERIES, left), k=3)
+
+
+def test_a_shortlist_is_short_and_grows_to_the_wanted_recall(spark, queries, tmp_path, monkeypatch):
+    store, vectors = CodeStore(spark, str(tmp_path)), exact_index(spark, RECORDS)
+    store.create(vectors)
+    assert store.shortlist(table(spark, QUERIES.items(), QUERY), 12).count() == 12 * len(QUERIES)
+    monkeypatch.setattr(code_index, "_FIRST_SHORTLIST_PER_HIT", 1)
+    loose, strict = (store.search(vectors, queries, recall=wanted) for wanted in (0, 0.99))
+    assert recall(hit_tuples(loose), COSINES, 3) < 0.99 <= recall(hit_tuples(strict), COSINES, 3)
+
+
 def test_approximate_search_finds_nearly_all_neighbours(cell_index, queries, any_size):
     assert cell_index.n_probes < len(cell_index.sizes) / 2
     assert recall(hit_tuples(cell_index.search(queries)), COSINES, 3) >= 0.9
