@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -18,6 +18,7 @@ SYMBOL_OF = bytes(ALPHABET.find(chr(byte)) % (END + 1) for byte in range(256))
 # Characters that random parts of a credential draw from together.
 _FAMILIES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], "+/_-")
 _FAMILY_OF = [next(n for n, family in enumerate(_FAMILIES) if char in family) for char in ALPHABET] + [len(_FAMILIES)]
+_SAME_FAMILY = np.equal.outer(_FAMILY_OF, _FAMILY_OF).astype(float)
 
 _ANY = -1
 _MIN_LITERAL_COUNT = 4
@@ -29,16 +30,16 @@ _PRIOR_WEIGHT = 2.0
 class _State:
     """How often each symbol left the state, and where it leads. Symbols without an edge of their own take ``_ANY``."""
 
-    counts: Counter[int] = field(default_factory=Counter)
+    counts: np.ndarray = field(default_factory=lambda: np.zeros(END + 1))
     edges: dict[int, _State] = field(default_factory=dict)
+    total: float = 0.0
+    shares: np.ndarray | None = None
 
-    def frequencies(self) -> dict[int, float]:
-        """The share of each symbol, and under negative keys that of each family."""
-        total, shares = self.counts.total(), defaultdict(float)
-        for symbol, count in self.counts.items():
-            shares[symbol] = count / total
-            shares[~_FAMILY_OF[symbol]] += count / total
-        return shares
+    def add(self, counts: np.ndarray) -> None:
+        """Count more symbols, and work out the ``shares`` of each symbol and of each one's family."""
+        self.counts += counts
+        self.total = self.counts.sum()
+        self.shares = np.append(self.counts, self.counts @ _SAME_FAMILY) / self.total
 
 
 def _prefix_tree(examples: Sequence[bytes]) -> _State:
@@ -47,12 +48,12 @@ def _prefix_tree(examples: Sequence[bytes]) -> _State:
     pending = [(root, 0, [example.translate(SYMBOL_OF) + bytes([END]) for example in examples])]
     while pending:
         state, depth, strings = pending.pop()
-        state.counts.update(symbols[depth] for symbols in strings)
-        literal_from = max(_MIN_LITERAL_COUNT, _MIN_LITERAL_SHARE * len(strings))
+        state.add(np.bincount([symbols[depth] for symbols in strings], minlength=END + 1))
+        is_literal = (state.counts >= max(_MIN_LITERAL_COUNT, _MIN_LITERAL_SHARE * len(strings))).tolist()
         branches = defaultdict(list)
         for symbols in strings:
             if symbols[depth] != END:
-                branches[symbols[depth] if state.counts[symbols[depth]] >= literal_from else _ANY].append(symbols)
+                branches[symbols[depth] if is_literal[symbols[depth]] else _ANY].append(symbols)
         for edge in sorted(branches):
             state.edges[edge] = _State()
             pending.append((state.edges[edge], depth + 1, branches[edge]))
@@ -61,15 +62,12 @@ def _prefix_tree(examples: Sequence[bytes]) -> _State:
 
 def _compatible(kept: _State, subtree: _State, significance: float) -> bool:
     """Whether Hoeffding's test finds no difference between two states, or between any two that follow them alike."""
-    pending = [(kept, subtree)]
+    pending, scale = [(kept, subtree)], math.sqrt(math.log(2 / significance) / 2)
     while pending:
         one, other = pending.pop()
-        bound = math.sqrt(math.log(2 / significance) / 2) * (one.counts.total() ** -0.5 + other.counts.total() ** -0.5)
-        if bound < 1:
-            ours, theirs = one.frequencies(), other.frequencies()
-            if any(abs(ours[key] - theirs[key]) > bound for key in {*ours, *theirs}):
-                return False
-            pending += [(one.edges[edge], child) for edge, child in other.edges.items() if edge in one.edges]
+        if np.abs(one.shares - other.shares).max() > scale * (one.total**-0.5 + other.total**-0.5):
+            return False
+        pending += [(one.edges[edge], child) for edge, child in other.edges.items() if edge in one.edges]
     return True
 
 
@@ -77,7 +75,7 @@ def _fold(kept: _State, subtree: _State) -> None:
     pending = [(kept, subtree)]
     while pending:
         one, other = pending.pop()
-        one.counts.update(other.counts)
+        one.add(other.counts)
         for edge, child in other.edges.items():
             if one.edges.setdefault(edge, child) is not child:
                 pending.append((one.edges[edge], child))
@@ -87,7 +85,7 @@ def _merge_states(root: _State, significance: float) -> dict[_State, int]:
     """Merge each state, best supported first, into the first compatible one. Returns those that stay, numbered."""
     kept = {root: 0}
     while frontier := [(state, edge) for state in kept for edge, child in state.edges.items() if child not in kept]:
-        parent, edge = max(frontier, key=lambda step: step[0].edges[step[1]].counts.total())
+        parent, edge = max(frontier, key=lambda step: step[0].edges[step[1]].total)
         subtree = parent.edges[edge]
         twin = next((state for state in kept if _compatible(state, subtree, significance)), None)
         if twin is None:
@@ -109,14 +107,12 @@ class Automaton:
     def infer(cls, examples: Sequence[bytes], significance: float = 0.05) -> Automaton:
         """Generalise ``examples``, which are made of ``ALPHABET``. A lower ``significance`` merges more."""
         numbers = _merge_states(_prefix_tree(examples), significance)
-        next_state, counts = np.full((len(numbers), END + 1), -1), np.zeros((len(numbers), END + 1))
+        next_state, counts = np.full((len(numbers), END + 1), -1), np.array([state.counts for state in numbers])
         for state, number in numbers.items():
-            counts[number, list(state.counts)] = list(state.counts.values())
             for edge in sorted(state.edges):
                 next_state[number, slice(END) if edge == _ANY else edge] = numbers[state.edges[edge]]
         # A symbol that a state hasn't seen is as likely as the state makes its family.
-        same_family = np.equal.outer(_FAMILY_OF, _FAMILY_OF)
-        prior = (counts + 0.01) @ same_family / same_family.sum(axis=0)
+        prior = (counts + 0.01) @ _SAME_FAMILY / _SAME_FAMILY.sum(axis=0)
         variety = np.count_nonzero(counts, axis=1, keepdims=True)
         return cls(next_state, _log_shares(counts + _PRIOR_WEIGHT * variety * prior / prior.sum(axis=1, keepdims=True)))
 
