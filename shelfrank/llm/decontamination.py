@@ -128,9 +128,10 @@ def _agreement(left: str, right: str) -> Column:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
     """Mark every word of a document that lies in ``window`` consecutive words of a benchmark item.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. An item of fewer
-    words must occur whole. A text without words, null included, matches nothing. Items that share an id count as
-    one, and a null id is the empty string. Other odd input is treated as ``shelfrank.llm`` describes.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. An item of fewer words
+    must occur whole. A text without words, null included, matches nothing. Items that share an id count as one, and a
+    null id is the empty string. Rows without an id go, of a repeated id the greatest text stays, other columns are
+    ignored, and an empty table gives an empty result.
 
     The documents aren't shuffled: only the fingerprints that pass a bitmap of the benchmark's reach the join, which
     is a broadcast if the benchmark is measured to be small and is salted otherwise.

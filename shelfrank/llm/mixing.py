@@ -87,9 +87,10 @@ def mix_sources(
 ) -> DataFrame:
     """Give every document its place in a mix in which each ``source`` has its target share of the bytes.
 
-    A document takes its UTF-8 length plus one byte for its end, so null and empty texts have a place too. It belongs
-    to the block in which it starts; a long one also fills the next blocks. A null source is the source ``""``. Other
-    odd input is treated as ``shelfrank.llm`` describes. The result doesn't depend on partitioning.
+    A document takes its UTF-8 length plus one byte for its end, so null and empty texts have a place too. It belongs to
+    the block in which it starts; a long one also fills the next blocks. A null source is the source ``""``. Rows
+    without an id go, of a repeated id the greatest text stays, other columns are ignored, and an empty table gives an
+    empty result. The result doesn't depend on partitioning.
 
     Args:
         weights: The target weight of each source, ``tempered_weights`` by default. A source without a weight isn't

@@ -147,9 +147,10 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Link documents whose shingle sets overlap by ``min_percent`` of their union, and name the connected groups.
 
-    Words are separated by ASCII white space, with A to Z in lower case. A text of fewer than ``shingle_words`` words
-    is one shingle. A null, empty or blank text has none and is linked with nothing, not even with its like. Other odd
-    input is treated as ``shelfrank.llm`` describes.
+    Words are separated by ASCII white space, with A to Z in lower case. A text of fewer than ``shingle_words`` words is
+    one shingle. A null, empty or blank text has none and is linked with nothing, not even with its like. Rows without
+    an id go, of a repeated id the greatest text stays, other columns are ignored, and an empty table gives an empty
+    result.
 
     Every link is true. One is missed only if its documents share no band, which ``banding`` makes very unlikely; a
     banding that is too strict for ``min_percent`` is refused.

@@ -153,8 +153,9 @@ def fit_line_model(
 def judge_quality(docs: DataFrame, model: LineModel, min_content_share: float = 0.5) -> DataFrame:
     """Measure every document, label its lines by Viterbi decoding and decide whether it is kept.
 
-    Words are separated by ASCII white space. A null, empty or blank text has no words and no lines, and fails.
-    Other odd input is treated as ``shelfrank.llm`` describes.
+    Words are separated by ASCII white space. A null, empty or blank text has no words and no lines, and fails. Rows
+    without an id go, of a repeated id the greatest text stays, other columns are ignored, and an empty table gives an
+    empty result.
 
     Returns:
         One row per document, with these columns after ``doc_id``:

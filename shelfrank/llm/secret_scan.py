@@ -144,7 +144,8 @@ def _learned_matches(texts: Texts, model: SecretModel, min_score: float) -> Iter
 def scan_secrets(docs: DataFrame, model: SecretModel, min_score: float = 20.0) -> DataFrame:
     """Find the secrets of every document, without a shuffle.
 
-    A null or empty text has none. Other odd input is treated as ``shelfrank.llm`` describes.
+    A null or empty text has none. Rows without an id go, of a repeated id the greatest text stays, other columns are
+    ignored, and an empty table gives an empty result.
 
     Args:
         min_score: The log2 likelihood ratio from which on a candidate is a secret; 20 is a million to one.

@@ -76,8 +76,8 @@ def write_sequences(
 ) -> None:
     """Tokenize every document, end it with ``end_id`` and write all ids to ``folder`` in ascending ``doc_id``.
 
-    A null or empty text is just its end id, and an empty table gives an empty manifest. Other odd input is treated
-    as ``shelfrank.llm`` describes.
+    A null or empty text is just its end id. Rows without an id go, of a repeated id the greatest text stays, other
+    columns are ignored, and an empty table gives an empty manifest.
 
     Each attempt at a task writes a file of its own name, and only the attempts that Spark accepts reach the manifest.
     So a lost executor or a speculative task can leave an unlisted file, but never a broken or doubled one. A folder

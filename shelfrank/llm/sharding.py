@@ -90,9 +90,10 @@ def shard_documents(
     """Shuffle the documents and cut them into ``n_shards`` shards of nearly equal bytes.
 
     The key is a hash of the ``identity`` columns, so a huge source or a huge group of equal texts spreads over all
-    shards. A null text has only its header. With fewer documents than shards, or a document larger than a shard,
-    some shards stay empty. Other odd input is treated as ``shelfrank.llm`` describes. The result doesn't depend on
-    partitioning, and a shard is sorted by many tasks.
+    shards. A null text has only its header. With fewer documents than shards, or a document larger than a shard, some
+    shards stay empty. Rows without an id go, of a repeated id the greatest text stays, other columns pass through, and
+    an empty table gives an empty result. The result doesn't depend on partitioning, and a shard is sorted by many
+    tasks.
 
     Args:
         tolerance: How far the end of a shard may be from its ideal place, as a share of a shard's bytes.

@@ -80,7 +80,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     Words are separated by ASCII white space and compared as they are. Windows are judged on the input, not on what is
     left of it, and repeats within one document stay. A text of fewer words, null and empty ones included, loses
-    nothing. Other odd input is treated as ``shelfrank.llm`` describes.
+    nothing. Rows without an id go, of a repeated id the greatest text stays, other columns are ignored, and an empty
+    table gives an empty result.
 
     Returns:
         One row per document: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` in word positions, and

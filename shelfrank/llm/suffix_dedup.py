@@ -86,7 +86,8 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
 
     Earlier means in a document with a smaller id, or further up in the same one. Occurrences may overlap but never
     cross documents, and they are judged on the input, not on what is left of it. A shorter text, null and empty ones
-    included, loses nothing. Other odd input is treated as ``shelfrank.llm`` describes.
+    included, loses nothing. Rows without an id go, of a repeated id the greatest text stays, other columns are ignored,
+    and an empty table gives an empty result.
 
     Returns:
         One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans``, and ``kept_bytes``. These
