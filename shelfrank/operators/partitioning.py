@@ -63,12 +63,18 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
-def _stored_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows`` if they are whole columns of some files, and otherwise 0."""
-    plan = source = rows._jdf.queryExecution().analyzed()
-    while source.nodeName() == "Project":
-        source = source.child()
-    return int(str(plan.stats().sizeInBytes())) if source.nodeName() == "LogicalRelation" else 0
+def _is_large(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, which takes no account of filters, puts ``rows`` beyond the broadcast limit."""
+    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return int(str(estimate)) > broadcast_limit(rows.sparkSession)
+
+
+def _is_whole_table(rows: DataFrame) -> bool:
+    """Whether ``rows`` are all the rows of some files, so that the estimate of their size can be trusted."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -76,8 +82,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     A table whose files are already too large isn't read.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    return _stored_bytes(rows) <= limit and rows.agg(total_bytes(rows)).first()[0] <= limit
+    if _is_whole_table(rows) and _is_large(rows):
+        return False
+    return rows.agg(total_bytes(rows)).first()[0] <= broadcast_limit(rows.sparkSession)
 
 
 def key_filter(rows: DataFrame, key: str) -> str | None:
@@ -117,13 +124,16 @@ def fetch(
 ) -> DataFrame:
     """Inner-join a usually short list of ``rows`` to a very large ``table`` without shuffling the table.
 
-    A list that turns out too long to broadcast is joined with its frequent keys salted.
+    A few string keys are also pushed into the table's scan. A list that turns out too long to broadcast is joined with
+    its frequent keys salted.
 
     Args:
         derive: A costly step to apply to the table first. It only gets the rows that are asked for, once each.
     """
     rows, keys = materialize(rows), list(keys)
     is_small = fits_broadcast(rows)
+    if is_small and dict(rows.dtypes)[keys[-1]] == "string" and _is_large(table):
+        table = table.where(key_filter(rows, keys[-1]) or "true")
     if derive is not None:
         asked = F.broadcast(rows.select(*keys)) if is_small else rows.select(*keys).distinct()
         table = derive(table.join(asked, keys, "left_semi"))

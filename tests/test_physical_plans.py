@@ -7,7 +7,7 @@ import pytest
 
 from shelfrank.indexes.text import TextIndexStore
 from shelfrank.indexes.vectors import VectorStore
-from shelfrank.operators import bm25, postings
+from shelfrank.operators import bm25, partitioning, postings
 from shelfrank.operators.text_index import TextScan
 from shelfrank.plans import request_log, search
 from shelfrank.queries import catalog, vectors
@@ -92,6 +92,16 @@ def test_a_batch_of_requests_is_scored_from_the_postings(read, plan_of, text_sto
     assert _scanned_tables("".join(plans)) == {"postings"} and "regexp_extract_all" not in plans[-1]
 
 
+def test_the_ids_of_the_hits_reach_the_scan_of_a_large_catalog(spark, plan_of, text_store, monkeypatch):
+    monkeypatch.setattr(partitioning, "_DEFAULT_BROADCAST_BYTES", 5_000)
+    plan = plan_of(search.text_search(text_store.open(), query_table(spark, ["walnut desk"]), k=2))
+    assert re.search(r"PushedFilters: .*In\(item_id, \[\w+,\w+\]\)", plan)
+
+
+def test_a_table_whose_files_are_too_large_is_not_read_to_measure_it(read, as_if_huge):
+    assert not partitioning.fits_broadcast(read("products").selectExpr("string(raise_error(item_id)) AS item_id"))
+
+
 def test_vector_search_scans_one_namespace_in_place(spark, read, plan_of, tmp_path):
     store = VectorStore(spark, str(tmp_path))
     store.create_if_absent(records=read("product_vectors"))
