@@ -9,7 +9,7 @@ import corpus_pipeline
 from shelfrank.sources.tables import read_table
 from tests.comparison import data_dir
 from tests.llm import brute_force
-from tests.llm.samples import CLASHING_NAMES, prose, sample_corpus, sample_table
+from tests.llm.samples import CLASHING_NAMES, sample_corpus, sample_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
