@@ -90,8 +90,8 @@ def _place_in_tiles(members: DataFrame, reach: int) -> DataFrame:
         "pmod(xxhash64(node, 'column'), n_columns) AS own_column",
     )
     along_row = f"transform(sequence(0L, least(n_columns, {reach}) - 1), n -> (own_row AS row, n AS column))"
-    along_column = "transform(sequence(0L, n_rows - 1), n -> (n AS row, own_column AS column))"
-    tiles = f"array_union(if(own_row >= 0, {along_row}, array()), if(own_column < {reach}, {along_column}, array()))"
+    along_column = "transform(array_remove(sequence(0L, n_rows - 1), own_row), n -> (n AS row, own_column AS column))"
+    tiles = f"concat(if(own_row >= 0, {along_row}, array()), if(own_column < {reach}, {along_column}, array()))"
     return materialize(placed).withColumn("tiles", F.expr(tiles))
 
 
@@ -167,7 +167,8 @@ def group_near_duplicates(
     members = _pools(nodes)
     involved = materialize(nodes.select("node", "n_shingles", "sketch").join(members.select("node").distinct(), "node"))
     profiles = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(involved), "node")
-    alone = involved.selectExpr("node", "node AS group", f"n_shingles + {_NODE_WEIGHT} AS weight")
+    weight = f"least(n_shingles + {_NODE_WEIGHT}, {BLOCK_WEIGHT}) AS weight"
+    alone = involved.selectExpr("node", "node AS group", weight)
     groups = _link(members, materialize(profiles), alone, _Comparison(shingle_words, min_percent, banding))
 
     moved = groups.where("group != node").select("node", "group")
