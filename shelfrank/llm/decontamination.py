@@ -7,23 +7,28 @@ joined, and each hit is extended word by word to both sides, so a colliding hash
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfrank.llm.arrays import bounds_of, hash_windows, ranges, sliding
-from shelfrank.llm.corpus import document_texts, map_texts, utf8_text
+from shelfrank.llm.arrays import bounds_of, hash_windows, portions, ranges, sliding
+from shelfrank.llm.corpus import document_texts, slices, utf8_text
 from shelfrank.llm.spans import merge_spans
 from shelfrank.llm.texts import Texts, Words, byte_class
 from shelfrank.operators.partitioning import lookup
 from shelfrank.workspace import materialize
 
 _WORD_BYTE = byte_class(rb"[0-9a-z\x80-\xFF]")
-_PRINTS = "prints array<struct<fingerprint: long, position: long, before: array<binary>, after: array<binary>>>"
+_PRINT = pa.struct(
+    {"fingerprint": pa.int64(), "position": pa.int64(), "before": pa.list_(pa.binary()), "after": pa.list_(pa.binary())}
+)
+_PRINT_COLUMN = f"print {from_arrow_type(_PRINT).simpleString()}"
+_PRINTS_AT_ONCE = 10_000
 
 # The bitmap only spares the join fingerprints that can't match. It takes 16 MB at most, however full it gets.
 _BITS_PER_FINGERPRINT = 4096
@@ -49,46 +54,39 @@ def _guarantee(n_words: int, window: int) -> int:
     return window if n_words >= window else 1 << n_words.bit_length() >> 1
 
 
-def _with_context(words: Words, found: Sequence[tuple[np.ndarray, np.ndarray]], window: int) -> pa.ListArray:
-    """Each text's fingerprints with the words around them, nearest first, which is all that extending needs."""
-    places = np.concatenate([np.zeros(0, np.int64), *(places for places, _ in found)])
-    values = np.concatenate([np.zeros(0, np.uint64), *(values for _, values in found)])
-    order = np.argsort(places, kind="stable")
-    places, values = places[order], values[order]
-    owner = np.searchsorted(words.bounds, places, "right") - 1
-    positions = places - words.bounds[owner]
+def _walk(words: Words, firsts: np.ndarray, lengths: np.ndarray, step: int) -> pa.ListArray:
+    chosen = np.repeat(firsts, lengths) + step * ranges(0, lengths)
+    return pa.ListArray.from_arrays(bounds_of(lengths), words.texts.excerpts(words.starts[chosen], words.ends[chosen]))
 
-    def walk(firsts: np.ndarray, lengths: np.ndarray, step: int) -> pa.ListArray:
-        chosen = np.repeat(firsts, lengths) + step * ranges(0, lengths)
-        spellings = words.texts.excerpts(words.starts[chosen], words.ends[chosen])
-        return pa.ListArray.from_arrays(bounds_of(lengths), spellings)
 
-    before = walk(places - 1, np.minimum(positions, window - 1), -1)
-    after = walk(places, np.minimum(words.bounds[owner + 1] - places, window), 1)
-    names = ["fingerprint", "position", "before", "after"]
-    prints = pa.StructArray.from_arrays([values.view(np.int64), positions, before, after], names)
-    return pa.ListArray.from_arrays(np.searchsorted(places, words.bounds), prints)
+def _with_context(
+    words: Words, places: np.ndarray, values: np.ndarray, window: int
+) -> Iterator[tuple[np.ndarray, pa.StructArray]]:
+    """Portions of fingerprints, with the text of each and the words around it, nearest first, by which to extend it."""
+    for part in portions(np.arange(len(places) + 1), _PRINTS_AT_ONCE):
+        some = places[part]
+        owner = np.searchsorted(words.bounds, some, "right") - 1
+        positions = some - words.bounds[owner]
+        before = _walk(words, some - 1, np.minimum(positions, window - 1), -1)
+        after = _walk(words, some, np.minimum(words.bounds[owner + 1] - some, window), 1)
+        yield owner, pa.StructArray.from_arrays([values[part].view(np.int64), positions, before, after], _PRINT.names)
 
 
 def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
-    def fingerprint(batch: pa.RecordBatch) -> dict:
-        words = Texts.of(batch["text"]).lower().words(_WORD_BYTE)
-        hashes, found = words.hashes(), []
-        guarantees = np.array([_guarantee(n_words, window) for n_words in words.counts.tolist()], np.int64)
-        for guarantee in set(guarantees.tolist()) - {0}:
-            places, values = winnow(words, hashes, guarantee)
-            is_due = guarantees[words.owner[places]] == guarantee
-            found.append((places[is_due], values[is_due]))
-        return {
-            "item_id": batch["item_id"],
-            "guarantee": guarantees,
-            "needed": np.minimum(words.counts, window),
-            "prints": _with_context(words, found, window),
-        }
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Texts.of(batch["text"]).lower().words(_WORD_BYTE)
+            guarantees = np.array([_guarantee(n_words, window) for n_words in words.counts.tolist()], np.int64)
+            columns = {"item_id": batch["item_id"], "guarantee": guarantees, "needed": np.minimum(words.counts, window)}
+            for guarantee in set(guarantees.tolist()) - {0}:
+                places, values = winnow(words, words.hashes(), guarantee)
+                is_due = guarantees[words.owner[places]] == guarantee
+                for owner, prints in _with_context(words, places[is_due], values[is_due], window):
+                    yield pa.record_batch(columns).take(owner).append_column("print", prints)
 
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), utf8_text())
-    prints = map_texts(items, fingerprint, f"item_id string, guarantee long, needed long, {_PRINTS}")
-    prints = prints.select("item_id", "guarantee", "needed", F.inline("prints")).drop("position").distinct()
+    prints = items.mapInArrow(fingerprint, f"item_id string, guarantee long, needed long, {_PRINT_COLUMN}")
+    prints = prints.select("item_id", "guarantee", "needed", "print.*").drop("position").distinct()
     return materialize(prints.withColumnsRenamed({"before": "item_before", "after": "item_after"}))
 
 
@@ -103,20 +101,23 @@ def _bitmap(prints: DataFrame, n_prints: int) -> Broadcast[np.ndarray]:
 
 
 def _document_fingerprints(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Each document's ``n_words``, and those of its fingerprints that may be among the items'."""
+    """A row with the ``n_words`` of each document, and one with each ``print`` of it that may be among the items'."""
     sizes = dict(items.groupBy("guarantee").count().collect())
     bitmap = _bitmap(items, sum(sizes.values()))
 
-    def fingerprint(batch: pa.RecordBatch) -> dict:
-        words = Texts.of(batch["text"]).lower().words(_WORD_BYTE)
-        hashes, cells, found = words.hashes(), bitmap.value, []
-        for guarantee in sizes:
-            places, values = winnow(words, hashes, guarantee)
-            is_set = (cells[(values >> 6) & (len(cells) - 1)] >> (values & 63)) & 1 == 1
-            found.append((places[is_set], values[is_set]))
-        return {"doc_id": batch["doc_id"], "n_words": words.counts, "prints": _with_context(words, found, window)}
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Texts.of(batch["text"]).lower().words(_WORD_BYTE)
+            doc_ids, hashes, cells = batch["doc_id"], words.hashes(), bitmap.value
+            yield pa.record_batch({"doc_id": doc_ids, "n_words": words.counts, "print": pa.nulls(len(batch), _PRINT)})
+            for guarantee in sizes:
+                places, values = winnow(words, hashes, guarantee)
+                is_set = (cells[(values >> 6) & (len(cells) - 1)] >> (values & 63)) & 1 == 1
+                for owner, prints in _with_context(words, places[is_set], values[is_set], window):
+                    unknown = pa.nulls(len(owner), pa.int64())
+                    yield pa.record_batch({"doc_id": doc_ids.take(owner), "n_words": unknown, "print": prints})
 
-    return materialize(map_texts(document_texts(docs), fingerprint, f"doc_id long, n_words long, {_PRINTS}"))
+    return materialize(document_texts(docs).mapInArrow(fingerprint, f"doc_id long, n_words long, {_PRINT_COLUMN}"))
 
 
 def _agreement(left: str, right: str) -> Column:
@@ -146,7 +147,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     """
     items = _item_fingerprints(benchmark, window)
     scanned = _document_fingerprints(docs, items, window)
-    hits = lookup(scanned.select("doc_id", F.inline("prints")), items, ["fingerprint"])
+    hits = lookup(scanned.dropna(subset="print").select("doc_id", "print.*"), items, ["fingerprint"])
     start = F.col("position") - _agreement("before", "item_before")
     end = F.col("position") + _agreement("after", "item_after")
     extended = hits.select("doc_id", "item_id", "needed", start.alias("start"), end.alias("end"))
@@ -154,7 +155,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
     sources = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = merge_spans(shared.select("doc_id", "start", "end").distinct()).join(sources, "doc_id")
-    marked = scanned.select("doc_id", "n_words").join(found, "doc_id", "left")
+    marked = scanned.select("doc_id", "n_words").dropna().join(found, "doc_id", "left")
     marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")})
     marked = marked.withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start)"))
     contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words AS contaminated")

@@ -49,6 +49,12 @@ def test_five_percent_is_contaminated(spark):
     assert found == {260: (True, [{"start": 0, "end": 13}]), 261: (False, [{"start": 0, "end": 13}])}
 
 
+def test_a_very_long_text_of_nothing_but_hits(spark):
+    item = " ".join(f"item{number}" for number in range(20))
+    found = find_contamination(as_table(spark, {1: f"{item} " * 10_000}), _benchmark(spark, [(1, item)]))
+    assert by_id(found, *COLUMNS) == {1: (200_000, 200_000, True, ["1"])}
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = by_id(find_contamination(as_table(spark, {1: "a b", 2: None}), _benchmark(spark, [])), *COLUMNS)
     assert found == {1: (2, 0, False, []), 2: (0, 0, False, [])}
