@@ -24,6 +24,7 @@ _ANY = -1
 _MIN_LITERAL_COUNT = 4
 _MIN_LITERAL_SHARE = 1 / 3
 _PRIOR_WEIGHT = 2.0
+_FEW_SPANS = 32
 
 
 @dataclass(eq=False)
@@ -126,11 +127,14 @@ class Automaton:
         return cls(next_state, _log_shares(np.roll(counts, 1, axis=0) + anywhere / anywhere.mean()))
 
     def log_likelihood(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The log2 probability of each span of ``symbols``. All spans take their steps together."""
+        """The log2 probability of each span of ``symbols``.
+
+        The spans take their steps together until only a few long ones are left, which are quicker on their own.
+        """
         scores = np.full(len(starts), -np.inf)
         spans, states, totals = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(starts))
         places = starts
-        while len(spans):
+        while len(spans) > _FEW_SPANS:
             has_ended = places == ends[spans]
             read = np.where(has_ended, END, symbols[places - has_ended])
             totals = totals + self.log_probability[states, read]
@@ -138,8 +142,18 @@ class Automaton:
             states = self.next_state[states, read]
             goes_on = ~has_ended & (states >= 0)
             spans, states, totals, places = spans[goes_on], states[goes_on], totals[goes_on], places[goes_on] + 1
+        for span, state, total, place in zip(spans, states, totals, places, strict=True):
+            scores[span] = total + self._walk(state, symbols[place : ends[span]].tobytes())
         return scores
 
+    def _walk(self, state: int, symbols: bytes) -> float:
+        total = 0.0
+        for symbol in symbols:
+            total += self.log_probability.item(state, symbol)
+            if (state := self.next_state.item(state, symbol)) < 0:
+                return -np.inf
+        return total + self.log_probability.item(state, END)
+
 
 def _log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log2(counts / counts.sum(axis=1, keepdims=True))

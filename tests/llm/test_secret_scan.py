@@ -8,6 +8,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shelfrank.llm import queries
 from shelfrank.llm.automata import SYMBOL_OF, Automaton
@@ -38,6 +39,13 @@ def test_merging_turns_a_repetition_into_a_loop():
     assert out_of_step < -1_000
 
 
+def test_a_span_scores_the_same_alone_and_among_many():
+    rng = random.Random(0)
+    automaton = Automaton.infer([FORMATS["ticket"](rng).encode() for _ in range(100)])
+    values = [make(rng) for make in FORMATS.values() for _ in range(40)]
+    assert _likelihoods(automaton, values) == pytest.approx([_likelihoods(automaton, [one])[0] for one in values])
+
+
 def test_prefix_and_length_of_a_format_are_learned():
     rng = random.Random(0)
     automaton, key = Automaton.infer([FORMATS["service"](rng).encode() for _ in range(300)]), FORMATS["service"](rng)
@@ -67,7 +75,7 @@ def test_patterns_equal_plain_regular_expressions(spark):
     rng = random.Random(2)
     parts = ["token", "PassWd", "api_key", "ſecret", "toKen", '"', "'", " ", "=", ":", "é🙂", "\n", "AKIA", "x"]
     parts += ["token = ", "secret:", "0123abcd", "ABCDEFG", "AKIAQQQQQQQ", "a.b-c_d"]
-    texts = [*ODD_TEXTS, "é" * 300_000 + " token=" + "f" * 5_000]
+    texts = [*ODD_TEXTS, "é" * 300_000 + " token=" + "f" * 2_000_000]
     corpus = dict(enumerate(texts + ["".join(rng.choices(parts, k=60)) for _ in range(300)]))
     docs = as_table(spark, corpus)
     for doc_id, (spans,) in by_id(scan_secrets(docs, fit_secret_model(pattern_credentials(docs), docs))).items():
