@@ -60,6 +60,7 @@ def run(spark, tmp_path_factory):
         "benchmark": table(spark, PASSAGES.items(), "item_id long, text string"),
         "listing_lines": table(spark, zip("fgggg", lines), "file_name string, json_line string"),
         "search_requests": table(spark, [(n, START, words, None) for n, words in requests], SEARCH_REQUEST),
+        "retriever_hits": table(spark, [(1, "P0000"), (1, "P0000"), (2, "p0000")], "request_id long, item_id string"),
         "listings": listing_table(spark, listings),
     }
     folder = tmp_path_factory.mktemp("tables")
@@ -171,6 +172,10 @@ def test_audit_indexes(run):
     ]
 
 
+def test_fetch_documents(run):
+    assert tuples(run(hybrid.fetch_documents)) == [(1, *BY_ID["P0000"][:-1], "")]
+
+
 def test_embed_queries(run):
     oak = HashingEncoder().encode(["oak"])[0].tolist()
     assert tuples(run(vectors.embed_queries)) == [("", 1, [0.0] * DIMENSION), ("Oak", 1, oak), ("oak", 2, oak)]
