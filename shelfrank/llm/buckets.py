@@ -13,19 +13,26 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from shelfrank.llm.arrays import mix, run_bounds
 from shelfrank.llm.corpus import slices
 from shelfrank.llm.grouping import task_count
 
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 64 << 20
+
+# A full bucket is reduced in this many parts, which keeps the intermediate arrays small.
+_PARTS = 32
 
 # With more buckets than this, parcels would get too small. The records then reach their bucket in several shuffles.
-MAX_FAN_OUT = 8192
+MAX_FAN_OUT = 4096
+
+# A task gathers this much before it packs, and more if it takes more to fill a parcel for every bucket.
+_COMBINED_BYTES = 16 << 20
+_PARCEL_BYTES = 10 << 10
 
-_COMBINED_BYTES = 32 << 20
-_PARCEL_SCHEMA = "bucket long, parcel binary"
+_MAX_TASKS = 1 << 18
+_PARCEL_SCHEMA = "bucket int, parcel binary"
 
 Step = Callable[[pa.Table], pa.Table]
 
@@ -48,12 +55,12 @@ def _unpack(parcels: pa.Table) -> pa.Table:
     return pa.concat_tables(tables).combine_chunks()
 
 
-def _in_bulk(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+def _in_bulk(tables: Iterator[pa.Table], enough: int) -> Iterator[pa.Table]:
     held, size = [], 0
     for table in filter(len, tables):
         held.append(table)
         size += table.nbytes
-        if size >= _COMBINED_BYTES:
+        if size >= enough:
             bulk, held, size = pa.concat_tables(held).combine_chunks(), [], 0
             yield bulk
     if held:
@@ -75,28 +82,40 @@ def reduce_in_buckets(
             parcels when it is repeated after the loss of an executor.
         produce: Turns a slice of ``pieces`` into records with an unsigned 64-bit ``key``.
         combine: Shrinks records before each shuffle. It must not depend on their order.
-        reduce: Turns the records of a bucket, without their keys, into rows of ``schema``.
+        reduce: Turns all records of some keys, without those keys, into rows of ``schema``.
         size: About how much memory all records together take when they are reduced.
     """
-    wanted = max(math.ceil(size / BUCKET_BYTES), 2 * task_count(pieces.sparkSession))
+    wanted = max(math.ceil(size / BUCKET_BYTES), task_count(pieces.sparkSession), 2)
     n_shuffles = math.ceil(math.log(wanted, MAX_FAN_OUT))
     fan_out = math.ceil(wanted ** (1 / n_shuffles))
+    n_parts = size * _PARTS // (wanted * BUCKET_BYTES) + 1
 
     def send(records: pa.Table, sender: int, shuffle: int) -> pa.Table:
         # A bucket's number has one digit per shuffle. Each pushes a digit of the sender out and one of the key in.
         records = combine(records)
-        digits = (mix(records["key"].to_numpy() + np.uint64(shuffle)) % np.uint64(fan_out)).astype(np.int64)
+        digits = (mix(records["key"].to_numpy() + np.uint64(shuffle)) % np.uint64(fan_out)).astype(np.int32)
         buckets = sender % fan_out ** (n_shuffles - 1) * fan_out + digits
-        return _pack(records.drop_columns("key") if shuffle == n_shuffles - 1 else records, buckets)
+        if shuffle == n_shuffles - 1:
+            parts = mix(records["key"].to_numpy() + np.uint64(n_shuffles)) % np.uint64(n_parts)
+            records = records.drop_columns("key").append_column("part", pa.array(parts.astype(np.uint8)))
+        return _pack(records, buckets)
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _in_bulk(map(produce, slices(batches))):
+        for records in _in_bulk(map(produce, slices(batches)), max(_COMBINED_BYTES, fan_out * _PARCEL_BYTES)):
             yield from send(records, int(records["key"].to_numpy().sum()), 0).to_batches()
 
     def forward(shuffle: int) -> Step:
         return lambda parcels: send(_unpack(parcels), parcels["bucket"][0].as_py(), shuffle)
 
+    def finish(parcels: pa.Table) -> pa.Table:
+        records = _unpack(parcels)
+        parts, records = records["part"].to_numpy(), records.drop_columns("part")
+        return pa.concat_tables(reduce(records.filter(parts == part)) for part in range(n_parts))
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(min(fan_out**n_shuffles, _MAX_TASKS), "bucket").groupBy("bucket")
+
     parcels = pieces.sortWithinPartitions("doc_id", "start").mapInArrow(start, _PARCEL_SCHEMA)
     for shuffle in range(1, n_shuffles):
-        parcels = parcels.groupBy("bucket").applyInArrow(forward(shuffle), _PARCEL_SCHEMA)
-    return parcels.groupBy("bucket").applyInArrow(lambda parcels: reduce(_unpack(parcels)), schema)
+        parcels = by_bucket(parcels).applyInArrow(forward(shuffle), _PARCEL_SCHEMA)
+    return by_bucket(parcels).applyInArrow(finish, schema)
