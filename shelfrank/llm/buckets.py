@@ -28,7 +28,7 @@ _PARTS = 32
 MAX_FAN_OUT = 4096
 
 # A task gathers this much before it packs, and more if it takes more to fill a parcel for every bucket.
-_COMBINED_BYTES = 16 << 20
+_COMBINED_BYTES = 8 << 20
 _PARCEL_BYTES = 10 << 10
 
 _MAX_TASKS = 1 << 18
@@ -49,10 +49,16 @@ def _pack(records: pa.Table, buckets: np.ndarray) -> pa.Table:
     return pa.table({"bucket": buckets[order[bounds[:-1]]], "parcel": pa.array(parcels, pa.binary())})
 
 
+def _joined(tables: list[pa.Table]) -> pa.Table:
+    # Arrow would hold on to all that the work on the previous records has freed, which is several times their size.
+    pa.default_memory_pool().release_unused()
+    return pa.concat_tables(tables).combine_chunks()
+
+
 def _unpack(parcels: pa.Table) -> pa.Table:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     tables = [pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all() for parcel in parcels["parcel"]]
-    return pa.concat_tables(tables).combine_chunks()
+    return _joined(tables)
 
 
 def _in_bulk(tables: Iterator[pa.Table], enough: int) -> Iterator[pa.Table]:
@@ -61,10 +67,10 @@ def _in_bulk(tables: Iterator[pa.Table], enough: int) -> Iterator[pa.Table]:
         held.append(table)
         size += table.nbytes
         if size >= enough:
-            bulk, held, size = pa.concat_tables(held).combine_chunks(), [], 0
+            bulk, held, size = _joined(held), [], 0
             yield bulk
     if held:
-        yield pa.concat_tables(held).combine_chunks()
+        yield _joined(held)
 
 
 def reduce_in_buckets(
