@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from itertools import chain, repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ ENCODED_AT_ONCE = 4 << 20
 
 _REMEMBERED_BYTES = 96 << 20
 _ENTRY_BYTES = 120
-_PIECES_AT_ONCE = 2_000
+_PIECES_PER_CALL = 64
 
 _SEPARATOR = byte_class(rb"[ \n]")
 _VISIBLE_ASCII = byte_class(rb"[!-~]")
@@ -39,17 +40,26 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[s
 
 
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether the white space after a word always starts a token, whatever stands around it."""
+    """Whether the white space after a word always starts a token, and the tokens spell out every byte."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and all(re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip) for token in added)
     )
 
 
+def _valid_utf8(column: pa.Array) -> pa.Array:
+    """The texts, with the replacement character for any bytes that aren't UTF-8."""
+    try:
+        return column.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in column.to_pylist()])
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, with ``end_id`` after each.
 
@@ -70,12 +80,16 @@ class Encoder:
         self._by_words = _splits_at_spaces(self._tokenizer)
         self._end_id = end_id
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids end."""
-        texts = Texts.of(column)
-        cuts = self._cuts(texts)
+        texts = Texts.of(_valid_utf8(column))
+        is_cut = self._word_ends(texts)
+        is_cut[texts.bounds] = True
+        cuts = np.flatnonzero(is_cut)
         pieces = binary_array(texts.data, cuts).dictionary_encode()
         entries, which = self._entries(pieces.dictionary), pieces.indices.to_numpy()
         bounds = np.array(self._bounds)
@@ -84,14 +98,14 @@ class Encoder:
         ids = gather(np.array(self._ids, self.dtype), starts, lengths)
         return np.insert(ids, ends, self._end_id), ends + np.arange(1, len(ends) + 1)
 
-    def _cuts(self, texts: Texts) -> np.ndarray:
+    def _word_ends(self, texts: Texts) -> np.ndarray:
+        """Whether a token surely starts at each place, whatever else stands around it."""
         is_cut = np.zeros(len(texts.raw) + 1, bool)
         if self._by_words:
             # Only after characters that are surely not white space: visible ASCII, and U+00C0 to U+07FF.
             after_word = texts.classify(_VISIBLE_ASCII)[1:-1] | texts.classify(_TWO_BYTE_LEAD)[:-2]
             is_cut[2:-1] = texts.classify(_SEPARATOR)[2:] & after_word
-        is_cut[texts.bounds] = True
-        return np.flatnonzero(is_cut)
+        return is_cut
 
     def _forget(self) -> None:
         self._entry_of: dict[bytes, int] = {}
@@ -108,9 +122,17 @@ class Encoder:
         entries[is_new] = np.arange(len(new)) + len(self._entry_of)
         self._entry_of.update(zip(new, entries[is_new].tolist(), strict=True))
         self._size += _ENTRY_BYTES * len(new) + 2 * sum(map(len, new))
-        for first in range(0, len(new), _PIECES_AT_ONCE):
-            strings = [piece.decode(errors="replace") for piece in new[first : first + _PIECES_AT_ONCE]]
-            encoded = [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            self._bounds.extend((len(self._ids) + np.cumsum(list(map(len, encoded)))).tolist())
-            self._ids.extend(chain.from_iterable(encoded))
+        self._remember(Texts.of(distinct.filter(is_new)))
         return entries
+
+    def _remember(self, pieces: Texts) -> None:
+        """Encode new pieces. Those that stay apart when written together go in one call, and are parted by length."""
+        joins_previous = self._word_ends(pieces)[pieces.bounds]
+        joins_previous[::_PIECES_PER_CALL] = False
+        for first, stop in pairwise(np.flatnonzero(~joins_previous).tolist()):
+            bounds = pieces.bounds[first : stop + 1]
+            text = pieces.raw[bounds[0] : bounds[-1]].decode()
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            inner = np.searchsorted(self._token_bytes[ids].cumsum(), bounds[1:-1] - bounds[0], "right")
+            self._bounds.extend([*(len(self._ids) + inner).tolist(), len(self._ids) + len(ids)])
+            self._ids.extend(ids)

@@ -35,6 +35,12 @@ def test_encoder_equals_the_tokenizer_on_whole_texts(name, monkeypatch):
     agree()
 
 
+def test_bytes_that_are_not_utf8_are_replaced():
+    # Corrupted on purpose for this test.
+    ids, _ = Encoder(tokenizer().to_str(), end_id=0).encode(pa.array([b"oak \xc3 table\xff"]))
+    assert tokenizer().decode(ids[:-1]) == "oak \ufffd table\ufffd"
+
+
 def test_sequence_files_round_trip_and_give_random_access(spark, tmp_path):
     corpus, folder, whole = patchwork(2) | {5_000: prose(random.Random(0), 30_000)}, f"{tmp_path}/a b", tokenizer()
     write_sequences(as_table(spark, corpus), folder, 0, tokenizer_file(), sequence_length=16)
