@@ -24,6 +24,9 @@ NAME_LABEL = "Product Name: "
 BULLETS_LABEL = "- bullet points: "
 DESCRIPTION_LABEL = "- description: "
 
+# Spark replaces ${name} by a setting even inside a string literal, so the dollar sign needs escaping too.
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def strip(text: Column | str) -> Column:
     """``text`` without outer Unicode white space."""
@@ -52,7 +55,7 @@ def word_tokens(text: Column | str) -> Column:
 
 def is_one_of(value: str, words: Collection[str]) -> str:
     """SQL that tests the expression ``value`` against a list. One text is far quicker to build than many literals."""
-    quoted = ("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in sorted(words))
+    quoted = (f"'{word.translate(_SQL_ESCAPES)}'" for word in sorted(words))
     return f"{value} IN ({', '.join(quoted)})" if words else "false"
 
 

@@ -46,6 +46,13 @@ def test_an_existing_store_is_only_replaced_on_request(spark, store):
     assert tuples(store.read()) == [("Z", 1)]
 
 
+def test_ids_that_look_like_sql_are_read_as_they_are(spark, store):
+    ids = ["it's", "back\\", "\\u0041", "${spark.app.name}", "line\nbreak", "100%", ""]
+    documents = table(spark, [(item, "odd") for item in ids], "item_id string, name string")
+    store.upsert(documents)
+    assert tuples(store.read(documents)) == tuples(documents)
+
+
 def test_a_column_keeps_its_type(spark, store):
     with pytest.raises(TypeError, match="name"):
         store.upsert(table(spark, [("A", 1)], "item_id string, name int"))
