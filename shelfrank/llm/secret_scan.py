@@ -15,13 +15,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import bounds_of, gather
 from shelfrank.llm.automata import END, SYMBOL_OF, Automaton
 from shelfrank.llm.corpus import document_texts, map_texts, slices
 from shelfrank.llm.texts import Texts, Words, byte_class
+from shelfrank.operators.partitioning import lookup
+from shelfrank.operators.training import lottery_number
+from shelfrank.workspace import materialize
 
 # The fixed patterns: each kind's expression, whose group is the secret, and the fewest characters of that group.
 PATTERNS = {
@@ -113,14 +116,15 @@ def fit_secret_model(
 
     Args:
         credentials: ``kind`` and ``value``. Nulls and repeats are ignored. Without any, only the patterns will find.
-        max_per_kind: The size of the sample of each kind, which is drawn by a hash of the value.
-        max_examples: The size of the sample of all kinds together.
+        max_per_kind: About how many values of each kind are trained on. They are drawn by their hash.
+        max_examples: The most values of all kinds together.
         max_length: The longest value that is trained on. Candidates of any length are scored.
     """
-    usable = credentials.select("kind", "value").dropna().where(F.length("value") <= max_length).distinct()
-    draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample = usable.withColumn("draw", draw).where(F.col("draw") <= max_per_kind).orderBy("draw", "kind")
-    sample = sample.limit(max_examples).toArrow()
+    usable = materialize(credentials.select("kind", "value").dropna().where(F.length("value") <= max_length).distinct())
+    # An even draw times the size of the kind stands for a value's rank in it, so that no kind has to be sorted.
+    drawn = lookup(usable, materialize(usable.groupBy("kind").count()), ["kind"])
+    drawn = drawn.withColumn("draw", lottery_number("value") * F.col("count")).where(F.col("draw") <= max_per_kind)
+    sample = drawn.orderBy("draw", "kind").limit(max_examples).toArrow()
     parts, examples = _candidates(Texts.of(sample["value"])), defaultdict(list)
     for kind, part in zip(sample["kind"].take(parts.owner).to_pylist(), parts.spellings().to_pylist(), strict=True):
         examples[kind].append(part)
