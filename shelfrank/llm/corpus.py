@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import bounds_of, portions
-from shelfrank.operators.partitioning import broadcast_if_small
+from shelfrank.operators.partitioning import broadcast_if_small, fits_broadcast
 from shelfrank.workspace import materialize
 
 # Array code is fastest on slices whose intermediate arrays fit the processor's cache.
@@ -29,16 +29,33 @@ def text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns of ``rows`` in one struct, where their names can't clash with any other."""
+    return F.struct(*map(quoted, rows.columns))
+
+
+def _greatest_texts(docs: DataFrame, identity: Sequence[str]) -> DataFrame:
+    row = whole_row(docs)
+    return docs.groupBy(*identity).agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("_row")).select("_row.*")
+
+
 def unique_documents(docs: DataFrame, identity: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per ``identity``: rows without one go, and of repeated ones the greatest text stays.
 
-    The ids are checked first, so that the texts of a table without repeats aren't shuffled.
+    The ids are checked first. Unless the repeated ones are too many to broadcast, no other text is shuffled.
     """
-    docs = docs.dropna(subset=list(identity))
-    if not docs.groupBy(*identity).agg(F.count("*").alias("_rows")).where("_rows > 1").count():
+    keys = list(identity)
+    docs = docs.dropna(subset=keys)
+    repeated = docs.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*keys)
+    if not repeated.count():
         return docs
-    row = F.struct(*map(quoted, docs.columns))
-    return docs.groupBy(*identity).agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("_row")).select("_row.*")
+    repeated = materialize(repeated)
+    if not fits_broadcast(repeated):
+        return _greatest_texts(docs, keys)
+    single, several = (
+        docs.join(F.broadcast(repeated), keys, how).select(*map(quoted, docs.columns)) for how in ("anti", "semi")
+    )
+    return single.union(materialize(_greatest_texts(several, keys)))
 
 
 def utf8_text() -> Column:
@@ -62,7 +79,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return unique_documents(docs).join(ids, "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
-def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut ``batches`` between rows into slices with about ``size`` bytes of ``text``."""
     for batch in batches:
         for part in portions(bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES), size):

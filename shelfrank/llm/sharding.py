@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import quoted, text_bytes, unique_documents
+from shelfrank.llm.corpus import text_bytes, unique_documents, whole_row
 from shelfrank.llm.grouping import prefix_scan, task_count
 from shelfrank.workspace import materialize
 
@@ -107,7 +107,7 @@ def shard_documents(
         raise ValueError("there must be at least one shard")
     docs = unique_documents(docs, identity).drop("size", "shard", "slot")
     keyed = docs.select(
-        F.struct(*map(quoted, docs.columns)).alias("row"),
+        whole_row(docs).alias("row"),
         F.struct(*identity).alias("identity"),
         (text_bytes() + HEADER_BYTES).alias("size"),
         F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed)), 64 - _KEY_BITS).alias("key"),
