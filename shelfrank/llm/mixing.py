@@ -16,17 +16,19 @@ from collections.abc import Iterator, Mapping
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import text_bytes, unique_documents
+from shelfrank.llm.corpus import text_bytes, unique_documents, whole_row
 from shelfrank.llm.grouping import prefix_scan, task_count
 from shelfrank.workspace import materialize
 
-# Together these bound the period, and so the two tables that are broadcast.
+# Together these bound the period, and so the tables that are broadcast.
 WEIGHT_RESOLUTION = 1 << 18
 MAX_SOURCES = 100_000
 
+BLOCK_BYTES = 8192
+
 
 def tempered_weights(sizes: Mapping[str, int]) -> dict[str, int]:
     """Weights that follow the sizes up to the mean size and their square root beyond, so that no source dominates."""
@@ -78,11 +80,20 @@ def _small_table(like: DataFrame, schema: pa.Schema, rows: list[tuple]) -> DataF
     return F.broadcast(like.sparkSession.createDataFrame(table))
 
 
+def _source() -> Column:
+    return F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
+
+
+def _draw(seed: int) -> Column:
+    """The number by which a source's documents are shuffled. Equal draws go by ``doc_id``."""
+    return F.xxhash64("doc_id", F.lit("mix"), F.lit(seed)).alias("draw")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str, float] | None = None,
     n_slots: int | None = None,
-    block_bytes: int = 8192,
+    block_bytes: int = BLOCK_BYTES,
     seed: int = 0,
 ) -> DataFrame:
     """Give every document its place in a mix in which each ``source`` has its target share of the bytes.
@@ -103,13 +114,8 @@ def mix_sources(
         ``size``, ``target_share``, ``epoch``, ``block``, its ``offset`` in the block, the block's ``release``,
         ``deadline`` and ``slot``, and ``selected``. The mix is the selected rows by ``slot`` and ``offset``.
     """
-    sized = unique_documents(docs.select("doc_id", "text", "source")).select(
-        "doc_id",
-        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
-        (text_bytes() + 1).alias("size"),
-        F.xxhash64("doc_id", F.lit("mix"), F.lit(seed)).alias("draw"),
-    )
-    sized = materialize(sized)
+    unique = unique_documents(docs.select("doc_id", "text", "source"))
+    sized = materialize(unique.select("doc_id", _source(), (text_bytes() + 1).alias("size"), _draw(seed)))
     n_blocks = _count_blocks(sized, block_bytes)
     shares = _shares(tempered_weights(n_blocks) if weights is None else weights, n_blocks)
     whole = dict.fromkeys(n_blocks, 0) | whole_weights(shares)
@@ -152,3 +158,22 @@ def mix_sources(
         "slot",
         f"coalesce(slot < {n_slots}, false) AS selected",
     ).where("selected OR epoch = 0")
+
+
+def mixed_documents(
+    docs: DataFrame,
+    weights: Mapping[str, float] | None = None,
+    n_slots: int | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of ``docs`` that ``mix_sources`` selects, once each and with all their columns.
+
+    A mix takes the beginning of each source's shuffled stream. So one cut-off per source tells which rows stay, and no
+    text is shuffled however many go.
+    """
+    docs, place = unique_documents(docs), F.struct(_draw(seed), "doc_id")
+    selected = mix_sources(docs, weights, n_slots, block_bytes, seed).where("selected")
+    cutoffs = materialize(selected.groupBy("source").agg(F.max(place).alias("cutoff")))
+    placed = docs.select(whole_row(docs).alias("row"), _source(), place.alias("place"))
+    return placed.join(F.broadcast(cutoffs), "source").where("place <= cutoff").select("row.*")

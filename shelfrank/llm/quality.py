@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import covered, ranges, sort_windows, sums_between
-from shelfrank.llm.corpus import document_texts, map_texts
+from shelfrank.llm.corpus import document_texts, map_texts, slices, unique_documents, utf8_text
 from shelfrank.llm.line_crf import LineModel, fit_chains
 from shelfrank.llm.texts import Texts, Words, byte_class
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+MIN_CONTENT_SHARE = 0.5
 
 FEATURES = (
     "bias",
@@ -49,7 +50,7 @@ _CHAIN_LINES = 16
 
 _SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "content_chars long, line_labels array<boolean>"
+    "base_failed boolean, kept boolean, content_share double, line_labels array<boolean>"
 )
 
 
@@ -150,7 +151,22 @@ def fit_line_model(
     return fit_chains(np.column_stack([spliced[name] for name in FEATURES])[chains], is_content[chains])
 
 
-def judge_quality(docs: DataFrame, model: LineModel, min_content_share: float = 0.5) -> DataFrame:
+def _judge(texts: Texts, model: LineModel, min_content_share: float) -> dict:
+    lines = describe_lines(texts)
+    is_content = model.decode(lines.features, lines.bounds)
+    totals = {name: sums_between(values, lines.bounds) for name, values in lines.counts.items()}
+    n_words = totals["n_words"]
+    failed = (n_words < MIN_WORDS) | (100 * totals["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+    share = sums_between(lines.counts["word_chars"] * is_content, lines.bounds) / np.maximum(totals["word_chars"], 1)
+    return totals | {
+        "base_failed": failed,
+        "kept": ~failed & (share >= min_content_share),
+        "content_share": share,
+        "line_labels": pa.ListArray.from_arrays(lines.bounds, is_content),
+    }
+
+
+def judge_quality(docs: DataFrame, model: LineModel, min_content_share: float = MIN_CONTENT_SHARE) -> DataFrame:
     """Measure every document, label its lines by Viterbi decoding and decide whether it is kept.
 
     Words are separated by ASCII white space. A null, empty or blank text has no words and no lines, and fails. Rows
@@ -171,23 +187,20 @@ def judge_quality(docs: DataFrame, model: LineModel, min_content_share: float =
     """
 
     def judge(batch: pa.RecordBatch) -> dict:
-        lines = describe_lines(Texts.of(batch["text"]))
-        is_content = model.decode(lines.features, lines.bounds)
-        counts = lines.counts | {"content_chars": lines.counts["word_chars"] * is_content}
-        totals = {name: sums_between(values, lines.bounds) for name, values in counts.items()}
-        return {"doc_id": batch["doc_id"], **totals, "line_labels": pa.ListArray.from_arrays(lines.bounds, is_content)}
-
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    share = F.expr("content_chars / greatest(word_chars, 1)")
-    return map_texts(document_texts(docs), judge, _SCHEMA).select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & (share >= min_content_share)).alias("kept"),
-        share.alias("content_share"),
-        "line_labels",
-    )
+        return {"doc_id": batch["doc_id"], **_judge(Texts.of(batch["text"]), model, min_content_share)}
+
+    return map_texts(document_texts(docs), judge, _SCHEMA)
+
+
+def quality_documents(docs: DataFrame, model: LineModel, min_content_share: float = MIN_CONTENT_SHARE) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    Each row is judged and dropped where it is read, so no text is shuffled however many are rejected.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        parts = (Texts.of(batch["text"]) for batch in slices([pa.record_batch({"text": texts})]))
+        return pa.array(np.concatenate([_judge(part, model, min_content_share)["kept"] for part in parts]))
+
+    return unique_documents(docs).where(is_kept(utf8_text()))
