@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.llm.corpus import without
 from shelfrank.llm.decontamination import find_contamination
-from shelfrank.llm.mixing import mix_sources
+from shelfrank.llm.mixing import mixed_documents
 from shelfrank.llm.near_duplicates import group_near_duplicates
-from shelfrank.llm.quality import judge_quality
+from shelfrank.llm.quality import quality_documents
 from shelfrank.llm.queries import N_SHARDS, labelled_line_model
 from shelfrank.llm.sharding import shard_documents
 from shelfrank.session import cluster_session
@@ -29,7 +29,7 @@ from shelfrank.workspace import work_folder
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or mostly boilerplate. Null and empty texts are too short."""
-    return without(docs, judge_quality(docs, labelled_line_model(spark, sf_dir)).where("NOT kept"))
+    return quality_documents(docs, labelled_line_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of the longest mix with tempered source weights. Null sources are one source."""
-    return without(docs, mix_sources(docs).where("NOT selected"))
+    return mixed_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
