@@ -14,6 +14,8 @@ from shelfrank.workspace import materialize
 
 SPAN_SCHEMA = "doc_id long, start long, end long"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def merge_spans(spans: DataFrame) -> DataFrame:
     """One row per document that has spans: ``spans`` lists them in order, merged where they overlap or touch."""
@@ -25,9 +27,24 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
+def _materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` and have Spark drop their shuffle files at once, not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # A DataFrame takes the setting on when it is made.
+        return materialize(rows.select("*"))
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add each document's merged ``spans`` to ``texts``, an empty list if it has none."""
-    joined = texts.join(broadcast_if_small(materialize(merge_spans(spans))), "doc_id", "left")
+    """Add each document's merged ``spans`` to ``texts``, an empty list if it has none.
+
+    Finding spans can shuffle several times the corpus. That space is free again before any text moves to meet them.
+    """
+    joined = texts.join(broadcast_if_small(_materialize_and_release(merge_spans(spans))), "doc_id", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
