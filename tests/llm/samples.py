@@ -27,7 +27,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their results or along the way, and one that needs quoting.
-CLASHING_NAMES = "kept n_words spans start end key node group Size shard slot row segment item_id _row a.b".split()
+CLASHING_NAMES = (
+    "kept n_words spans start end key node group Size shard slot row segment item_id draw place cutoff _row a.b"
+).split()
 
 
 def prose(rng: random.Random, n_words: int, vocabulary: int = 5_000) -> str:

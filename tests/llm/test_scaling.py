@@ -1,15 +1,20 @@
 """What lets the operators scale: hot groups are split, texts stay where they are, and nothing lives on one executor."""
 
 import re
+import time
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.llm.corpus import unique_documents
 from shelfrank.llm.decontamination import find_contamination
 from shelfrank.llm.grouping import prefix_scan, with_group_minimum
 from shelfrank.llm.line_crf import LineModel
-from shelfrank.llm.mixing import mix_sources
-from shelfrank.llm.quality import FEATURES, judge_quality
+from shelfrank.llm.mixing import mix_sources, mixed_documents
+from shelfrank.llm.quality import FEATURES, judge_quality, quality_documents
+from shelfrank.llm.queries import labelled_line_model
 from shelfrank.llm.sharding import shard_documents
 from shelfrank.llm.spans import merge_spans
 from shelfrank.llm.substring_dedup import remove_repeated_passages
@@ -36,6 +41,14 @@ def _text_shuffles(rows, capsys):
     return sum(bool(re.search(r"\b(text|row)#", columns)) for columns in inputs)
 
 
+def _shuffle_files(spark):
+    disk, sizes = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager(), {}
+    for file in (file for folder in disk.localDirsString() for file in Path(folder).glob("*/shuffle_*")):
+        with suppress(FileNotFoundError):
+            sizes[file.name] = file.stat().st_size
+    return sizes
+
+
 def test_one_group_is_scanned_by_many_tasks(spark, as_if_huge, unmerged_partitions):
     rows = spark.range(4_000).selectExpr("id", "string(id DIV 4000) AS source", "id DIV 50 AS segment")
     scanned = prefix_scan(rows, ["source"], "segment", ["id"], {"total": F.col("id")}, {"top": F.expr("id % 70")})
@@ -64,6 +77,44 @@ def test_texts_are_shuffled_only_to_be_sharded_and_then_once(spark, as_if_huge,
     assert _text_shuffles(shard_documents(docs, 24), capsys) == 1
 
 
+def test_quality_filtering_shuffles_no_text(spark, as_if_huge, capsys):
+    docs, model = read_table(spark, data_dir("sf0.01"), "documents"), labelled_line_model(spark, data_dir("sf0.01"))
+    kept, rows = quality_documents(docs, model), by_id(docs)
+    assert _text_shuffles(kept, capsys) == 0
+    assert by_id(kept) == {doc_id: rows[doc_id] for doc_id in by_id(judge_quality(docs, model).where("kept"))} != rows
+
+
+@pytest.mark.parametrize("options", [{}, {"weights": {"": 5, "b": 1}, "n_slots": 400, "block_bytes": 512, "seed": 3}])
+def test_mixing_keeps_the_selected_rows_and_shuffles_no_text(spark, as_if_huge, capsys, options):
+    source = F.expr("element_at(array(null, 'a', 'b', 'b', 'b', 'b'), int(doc_id % 6) + 1)")
+    docs = read_table(spark, data_dir("sf0.001"), "documents").withColumn("source", source)
+    kept, rows = mixed_documents(docs, **options), by_id(docs)
+    selected = by_id(mix_sources(docs, **options).where("selected AND epoch = 0"))
+    assert _text_shuffles(kept, capsys) == 0
+    assert selected and by_id(kept) == {doc_id: rows[doc_id] for doc_id in selected} != rows
+
+
+def test_a_few_repeated_ids_leave_the_other_texts_in_place(spark, capsys):
+    docs = read_table(spark, data_dir("sf0.001"), "documents")
+    unique = unique_documents(docs.union(docs.where("doc_id < 3").withColumn("text", F.lit(""))))
+    assert _text_shuffles(unique, capsys) == 0
+    assert by_id(unique) == by_id(docs)
+
+
+def test_repeated_ids_beyond_a_broadcast_give_the_same_rows(spark, as_if_huge):
+    docs = read_table(spark, data_dir("sf0.001"), "documents")
+    assert by_id(unique_documents(docs.union(docs).union(docs.withColumn("text", F.lit(""))))) == by_id(docs)
+
+
+def test_the_search_for_repeats_leaves_no_shuffle_files_behind(spark, as_if_huge):
+    earlier = _shuffle_files(spark)
+    remove_repeated_passages(read_table(spark, data_dir("sf0.001"), "documents"))
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 5
+    while sum(size for name, size in _shuffle_files(spark).items() if name not in earlier) > 50_000:
+        assert time.monotonic() < deadline
+
+
 def test_a_result_outlives_the_loss_of_all_shuffle_output(spark, as_if_huge):
     cleaned = remove_repeated_passages(read_table(spark, data_dir("sf0.001"), "documents"))
     before, environment = by_id(cleaned), spark._jvm.org.apache.spark.SparkEnv.get()
