@@ -5,26 +5,31 @@ a row of slots that take one block each. Block ``j`` of a source with share ``w`
 due before slot ``⌈(j + 1) / w⌉``, and each slot takes the released block with the earliest deadline. So after any
 number of slots, every source is less than one block from its share.
 
-With whole-number weights the order repeats. One period is worked out, and Spark places all blocks from it.
+The shares are never rounded. As whole numbers they add up to a cycle, after which the order repeats. The cycle is cut
+into periods, each with its own quotas that carry on from the one before, and a Spark task orders each period. The
+result is that of a single pass over all slots.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.corpus import text_bytes, unique_documents, whole_row
 from shelfrank.llm.grouping import prefix_scan, task_count
 from shelfrank.workspace import materialize
 
-# Together these bound the period, and so the tables that are broadcast.
+# The weights are resolved into quotas for this many slots at a time. It bounds a task's work and changes no result.
 WEIGHT_RESOLUTION = 1 << 18
+
+# This bounds the table of sources, which is broadcast.
 MAX_SOURCES = 100_000
 
 BLOCK_BYTES = 8192
@@ -37,27 +42,88 @@ def tempered_weights(sizes: Mapping[str, int]) -> dict[str, int]:
 
 
 def whole_weights(shares: Mapping[str, Fraction]) -> dict[str, int]:
-    """Whole numbers in the proportion of ``shares``: exactly if ``WEIGHT_RESOLUTION`` allows, else rounded to it."""
-    period = 1
-    for share in shares.values():
-        period = math.lcm(period, share.denominator)
-        if period > WEIGHT_RESOLUTION:
-            period = WEIGHT_RESOLUTION
-            break
-    return {source: max(1, round(share * period)) for source, share in shares.items()}
-
-
-def earliest_deadline_first(weights: list[int]) -> Iterator[tuple[int, int]]:
-    """The source and the block that each slot of one period takes. Equal deadlines go to the earlier source."""
-    period = sum(weights)
-    waiting, released = [(0, source, 0) for source, weight in enumerate(weights) if weight], []
-    for slot in range(period):
+    """Whole numbers in exactly the proportion of ``shares``. They may exceed 64 bits."""
+    cycle = math.lcm(*(share.denominator for share in shares.values()))
+    return {source: int(share * cycle) for source, share in shares.items()}
+
+
+def _deadline(block: int, weight: int, cycle: int) -> int:
+    return -(-(block + 1) * cycle // weight)
+
+
+def _fill(weights: list[int], taken: list[int], slots: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """The source and the block that each of ``slots`` takes, of the blocks that follow the ``taken`` ones."""
+    cycle, released = sum(weights), []
+    waiting = sorted((taken[n] * cycle // weight, n, taken[n]) for n, weight in enumerate(weights) if weight)
+    for slot in slots:
         while waiting and waiting[0][0] <= slot:
             _, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // weights[source]), source, block))
+            heapq.heappush(released, (_deadline(block, weights[source], cycle), source, block))
         _, source, block = heapq.heappop(released)
         yield source, block
-        heapq.heappush(waiting, ((block + 1) * period // weights[source], source, block + 1))
+        heapq.heappush(waiting, ((block + 1) * cycle // weights[source], source, block + 1))
+
+
+def earliest_deadline_first(
+    weights: list[int], taken: list[int] | None = None, stop: int | None = None
+) -> Iterator[tuple[int, int]]:
+    """The source and the block that each slot takes. Equal deadlines go to the earlier source.
+
+    Args:
+        taken: How many blocks each source has had so far, none by default.
+        stop: The slot before which to end, by default that of one cycle.
+    """
+    taken = taken or [0] * len(weights)
+    return _fill(weights, taken, range(sum(taken), sum(weights) if stop is None else stop))
+
+
+def taken_before(weights: list[int], taken: list[int], stop: int) -> list[int]:
+    """Carry the counts of ``taken`` blocks forward to slot ``stop``, without ordering the slots in between.
+
+    The blocks that are due by then precede all others, and which slots they leave free doesn't depend on their order.
+    Only those slots, fewer than there are sources, have to be given out one by one.
+    """
+    cycle, start = sum(weights), sum(taken)
+    due = [max(count, stop * weight // cycle) for count, weight in zip(taken, weights, strict=True)]
+    exact = np.int64 if stop * cycle < 2**63 else object
+    spans = zip(taken, due, weights, strict=True)
+    releases = [np.arange(first, end, dtype=exact) * cycle // weight for first, end, weight in spans if first < end]
+    places = np.maximum(np.concatenate([np.empty(0, exact), *releases]) - start, 0).astype(np.int64)
+    shortfall = np.cumsum(1 - np.bincount(places, minlength=stop - start))
+    free = start + np.flatnonzero(np.diff(np.maximum.accumulate(np.append(0, shortfall))))
+    ahead = {source for source, _ in _fill(weights, due, free.tolist())}
+    return [count + (source in ahead) for source, count in enumerate(due)]
+
+
+def _periods(weights: list[int], n_turns: list[int], end: int) -> Iterator[tuple[list[int], int]]:
+    """The opening counts and the end of each period that holds one of a source's first ``n_turns`` blocks."""
+    taken = [0] * len(weights)
+    for start in range(0, end, WEIGHT_RESOLUTION):
+        stop = min(start + WEIGHT_RESOLUTION, end)
+        after = taken_before(weights, taken, stop)
+        if any(first < min(last, wanted) for first, last, wanted in zip(taken, after, n_turns, strict=True)):
+            yield taken, stop
+        taken = after
+
+
+def _turns(spark: SparkSession, weights: list[int], n_turns: list[int], end: int) -> DataFrame:
+    """The release, deadline and slot of each source's first ``n_turns`` blocks, which all lie before slot ``end``."""
+    cycle, names = sum(weights), ("number", "turn", "release", "deadline", "slot")
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for period in (period for batch in batches for period in batch.to_pylist()):
+            rows = [
+                (source, block, block * cycle // weights[source], _deadline(block, weights[source], cycle), slot)
+                for slot, (source, block) in enumerate(earliest_deadline_first(weights, **period), sum(period["taken"]))
+                if block < n_turns[source]
+            ]
+            yield pa.record_batch(list(np.array(rows, np.int64).T), names=names)
+
+    schema = pa.schema({"taken": pa.list_(pa.int64()), "stop": pa.int64()})
+    periods = list(_periods(weights, n_turns, end))
+    spread = _table(spark, schema, periods).repartition(max(len(periods), 1))
+    # Spark would take the result for as small as the list of periods, and broadcast it.
+    return spread.mapInArrow(order, ", ".join(f"{name} long" for name in names)).hint("merge")
 
 
 def _count_blocks(sized: DataFrame, block_bytes: int) -> dict[str, int]:
@@ -75,9 +141,9 @@ def _shares(weights: Mapping[str, float], n_blocks: Mapping[str, int]) -> dict[s
     return {source: weight / total for source, weight in present.items()}
 
 
-def _small_table(like: DataFrame, schema: pa.Schema, rows: list[tuple]) -> DataFrame:
+def _table(spark: SparkSession, schema: pa.Schema, rows: list[tuple]) -> DataFrame:
     table = pa.table(list(map(list, zip(*rows, strict=True))), schema=schema) if rows else schema.empty_table()
-    return F.broadcast(like.sparkSession.createDataFrame(table))
+    return spark.createDataFrame(table)
 
 
 def _source() -> Column:
@@ -105,7 +171,8 @@ def mix_sources(
 
     Args:
         weights: The target weight of each source, ``tempered_weights`` by default. A source without a weight isn't
-            selected, and the weight of a source without documents is shared among the others.
+            selected, and the weight of a source without documents is shared among the others. Blocks beyond the end
+            of the mix get their slots too, so a share far below a source's size takes longer.
         n_slots: The length of the mix. A source that runs out starts another epoch. By default the mix is as long
             as it can be without that.
 
@@ -119,42 +186,45 @@ def mix_sources(
     n_blocks = _count_blocks(sized, block_bytes)
     shares = _shares(tempered_weights(n_blocks) if weights is None else weights, n_blocks)
     whole = dict.fromkeys(n_blocks, 0) | whole_weights(shares)
-    period = max(sum(whole.values()), 1)
-    last_epoch = f"greatest(({n_slots or 0} * weight - 1) DIV ({period} * n_blocks), 0)"
+    cycle = max(sum(whole.values()), 1)
     if n_slots is None:
         n_slots = min((n_blocks[source] // share for source, share in shares.items()), default=0)
 
-    sources = _small_table(
-        docs,
-        pa.schema({"source": pa.string(), "number": pa.int64(), "n_blocks": pa.int64(), "weight": pa.int64()}),
-        [(source, number, n_blocks[source], whole[source] or None) for number, source in enumerate(whole)],
-    )
-    turns = _small_table(
-        docs,
-        pa.schema(dict.fromkeys(("number", "turn", "place"), pa.int64())),
-        [(number, turn, place) for place, (number, turn) in enumerate(earliest_deadline_first(list(whole.values())))],
+    # The order is needed up to the last deadline or for one cycle, whichever is less.
+    needed = {source: max(n_blocks[source], math.ceil(n_slots * share)) for source, share in shares.items()}
+    end = min(cycle, max((_deadline(count - 1, whole[source], cycle) for source, count in needed.items()), default=0))
+    n_turns = [min(weight, needed.get(source, 0)) for source, weight in whole.items()]
+    turns = _turns(docs.sparkSession, list(whole.values()), n_turns, end)
+    counts = dict.fromkeys(("number", "n_blocks", "needed", "n_turns"), pa.int64())
+    sources = _table(
+        docs.sparkSession,
+        pa.schema({"source": pa.string(), "target_share": pa.float64(), **counts}),
+        [
+            (source, weight / cycle, number, n_blocks[source], needed.get(source, 1), n_turns[number] or None)
+            for number, (source, weight) in enumerate(whole.items())
+        ],
     )
     segment = F.shiftright("draw", 62 - task_count(docs.sparkSession).bit_length())
     streams = sized.withColumn("segment", segment)
     streams = prefix_scan(streams, ["source"], "segment", ["draw", "doc_id"], {"position": F.col("size")})
     blocks = (
-        streams.join(sources, "source")
-        .withColumn("epoch", F.expr(f"explode(sequence(0L, {last_epoch}))"))
+        streams.join(F.broadcast(sources), "source")
+        .withColumn("epoch", F.expr("explode(sequence(0L, (needed - 1) DIV n_blocks))"))
         .withColumn("block", F.expr(f"epoch * n_blocks + position DIV {block_bytes}"))
-        .withColumn("turn", F.expr("block % weight"))
+        .withColumn("turn", F.expr("block % n_turns"))
         .join(turns, ["number", "turn"], "left")
-        .withColumn("slot", F.expr(f"(block DIV weight) * {period} + place"))
+        .withColumns({at: F.expr(f"(block DIV n_turns) * {end} + {at}") for at in ("release", "deadline", "slot")})
     )
     return blocks.selectExpr(
         "doc_id",
         "source",
         "size",
-        f"coalesce(weight, 0) / {period} AS target_share",
+        "target_share",
         "epoch",
         "block",
         f"position % {block_bytes} AS offset",
-        f"(block * {period}) DIV weight AS release",
-        f"((block + 1) * {period} + weight - 1) DIV weight AS deadline",
+        "release",
+        "deadline",
         "slot",
         f"coalesce(slot < {n_slots}, false) AS selected",
     ).where("selected OR epoch = 0")

@@ -36,7 +36,40 @@ def test_no_prefix_is_a_whole_block_off(weights):
 def test_weights_are_exact_where_possible_and_never_vanish():
     assert whole_weights({"a": Fraction(1, 3), "b": Fraction(2, 3)}) == {"a": 1, "b": 2}
     tiny = Fraction(1, 10**9)
-    assert whole_weights({"a": tiny, "b": 1 - tiny}) == {"a": 1, "b": mixing.WEIGHT_RESOLUTION}
+    assert whole_weights({"a": tiny, "b": 1 - tiny}) == {"a": 1, "b": 10**9 - 1}
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.integers(0, 3) | st.integers(0, 90), max_size=12), st.integers(1, 40), st.sampled_from([1, 10**20]))
+def test_periods_continue_the_order_of_a_single_pass(weights, length, scale):
+    scaled, taken, order = [weight * scale for weight in weights], [0] * len(weights), []
+    for start in range(0, sum(weights), length):
+        stop = min(start + length, sum(weights))
+        order += earliest_deadline_first(scaled, taken, stop)
+        taken = mixing.taken_before(scaled, taken, stop)
+    assert order == list(earliest_deadline_first(weights))
+
+
+@pytest.mark.parametrize(
+    ("weights", "n_slots"),
+    [
+        ({"a": 131, "b": 97, "c": 53, "d": 1, "e": 1}, None),
+        ({"a": 31, "b": 17, "c": 11, "d": 1, "e": 1}, 500),
+        ({"a": 1 / 3, "b": 1 / 7, "c": 1 / 11, "d": 1 / 7001, "e": 1 / 601}, None),
+    ],
+)
+def test_shares_stay_exact_over_many_periods(spark, monkeypatch, weights, n_slots):
+    counts = {"a": 131, "b": 97, "c": 53, "d": 1, "e": 1}
+    docs, exact = _docs(spark, counts), {source: Fraction(str(weight)) for source, weight in weights.items()}
+    in_one_period = sorted(mix_sources(docs, weights, n_slots, block_bytes=10).collect())
+    monkeypatch.setattr(mixing, "WEIGHT_RESOLUTION", 16)
+    rows = sorted(mix_sources(docs, weights, n_slots, block_bytes=10).collect())
+    blocks = sorted((row.slot, row.source) for row in rows if row.selected)
+    length = n_slots or min(counts[source] * sum(exact.values()) // weight for source, weight in exact.items())
+    assert [slot for slot, _ in blocks] == list(range(length))
+    _assert_fair([source for _, source in blocks], exact)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert rows == in_one_period
 
 
 def test_the_mix_is_fair_gapless_and_ends_when_a_source_runs_out(spark):
