@@ -16,6 +16,7 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,20 @@ MAX_SOURCES = 100_000
 
 BLOCK_BYTES = 8192
 
+# A source is tiny up to this part of the byte-weighted median source size.
+TINY_SOURCE = Fraction(1, 100)
+
 
 def tempered_weights(sizes: Mapping[str, int]) -> dict[str, int]:
-    """Weights that follow the sizes up to the mean size and their square root beyond, so that no source dominates."""
-    total = sum(sizes.values())
-    return {source: min(size, math.ceil(math.sqrt(size * total / len(sizes)))) for source, size in sizes.items()}
+    """Weights that follow the sizes up to the mean size and their square root beyond, so that no source dominates.
+
+    Tiny sources are kept whole but stay out of the mean, or their mere number would decide how much the others keep.
+    """
+    ordered, total = sorted(sizes.values()), sum(sizes.values())
+    median = next((size for size, so_far in zip(ordered, accumulate(ordered), strict=True) if 2 * so_far >= total), 0)
+    counted = [size for size in ordered if size > TINY_SOURCE * median]
+    counted_total, n_counted = sum(counted), len(counted)
+    return {source: min(size, math.ceil(math.sqrt(size * counted_total / n_counted))) for source, size in sizes.items()}
 
 
 def whole_weights(shares: Mapping[str, Fraction]) -> dict[str, int]:

@@ -102,7 +102,20 @@ def test_documents_lie_end_to_end_whatever_the_partitioning(spark):
 
 def test_default_weights_temper_the_large_source_only(spark):
     mix = mix_sources(_docs(spark, {"hot": 361, "b": 20, "c": 18, "tiny": 1}), block_bytes=10)
-    assert Counter(row.source for row in mix.where("selected").collect()) == {"hot": 190, "b": 20, "c": 18, "tiny": 1}
+    assert Counter(row.source for row in mix.where("selected").collect()) == {"hot": 220, "b": 20, "c": 18, "tiny": 1}
+
+
+@pytest.mark.parametrize(
+    ("sizes", "n_tiny"),
+    [([], 0), ([1_000], 1), ([1_000] * 20, 20), ([180_000] * 20, 10_000), ([361, 20, 18], 1), ([900, 300, 200], 50)],
+)
+def test_tiny_sources_cost_the_others_nothing(sizes, n_tiny):
+    large, tiny = {f"large{n}": size for n, size in enumerate(sizes)}, {f"tiny{n}": 1 for n in range(n_tiny)}
+    assert mixing.tempered_weights(large | tiny) == mixing.tempered_weights(large) | tiny
+
+
+def test_one_row_without_a_source_drops_no_document(spark):
+    assert mixing.mixed_documents(_docs(spark, {"web": 500, None: 1}), block_bytes=10).count() == 501
 
 
 def test_bad_settings_are_refused(spark, monkeypatch):
