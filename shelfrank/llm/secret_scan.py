@@ -157,13 +157,14 @@ def scan_secrets(docs: DataFrame, model: SecretModel, min_score: float = 20.0) -
     Returns:
         ``doc_id`` and ``spans``, ordered by start and then as in ``KINDS``. A span has its ``kind``, and ``start`` and
         an exclusive ``end`` in code points. One of the kind ``learned`` also has its best ``format`` and ``score``.
+        A fixed pattern's span is its whole match, so an ``assign`` span runs from the keyword to the end of the value.
         Spans of different kinds may overlap. The secrets themselves aren't copied into the result.
     """
 
     def scan(batch: pa.RecordBatch) -> dict:
         spans = [[] for _ in range(len(batch))]
         for row, kind, found in _pattern_matches(batch["text"]):
-            spans[row].append((kind, *found.span(1), None, None))
+            spans[row].append((kind, *found.span(), None, None))
         for row, span in _learned_matches(Texts.of(batch["text"]), model, min_score):
             spans[row].append(span)
         in_order = [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans]

@@ -106,7 +106,7 @@ def near_duplicates(corpus: Corpus, shingle_words: int) -> dict[int, tuple]:
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 12]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in re.finditer(r"AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in re.finditer(r"[0-9a-f]+", text or "") if len(m[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])

@@ -83,6 +83,16 @@ def test_patterns_equal_plain_regular_expressions(spark):
         assert fixed == brute_force.pattern_secrets(corpus[doc_id])
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_learned(spark, tmp_path):
+    corpus = {0: 'é🙂 Token = "0123456789abcdef"', 1: "my_API_KEY:AKIAQQQQQQQQQQQQQQ", 2: "password = 'elevenchars'"}
+    wanted = {0: "assign:3:28,hex:12:28", 1: "assign:3:29,access:11:29", 2: ""}
+    docs = as_table(spark, corpus)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = {row.doc_id: row.base_sha256 for row in queries.secret_spans(spark, str(tmp_path)).collect()}
+    assert digests == {doc_id: brute_force.sha256(spans) for doc_id, spans in wanted.items()}
+    assert {row.value for row in pattern_credentials(docs).collect()} == {"0123456789abcdef", "AKIAQQQQQQQQQQQQQQ"}
+
+
 def test_job_equals_brute_force(spark):
     corpus, rows = sample_corpus("sf0.01"), queries.secret_spans(spark, data_dir("sf0.01")).collect()
     assert len(rows) == len(corpus) and sum(row.n_learned for row in rows) > 0
