@@ -26,6 +26,8 @@ from shelfrank.sources.store import Store, Table
 VOCABULARY = Table("vocabulary")
 WEIGHTS = Table("weights")
 
+_PRODUCTS_AT_ONCE = 1024
+
 
 def _term_lists() -> Column:
     def with_hash(term: Column) -> Column:
@@ -93,11 +95,14 @@ class ProductEncoder:
         @F.arrow_udf("array<float>")
         def predict(term_lists: pa.Array) -> pa.Array:
             vocabulary, weights = shared.value
-            # Summing product by product gives equal texts exactly equal vectors, which a matrix product need not.
-            features = _indicators(term_lists, vocabulary, len(weights))
-            vectors = np.array([weights[held].sum(axis=0) for held in features])
-            # An encoder that had nothing to learn from still has to name a direction.
-            vectors[~vectors.any(axis=1), 0] = 1
-            return to_lists(unit_rows(vectors))
+            vectors = np.empty((len(term_lists), weights.shape[1]), weights.dtype)
+            for start in range(0, len(vectors), _PRODUCTS_AT_ONCE):
+                features = _indicators(term_lists.slice(start, _PRODUCTS_AT_ONCE), vocabulary, len(weights))
+                # Summing product by product gives equal texts exactly equal vectors, which a matrix product need not.
+                sums = np.array([weights[held].sum(axis=0) for held in features])
+                # An encoder that had nothing to learn from still has to name a direction.
+                sums[~sums.any(axis=1), 0] = 1
+                vectors[start : start + len(sums)] = unit_rows(sums)
+            return to_lists(vectors)
 
         return products.select("item_id", predict(_term_lists()).alias("embedding"))

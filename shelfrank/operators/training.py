@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.matrices import add_rows
+from shelfrank.functions.matrices import add_rows, row_slices
 from shelfrank.functions.vectors import directions, to_lists, to_matrix
 
 _MATRIX_ROWS = "row_no bigint, numbers array<double>"
@@ -34,11 +34,16 @@ def draw_directions(vectors: DataFrame, count: int) -> np.ndarray:
 
 def _filled_rows(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
     filled = np.flatnonzero(matrix.any(axis=1))
-    for start in range(0, len(filled), _ROWS_PER_CALL):
-        rows = filled[start : start + _ROWS_PER_CALL]
+    for part in row_slices(len(filled), matrix.shape[1]):
+        rows = filled[part]
         yield pa.record_batch({"row_no": rows, "numbers": to_lists(matrix[rows])})
 
 
+def _row_total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(to_matrix(batch["numbers"]).sum(axis=0, keepdims=True) for batch in batches)
+    yield pa.record_batch({"row_no": [key[0].as_py()], "numbers": to_lists(total)})
+
+
 def _total(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
     totals = np.zeros(shape)
     for batch in batches:
@@ -49,8 +54,8 @@ def _total(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> np.ndar
 def sum_over(rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
     """The matrix that results from calling ``add(matrix, batch)`` on every batch of ``rows``, starting from zeros.
 
-    Each task fills its own matrix. These are summed row by row in a shuffle, so only one matrix of the model's
-    size is ever collected, however many tasks there are.
+    Each task fills its own matrix. These are summed in a shuffle, one row of the matrix at a time, so no worker
+    holds several of them and only one is ever collected, however many tasks there are.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,6 +65,5 @@ def sum_over(rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray,
                 add(totals, batch.slice(start, _ROWS_PER_CALL))
         return _filled_rows(totals)
 
-    partials = rows.mapInArrow(partial, _MATRIX_ROWS).repartition("row_no")
-    summed = partials.mapInArrow(lambda batches: _filled_rows(_total(batches, shape)), _MATRIX_ROWS)
+    summed = rows.mapInArrow(partial, _MATRIX_ROWS).groupBy("row_no").applyInArrow(_row_total, _MATRIX_ROWS)
     return _total(summed.toArrow().to_batches(), shape)

@@ -1,11 +1,14 @@
 """Encoders: the hashing one, the caller's own, pretrained networks and the one learned from stored vectors."""
 
 import hashlib
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from shelfrank.models.lexical import CoverageScorer, HashingEncoder
 from shelfrank.models.pretrained import CrossEncoder, SentenceEncoder
@@ -103,6 +106,31 @@ def test_a_word_outside_the_vocabulary_changes_the_vector(spark):
     assert [np.argmax(encoded[name]) for name in names] == [0, 1, 2]
 
 
+def test_a_large_batch_is_encoded_in_little_more_room_than_its_vectors_take(spark, monkeypatch):
+    peak_bytes, arrow_udf = spark.sparkContext.accumulator(0), F.arrow_udf
+
+    def traced(work):
+        def measured(values: pa.Array) -> pa.Array:
+            # The first call loads the model, which isn't part of the batch's cost.
+            work(values[:1])
+            tracemalloc.start()
+            result = work(values)
+            peak_bytes.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+            return result
+
+        return measured
+
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda work: arrow_udf(kind)(traced(work)))
+    names = ["oak", "ash", "elm"]
+    vocabulary = pa.table({"field": ["item_name"] * 3, "term": names, "feature": [0, 1, 2]})
+    products = table(spark, [(f"{n:04}", None, names[n % 3], None, None, None) for n in range(9_000)], PRODUCT)
+    encoded = ProductEncoder(vocabulary, np.eye(1537, 384)).encode(products.coalesce(1)).toArrow().sort_by("item_id")
+    vectors = np.stack(encoded["embedding"].to_numpy())
+    assert (vectors == np.eye(384)[np.arange(9_000) % 3]).all()
+    assert 0 < peak_bytes.value < 2 * vectors.nbytes
+
+
 def test_an_encoder_without_examples_still_gives_unit_vectors(spark):
     products = table(spark, FURNITURE, PRODUCT)
     no_vectors = VectorIndex(table(spark, [], "item_id string, embedding array<float>"), 2)
